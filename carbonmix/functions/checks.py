@@ -6,13 +6,12 @@ values reports and models may use: null and NaN are not sound.
 """
 
 from collections.abc import Iterable
-from functools import reduce
-from operator import and_, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from carbonmix.functions.clock import HOUR
+from carbonmix.functions.expressions import all_of
 from carbonmix.schemas import SHARES
 
 # Valid intensity in gCO2/kWh and share in percent, bounds included, and the age at which data is stale.
@@ -21,14 +20,6 @@ SHARE_RANGE = (0, 100)
 STALE_AFTER_HOURS = 2
 
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    return reduce(and_, conditions)
-
-
-def any_of(conditions: Iterable[Column]) -> Column:
-    return reduce(or_, conditions)
-
-
 def check_intensity(column: str) -> Column:
     """`missing`, `range` or null."""
     return F.when(F.isnull(column), "missing").when(_is_outside(column, INTENSITY_RANGE), "range")

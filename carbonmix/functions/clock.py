@@ -7,15 +7,19 @@ epoch microseconds instead, so results are the same in every zone and across day
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from carbonmix.functions.expressions import evaluate_once
+
 SECOND = 1_000_000
 MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
+# Any other text matches the last alternative and has no parts.
 _ISO_8601 = (
     r"\A(?!0000)(\d{4}-\d\d-\d\d)"
     r"(?:[T ]([01]\d|2[0-3])(?::([0-5]\d)(?::([0-5]\d)(?:[.,](\d+))?)?)?"
     r"(?:Z|([+-])([01]\d|2[0-3])(?::?([0-5]\d))?)?)?\z"
+    r"|(?s)\A.*"
 )
 _ISO_PARTS = ("date", "hour", "minute", "second", "fraction", "sign", "offset_hour", "offset_minute")
 
@@ -73,26 +77,38 @@ def hours_between(earlier: Column | str, later: Column | str) -> Column:
 
 def written_hour(text: Column | str) -> Column:
     """The clock hour of ISO 8601 text, read as UTC: `14:30+01:00` gives 14:00. Null for unusable text."""
-    date = F.nullif(_iso_part(text, "date"), F.lit("")).try_cast("date")
-    return hour_start(F.unix_date(date) * 24 + _iso_number(text, "hour"))
+    return F.timestamp_micros(evaluate_once(_split_iso(text), _clock_hour))
 
 
 def parse_instant(text: Column | str) -> Column:
     """The instant that ISO 8601 text names; no zone means UTC. Null for junk and impossible times."""
-    offset = _iso_number(text, "offset_hour") * HOUR + _iso_number(text, "offset_minute") * MINUTE
-    return F.timestamp_micros(
-        F.unix_micros(written_hour(text))
-        + _iso_number(text, "minute") * MINUTE
-        + _iso_number(text, "second") * SECOND
-        + F.rpad(_iso_part(text, "fraction"), 6, "0").cast("bigint")
-        - offset * F.when(_iso_part(text, "sign") == "-", -1).otherwise(1)
-    )
+
+    def micros(parts: Column) -> Column:
+        offset = _number(parts, "offset_hour") * HOUR + _number(parts, "offset_minute") * MINUTE
+        return (
+            _clock_hour(parts)
+            + _number(parts, "minute") * MINUTE
+            + _number(parts, "second") * SECOND
+            + F.rpad(_part(parts, "fraction"), 6, "0").cast("bigint")
+            - offset * F.when(_part(parts, "sign") == "-", -1).otherwise(1)
+        )
+
+    return F.timestamp_micros(evaluate_once(_split_iso(text), micros))
+
+
+def _split_iso(text: Column | str) -> Column:
+    return F.split(F.regexp_replace(text, _ISO_8601, "$1,$2,$3,$4,$5,$6,$7,$8"), ",")
+
+
+def _clock_hour(parts: Column) -> Column:
+    date = _part(parts, "date")
+    return F.unix_date(F.when(date != "", date.try_cast("date"))) * DAY + _number(parts, "hour") * HOUR
 
 
-def _iso_part(text: Column | str, part: str) -> Column:
-    return F.regexp_extract(text, _ISO_8601, _ISO_PARTS.index(part) + 1)
+def _part(parts: Column, name: str) -> Column:
+    return F.get(parts, _ISO_PARTS.index(name))
 
 
-def _iso_number(text: Column | str, part: str) -> Column:
+def _number(parts: Column, name: str) -> Column:
     """A two-digit part, or zero where the text leaves it out."""
-    return F.lpad(_iso_part(text, part), 2, "0").cast("bigint")
+    return F.lpad(_part(parts, name), 2, "0").cast("bigint")

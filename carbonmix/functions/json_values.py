@@ -7,6 +7,7 @@ key. An absent key is a SQL null throughout.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from carbonmix.functions.expressions import evaluate_once
 from carbonmix.functions.numbers import text_to_double
 
 _STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -32,11 +33,10 @@ def is_json(text: Column) -> Column:
 
 def parse_document(text: Column) -> Column:
     """The parsed text, to be read with `value_at`; null unless it is one valid JSON value."""
-
-    def is_whole(parsed: Column) -> Column:
-        return F.try_variant_get(parsed, "$[1]", "bigint") == F.xxhash64(text)
-
-    return F.get(F.filter(F.array(F.try_parse_json(_sealed(text))), is_whole), 0)
+    return evaluate_once(
+        F.try_parse_json(_sealed(text)),
+        lambda parsed: F.when(F.try_variant_get(parsed, "$[1]", "bigint") == F.xxhash64(text), parsed),
+    )
 
 
 def value_at(document: Column | str, path: str, data_type: str = "variant") -> Column:

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from carbonmix.functions.checks import all_of
 from carbonmix.functions.clock import add_hours
+from carbonmix.functions.expressions import all_of
 from carbonmix.functions.series import merge_spans, over_past_hours
 from carbonmix.operators.readings import readings, usable_readings
 from carbonmix.schemas import HOUR_KEY, INTENSITY, METRICS

@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carbonmix.functions import json_values as json
-from carbonmix.functions.checks import any_of
-from carbonmix.schemas import SHARE_OF, SHARES
+from carbonmix.schemas import FUELS, SHARES
 
 _ENTRIES = "array<struct<fuel: variant, perc: variant>>"
 
@@ -52,14 +51,15 @@ def typed_entries() -> Column:
 
 def pivot_fuel_mix(scanned: DataFrame) -> DataFrame:
     """Adds the four stored shares. If one cannot be looked up, the poll is `malformed` and has none."""
-    unreadable = F.when(any_of(map(F.isnull, SHARES)), "malformed")
+    shares = F.array(*(lookup_fuel("entries", "names", fuel) for fuel in FUELS))
+    unreadable = F.when(F.size(F.array_compact("shares")) < len(FUELS), "malformed")
+    usable_shares = F.when(F.isnull("generation_fault"), F.col("shares"))
     return (
         scanned.withColumn("names", F.coalesce(F.transform("entries", _fuel_name), F.array()))
-        .withColumns({share: lookup_fuel("entries", "names", fuel) for fuel, share in SHARE_OF.items()})
-        .withColumns({share: json.coerce_number(F.col(share)) for share in SHARES})
+        .withColumn("shares", F.transform(shares, json.coerce_number))
         .withColumn("generation_fault", F.coalesce("generation_fault", unreadable))
-        .withColumns({share: F.when(F.isnull("generation_fault"), F.col(share)) for share in SHARES})
-        .drop("names")
+        .withColumns({share: F.get(usable_shares, index) for index, share in enumerate(SHARES)})
+        .drop("names", "shares")
     )
 
 
@@ -68,10 +68,9 @@ def lookup_fuel(entries: str, names: str, fuel: str) -> Column:
 
     It is zero if there is no such entry or it has no `perc`, and null if an unreadable entry comes first.
     """
-    position = F.array_position(F.array_append(names, fuel), fuel)
-    unreadable = F.array_position(names, _UNREADABLE)
-    perc = F.try_element_at(entries, position.cast("int"))["perc"]
-    return F.when((unreadable == 0) | (unreadable > position), F.coalesce(perc, F.lit(0).cast("variant")))
+    position, unreadable = F.array_position(names, fuel), F.array_position(names, _UNREADABLE)
+    perc = F.coalesce(F.get(entries, position - 1)["perc"], F.lit(0).cast("variant"))
+    return F.when((unreadable == 0) | position.between(1, unreadable), perc)
 
 
 def _fuel_name(entry: Column) -> Column:

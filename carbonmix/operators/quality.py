@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carbonmix.functions.checks import any_of, check_fuel_share, check_intensity, check_timestamp, is_stale
+from carbonmix.functions.checks import check_fuel_share, check_intensity, check_timestamp, is_stale
 from carbonmix.functions.clock import floor_hour
+from carbonmix.functions.expressions import any_of
 from carbonmix.schemas import FUELS, INTENSITY, SHARES
 
 CHECKS = ("intensity", "ts", *FUELS)

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carbonmix import schemas
-from carbonmix.functions.checks import any_of
 from carbonmix.functions.clock import utc_day
+from carbonmix.functions.expressions import any_of
 
 _LINE_SCHEMA = f"{schemas.POLLS}, unreadable_line string"
 _WRITE_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
