@@ -42,7 +42,7 @@ def forecast_pairs(telemetry: DataFrame, predictions: DataFrame, metrics: Sequen
     actual = F.coalesce(*(F.when(F.col("metric") == metric, F.col(metric)) for metric in metrics))
     return (
         _join_target(forecasts_by_origin(predictions), readings(telemetry, metrics))
-        .withColumn("actual", actual)
+        .withColumn("actual", actual.cast("double"))
         .where(is_finite("actual"))
         .withColumn("error", F.col("predicted") - F.col("actual"))
         .drop("id", *metrics)

@@ -8,10 +8,16 @@ from pyspark.sql import functions as F
 
 from carbonmix.functions.checks import is_sound_intensity, is_sound_share
 from carbonmix.functions.clock import utc_day
-from carbonmix.functions.json_values import as_number, is_json, type_of
+from carbonmix.functions.json_values import is_json
 from carbonmix.functions.statistics import bias, mae, mape
 from carbonmix.operators.generation_feed import scan_generation, typed_entries
-from carbonmix.operators.intensity_feed import align_hour, parse_window, resolve_intensity, scan_intensity
+from carbonmix.operators.intensity_feed import (
+    align_hour,
+    parse_window,
+    resolve_intensity,
+    scan_intensity,
+    sent_numbers,
+)
 from carbonmix.operators.polls import once_per_poll, with_intensity_record
 from carbonmix.schemas import FEEDS, FUELS, HOUR_KEY
 
@@ -41,13 +47,9 @@ def other_fuel_breakdown(polls: DataFrame) -> DataFrame:
 
 def feed_forecast_accuracy(polls: DataFrame) -> DataFrame:
     """Per area, how far the feed's own forecast lies from its actual value, by each period's latest poll."""
-    numbers = (
-        F.when(type_of(F.col(name)) == "number", as_number(F.col(name))).alias(name)
-        for name in ("actual", "forecast")
-    )
     error = F.col("latest.forecast") - F.col("latest.actual")
     return (
-        with_intensity_record(parse_window(scan_intensity(polls)), "fetched_at", "from_ts", *numbers)
+        with_intensity_record(parse_window(scan_intensity(polls)), "fetched_at", "from_ts", *sent_numbers())
         .where(F.isnotnull("from_ts") & (F.col("actual") != 0))
         .where(is_sound_intensity("actual") & is_sound_intensity("forecast"))
         .groupBy("area_id", "from_ts")

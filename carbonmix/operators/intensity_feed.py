@@ -4,7 +4,7 @@ Each step adds columns to the polls and keeps every row. A bad body becomes a fa
 the job.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carbonmix.functions import json_values as json
@@ -43,6 +43,12 @@ def scan_intensity(polls: DataFrame) -> DataFrame:
     )
 
 
+def sent_numbers() -> list[Column]:
+    """`actual` and `forecast` of scanned polls as doubles; null for text, booleans and all else."""
+    values = {name: F.col(name) for name in ("actual", "forecast")}
+    return [F.when(json.type_of(v) == "number", json.as_number(v)).alias(name) for name, v in values.items()]
+
+
 def resolve_intensity(scanned: DataFrame) -> DataFrame:
     """Takes the actual value, or the forecast where actual is missing, zero or otherwise blank.
 

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from carbonmix.functions.checks import is_stale
 from carbonmix.functions.clock import hours_between
 from carbonmix.operators.generation_feed import pivot_fuel_mix, scan_generation, typed_entries
-from carbonmix.operators.intensity_feed import align_hour, parse_window, resolve_intensity, scan_intensity
+from carbonmix.operators.intensity_feed import (
+    align_hour,
+    parse_window,
+    resolve_intensity,
+    scan_intensity,
+    sent_numbers,
+)
 from carbonmix.schemas import POLL_KEY, SHARES
 
 _VALUE = ("value_type", "value_number", "value_text")
@@ -28,11 +34,9 @@ def with_intensity_record(scanned: DataFrame, *columns: Column | str) -> DataFra
 
 
 def intensity_records(polls: DataFrame) -> DataFrame:
-    """Each poll's first intensity record as the feed sent it, with both values as JSON text."""
-    scanned = scan_intensity(polls).withColumns({name: F.to_json(name) for name in ("actual", "forecast")})
-    fields = {"from_text": "from_text", "to_text": "to_text", "actual_json": "actual", "forecast_json": "forecast"}
-    usable = (F.when(F.isnull("intensity_fault"), F.col(field)).alias(name) for name, field in fields.items())
-    return once_per_poll(scanned, F.col("intensity_fault").alias("error"), *usable)
+    """Each poll's first intensity record as it was sent: its times as text and both values, where numbers."""
+    times = (F.when(F.isnull("intensity_fault"), F.col(name)).alias(name) for name in ("from_text", "to_text"))
+    return once_per_poll(scan_intensity(polls), F.col("intensity_fault").alias("error"), *times, *sent_numbers())
 
 
 def intensity_values(polls: DataFrame) -> DataFrame:

@@ -133,9 +133,8 @@ RESOLVED_REQUESTS = f"WITH {REQUESTS} SELECT * FROM requests"
 PAIRED_FEEDS = f"WITH {REQUESTS} SELECT * EXCLUDE (generation_fetched_at) FROM paired"
 
 INTENSITY_RECORDS = f"""WITH {RAW_POLLS}, {_INTENSITIES}
-SELECT poll_id, error, from_text, to_text,
-       regexp_replace(actual::VARCHAR, '[.]0$', '') AS actual_json,
-       regexp_replace(forecast::VARCHAR, '[.]0$', '') AS forecast_json
+SELECT poll_id, error, from_text, to_text, TRY_CAST(actual::VARCHAR AS DOUBLE) AS actual,
+       TRY_CAST(forecast::VARCHAR AS DOUBLE) AS forecast
 FROM intensities"""
 
 INTENSITY_VALUES = f"""WITH {RAW_POLLS}, {_INTENSITIES}

@@ -1,6 +1,6 @@
 """Parquet tables with one folder per UTC day.
 
-Files lie in `utc_day=<day>/revision=<name>`. A table that is only appended to has the single revision `0` and
+Files lie in `revision=<name>/utc_day=<day>`. A table that is only appended to has the single revision `0` and
 is ordinary partitioned Parquet. Replacing a day writes a new revision beside the old one and then records it
 in a small state file, so a failed update changes nothing, running readers are not disturbed, and no file is
 ever deleted.
@@ -8,6 +8,7 @@ ever deleted.
 
 import json
 import uuid
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
 
@@ -49,13 +50,13 @@ class ParquetTable(Table):
         self._writable_state()
 
     def days(self) -> list[str]:
-        """The days that have, or once had, rows."""
-        return [name.removeprefix("utc_day=") for name in self._folder.names() if name.startswith("utc_day=")]
+        """The days that have rows."""
+        return sorted(self._current_folders())
 
     def read(self, days: Days | None = None) -> DataFrame:
-        paths = [f"{self.path}/{name}" for name in self._current_folders(days) if self._folder.has(name)]
+        paths = [f"{self.path}/{folder}" for folder in self._current_folders(days).values()]
         if not paths:
-            return self.spark.createDataFrame([], self._schema).limit(0)
+            return self.spark.range(0).select().to(self._schema).limit(0)
         reader = self.spark.read.schema(StructType(list(self._schema)).add("revision", "string"))
         return reader.option("basePath", self.path).parquet(*paths).select(*self._schema.names)
 
@@ -109,14 +110,29 @@ class ParquetTable(Table):
 
     def superseded_folders(self) -> list[str]:
         """Folders that no new reader will use, for the storage's own retention policy to expire."""
-        current = set(self._current_folders())
-        folders = (f"utc_day={day}/{name}" for day in self.days() for name in self._folder.names(f"utc_day={day}"))
+        current = set(self._current_folders().values())
+        revisions = self._values("revision")
+        folders = (_folder_of(revision, day) for revision in revisions for day in self._days_in(revision))
         return [f"{self.path}/{name}" for name in folders if name not in current]
 
-    def _current_folders(self, days: Days | None = None) -> list[str]:
-        revisions = self._state().revisions
-        wanted = self.days() if days is None else sorted(set(days))
-        return [f"utc_day={day}/revision={revisions.get(day, _FIRST_REVISION)}" for day in wanted]
+    def _current_folders(self, days: Days | None = None) -> dict[str, str]:
+        """The folder of each of the days that has rows."""
+        revisions = defaultdict(lambda: _FIRST_REVISION, self._state().revisions)
+        in_use = {_FIRST_REVISION, *revisions.values()} if days is None else {revisions[day] for day in days}
+        folders = {
+            day: _folder_of(revision, day)
+            for revision in in_use
+            for day in self._days_in(revision)
+            if revisions[day] == revision
+        }
+        return {day: folders[day] for day in sorted(folders if days is None else folders.keys() & days)}
+
+    def _days_in(self, revision: str) -> list[str]:
+        return self._values("utc_day", f"revision={revision}")
+
+    def _values(self, partition_column: str, subfolder: str = "") -> list[str]:
+        prefix = f"{partition_column}="
+        return [name.removeprefix(prefix) for name in self._folder.names(subfolder) if name.startswith(prefix)]
 
     def _revision_of_day(self, state: _State) -> Column:
         if not state.revisions:
@@ -142,7 +158,7 @@ class ParquetTable(Table):
             collect_days(F.col("utc_day")).alias("days"),
             F.max(id_column or F.lit(0)).alias("highest_id"),
         )
-        observed.write.mode("append").partitionBy("utc_day", "revision").parquet(self.path)
+        observed.write.mode("append").partitionBy("revision", "utc_day").parquet(self.path)
         totals = seen.get
         return Written(totals["n_rows"], sorted(totals["days"])), totals["highest_id"]
 
@@ -162,3 +178,7 @@ class ParquetTable(Table):
         state = replace(state, number=state.number + 1)
         self._folder.write_bytes(f"_state/{state.number:012}.json", json.dumps(asdict(state)).encode())
         return state
+
+
+def _folder_of(revision: str, day: str) -> str:
+    return f"revision={revision}/utc_day={day}"

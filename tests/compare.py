@@ -1,5 +1,6 @@
 """Comparing results without regard to row order, time zone labels or floating-point noise."""
 
+import inspect
 import math
 from datetime import UTC, datetime
 
@@ -8,6 +9,12 @@ import duckdb
 TABLES = ("areas", "polls", "feed_responses", "staged_readings", "telemetry", "etl_runs", "predictions")
 
 
+def plans_in(*modules):
+    """The public functions of the modules that take a session and a folder of tables."""
+    functions = (member for module in modules for _, member in inspect.getmembers(module, inspect.isfunction))
+    return [f for f in functions if "data_dir" in inspect.signature(f).parameters and not f.__name__.startswith("_")]
+
+
 def rows_of(frame, *columns):
     """The rows as sorted tuples, with times as plain UTC."""
     table = (frame.select(*columns) if columns else frame).toArrow()
@@ -33,6 +40,7 @@ def assert_same_rows(actual, expected):
 
 def assert_matches_sql(frame, sql, data_dir):
     columns, expected = run_sql(sql, data_dir)
+    assert expected, "the tables give this comparison nothing to compare"
     assert frame.columns == columns
     assert_same_rows(rows_of(frame), expected)
 

@@ -8,6 +8,9 @@ import os
 import pytest
 
 from carbonmix.session import build_session
+from carbonmix.sources.store import new_store
+from tests.awkward_tables import write_awkward_tables, write_empty_tables
+from tests.compare import TABLES
 
 
 @pytest.fixture(scope="session")
@@ -40,3 +43,31 @@ def data_dir():
 def small_data_dir():
     """The smallest sample tables."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def awkward_data_dir(spark, tmp_path_factory):
+    """Generated tables full of rare cases."""
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_tables(folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_data_dir(spark, tmp_path_factory):
+    """Tables without rows."""
+    folder = tmp_path_factory.mktemp("empty")
+    write_empty_tables(folder, TABLES)
+    return str(folder)
+
+
+@pytest.fixture(params=["data_dir", "awkward_data_dir"])
+def tables(request):
+    """The sample tables, and then the awkward ones."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def store(spark):
+    """An empty Parquet store."""
+    return new_store(spark)
