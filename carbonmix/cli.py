@@ -6,21 +6,32 @@ import logging
 import os
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from carbonmix.functions.clock import add_hours
 from carbonmix.jobs import forecasting, ingest, upkeep
 from carbonmix.models.baselines import SeasonalNaive
+from carbonmix.models.contexts import HORIZON_HOURS, holdout_origin
 from carbonmix.models.daily_pattern import daily_pattern_forecaster
 from carbonmix.models.forecaster import Forecaster
 from carbonmix.models.global_model import GlobalForecaster
 from carbonmix.models.pretrained import pretrained_forecaster
+from carbonmix.schemas import INTENSITY, METRICS
 from carbonmix.session import build_session
 from carbonmix.sources import inputs, landing
 from carbonmix.sources.http import FeedClient
-from carbonmix.sources.store import QUARANTINE, REMOVED_TELEMETRY, ParquetStore, open_store
-from carbonmix.streaming.forecast import ForecastStream
+from carbonmix.sources.store import (
+    DAILY_SUMMARY,
+    LATEST_PREDICTIONS,
+    QUARANTINE,
+    REMOVED_TELEMETRY,
+    ParquetStore,
+    open_store,
+)
+from carbonmix.streaming.forecast import ForecastErrorStream, ForecastStream, arrivals
 from carbonmix.streaming.ingest import IngestStream
-from carbonmix.streaming.job import DEFAULT_CADENCE
+from carbonmix.streaming.job import DEFAULT_CADENCE, StreamJob
+from carbonmix.streaming.monitors import IncidentStream, TileStream
 
 log = logging.getLogger(__name__)
 
@@ -49,53 +60,80 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the landed poll files into the store."""
-    _require_log(ingest.load_landed_files(spark, args.landing, open_store(spark, args.store), _options(spark, args)))
+    store = open_store(spark, args.store)
+    ingest.load_landed_files(spark, args.landing, store, _options(spark, args)).require_log()
 
 
 def _poll(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fetch both feeds of every watched area, then land and load the polls."""
     areas = inputs.areas(spark, args.data).where("is_watched")
     store, client = open_store(spark, args.store), FeedClient(tasks=args.tasks)
-    _require_log(ingest.load_live_feeds(areas, args.landing, store, client, _options(spark, args)))
+    ingest.load_live_feeds(areas, args.landing, store, client, _options(spark, args)).require_log()
 
 
 def _stream_ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep loading poll files as they land."""
     job = IngestStream(open_store(spark, args.store), args.checkpoint, _options(spark, args))
-    lines = landing.stream_lines(spark, args.landing)
-    (job.catch_up(lines) if args.once else job.start(lines, args.every)).awaitTermination()
+    _follow(job, landing.stream_lines(spark, args.landing), args)
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fill the hours that the store lacks from staged readings."""
-    written = upkeep.append_telemetry(inputs.staged_readings(spark, args.data), open_store(spark, args.store).telemetry)
-    log.info("Appended %d rows", written.n_rows)
+    table = open_store(spark, args.store).telemetry
+    log.info("Appended %d rows", upkeep.append_telemetry(inputs.staged_readings(spark, args.data), table).n_rows)
 
 
 def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace unsound stored values with those of sound staged readings."""
-    staged = inputs.staged_readings(spark, args.data)
-    log.info("Rewrote %d days", len(upkeep.repair_invalid_hours(staged, ParquetStore(spark, args.store).telemetry).days))
+    table = ParquetStore(spark, args.store).telemetry
+    written = upkeep.repair_invalid_hours(inputs.staged_readings(spark, args.data), table)
+    log.info("Rewrote %d days", len(written.days))
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite the telemetry with one row per area and hour."""
     store = ParquetStore(spark, args.store)
-    log.info("Kept %d rows", upkeep.compact_telemetry(store.telemetry, store.table(REMOVED_TELEMETRY), args.days).n_rows)
+    written = upkeep.compact_telemetry(store.telemetry, store.table(REMOVED_TELEMETRY), args.days)
+    log.info("Kept %d rows", written.n_rows)
+
+
+def _summarize(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Refresh the daily summary and the table of newest forecasts."""
+    store = ParquetStore(spark, args.store)
+    upkeep.refresh_daily_summary(store.telemetry, store.table(DAILY_SUMMARY), args.days or store.telemetry.days())
+    upkeep.upsert_latest_predictions(store.predictions.read(args.days), store.table(LATEST_PREDICTIONS))
+
+
+def _train(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Train one forecaster on the history of all areas and save it."""
+    telemetry = ParquetStore(spark, args.store).telemetry.read(args.days)
+    last_hour = add_hours(holdout_origin(telemetry), HORIZON_HOURS)
+    GlobalForecaster.train(telemetry, last_hour).save(args.model_folder)
 
 
 def _forecast(spark: SparkSession, args: argparse.Namespace) -> None:
     """Forecast every area's next 24 hours into the store's predictions."""
-    store = ParquetStore(spark, args.store)
-    written = forecasting.forecast_next_day(store.telemetry.read(), _forecaster(spark, args.model), store.predictions)
+    store, forecaster = ParquetStore(spark, args.store), _forecaster(spark, args.model)
+    telemetry = store.telemetry.read(args.days)
+    written = forecasting.forecast_next_day(telemetry, forecaster, store.predictions, args.metrics)
     log.info("Stored %d predictions", written.n_rows)
 
 
 def _stream_forecast(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep forecasting from every reading that reaches the store."""
     store = ParquetStore(spark, args.store)
-    job, rows = ForecastStream(store, _forecaster(spark, args.model)), store.telemetry.stream()
-    (job.catch_up(rows) if args.once else job.start(rows, args.every)).awaitTermination()
+    _follow(ForecastStream(store, _forecaster(spark, args.model)), store.telemetry.stream(), args)
+
+
+def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep the store's area tiles, failure incidents or forecast errors current."""
+    store = ParquetStore(spark, args.store)
+    if args.table == "tiles":
+        _follow(TileStream(store), store.telemetry.stream(), args)
+    elif args.table == "incidents":
+        _follow(IncidentStream(store), store.run_log.stream(), args)
+    else:
+        _follow(ForecastErrorStream(store), arrivals(store.telemetry.stream(), store.predictions.stream()), args)
 
 
 def _run_plan(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -113,9 +151,8 @@ def _options(spark: SparkSession, args: argparse.Namespace) -> ingest.LoadOption
     return ingest.LoadOptions(quarantine, args.convert_offset)
 
 
-def _require_log(report: ingest.LoadReport) -> None:
-    if report.log_error:
-        raise ingest.WriteRefused(report.log_error)
+def _follow(job: StreamJob, stream: DataFrame, args: argparse.Namespace) -> None:
+    (job.catch_up(stream) if args.once else job.start(stream, args.every)).awaitTermination()
 
 
 def _forecaster(spark: SparkSession, model: str) -> Forecaster:
@@ -142,6 +179,9 @@ def _parser() -> argparse.ArgumentParser:
             "default": "daily_pattern",
             "help": "seasonal_naive, daily_pattern, an .onnx file or a saved global model (default: %(default)s)",
         },
+        "--metrics": {"nargs": "+", "choices": METRICS, "default": [INTENSITY], "help": "default: the intensity"},
+        "model_folder": {"help": "new folder for the trained model"},
+        "table": {"choices": ("tiles", "incidents", "errors")},
         "plan": {"help": "module and function, such as dashboard.complete_mix"},
         "--output": {"help": "new folder for the result (default: print the first rows)"},
     }
@@ -153,8 +193,11 @@ def _parser() -> argparse.ArgumentParser:
         "backfill": (_backfill, ("--data", "--store")),
         "repair": (_repair, ("--data", "--store")),
         "compact": (_compact, ("--store", "--days")),
-        "forecast": (_forecast, ("--store", "--model")),
+        "summarize": (_summarize, ("--store", "--days")),
+        "train": (_train, ("model_folder", "--store", "--days")),
+        "forecast": (_forecast, ("--store", "--model", "--metrics", "--days")),
         "stream-forecast": (_stream_forecast, ("--store", "--model", "--every", "--once")),
+        "watch": (_watch, ("table", "--store", "--every", "--once")),
         "run": (_run_plan, ("plan", "--data", "--output")),
     }
     parser = argparse.ArgumentParser(prog="carbonmix", description=__doc__)

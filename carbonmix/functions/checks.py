@@ -57,5 +57,10 @@ def sound_share(column: str) -> Column:
     return F.when(is_sound_share(column), F.col(column))
 
 
+def clamp(value: Column, bounds: tuple[int, int]) -> Column:
+    """The nearest value within the bounds."""
+    return F.least(F.greatest(value, F.lit(bounds[0])), F.lit(bounds[1]))
+
+
 def _is_outside(column: str, bounds: tuple[int, int]) -> Column:
     return ~(F.col(column).between(*bounds) | F.isnan(column))

@@ -34,12 +34,17 @@ def over_past_hours(
 
 def gaps_in(series: DataFrame, *values: str) -> DataFrame:
     """One row per stretch of missing hours, with the rows around it as structs `before` and `after`."""
-    points = series.select("area_id", _block("hour_ts").alias("block"), F.struct("hour_ts", *values).alias("before"))
-    in_block = Window.partitionBy("area_id", "block").orderBy("before.hour_ts")
-    inside = points.withColumn("after", F.lead("before").over(in_block))
+    columns = ("hour_ts", *values)
+    blocks = series.withColumn("block", _block("hour_ts"))
+    following = F.lead(F.struct(*columns)).over(Window.partitionBy("area_id", "block").orderBy("hour_ts"))
+    inside = blocks.select("area_id", "block", F.struct(*columns).alias("before"), following.alias("after"))
+
+    def edge(pick: Callable[[str, str], Column]) -> Column:
+        return F.struct(*(pick(column, "hour_ts").alias(column) for column in columns))
+
     across = (
-        points.groupBy("area_id", "block")
-        .agg(F.max("before").alias("before"), F.min("before").alias("after"))
+        blocks.groupBy("area_id", "block")
+        .agg(edge(F.max_by).alias("before"), edge(F.min_by).alias("after"))
         .withColumn("after", F.lead("after").over(Window.partitionBy("area_id").orderBy("block")))
     )
     neighbours = inside.unionByName(across).drop("block")
@@ -83,7 +88,7 @@ def attach_history(origins: DataFrame, series: DataFrame, hours: int, **columns:
     days_back = math.ceil((hours - 1) / 24)
 
     def day_array(column: str) -> Column:
-        return F.array(*(F.expr(f"max(if(hour = {hour}, {column}, null))") for hour in range(24)))
+        return F.expr(f"array({', '.join(f'max(if(hour = {hour}, {column}, null))' for hour in range(24))})")
 
     def history(name: str) -> Column:
         days = (F.expr(f"any_value(if(age = {age}, {name}, null), true)") for age in range(days_back, -1, -1))
@@ -95,11 +100,14 @@ def attach_history(origins: DataFrame, series: DataFrame, hours: int, **columns:
         .groupBy("area_id", period_number("hour_ts", DAY).alias("day"))
         .agg(*(day_array(column).alias(name) for name, column in columns.items()))
     )
+    wanted = origins.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days_back))))
+    wanted = wanted.withColumn("day", period_number("origin_ts", DAY) - F.col("age"))
+    # A plain equality adds null filters to one side only, and Spark then computes a shared input twice.
+    same_day = [F.expr(f"wanted.{key} <=> packed.{key}") for key in ("area_id", "day")]
     return (
-        origins.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days_back))))
-        .withColumn("day", period_number("origin_ts", DAY) - F.col("age"))
-        .join(packed, ["area_id", "day"], "left")
-        .groupBy(*origins.columns)
+        wanted.alias("wanted")
+        .join(packed.alias("packed"), same_day, "left")
+        .groupBy(*(f"wanted.{column}" for column in origins.columns))
         .agg(*(history(name).alias(name) for name in columns))
     )
 

@@ -1,5 +1,7 @@
 """Jobs that make forecasts and keep them in a predictions table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,9 +21,12 @@ def store_forecasts(forecasts: DataFrame, predictions: ParquetTable, origin_days
     return predictions.append_new(forecasts, FORECAST_KEY, origin_days)
 
 
-def forecast_next_day(telemetry: DataFrame, forecaster: Forecaster, predictions: ParquetTable) -> Written:
-    """Forecasts the 24 hours after each area's newest usable reading."""
-    return store_forecasts(forecaster.forecast(latest_contexts(telemetry, forecaster.context_hours)), predictions)
+def forecast_next_day(
+    telemetry: DataFrame, forecaster: Forecaster, predictions: ParquetTable, metrics: Sequence[str] = (INTENSITY,)
+) -> Written:
+    """Forecasts the metrics for the 24 hours after each area's newest usable reading."""
+    contexts = latest_contexts(telemetry, forecaster.context_hours, metrics)
+    return store_forecasts(forecaster.forecast(contexts), predictions)
 
 
 def forecast_from_past_origin(

@@ -21,6 +21,9 @@ from carbonmix.sources.tables import collect_days
 
 log = logging.getLogger(__name__)
 
+# Two sources may use the same poll id, so a run is recognised by its fetch time as well.
+_RUN_KEY = [*POLL_KEY, "fetched_at"]
+
 
 class WriteRefused(RuntimeError):
     """The store did not take a load's rows. Its polls can be loaded again."""
@@ -54,6 +57,11 @@ class LoadReport:
     log_error: str | None = None
     n_unreadable_lines: int = 0
 
+    def require_log(self) -> None:
+        """Raises if the run log could not be written, for callers that must then repeat the load."""
+        if self.log_error:
+            raise WriteRefused(self.log_error)
+
 
 class PollLoad:
     """A batch of polls, decoded and matched with the store, whose two writes are still to be made.
@@ -64,7 +72,7 @@ class PollLoad:
 
     def __init__(self, polls: DataFrame, store: Store, materialize: Materialize, options: LoadOptions = LoadOptions()):
         self._started = time.monotonic()
-        self._polls, self._store, self._quarantine = polls, store, options.quarantine
+        self._store, self._quarantine = store, options.quarantine
         store.ensure_tables()
 
         tally = Observation()
@@ -76,7 +84,7 @@ class PollLoad:
         self.report = LoadReport(days=sorted(totals.pop("days")), failed_checks=failed_checks, **totals)
 
         logged = store.run_log.read(self._run_days).where("is_final").withColumnRenamed("run_timestamp", "fetched_at")
-        self._pending = judged.join(logged, [*POLL_KEY, "fetched_at"], "left_anti")
+        self._pending = judged.join(logged, _RUN_KEY, "left_anti")
         self._claims = materialize(claim_hours(self._pending, store.telemetry.read(self.report.days)))
 
     def append_telemetry(self) -> int:
@@ -92,9 +100,8 @@ class PollLoad:
         return self._store.run_log.append(outcomes.withColumn("execution_time_ms", F.lit(elapsed_ms))).n_rows
 
     def _set_aside(self, failed: DataFrame) -> None:
-        reasons = failed.select(*POLL_KEY, "failed_step", F.col("error_message").alias("reason"))
-        with_bodies = self._polls.join(reasons, POLL_KEY).dropDuplicates(POLL_KEY)
-        self._quarantine.append_new(with_bodies, [*POLL_KEY, "fetched_at"], self._run_days)
+        with_bodies = failed.select(*_RUN_KEY, "raw.*", "failed_step", F.col("error_message").alias("reason"))
+        self._quarantine.append_new(with_bodies, _RUN_KEY, self._run_days)
 
 
 def load_polls(polls: DataFrame, store: Store, options: LoadOptions = LoadOptions()) -> LoadReport:

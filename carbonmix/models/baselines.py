@@ -17,7 +17,7 @@ class SeasonalNaive(Forecaster):
 
     name = "seasonal_naive"
     context_hours = 24
-    accepts_out_of_range = True
+    keeps_to_range = False
 
     def predict(self, contexts: DataFrame) -> DataFrame:
         return by_horizon(contexts.withColumn("last_day", F.slice("history", -24, 24)), "last_day")
@@ -40,6 +40,7 @@ def day_ahead_forecasts(series: DataFrame, targets: DataFrame) -> DataFrame:
     """For each target hour, the intensity that the series had 24 hours earlier."""
     sources = series.where(F.isnotnull(INTENSITY)).select(
         "area_id",
+        F.lit(INTENSITY).alias("metric"),
         F.col("hour_ts").alias("origin_ts"),
         add_hours("hour_ts", 24).alias("hour_ts"),
         F.lit(24).alias("horizon"),
@@ -60,7 +61,8 @@ def forecast_backtest(telemetry: DataFrame) -> DataFrame:
 
     def score(model: str, predicted: str) -> Column:
         error = F.col(predicted) - F.col(INTENSITY)
-        return F.struct(F.lit(model).alias("model"), F.count(error).alias("n_pairs"), bias(error), mae(error), rmse(error))
+        measures = (F.count(error).alias("n_pairs"), bias(error), mae(error), rmse(error))
+        return F.struct(F.lit(model).alias("model"), *measures)
 
     scores = F.array(score("persistence", f"origin.{INTENSITY}"), score(SeasonalNaive.name, "yesterday"))
     return (

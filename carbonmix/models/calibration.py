@@ -7,6 +7,7 @@ from carbonmix.functions.clock import day_start, utc_day
 from carbonmix.functions.statistics import mae
 from carbonmix.operators.accuracy import forecast_pairs
 from carbonmix.operators.readings import newest_ts
+from carbonmix.sources.files import materialize
 
 _LINE_KEY = ["model", "metric"]
 
@@ -18,7 +19,7 @@ def calibrate_forecasts(telemetry: DataFrame, predictions: DataFrame) -> DataFra
     training = forecast_pairs(telemetry.where(ts < test_start), predictions.where(target_ts < test_start))
     test = forecast_pairs(telemetry.where(ts >= test_start), predictions.where(target_ts >= test_start))
 
-    lines = (
+    lines = materialize(
         training.groupBy(*_LINE_KEY)
         .agg(
             F.count("*").alias("n_train"),

@@ -1,13 +1,18 @@
-"""Contexts: the hourly intensity `history` that a forecaster receives for an area and an origin."""
+"""Contexts: the hourly `history` that a forecaster receives for an area and an origin.
+
+The history is that of the intensity, unless the context names another `metric`.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carbonmix.functions.checks import is_sound_intensity
+from carbonmix.functions.checks import is_sound_intensity, sound_share
 from carbonmix.functions.clock import add_hours, floor_hour, hour_number, hour_start, utc_day
 from carbonmix.functions.series import attach_history
 from carbonmix.operators.readings import newest_ts, usable_readings
-from carbonmix.schemas import INTENSITY
+from carbonmix.schemas import INTENSITY, SHARES
 
 CONTEXT_HOURS = 168
 HORIZON_HOURS = 24
@@ -20,12 +25,19 @@ def with_n_present(contexts: DataFrame) -> DataFrame:
 
 def daily_contexts(telemetry: DataFrame, hours: int = CONTEXT_HOURS) -> DataFrame:
     """A context at each area's last usable reading of every day."""
-    return _at_last_reading(usable_readings(telemetry), hours, utc_day("hour_ts"))
+    usable = usable_readings(telemetry)
+    origins = usable.groupBy("area_id", utc_day("hour_ts")).agg(F.max("hour_ts").alias("origin_ts"))
+    return with_n_present(attach_history(origins.select("area_id", "origin_ts"), usable, hours, history=INTENSITY))
 
 
-def latest_contexts(telemetry: DataFrame, hours: int = CONTEXT_HOURS) -> DataFrame:
-    """A context at each area's newest usable reading."""
-    return _at_last_reading(usable_readings(telemetry), hours)
+def latest_contexts(
+    telemetry: DataFrame, hours: int = CONTEXT_HOURS, metrics: Sequence[str] = (INTENSITY,)
+) -> DataFrame:
+    """A context for each of the metrics at each area's newest usable reading. Unsound shares are left out."""
+    usable = usable_readings(telemetry).withColumns({share: sound_share(share) for share in SHARES})
+    origins = usable.groupBy("area_id").agg(F.max("hour_ts").alias("origin_ts"))
+    histories = attach_history(origins, usable, hours, **{metric: metric for metric in metrics})
+    return with_n_present(histories.unpivot(["area_id", "origin_ts"], list(metrics), "metric", "history"))
 
 
 def contexts_at(telemetry: DataFrame, origin: Column, hours: int = CONTEXT_HOURS) -> DataFrame:
@@ -52,8 +64,3 @@ def holdout_origin(telemetry: DataFrame) -> Column:
     if hour is None:
         hour = newest_usable_hour(telemetry)
     return hour_start(F.lit(hour).cast("bigint") - HORIZON_HOURS)
-
-
-def _at_last_reading(usable: DataFrame, hours: int, *periods: Column) -> DataFrame:
-    origins = usable.groupBy("area_id", *periods).agg(F.max("hour_ts").alias("origin_ts"))
-    return with_n_present(attach_history(origins.select("area_id", "origin_ts"), usable, hours, history=INTENSITY))

@@ -1,14 +1,14 @@
-"""The interface that every intensity forecaster offers, and an adapter for models written with NumPy."""
+"""The interface that every forecaster offers, and an adapter for models written with NumPy."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carbonmix.functions.checks import INTENSITY_RANGE
+from carbonmix.functions.checks import INTENSITY_RANGE, SHARE_RANGE, clamp
 from carbonmix.functions.clock import add_hours
 from carbonmix.models.contexts import CONTEXT_HOURS, HORIZON_HOURS
 from carbonmix.schemas import INTENSITY
@@ -16,12 +16,14 @@ from carbonmix.schemas import INTENSITY
 # Maps a matrix of histories, one per row with NaN for missing hours, to a matrix of 24 forecasts per row.
 ArrayModel = Callable[[np.ndarray], np.ndarray]
 
+_CONTEXT_KEY = ("area_id", "metric", "origin_ts")
+
 
 def as_predictions(rows: DataFrame, model: str) -> DataFrame:
-    """Completes (`area_id`, `origin_ts`, `horizon`, `predicted`) to predictions, by default of the intensity."""
+    """Completes rows of `area_id`, `metric`, `origin_ts`, `horizon` and `predicted` to predictions."""
     return rows.select(
         "area_id",
-        "metric" if "metric" in rows.columns else F.lit(INTENSITY).alias("metric"),
+        "metric",
         F.lit(model).alias("model"),
         "origin_ts",
         add_hours("origin_ts", F.col("horizon")).alias("target_ts"),
@@ -30,37 +32,41 @@ def as_predictions(rows: DataFrame, model: str) -> DataFrame:
     )
 
 
-def clamp_intensity(value: Column) -> Column:
-    """The nearest valid intensity."""
-    low, high = (F.lit(float(bound)) for bound in INTENSITY_RANGE)
-    return F.least(F.greatest(value, low), high)
-
-
 class Forecaster(ABC):
-    """Turns contexts into intensity forecasts for the 24 hours after each origin."""
+    """Turns contexts into forecasts for the 24 hours after each origin.
+
+    A forecaster that `keeps_to_range` is given only valid values, and its forecasts are held to valid ones.
+    """
 
     name: str
     context_hours = CONTEXT_HOURS
     min_present = 1
-    accepts_out_of_range = False
+    keeps_to_range = True
 
     def forecast(self, contexts: DataFrame) -> DataFrame:
         """Predictions for the contexts that have at least `min_present` hours."""
-        return as_predictions(self.predict(contexts.where(F.col("n_present") >= self.min_present)), self.name)
+        if "metric" not in contexts.columns:
+            contexts = contexts.withColumn("metric", F.lit(INTENSITY))
+        forecasts = self.predict(contexts.where(F.col("n_present") >= self.min_present))
+        if self.keeps_to_range:
+            value, is_intensity = F.col("predicted"), F.col("metric") == INTENSITY
+            in_range = F.when(is_intensity, clamp(value, INTENSITY_RANGE)).otherwise(clamp(value, SHARE_RANGE))
+            forecasts = forecasts.withColumn("predicted", in_range)
+        return as_predictions(forecasts, self.name)
 
     @abstractmethod
     def predict(self, contexts: DataFrame) -> DataFrame:
-        """`area_id`, `origin_ts`, `horizon` and `predicted`."""
+        """`area_id`, `metric`, `origin_ts`, `horizon` and `predicted`."""
 
 
 def by_horizon(contexts: DataFrame, values: str) -> DataFrame:
     """One row per non-null element of the array `values`, whose first element is horizon 1."""
-    steps = contexts.select("area_id", "origin_ts", F.posexplode(values).alias("index", "predicted"))
+    steps = contexts.select(*_CONTEXT_KEY, F.posexplode(values).alias("index", "predicted"))
     return steps.where(F.isnotnull("predicted")).withColumn("horizon", F.col("index") + 1)
 
 
 class ArrayForecaster(Forecaster):
-    """Runs an `ArrayModel` on batches of contexts. Its values are kept in range, and NaN means no forecast."""
+    """Runs an `ArrayModel` on batches of contexts. Where it gives NaN there is no forecast."""
 
     def __init__(self, name: str, model: ArrayModel, min_present: int = 48, context_hours: int = CONTEXT_HOURS):
         self.name = name
@@ -75,11 +81,11 @@ class ArrayForecaster(Forecaster):
             for batch in batches:
                 values = batch["history"].flatten().cast(pa.float64()).to_numpy(zero_copy_only=False)
                 forecasts = np.asarray(model(values.reshape(-1, hours).copy()), dtype=float)
-                in_range = forecasts.reshape(len(batch), HORIZON_HOURS).clip(*INTENSITY_RANGE)
-                rows = pa.FixedSizeListArray.from_arrays(pa.array(in_range.ravel(), from_pandas=True), HORIZON_HOURS)
-                yield batch.drop_columns("history").append_column("forecasts", rows.cast(pa.list_(pa.float64())))
+                flat = pa.array(forecasts.reshape(len(batch) * HORIZON_HOURS), from_pandas=True)
+                rows = pa.FixedSizeListArray.from_arrays(flat, HORIZON_HOURS).cast(pa.list_(pa.float64()))
+                yield batch.drop_columns("history").append_column("forecasts", rows)
 
-        scored = contexts.select("area_id", "origin_ts", "history").mapInArrow(
-            score, "area_id bigint, origin_ts timestamp, forecasts array<double>"
+        scored = contexts.select(*_CONTEXT_KEY, "history").mapInArrow(
+            score, "area_id bigint, metric string, origin_ts timestamp, forecasts array<double>"
         )
         return by_horizon(scored, "forecasts")

@@ -10,12 +10,12 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carbonmix.functions.checks import is_sound_intensity, is_sound_mix
+from carbonmix.functions.checks import INTENSITY_RANGE, clamp, is_sound_intensity, is_sound_mix
 from carbonmix.functions.clock import day_start, utc_day
-from carbonmix.models.forecaster import clamp_intensity
 from carbonmix.operators.readings import newest_ts, readings, usable_readings
 from carbonmix.schemas import FUELS, HOUR_KEY, INTENSITY, METRICS, SHARES
 from carbonmix.sources.files import scratch_space
@@ -82,8 +82,9 @@ def fit_fuel_effects(telemetry: DataFrame, threshold: float = HUBER_THRESHOLD) -
 def robust_fuel_effects(telemetry: DataFrame) -> DataFrame:
     """One row per term: how much a percentage point of each fuel moves the intensity, and the intercept."""
     model = fit_fuel_effects(telemetry)
-    rows = [(*term, model.n_readings) for term in zip(TERMS, model.coefficients, strict=True)] if model else []
-    return telemetry.sparkSession.createDataFrame(rows, "term string, coefficient double, n_readings bigint")
+    terms, fit = (TERMS, model) if model else ((), FuelEffects((), 0))
+    table = pa.table({"term": terms, "coefficient": fit.coefficients, "n_readings": [fit.n_readings] * len(terms)})
+    return telemetry.sparkSession.createDataFrame(table, "term string, coefficient double, n_readings bigint")
 
 
 def estimate_intensity_from_mix(telemetry: DataFrame) -> DataFrame:
@@ -101,7 +102,7 @@ def estimate_intensity_from_mix(telemetry: DataFrame) -> DataFrame:
             *HOUR_KEY,
             F.nvl2("actual", F.lit("holdout"), F.lit("imputed")).alias("kind"),
             "actual",
-            clamp_intensity(model.estimate() if model else F.lit(0.0)).alias("estimated"),
+            clamp(model.estimate() if model else F.lit(0.0), INTENSITY_RANGE).alias("estimated"),
         )
     )
     return estimates if model else estimates.limit(0)

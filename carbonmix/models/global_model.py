@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from carbonmix.functions.clock import add_hours, hour_number
 from carbonmix.functions.series import attach_history
 from carbonmix.models.contexts import CONTEXT_HOURS, HORIZON_HOURS, with_n_present
-from carbonmix.models.forecaster import Forecaster, clamp_intensity
+from carbonmix.models.forecaster import Forecaster
 from carbonmix.operators.readings import usable_readings
 from carbonmix.schemas import INTENSITY
+from carbonmix.sources.files import scratch_space
 
 _FEATURES = (
     "usual - level",
@@ -38,23 +39,20 @@ class GlobalForecaster(Forecaster):
 
     @classmethod
     def train(cls, telemetry: DataFrame, last_hour: Column) -> "GlobalForecaster":
-        """Learns from the readings up to `last_hour`, cut into days that are each forecast from their past week."""
-        usable = usable_readings(telemetry.where(F.col("ts") < add_hours(last_hour, 1)))
-        hours_to_end = F.pmod(hour_number(last_hour) - hour_number("hour_ts"), HORIZON_HOURS)
-        day_ends = usable.select("area_id", add_hours("hour_ts", hours_to_end).alias("origin_ts")).distinct()
-        contexts = attach_history(day_ends, usable, CONTEXT_HOURS + HORIZON_HOURS, hours_seen=INTENSITY).select(
-            F.slice("hours_seen", 1, CONTEXT_HOURS).alias("history"),
-            F.slice("hours_seen", -HORIZON_HOURS, HORIZON_HOURS).alias("actuals"),
-        )
-        examples = _with_features(with_n_present(contexts).where(F.col("n_present") >= cls.min_present)).select(
-            "features", (F.element_at("actuals", F.col("horizon")) - F.col("usual")).alias("label")
-        )
+        """Learns from the usable readings of all areas up to and including `last_hour`."""
+        spark = telemetry.sparkSession
         # An all-zero example changes no coefficient, but gives a model even where the history is too short.
-        neutral = telemetry.sparkSession.range(0, 1, 1, 1).select(
-            array_to_vector(F.array_repeat(F.lit(0.0), len(_FEATURES))), F.lit(0.0)
-        )
+        no_features = array_to_vector(F.array_repeat(F.lit(0.0), len(_FEATURES)))
+        neutral = spark.range(0, 1, 1, 1).select(no_features, F.lit(0.0))
         regression = LinearRegression(solver="normal", fitIntercept=False, predictionCol="correction")
-        return cls(regression.fit(examples.dropna(subset="label").union(neutral)))
+        with scratch_space(spark) as materialize:
+            contexts = materialize(_training_contexts(telemetry, last_hour))
+            examples = (
+                _with_features(contexts.where(F.col("n_present") >= cls.min_present))
+                .withColumn("label", F.element_at("actuals", F.col("horizon")) - F.col("usual"))
+                .where(F.isnotnull("label"))
+            )
+            return cls(regression.fit(examples.select("features", "label").union(neutral)))
 
     @classmethod
     def load(cls, path: str) -> "GlobalForecaster":
@@ -66,7 +64,19 @@ class GlobalForecaster(Forecaster):
 
     def predict(self, contexts: DataFrame) -> DataFrame:
         corrected = self._regression.transform(_with_features(contexts))
-        return corrected.withColumn("predicted", clamp_intensity(F.col("usual") + F.col("correction")))
+        return corrected.withColumn("predicted", F.col("usual") + F.col("correction"))
+
+
+def _training_contexts(telemetry: DataFrame, last_hour: Column) -> DataFrame:
+    """Contexts 24 hours apart with the `actuals` that followed, so that each reading is a target once."""
+    usable = usable_readings(telemetry.where(F.col("ts") < add_hours(last_hour, 1)))
+    hours_to_end = F.pmod(hour_number(last_hour) - hour_number("hour_ts"), HORIZON_HOURS)
+    ends = usable.select("area_id", add_hours("hour_ts", hours_to_end).alias("origin_ts")).distinct()
+    contexts = attach_history(ends, usable, CONTEXT_HOURS + HORIZON_HOURS, values=INTENSITY).select(
+        F.slice("values", 1, CONTEXT_HOURS).alias("history"),
+        F.slice("values", -HORIZON_HOURS, HORIZON_HOURS).alias("actuals"),
+    )
+    return with_n_present(contexts)
 
 
 def _with_features(contexts: DataFrame) -> DataFrame:

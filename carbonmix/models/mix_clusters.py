@@ -47,13 +47,14 @@ def cluster_daily_mix(telemetry: DataFrame, k: int = 4, tolerance: float = 0.005
 
     cluster = sum(((F.col("mean_gas") > cut).cast("int") for cut in cuts[:-1]), F.lit(0))
     centres = _centres(_summarize(points, cluster, cluster, F.lit(0.0)))
-    for _ in range(_MAX_PASSES):
+    for n_passes in range(_MAX_PASSES):
         nearest = _nearest(centres)
         moves = _summarize(points, cluster, nearest["cluster"], nearest["distance"])
         n_moved = sum(move.n for move in moves if move.old != move.new)
         farthest = max(moves, key=lambda move: move.distance)
         needs_centre = len(centres) < k and farthest.distance > _SAME_POINT
-        if n_moved <= tolerance * sum(move.n for move in moves) and not needs_centre:
+        may_move = tolerance * sum(move.n for move in moves) if n_passes else 0
+        if n_moved <= may_move and not needs_centre:
             break
         if needs_centre:
             nearest = _nearest(centres | {max(centres) + 1: farthest.point})

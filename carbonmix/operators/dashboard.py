@@ -104,7 +104,7 @@ def zone_daily_rollup(telemetry: DataFrame, areas: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n"), *(F.sum(column).alias(name) for name, column in columns.items()))
     )
     rolled_up = (
-        _with_zone(area_days, areas)
+        with_zone(area_days, areas)
         .groupingSets([["utc_day", "zone_name"], ["utc_day"]], "utc_day", "zone_name")
         .agg(
             F.count("*").alias("n_areas"),
@@ -126,7 +126,7 @@ def zone_daily_rollup(telemetry: DataFrame, areas: DataFrame) -> DataFrame:
 def zone_intensity_quantiles(telemetry: DataFrame, areas: DataFrame) -> DataFrame:
     """Approximate low, median and high intensity per zone and day."""
     return (
-        _with_zone(usable_readings(telemetry), areas)
+        with_zone(usable_readings(telemetry), areas)
         .groupBy("zone_name", utc_day("hour_ts").alias("utc_day"))
         .agg(F.count("*").alias("n_readings"), *approximate_quantiles(INTENSITY, p10=0.1, p50=0.5, p90=0.9))
     )
@@ -152,11 +152,11 @@ def area_freshness(telemetry: DataFrame, areas: DataFrame) -> DataFrame:
     )
 
 
-def _mean_shares(*fuels: str) -> list[Column]:
-    return [F.avg(sound_share(SHARE_OF[fuel])).alias(f"mean_{fuel}") for fuel in fuels]
-
-
-def _with_zone(rows: DataFrame, areas: DataFrame) -> DataFrame:
-    """The catalogue grows with the data, so whether to broadcast it is left to Spark's size check."""
+def with_zone(rows: DataFrame, areas: DataFrame) -> DataFrame:
+    """Adds each area's `zone_name`, or `unassigned`. Whether the catalogue is broadcast depends on its size."""
     zoned = rows.join(areas.select("area_id", "zone_name"), "area_id", "left")
     return zoned.fillna({"zone_name": "unassigned"})
+
+
+def _mean_shares(*fuels: str) -> list[Column]:
+    return [F.avg(sound_share(SHARE_OF[fuel])).alias(f"mean_{fuel}") for fuel in fuels]

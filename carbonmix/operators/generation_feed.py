@@ -4,6 +4,8 @@ Each step adds columns to the polls and keeps every row. A bad body becomes a fa
 the job.
 """
 
+import string
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -76,7 +78,9 @@ def lookup_fuel(entries: str, names: str, fuel: str) -> Column:
 def _fuel_name(entry: Column) -> Column:
     fuel = entry["fuel"]
     nameless = F.when(F.isnotnull(entry) & F.isnull(fuel), "")
-    return F.coalesce(F.lower(json.as_text(fuel)), nameless, F.lit(_UNREADABLE))
+    # The stored fuels have ASCII names, and `lower` spends seconds on each executor loading Unicode tables.
+    name = F.translate(json.as_text(fuel), string.ascii_uppercase, string.ascii_lowercase)
+    return F.coalesce(name, nameless, F.lit(_UNREADABLE))
 
 
 def _in_record(path: str, data_type: str) -> Column:

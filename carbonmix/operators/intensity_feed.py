@@ -20,16 +20,17 @@ def scan_intensity(polls: DataFrame) -> DataFrame:
     `intensity_fault` is `fetch` without a body, `empty` without data, `malformed` for any other shape, and
     null for a usable record. Later records are ignored.
     """
+    body = F.when(F.isnull("intensity_error"), F.col("intensity_body"))
     record = F.col("record")
     fault = (
-        F.when(F.isnotnull("intensity_error") | F.isnull("intensity_body"), "fetch")
+        F.when(F.isnull(body), "fetch")
         .when(F.isnotnull("values"), None)
         .when(~json.has_object_at("document", "$"), "malformed")
         .when(json.is_blank(json.value_at("document", "$.data")), "empty")
         .when(F.isnull(record) | F.isnotnull(record["intensity"]), "malformed")
     )
     return (
-        polls.withColumn("document", json.parse_document(F.col("intensity_body")))
+        polls.withColumn("document", json.parse_document(body))
         .withColumn("record", json.value_at("document", "$.data[0]", _RECORD))
         .withColumn("values", record["intensity"].try_cast(_VALUES))
         .select(

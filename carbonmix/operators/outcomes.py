@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carbonmix.functions.numbers import round_to_int, text_to_int
-from carbonmix.operators.polls import decode_polls
+from carbonmix.functions.salting import salted_join, salts_in_use
+from carbonmix.operators.polls import decode_feeds, once_per_poll
 from carbonmix.operators.quality import quality_verdict
 from carbonmix.operators.readings import readings
-from carbonmix.schemas import HOUR_KEY, INTENSITY, METRICS, POLL_KEY
+from carbonmix.schemas import FEEDS, HOUR_KEY, INTENSITY, METRICS
 
 # How the logged message begins for a failure in each step.
 _MESSAGE_PREFIXES = {
@@ -25,30 +26,36 @@ def judge_polls(polls: DataFrame, strict: bool = False, convert_offset: bool = F
     """Decodes and checks raw polls, and converts their intensity to the stored integer.
 
     A poll `is_candidate` for its hour if it was decoded; failed checks only exclude it when `strict`. It
-    `is_storable` if its value is null, or a number or integer text that fits 32 bits.
+    `is_storable` if its value is null, or a number or integer text that fits 32 bits. When `strict`, the
+    polls that may have to be set aside keep their bodies and fetch errors in `raw`.
     """
     value_type = F.col("value_type")
     as_stored = F.when(value_type == "number", round_to_int("value_number")).otherwise(
         text_to_int(F.col("value_text"))
     )
-    is_decoded = F.isnull("extract_error")
-    return (
-        quality_verdict(decode_polls(polls, convert_offset))
+    checked = (
+        quality_verdict(decode_feeds(polls, convert_offset))
         .withColumn(INTENSITY, as_stored)
         .withColumn("is_storable", F.isnotnull(INTENSITY) | (value_type == "null"))
-        .withColumn("is_candidate", is_decoded & F.col("is_valid") if strict else is_decoded)
-        .drop("value_type", "value_number", "value_text")
     )
+    columns = ["fetched_at", "hour_ts", *METRICS, "extract_error", "violations", "is_valid", "is_stale", "is_storable"]
+    is_candidate = F.isnull("extract_error")
+    if strict:
+        is_candidate &= F.col("is_valid")
+        raw = F.struct(*(f"{feed}_{part}" for part in ("body", "error") for feed in FEEDS))
+        columns.append(F.when(~(is_candidate & F.col("is_storable")), raw).alias("raw"))
+    return once_per_poll(checked, *columns).withColumn("is_candidate", is_candidate)
 
 
 def claim_hours(judged: DataFrame, telemetry: DataFrame) -> DataFrame:
     """One row per hour with a candidate: its `first` storable one, and whether and by whom it `is_stored`."""
     entry = F.when(F.col("is_storable"), F.struct("fetched_at", "poll_id", *METRICS))
-    firsts = judged.where("is_candidate").groupBy(*HOUR_KEY).agg(F.min(entry).alias("first"))
+    by_hour = judged.where("is_candidate").groupBy(*HOUR_KEY)
+    firsts = by_hour.agg(F.min(entry).alias("first"), salts_in_use("poll_id"))
     writer = F.col("poll_id") if "poll_id" in telemetry.columns else F.lit(None).cast("bigint")
     stored = readings(telemetry.withColumn("stored_by", writer), ["stored_by"])
     return firsts.join(stored, HOUR_KEY, "left").select(
-        *HOUR_KEY, "first", F.isnotnull("id").alias("is_stored"), "stored_by"
+        *HOUR_KEY, "first", F.isnotnull("id").alias("is_stored"), "stored_by", "salts"
     )
 
 
@@ -60,7 +67,7 @@ def to_telemetry(claims: DataFrame) -> DataFrame:
 
 
 def run_outcomes(judged: DataFrame, claims: DataFrame, refusal: str | None = None) -> DataFrame:
-    """One run-log row per poll. `refusal` is the store's error if it rejected the rows of `to_telemetry`.
+    """Adds the run log's columns. `refusal` is the store's error if it rejected the rows of `to_telemetry`.
 
     A poll that finds its own row in the store, left by a load that stopped before logging, is a success.
     """
@@ -95,19 +102,18 @@ def run_outcomes(judged: DataFrame, claims: DataFrame, refusal: str | None = Non
         F.when(step == name, F.concat(F.lit(prefix), details[name])) for name, prefix in _MESSAGE_PREFIXES.items()
     )
     return (
-        judged.join(claims, HOUR_KEY, "left")
+        salted_join(judged, "poll_id", claims, HOUR_KEY, "left")
         .withColumn("failed_step", failed_step)
-        .select(
-            *POLL_KEY,
-            F.col("fetched_at").alias("run_timestamp"),
-            status.alias("status"),
-            is_success.cast("int").alias("rows_inserted"),
-            F.coalesce(*messages).alias("error_message"),
-            "failed_step",
-            "violations",
-            "is_stale",
-            (F.lit(refusal is None) | ~F.equal_null(step, F.lit("write"))).alias("is_final"),
+        .withColumns(
+            {
+                "run_timestamp": F.col("fetched_at"),
+                "status": status,
+                "rows_inserted": is_success.cast("int"),
+                "error_message": F.coalesce(*messages),
+                "is_final": F.lit(refusal is None) | ~F.equal_null(step, F.lit("write")),
+            }
         )
+        .drop("first", "is_stored", "stored_by")
     )
 
 

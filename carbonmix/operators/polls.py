@@ -17,10 +17,9 @@ from carbonmix.operators.intensity_feed import (
     scan_intensity,
     sent_numbers,
 )
+from carbonmix.operators.quality import quality_verdict
 from carbonmix.schemas import POLL_KEY, SHARES
 
-_VALUE = ("value_type", "value_number", "value_text")
-
 
 def once_per_poll(polls: DataFrame, *columns: Column | str) -> DataFrame:
     """The poll's key and `columns`, without the copies that arise when a poll is landed twice."""
@@ -35,14 +34,15 @@ def with_intensity_record(scanned: DataFrame, *columns: Column | str) -> DataFra
 
 def intensity_records(polls: DataFrame) -> DataFrame:
     """Each poll's first intensity record as it was sent: its times as text and both values, where numbers."""
-    times = (F.when(F.isnull("intensity_fault"), F.col(name)).alias(name) for name in ("from_text", "to_text"))
-    return once_per_poll(scan_intensity(polls), F.col("intensity_fault").alias("error"), *times, *sent_numbers())
+    error = F.col("intensity_fault").alias("error")
+    return once_per_poll(scan_intensity(polls), error, "from_text", "to_text", *sent_numbers())
 
 
 def intensity_values(polls: DataFrame) -> DataFrame:
     """Each poll's intensity value and where it was taken from, or why it has none."""
     resolved = resolve_intensity(scan_intensity(polls))
-    return once_per_poll(resolved, F.col("intensity_fault").alias("error"), "taken_from", *_VALUE)
+    value = ("taken_from", "value_type", "value_number", "value_text")
+    return once_per_poll(resolved, F.col("intensity_fault").alias("error"), *value)
 
 
 def time_windows(polls: DataFrame) -> DataFrame:
@@ -78,12 +78,16 @@ def fuel_mixes(polls: DataFrame) -> DataFrame:
     return once_per_poll(pivoted, F.col("generation_fault").alias("error"), *SHARES)
 
 
-def decode_polls(polls: DataFrame, convert_offset: bool = False) -> DataFrame:
-    """Everything that a load needs from both feeds. `extract_error` says why a poll could not be decoded."""
+def decode_feeds(polls: DataFrame, convert_offset: bool = False) -> DataFrame:
+    """Adds all that a load needs from both feeds, and `extract_error` where they cannot be decoded."""
     intensity = align_hour(resolve_intensity(scan_intensity(polls)), convert_offset)
-    both = pivot_fuel_mix(scan_generation(intensity))
     error = F.coalesce(_describe_fault("intensity"), _describe_fault("generation"))
-    return once_per_poll(both, "fetched_at", "hour_ts", *_VALUE, *SHARES, error.alias("extract_error"))
+    return pivot_fuel_mix(scan_generation(intensity)).withColumn("extract_error", error)
+
+
+def verdicts(polls: DataFrame) -> DataFrame:
+    """The checks that each decodable poll fails."""
+    return once_per_poll(quality_verdict(decode_feeds(polls)), "violations", "is_valid").dropna(subset="is_valid")
 
 
 def _describe_fault(feed: str) -> Column:

@@ -13,6 +13,7 @@ from carbonmix.schemas import FEEDS, POLL_KEY
 FIRST_ERROR_STATUS = 400
 REQUEST_KEY = [*POLL_KEY, "feed"]
 _ATTEMPT_ORDER = ["requested_at", "response_id"]
+_ATTEMPT_KEY = [*REQUEST_KEY, *_ATTEMPT_ORDER]
 
 
 @dataclass(frozen=True)
@@ -29,6 +30,13 @@ class RetryPolicy:
         return [0, *(self.first_wait_s << retry for retry in range(self.attempts - 1))]
 
 
+def allowed_attempts(responses: DataFrame, policy: RetryPolicy = RetryPolicy()) -> DataFrame:
+    """The first distinct attempts of each request, as many as the policy allows, with their `number`."""
+    number = F.row_number().over(Window.partitionBy(*REQUEST_KEY).orderBy(*_ATTEMPT_ORDER))
+    numbered = responses.dropDuplicates(_ATTEMPT_KEY).withColumn("number", number)
+    return numbered.where(F.col("number") <= policy.attempts)
+
+
 def fetch_responses(responses: DataFrame, policy: RetryPolicy = RetryPolicy()) -> DataFrame:
     """One row per request: the attempts it took and the body or error that it ended with.
 
@@ -43,10 +51,7 @@ def fetch_responses(responses: DataFrame, policy: RetryPolicy = RetryPolicy()) -
         .agg(F.min(F.struct(F.struct(*_ATTEMPT_ORDER).alias("turn"), "body")).alias("success"))
     )
     allowed = (
-        responses.select(*REQUEST_KEY, *_ATTEMPT_ORDER, "http_status")
-        .distinct()
-        .withColumn("number", F.row_number().over(Window.partitionBy(*REQUEST_KEY).orderBy(*_ATTEMPT_ORDER)))
-        .where(F.col("number") <= policy.attempts)
+        allowed_attempts(responses, policy)
         .groupBy(*REQUEST_KEY)
         .agg(
             F.sort_array(F.collect_list(F.struct(*_ATTEMPT_ORDER))).alias("turns"),
@@ -101,7 +106,7 @@ def complete_polls(requests: DataFrame) -> DataFrame:
 
 def feed_reliability_hourly(responses: DataFrame) -> DataFrame:
     """Attempts, retries, timeouts, rate limits, other errors and latency per feed and hour."""
-    attempts = responses.select(*REQUEST_KEY, *_ATTEMPT_ORDER, "http_status", "elapsed_ms").distinct()
+    attempts = responses.dropDuplicates(_ATTEMPT_KEY)
     hour = floor_hour("requested_at").alias("hour_ts")
     requests = (
         responses.groupBy(*REQUEST_KEY)
@@ -109,7 +114,14 @@ def feed_reliability_hourly(responses: DataFrame) -> DataFrame:
         .groupBy("feed", hour)
         .agg(F.count("*").alias("n_first_attempts"))
     )
-    figures = answer_figures()
+    status = F.col("http_status")
+    figures = {
+        "n_no_answer": F.count_if(F.isnull(status)),
+        "n_rate_limited": F.count_if(status == 429),
+        "n_client_error": F.count_if(status.between(400, 499) & (status != 429)),
+        "n_server_error": F.count_if(status >= 500),
+        "mean_ms": F.avg("elapsed_ms"),
+    }
     return (
         attempts.groupBy("feed", hour)
         .agg(F.count("*").alias("n_attempts"), *(figure.alias(name) for name, figure in figures.items()))
@@ -119,16 +131,25 @@ def feed_reliability_hourly(responses: DataFrame) -> DataFrame:
     )
 
 
-def answer_figures() -> dict[str, Column]:
-    """Aggregates that describe how a set of attempts was answered."""
-    status = F.col("http_status")
-    return {
-        "n_no_answer": F.count_if(F.isnull(status)),
-        "n_rate_limited": F.count_if(status == 429),
-        "n_client_error": F.count_if(status.between(400, 499) & (status != 429)),
-        "n_server_error": F.count_if(status >= 500),
-        "mean_ms": F.avg("elapsed_ms"),
-    }
+def retry_payoff(responses: DataFrame, policy: RetryPolicy = RetryPolicy()) -> DataFrame:
+    """Whether retrying pays: how many requests it rescued and at what wait, by feed and first status.
+
+    `first_status` is null where no answer came, and below 400 where the answer was not JSON.
+    """
+    first_status = F.min_by("http_status", F.struct(*_ATTEMPT_ORDER)).alias("first_status")
+    was_rescued = F.isnull("error")
+    return (
+        fetch_responses(responses, policy)
+        .where((F.col("attempts") > 1) | ~was_rescued)
+        .join(responses.groupBy(*REQUEST_KEY).agg(first_status), REQUEST_KEY)
+        .groupBy("feed", "first_status")
+        .agg(
+            F.count("*").alias("n_requests"),
+            F.count_if(was_rescued).alias("n_rescued"),
+            F.sum(F.col("attempts") - 1).alias("n_retries"),
+            F.sum("waited_s").alias("waited_s"),
+        )
+    )
 
 
 def _sides(requests: DataFrame) -> DataFrame:

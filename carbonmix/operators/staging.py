@@ -8,20 +8,24 @@ from pyspark.sql import functions as F
 from carbonmix.functions.checks import is_sound_intensity, is_sound_mix
 from carbonmix.functions.clock import floor_hour
 from carbonmix.functions.numbers import round_to_int
+from carbonmix.functions.salting import salted_join, salts_in_use
 from carbonmix.operators.readings import hourly_counts
 from carbonmix.schemas import FUELS, HOUR_KEY, INTENSITY, METRICS, SHARE_OF, SHARES
 
 
-def staged_hours(staged: DataFrame) -> DataFrame:
-    """The hour of every distinct record that has a time."""
-    return _with_hour(staged).select("record_id", *HOUR_KEY).distinct()
-
-
 def new_hours(candidates: DataFrame, telemetry: DataFrame) -> DataFrame:
-    """The candidates whose area has no stored row, however invalid, anywhere in their `hour_ts`."""
+    """Of one candidate per area and `hour_ts`, those whose hour holds no stored row, however invalid."""
     return candidates.join(hourly_counts(telemetry), HOUR_KEY, "left_anti").select(*candidates.columns)
 
 
+def records_for_new_hours(staged: DataFrame, telemetry: DataFrame) -> DataFrame:
+    """Every distinct staged record whose hour is not stored yet."""
+    records = _with_hour(staged)
+    free = new_hours(records.groupBy(*HOUR_KEY).agg(salts_in_use("record_id")), telemetry)
+    distinct = records.select("record_id", *HOUR_KEY).dropDuplicates(["record_id"])
+    return salted_join(distinct, "record_id", free, HOUR_KEY, "inner").select(*distinct.columns)
+
+
 def first_per_hour(staged: DataFrame) -> DataFrame:
     """The first storable record received for each area and hour, in the stored columns. Nothing is averaged."""
     is_storable = F.isnull("intensity") | F.isnotnull(round_to_int("intensity"))
@@ -45,7 +49,8 @@ def find_repairs(telemetry: DataFrame, staged: DataFrame) -> DataFrame:
         .agg(F.max(_as_stored()).alias("repair"))
     )
     unsound = _with_hour(telemetry).where(~_is_sound(INTENSITY, SHARES))
-    return unsound.join(corrections, HOUR_KEY).select("id", "ts", "repair")
+    needed = unsound.groupBy(*HOUR_KEY).agg(salts_in_use("id")).join(corrections, HOUR_KEY)
+    return salted_join(unsound, "id", needed, HOUR_KEY, "inner").select("id", "ts", "repair")
 
 
 def apply_repairs(telemetry: DataFrame, repairs: DataFrame) -> DataFrame:

@@ -23,7 +23,8 @@ ACTUAL_VS_PREDICTED = f"WITH {PAIRS} SELECT * FROM aligned"
 
 FORECAST_ERRORS = f"WITH {PAIRS} SELECT * FROM errors"
 
-SORTED_FORECAST_ERRORS = f"WITH {PAIRS} SELECT model, metric, horizon, list(error ORDER BY error) FROM pairs GROUP BY ALL"
+SORTED_FORECAST_ERRORS = f"""WITH {PAIRS}
+SELECT model, metric, horizon, list(error ORDER BY error) FROM pairs GROUP BY ALL"""
 
 MODEL_LEADERBOARD = f"""WITH {PAIRS}, scores AS (
     SELECT p.area_id, model, count(*) AS n_pairs, avg(abs(error)) AS mae,

@@ -6,7 +6,10 @@ from carbonmix.schemas import SHARES
 
 _IS_RECENT = "ts > (SELECT max(ts) FROM stored) - INTERVAL 24 HOUR"
 
-_ZONED = "zoned AS (SELECT u.*, coalesce(zone_name, 'unassigned') AS zone FROM usable u LEFT JOIN areas USING (area_id))"
+_ZONED = """
+zoned AS (
+    SELECT u.*, coalesce(zone_name, 'unassigned') AS zone FROM usable u LEFT JOIN areas USING (area_id)
+)"""
 
 DASHBOARD_PANEL = f"""WITH {PAIRS}
 SELECT area_id, hour_ts, model, actual, predicted, {OTHER_SHARE} AS fuel_other_perc, mae AS typical_mae

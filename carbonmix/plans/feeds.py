@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carbonmix.operators import feed_audit, polls, quality, responses
+from carbonmix.operators import feed_audit, polls, responses
 from carbonmix.sources import inputs
 
 
@@ -43,8 +43,7 @@ def pivot_fuel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The checks that each decodable poll fails."""
-    judged = quality.quality_verdict(polls.decode_polls(inputs.polls(spark, data_dir)))
-    return judged.where("extract_error IS NULL").select("poll_id", "violations", "is_valid")
+    return polls.verdicts(inputs.polls(spark, data_dir)).drop("area_id")
 
 
 def flag_stale(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,3 +79,8 @@ def approx_distinct_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_reliability_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate limits, errors, timeouts and retries per feed and hour."""
     return responses.feed_reliability_hourly(inputs.feed_responses(spark, data_dir))
+
+
+def retry_payoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many requests the retries rescued, by the status of the first attempt."""
+    return responses.retry_payoff(inputs.feed_responses(spark, data_dir))

@@ -212,3 +212,9 @@ SELECT feed, date_trunc('hour', requested_at) AS hour_ts, count(*) AS n_attempts
        count(*) FILTER (http_status BETWEEN 400 AND 499 AND http_status <> 429) AS n_client_error,
        count(*) FILTER (http_status >= 500) AS n_server_error, avg(elapsed_ms) AS mean_ms
 FROM answers GROUP BY ALL"""
+
+RETRY_PAYOFF = f"""WITH {REQUESTS}
+SELECT feed, http_status AS first_status, count(*) AS n_requests, count(r.body) AS n_rescued,
+       sum(attempts - 1)::BIGINT AS n_retries, sum(waited_s)::BIGINT AS waited_s
+FROM answers a JOIN requests r USING (area_id, poll_id, feed)
+WHERE attempt = 1 AND a.error IS NOT NULL GROUP BY ALL"""

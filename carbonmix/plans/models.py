@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carbonmix.jobs.forecasting import forecast_from_past_origin, store_forecasts
+from carbonmix.jobs.forecasting import forecast_from_past_origin, forecast_next_day, store_forecasts
 from carbonmix.models import baselines, contexts, fuel_effects, mix_clusters, smoothing
 from carbonmix.models.daily_pattern import daily_pattern_forecaster
 from carbonmix.models.forecaster import Forecaster
 from carbonmix.models.global_model import GlobalForecaster
+from carbonmix.schemas import METRICS
 from carbonmix.sources import inputs
 from carbonmix.sources.store import new_store
 
@@ -18,6 +19,14 @@ def forecast_seasonal_naive(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.read().drop("prediction_id", "utc_day")
 
 
+def forecast(spark: SparkSession, data_dir: str, forecaster: Forecaster | None = None) -> DataFrame:
+    """Forecasts all five metrics for each area's next 24 hours, by default with the daily-pattern model."""
+    predictions = new_store(spark).predictions
+    forecaster = forecaster or daily_pattern_forecaster()
+    forecast_next_day(inputs.telemetry(spark, data_dir), forecaster, predictions, METRICS)
+    return predictions.read().drop("prediction_id", "utc_day")
+
+
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the error of the baseline forecasts grows with the horizon."""
     return baselines.forecast_backtest(inputs.telemetry(spark, data_dir))

@@ -21,6 +21,11 @@ def failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_log.failure_streaks(inputs.etl_runs(spark, data_dir))
 
 
+def zone_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The half hours in which the load failed across most of a zone."""
+    return run_log.zone_outages(inputs.etl_runs(spark, data_dir), inputs.areas(spark, data_dir))
+
+
 def error_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recurring causes of failed runs."""
     return run_log.error_signatures(inputs.etl_runs(spark, data_dir))

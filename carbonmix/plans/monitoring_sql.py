@@ -24,6 +24,14 @@ SELECT area_id, first(id ORDER BY run_timestamp, id) AS first_run_id, min(run_ti
        last(next_run ORDER BY run_timestamp, id) AS recovered_at
 FROM ordered WHERE failed GROUP BY area_id, good_runs"""
 
+ZONE_OUTAGES = f"""WITH {RUNS}
+SELECT coalesce(zone_name, 'unassigned') AS zone_name,
+       time_bucket(INTERVAL 30 MINUTE, run_timestamp) AS slot_start, count(DISTINCT area_id) AS n_areas,
+       n_areas - count(DISTINCT area_id) FILTER (NOT failed) AS n_areas_down
+FROM runs LEFT JOIN areas USING (area_id)
+WHERE run_timestamp IS NOT NULL AND status IN ('success', 'skipped', 'failure', 'partial')
+GROUP BY 1, 2 HAVING n_areas_down >= 2 AND n_areas_down > n_areas / 2"""
+
 ERROR_SIGNATURES = f"""WITH {RUNS}
 SELECT regexp_replace(split_part(error_message, chr(10), 1), '[0-9]+', '#', 'g') AS signature, count(*) AS n_runs,
        count(DISTINCT area_id) AS n_areas, min(run_timestamp) AS first_seen, max(run_timestamp) AS last_seen,

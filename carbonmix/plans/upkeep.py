@@ -30,8 +30,8 @@ def telemetry_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of a backfill: the staged records whose hour is not stored yet."""
-    candidates = staging.staged_hours(inputs.staged_readings(spark, data_dir))
-    return staging.new_hours(candidates, inputs.telemetry(spark, data_dir))
+    staged = inputs.staged_readings(spark, data_dir)
+    return staging.records_for_new_hours(staged, inputs.telemetry(spark, data_dir))
 
 
 def first_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ _READ_OPTIONS = {"timeZone": "UTC", "columnNameOfCorruptRecord": "unreadable_lin
 
 def land_polls(polls: DataFrame, folder: str) -> None:
     """Adds the polls to the landing folder, unchanged."""
-    by_day = polls.withColumn("utc_day", utc_day("fetched_at")).hint("rebalance", "utc_day")
+    by_day = polls.withColumn("utc_day", utc_day("fetched_at"))
     by_day.write.mode("append").partitionBy("utc_day").options(**_WRITE_OPTIONS).json(folder)
 
 

@@ -7,6 +7,7 @@ ever deleted.
 """
 
 import json
+import secrets
 import uuid
 from collections import defaultdict
 from collections.abc import Sequence
@@ -20,6 +21,7 @@ from carbonmix.functions.clock import utc_day
 from carbonmix.sources.files import Folder, scratch_space
 from carbonmix.sources.tables import NO_DAY, Days, Table, TableSpec, Written, collect_days, days_of
 
+_FOLDERS = ("revision", "utc_day")
 _FIRST_REVISION = "0"
 
 
@@ -62,6 +64,7 @@ class ParquetTable(Table):
 
     def stream(self) -> DataFrame:
         """The table's rows as they are written. The rows of a replaced day arrive again."""
+        self._folder.create()
         reader = self.spark.readStream.schema(self.spec.schema)
         return reader.option("recursiveFileLookup", "true").parquet(self.path)
 
@@ -147,18 +150,21 @@ class ParquetTable(Table):
         if time_column != "utc_day":
             rows = rows.withColumn("utc_day", utc_day(time_column))
         needs_ids = first_id is not None and id_column not in rows.columns
-        rows = rows.to(self._schema).hint("rebalance", "utc_day")
+        rows = rows.to(self._schema).hint("rebalance", "utc_day").withColumn("revision", revision)
+        rows = rows.sortWithinPartitions(*_FOLDERS, *self.spec.sort_by)
         if needs_ids:
             rows = rows.withColumn(id_column, F.monotonically_increasing_id() + first_id)
 
         seen = Observation()
-        observed = rows.withColumn("revision", revision).observe(
+        observed = rows.observe(
             seen,
             F.count("*").alias("n_rows"),
             collect_days(F.col("utc_day")).alias("days"),
             F.max(id_column or F.lit(0)).alias("highest_id"),
         )
-        observed.write.mode("append").partitionBy("revision", "utc_day").parquet(self.path)
+        # Hadoop commits all task output under the same attempt number, even what a crashed job left there.
+        own_attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
+        observed.write.mode("append").options(**own_attempt).partitionBy(*_FOLDERS).parquet(self.path)
         totals = seen.get
         return Written(totals["n_rows"], sorted(totals["days"])), totals["highest_id"]
 

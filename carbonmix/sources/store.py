@@ -9,15 +9,21 @@ from carbonmix.sources.parquet_table import ParquetTable
 from carbonmix.sources.tables import Table, TableSpec
 
 # `poll_id` names the poll that wrote a row and `repaired_by` the staged record that corrected it.
-TELEMETRY = TableSpec("telemetry", f"{schemas.TELEMETRY}, poll_id bigint, repaired_by bigint", "ts", "id")
+TELEMETRY = TableSpec(
+    "telemetry",
+    f"{schemas.TELEMETRY}, poll_id bigint, repaired_by bigint",
+    time_column="ts",
+    id_column="id",
+    sort_by=("ts", "area_id"),
+)
 
 # `is_final` is false where the store refused the write, so that the poll can be loaded again.
 RUN_LOG = TableSpec(
     "etl_runs",
     f"{schemas.ETL_RUNS}, poll_id bigint, failed_step string, violations string, is_stale boolean, "
     "is_final boolean",
-    "run_timestamp",
-    "id",
+    time_column="run_timestamp",
+    id_column="id",
 )
 
 QUARANTINE = TableSpec("quarantine", f"{schemas.POLLS}, failed_step string, reason string", "fetched_at")

@@ -18,12 +18,16 @@ Days = Collection[str]
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's declaration. Rows belong to the UTC day of `time_column`; `id_column` is unique."""
+    """A table's declaration.
+
+    Rows belong to the UTC day of `time_column`, lie in files in the order `sort_by` and differ in `id_column`.
+    """
 
     name: str
     schema: str
     time_column: str
     id_column: str | None = None
+    sort_by: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)

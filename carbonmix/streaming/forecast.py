@@ -47,7 +47,7 @@ class ForecastStream(StreamJob):
         days = self._history.append(readings(batch, [INTENSITY]).withColumnRenamed("hour_ts", "ts")).days
         known = readings(self._history.read(shift_days(days, range(-math.ceil(hours / 24), 1))), [INTENSITY])
         triggers = known.join(batch, "id", "left_semi").select("area_id", F.col("hour_ts").alias("origin_ts"), "id")
-        if not self._forecaster.accepts_out_of_range:
+        if self._forecaster.keeps_to_range:
             known = known.where(is_sound_intensity(INTENSITY))
 
         as_of_trigger = F.zip_with("ids", "history", lambda id_, value: F.when(id_ <= F.col("id"), value))

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carbonmix.jobs.ingest import LoadOptions, WriteRefused, load_lines, load_polls
-from carbonmix.operators.responses import complete_polls, fetch_responses
+from carbonmix.jobs.ingest import LoadOptions, load_lines, load_polls
+from carbonmix.operators.responses import allowed_attempts, complete_polls, fetch_responses
 from carbonmix.schemas import FEED_RESPONSES, POLL_KEY
 from carbonmix.sources.store import ParquetStore, Store
 from carbonmix.sources.tables import TableSpec
@@ -29,10 +29,8 @@ class IngestStream(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         load = load_lines if "unreadable_line" in batch.columns else load_polls
-        report = load(batch, self._store, self._options)
-        if report.log_error:
-            # Failing keeps the batch open, so that a restart writes the missing log rows.
-            raise WriteRefused(report.log_error)
+        # Failing keeps the batch open, so that a restart writes any missing log rows.
+        load(batch, self._store, self._options).require_log()
 
 
 class PairFeedsStream(StreamJob):
@@ -44,7 +42,7 @@ class PairFeedsStream(StreamJob):
         self.polls = store.table(_COMPLETE_POLLS)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._attempts.append(batch)
+        self._attempts.append(allowed_attempts(batch))
         # A run's attempts may lie days apart. While ids rise with time, their range skips the older files.
         lowest, highest = batch.agg(F.min("poll_id"), F.max("poll_id")).first()
         in_range = F.col("poll_id").between(lowest, highest)

@@ -8,6 +8,7 @@ import os
 import pytest
 
 from carbonmix.session import build_session
+from carbonmix.sources.database_table import embedded_database
 from carbonmix.sources.store import new_store
 from tests.awkward_tables import write_awkward_tables, write_empty_tables
 from tests.compare import TABLES
@@ -20,7 +21,6 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "8g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={work}",
             "spark.checkpoint.dir": str(work / "shared"),
             "spark.sql.warehouse.dir": str(work / "warehouse"),
             "spark.sql.shuffle.partitions": "8",
@@ -71,3 +71,10 @@ def tables(request):
 def store(spark):
     """An empty Parquet store."""
     return new_store(spark)
+
+
+@pytest.fixture
+def database(spark):
+    """An empty in-memory database."""
+    with embedded_database(spark) as embedded:
+        yield embedded

@@ -5,7 +5,16 @@ from bisect import bisect_left, bisect_right
 import pytest
 
 from carbonmix.operators.feed_audit import distinct_payloads
-from carbonmix.plans import accuracy, accuracy_sql, dashboard, dashboard_sql, feeds, feeds_sql, monitoring, monitoring_sql
+from carbonmix.plans import (
+    accuracy,
+    accuracy_sql,
+    dashboard,
+    dashboard_sql,
+    feeds,
+    feeds_sql,
+    monitoring,
+    monitoring_sql,
+)
 from tests.compare import rows_of, run_sql
 
 QUANTILE_REPORTS = {

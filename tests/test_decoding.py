@@ -87,14 +87,13 @@ def test_the_verdict_lists_every_failed_check_in_order(spark):
     table = polls(
         spark,
         poll(1, 19),
-        poll(1, 19),
         poll(2, 1, "150", gas=150, solar=-1),
         poll(3, 19, -50),
         poll(4, 19, None, wind="NaN"),
         poll(5, 19, True, gas=100, wind=100),
         poll(6, 19, gas=None),
     )
-    assert rows_of(quality_verdict(decoded.decode_polls(table)), "poll_id", "violations", "is_valid", "is_stale") == [
+    assert rows_of(quality_verdict(decoded.decode_feeds(table)), "poll_id", "violations", "is_valid", "is_stale") == [
         (1, "", True, False),
         (2, "intensity:type,gas:range,solar:range", False, True),
         (3, "intensity:range", False, False),
@@ -107,6 +106,7 @@ def test_the_verdict_lists_every_failed_check_in_order(spark):
 def test_schema_drift_reaches_the_end_of_deep_and_long_bodies(spark):
     deep = '{"a":' * 300 + "1" + "}" * 300
     long = json.dumps([{"text": '\\"' * 20_000}] + [1] * 20_000 + [{"last": None}])
-    found = set(rows_of(feed_audit.payload_schema_drift(polls(spark, (1, 1, at(0), deep, long))), "json_path", "json_type"))
+    drift = feed_audit.payload_schema_drift(polls(spark, (1, 1, at(0), deep, long)))
+    found = set(rows_of(drift, "json_path", "json_type"))
     assert {("$" + ".a" * 300, "number"), ("$[].text", "string"), ("$[]", "number"), ("$[].last", "null")} <= found
     assert len(found) == 301 + 5

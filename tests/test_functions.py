@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from carbonmix.functions import checks, clock, json_values, numbers
+from carbonmix.functions import checks, clock, json_values, numbers, salting
 from tests.builders import at, frame
 from tests.compare import assert_same_rows, rows_of
 
@@ -88,6 +88,13 @@ def test_json_must_be_exactly_one_strict_value(spark):
     assert_maps(spark, "string", json_values.parse_document(F.col("x")).isNotNull(), cases)
 
 
+def test_a_salted_join_equals_a_plain_one(spark):
+    rows = spark.range(-500, 1000).selectExpr("id", "if(id < 0, 0, id % 400) AS key")
+    per_key = rows.where("key < 300").groupBy("key").agg(F.max("id").alias("top"), salting.salts_in_use("id"))
+    salted = salting.salted_join(rows, "id", per_key, ["key"], "left")
+    assert rows_of(salted) == rows_of(rows.join(per_key.drop("salts"), "key", "left"))
+
+
 def test_intensity_check(spark):
     cases = [(value, None) for value in (150.0, 0.0, 1000.0, 250.5, nan)]
     cases += [(None, "missing"), (-10.0, "range"), (1000.1, "range"), (1500.0, "range"), (inf, "range")]

@@ -1,6 +1,5 @@
 """The load: who gets an hour, what is logged, and what survives a repeat, a stop or a failing store."""
 
-import uuid
 from math import nan
 
 import pytest
@@ -9,7 +8,6 @@ from hypothesis import strategies as st
 
 from carbonmix.jobs import reporting
 from carbonmix.jobs.ingest import LoadOptions, PollLoad, WriteRefused, load_polls
-from carbonmix.sources.database_table import Database
 from carbonmix.sources.files import scratch_space
 from carbonmix.sources.store import QUARANTINE, DatabaseStore, Store, new_store
 from carbonmix.sources.tables import ReadOnlyTable
@@ -33,12 +31,12 @@ STORED = [(at(3), None), (at(9.25), 99), (at(10), 1500), (at(11), 200), (at(12),
 
 
 @pytest.fixture(params=["parquet", "database"])
-def seeded(spark, request):
+def seeded(spark, database, request):
     """A store of either kind with one off-the-hour row, whose id equals that of a poll."""
     if request.param == "parquet":
         store = new_store(spark)
     else:
-        store = DatabaseStore(spark, Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"))
+        store = DatabaseStore(spark, database)
     store.ensure_tables()
     store.telemetry.append(telemetry(spark, (5, 1, 9.25, 99)))
     return store

@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from carbonmix import schemas
 from carbonmix.functions.clock import add_hours
 from carbonmix.jobs.forecasting import forecast_next_day
 from carbonmix.models import baselines, contexts, fuel_effects, mix_clusters, smoothing
@@ -83,14 +84,17 @@ def test_values_after_the_origin_change_no_forecast(spark, small_data_dir, make)
     origin = contexts.holdout_origin(stored)
     is_later = F.col("ts") >= add_hours(origin, 1)
     altered = stored.withColumn("overall_intensity", F.when(is_later, 999).otherwise(F.col("overall_intensity")))
-    first, second = (rows_of(make(rows, origin).forecast(contexts.contexts_at(rows, origin))) for rows in (stored, altered))
+    first, second = (
+        rows_of(make(rows, origin).forecast(contexts.contexts_at(rows, origin))) for rows in (stored, altered)
+    )
     assert first
     assert_same_rows(first, second)
 
 
 def test_the_global_model_works_with_a_single_day_of_history(spark, store):
     rows = series(spark, {hour: 100 + hour for hour in range(24)})
-    forecast_next_day(rows, GlobalForecaster.train(rows, add_hours(contexts.holdout_origin(rows), 24)), store.predictions)
+    forecaster = GlobalForecaster.train(rows, add_hours(contexts.holdout_origin(rows), 24))
+    forecast_next_day(rows, forecaster, store.predictions)
     assert rows_of(store.predictions.read(), "horizon", "predicted") == [(h, 99.0 + h) for h in range(1, 25)]
 
 
@@ -118,6 +122,18 @@ def test_a_supplied_model_is_kept_in_range_and_its_forecasts_are_stored_once(spa
     ]
 
 
+def test_each_metric_is_forecast_from_its_own_sound_values_within_its_own_range(spark, store):
+    forecaster = ArrayForecaster("triple", lambda histories: np.nanmean(histories, axis=1)[:, None] * np.full(24, 3))
+    rows = telemetry(spark, (1, 1, 0, 200, 50.0, 10.0, None, 1.0), (2, 1, 1, 200, 50.0, 150.0, None, 3.0))
+    forecast_next_day(rows, forecaster, store.predictions, schemas.METRICS)
+    assert dict(rows_of(store.predictions.read().where("horizon = 24"), "metric", "predicted")) == {
+        "overall_intensity": 600.0,
+        "fuel_gas_perc": 100.0,
+        "fuel_nuclear_perc": 30.0,
+        "fuel_solar_perc": 6.0,
+    }
+
+
 def test_a_pretrained_model_gets_an_unbroken_history_and_is_scaled_back(spark, tmp_path):
     (tmp_path / "echo.onnx").write_bytes(identity_model())
     forecaster = pretrained_forecaster(spark, str(tmp_path / "echo.onnx"), min_present=2)
@@ -140,7 +156,7 @@ def test_smoothing_matches_a_plain_loop_when_areas_span_batches(spark, tables):
             fits.append((total, alpha, level, offsets))
         _, alpha, level, offsets = min(fits)
         targets = {horizon: max(values) + timedelta(hours=horizon) for horizon in range(1, 25) if len(values) >= 48}
-        expected += [(area, horizon, target, alpha, level + offsets[target.hour]) for horizon, target in targets.items()]
+        expected += [(area, step, target, alpha, level + offsets[target.hour]) for step, target in targets.items()]
 
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 97)
     try:
@@ -213,7 +229,7 @@ def test_clusters_are_settled_ordered_by_gas_and_better_than_equal_groups(spark,
     assert (distances.argmin(axis=1) == clusters).mean() >= 0.99
 
     groups = np.array_split(points[points[:, 0].argsort()], 4)
-    assert ((points - centres[clusters]) ** 2).sum() <= sum(((group - group.mean(axis=0)) ** 2).sum() for group in groups)
+    assert ((points - centres[clusters]) ** 2).sum() <= sum(len(group) * group.var(axis=0).sum() for group in groups)
 
 
 @pytest.mark.parametrize(("winds", "n_clusters"), [([0.1] * 7, 1), ([1, 1, 2], 2), ([5] * 20 + [6, 7, 50], 4)])

@@ -47,6 +47,7 @@ DEFINITIONS = {
     feeds.discarded_poll_drift: feeds_sql.DISCARDED_POLL_DRIFT,
     feeds.payload_schema_drift: feeds_sql.PAYLOAD_SCHEMA_DRIFT,
     feeds.feed_reliability_hourly: feeds_sql.FEED_RELIABILITY_HOURLY,
+    feeds.retry_payoff: feeds_sql.RETRY_PAYOFF,
     upkeep.validate_staged_readings: upkeep_sql.STAGED_VERDICTS,
     upkeep.hourly_counts: upkeep_sql.HOURLY_COUNTS,
     upkeep.telemetry_gaps: upkeep_sql.TELEMETRY_GAPS,
@@ -66,6 +67,7 @@ DEFINITIONS = {
     dashboard.area_freshness: dashboard_sql.AREA_FRESHNESS,
     monitoring.run_health_daily: monitoring_sql.RUN_HEALTH_DAILY,
     monitoring.failure_streaks: monitoring_sql.FAILURE_STREAKS,
+    monitoring.zone_outages: monitoring_sql.ZONE_OUTAGES,
     monitoring.error_signatures: monitoring_sql.ERROR_SIGNATURES,
     monitoring.missed_runs: monitoring_sql.MISSED_RUNS,
     monitoring.reconcile_runs_with_store: monitoring_sql.LOGGED_AGAINST_STORED_ROWS,

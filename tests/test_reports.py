@@ -87,7 +87,7 @@ def test_publishing_again_replaces_the_views(spark):
 def test_a_streak_that_fills_several_slices_is_one_streak(spark):
     statuses = ["success"] * 5 + ["failure", None, "partial"] * 300 + ["skipped", "failure"]
     runs = frame(spark, schemas.ETL_RUNS, [(n, 1, at(n // 500), status) for n, status in enumerate(statuses)])
-    assert rows_of(run_log.failure_streaks(runs.orderBy(F.rand(1)))) == [
+    assert rows_of(run_log.failure_streaks(runs.orderBy(F.rand(1)), slice_bits=3)) == [
         (1, 5, at(0), at(1), 600, at(1)),
         (1, 906, at(1), at(1), 1, None),
     ]

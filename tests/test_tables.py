@@ -1,17 +1,17 @@
 """The stored tables and the shared work space."""
 
 import os
-import uuid
 from datetime import datetime
 from math import inf, nan
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from carbonmix import schemas
-from carbonmix.sources.database_table import Database, DatabaseTable
+from carbonmix.sources.database_table import DatabaseTable
 from carbonmix.sources.files import Folder, new_work_folder, scratch_space
 from carbonmix.sources.replay import cut_batches
 from carbonmix.sources.store import TELEMETRY
@@ -23,9 +23,8 @@ DAY_1, DAY_2 = "2025-03-08", "2025-03-09"
 
 
 @pytest.fixture(params=["parquet", "database"])
-def table(spark, store, request):
+def table(spark, store, database, request):
     """A telemetry table of either kind with a row on each of two days and one without a time."""
-    database = Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
     table = store.telemetry if request.param == "parquet" else DatabaseTable(spark, database, TELEMETRY)
     table.create_if_absent()
     table.append(telemetry(spark, (1, 1, 23.99, 10), (2, 1, 24, 20), (30, 1, None, 30)))
@@ -80,6 +79,18 @@ def test_replacing_days_leaves_other_days_and_earlier_readers_alone(spark, store
     assert values(table.read()) == [1, 2, 3, 30, 100]
 
 
+def test_task_output_left_by_a_crashed_job_is_never_committed(spark, store):
+    store.telemetry.append(series(spark, {0: 10}))
+    table = Path(store.telemetry.path)
+    (written,) = table.rglob("*.parquet")
+    left_behind = table / "_temporary/0/task_202501010000_0001_m_000000" / written.parent.relative_to(table)
+    left_behind.mkdir(parents=True)
+    (left_behind / "part-crashed.parquet").write_bytes(written.read_bytes())
+
+    store.telemetry.append(series(spark, {1: 20}).drop("id"))
+    assert values(store.telemetry.read()) == [10, 20]
+
+
 def test_a_failed_replacement_changes_nothing(spark, store):
     store.telemetry.append(series(spark, {0: 10}))
     with pytest.raises(PySparkException, match="disk full"):
@@ -93,14 +104,23 @@ def test_a_table_with_another_schema_is_not_written_to(store):
         store.table(TableSpec("telemetry", "ts timestamp", "ts")).create_if_absent()
 
 
-def test_the_database_keeps_instants_exactly_and_nulls_what_is_not_finite(spark):
-    table = DatabaseTable(spark, Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"), TELEMETRY)
+def test_the_database_keeps_instants_exactly_and_nulls_what_is_not_finite(spark, database):
+    table = DatabaseTable(spark, database, TELEMETRY)
     table.create_if_absent()
     instants = [datetime(1500, 1, 1), at(29.75), datetime(2025, 11, 2, 4, 0, 0, 1)]
     table.append(frame(spark, schemas.TELEMETRY, [(n, 1, ts, 1, nan, inf, 1e-300) for n, ts in enumerate(instants)]))
     assert rows_of(table.read(), "ts", *schemas.SHARES) == [(ts, None, None, 1e-300, None) for ts in instants]
 
 
+def test_rows_that_a_repeated_task_sends_to_the_database_again_are_stored_once(spark, database, monkeypatch):
+    write = DataFrameWriter.jdbc
+    monkeypatch.setattr(DataFrameWriter, "jdbc", lambda *arguments: [write(*arguments) for _ in range(2)])
+    table = DatabaseTable(spark, database, TELEMETRY)
+    table.create_if_absent()
+    table.append(series(spark, {0: 10, 1: 20}).drop("id"))
+    assert values(table.read()) == [10, 20]
+
+
 def test_scratch_space_lies_in_the_shared_folder_and_removes_only_itself(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     Folder(spark, new_work_folder(spark, "kept")).write_bytes("note", b"kept")
