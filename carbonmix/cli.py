@@ -43,8 +43,9 @@ _LOCATIONS = {
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Runs one command. Returns 0 on success, 1 if the store refused a write and 2 if a location is missing."""
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logging.getLogger("carbonmix").setLevel(logging.INFO)
+    if spark is None:
+        logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+        logging.getLogger("carbonmix").setLevel(logging.INFO)
     args = _parser().parse_args(argv)
     for name, (variable, _) in _LOCATIONS.items():
         if name in args and not getattr(args, name):

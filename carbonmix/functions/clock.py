@@ -14,14 +14,15 @@ MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
-# Any other text matches the last alternative and has no parts.
-_ISO_8601 = (
-    r"\A(?!0000)(\d{4}-\d\d-\d\d)"
-    r"(?:[T ]([01]\d|2[0-3])(?::([0-5]\d)(?::([0-5]\d)(?:[.,](\d+))?)?)?"
-    r"(?:Z|([+-])([01]\d|2[0-3])(?::?([0-5]\d))?)?)?\z"
-    r"|(?s)\A.*"
-)
-_ISO_PARTS = ("date", "hour", "minute", "second", "fraction", "sign", "offset_hour", "offset_minute")
+_ISO_8601 = r"""(?xs)
+    \A (?<year>(?!0000)\d{4}) (?<dash>-?) (?<month>\d\d) \k<dash> (?<day>\d\d)
+    (?: [T\x20] (?<hour>[01]\d|2[0-3])
+        (?: (?<colon>:?) (?<minute>[0-5]\d) (?: \k<colon> (?<second>[0-5]\d) (?: [.,] (?<fraction>\d+) )? )? )?
+        (?: Z | (?<sign>[+-]) (?<offsetHour>[01]\d|2[0-3]) (?: :? (?<offsetMinute>[0-5]\d) )? )?
+    )? \z
+    | \A .*  # any other text has no parts
+"""
+_ISO_PARTS = ("year", "month", "day", "hour", "minute", "second", "fraction", "sign", "offsetHour", "offsetMinute")
 
 
 def floor_div(number: Column, size: int) -> Column:
@@ -84,7 +85,7 @@ def parse_instant(text: Column | str) -> Column:
     """The instant that ISO 8601 text names; no zone means UTC. Null for junk and impossible times."""
 
     def micros(parts: Column) -> Column:
-        offset = _number(parts, "offset_hour") * HOUR + _number(parts, "offset_minute") * MINUTE
+        offset = _number(parts, "offsetHour") * HOUR + _number(parts, "offsetMinute") * MINUTE
         return (
             _clock_hour(parts)
             + _number(parts, "minute") * MINUTE
@@ -97,12 +98,12 @@ def parse_instant(text: Column | str) -> Column:
 
 
 def _split_iso(text: Column | str) -> Column:
-    return F.split(F.regexp_replace(text, _ISO_8601, "$1,$2,$3,$4,$5,$6,$7,$8"), ",")
+    return F.split(F.regexp_replace(text, _ISO_8601, ",".join("${" + part + "}" for part in _ISO_PARTS)), ",")
 
 
 def _clock_hour(parts: Column) -> Column:
-    date = _part(parts, "date")
-    return F.unix_date(F.when(date != "", date.try_cast("date"))) * DAY + _number(parts, "hour") * HOUR
+    date = F.array_join(F.slice(parts, 1, 3), "-")
+    return F.unix_date(F.when(date != "--", date.try_cast("date"))) * DAY + _number(parts, "hour") * HOUR
 
 
 def _part(parts: Column, name: str) -> Column:

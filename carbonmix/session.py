@@ -11,6 +11,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Split a hot join key even when that costs a later stage its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One load generates more classes than the default cache holds, so each micro-batch would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -76,7 +76,8 @@ def _shares(dice):
 def _areas():
     zones = {1: "all", 2: "unassigned", 3: None, 4: "Île", 5: "île", 8: "Île", 9: "quiet"}
     watched = {3: None, 9: False}
-    return [(area, "name", zone, None, watched.get(area, True)) for area, zone in zones.items()]
+    addresses = {area: f"https://feed.example/{area}" for area in zones} | {2: None, 4: "nowhere"}
+    return [(area, "name", zone, addresses[area], watched.get(area, True)) for area, zone in zones.items()]
 
 
 def _iso_text(dice):

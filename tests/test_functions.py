@@ -28,6 +28,7 @@ def test_iso_text_gives_the_true_instant(spark):
         "2025-12-09T23:30:15.25-05:30": datetime(2025, 12, 10, 5, 0, 15, 250000),
         "2025-12-09 14:30:00,1234567+0100": datetime(2025, 12, 9, 13, 30, 0, 123456),
         "2025-03-09T02:30": datetime(2025, 3, 9, 2, 30),
+        "20251209T143015+01": datetime(2025, 12, 9, 13, 30, 15),
         "2024-02-29": datetime(2024, 2, 29),
     }
     assert_maps(spark, "string", clock.parse_instant("x"), cases.items())
@@ -36,6 +37,7 @@ def test_iso_text_gives_the_true_instant(spark):
 def test_unusable_time_text_gives_null(spark):
     junk = [None, "", "invalid", "2025", "2025-02-30", "0000-01-01", "2025-12-09T24:00Z", "2025-12-09T10:00:60Z"]
     junk += [" 2025-12-09", "2025-12-09T14:00Z\n", "2025-12-09T14:00+24:00", "a,b,c,d,e,f,g,h", "\n2025-12-09"]
+    junk += ["2025-1209", "2025-12-09T14:3015", "1765288800"]
     assert_maps(spark, "string", clock.parse_instant("x"), [(text, None) for text in junk])
 
 

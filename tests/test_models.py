@@ -123,7 +123,10 @@ def test_a_supplied_model_is_kept_in_range_and_its_forecasts_are_stored_once(spa
 
 
 def test_each_metric_is_forecast_from_its_own_sound_values_within_its_own_range(spark, store):
-    forecaster = ArrayForecaster("triple", lambda histories: np.nanmean(histories, axis=1)[:, None] * np.full(24, 3))
+    def three_times_the_mean(histories):
+        return np.outer(np.nanmean(histories, axis=1), np.full(24, 3))
+
+    forecaster = ArrayForecaster("triple", three_times_the_mean, min_present=1)
     rows = telemetry(spark, (1, 1, 0, 200, 50.0, 10.0, None, 1.0), (2, 1, 1, 200, 50.0, 150.0, None, 3.0))
     forecast_next_day(rows, forecaster, store.predictions, schemas.METRICS)
     assert dict(rows_of(store.predictions.read().where("horizon = 24"), "metric", "predicted")) == {
