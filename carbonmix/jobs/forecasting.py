@@ -13,12 +13,12 @@ from carbonmix.schemas import INTENSITY
 from carbonmix.sources.parquet_table import ParquetTable
 from carbonmix.sources.tables import Days, Written
 
-FORECAST_KEY = ["area_id", "metric", "model", "origin_ts", "horizon"]
+_FORECAST_KEY = ["area_id", "metric", "model", "origin_ts"]
 
 
 def store_forecasts(forecasts: DataFrame, predictions: ParquetTable, origin_days: Days | None = None) -> Written:
-    """Appends the forecasts that were not issued before. An issued forecast is never changed."""
-    return predictions.append_new(forecasts, FORECAST_KEY, origin_days)
+    """Appends the forecasts from origins that have none yet. An issued forecast is never changed or extended."""
+    return predictions.append_new(forecasts, _FORECAST_KEY, origin_days)
 
 
 def forecast_next_day(

@@ -1,13 +1,13 @@
 """One intensity forecaster for all areas, trained with Spark ML.
 
-The forecast starts from the area's usual value for that hour of day in the past week. A linear regression adds
-how much of the current departure from the usual will be left at each horizon. All features are relative to the
-area's own level, so areas of every size share one model.
+The first guess is the area's usual value for that hour of day in the past week, plus its latest departure from
+the usual, fading with the horizon. A ridge regression learns how to correct that guess. All features are
+relative to the area's own level, so areas of every size share one model.
 """
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carbonmix.functions.clock import add_hours, hour_number
@@ -18,6 +18,7 @@ from carbonmix.operators.readings import usable_readings
 from carbonmix.schemas import INTENSITY
 from carbonmix.sources.files import scratch_space
 
+_FIRST_GUESS = "usual + latest * (1 - horizon / 48)"
 _FEATURES = (
     "usual - level",
     "latest",
@@ -27,6 +28,10 @@ _FEATURES = (
     f"coalesce(departures[{CONTEXT_HOURS - 25} + horizon], recent)",
 )
 
+# The root of the ridge penalty, in gCO2/kWh. It weighs about as much as 200 area-days of history. Areas share
+# their weather, so a few days mostly teach the accidents of those days.
+_RIDGE = 2000.0
+
 
 class GlobalForecaster(Forecaster):
     """A trained model, from `train` or `load`."""
@@ -41,18 +46,15 @@ class GlobalForecaster(Forecaster):
     def train(cls, telemetry: DataFrame, last_hour: Column) -> "GlobalForecaster":
         """Learns from the usable readings of all areas up to and including `last_hour`."""
         spark = telemetry.sparkSession
-        # An all-zero example changes no coefficient, but gives a model even where the history is too short.
-        no_features = array_to_vector(F.array_repeat(F.lit(0.0), len(_FEATURES)))
-        neutral = spark.range(0, 1, 1, 1).select(no_features, F.lit(0.0))
         regression = LinearRegression(solver="normal", fitIntercept=False, predictionCol="correction")
         with scratch_space(spark) as materialize:
             contexts = materialize(_training_contexts(telemetry, last_hour))
             examples = (
                 _with_features(contexts.where(F.col("n_present") >= cls.min_present))
-                .withColumn("label", F.element_at("actuals", F.col("horizon")) - F.col("usual"))
+                .withColumn("label", F.element_at("actuals", F.col("horizon")) - F.expr(_FIRST_GUESS))
                 .where(F.isnotnull("label"))
             )
-            return cls(regression.fit(examples.select("features", "label").union(neutral)))
+            return cls(regression.fit(_ridge_examples(spark).union(examples.select("features", "label"))))
 
     @classmethod
     def load(cls, path: str) -> "GlobalForecaster":
@@ -64,7 +66,7 @@ class GlobalForecaster(Forecaster):
 
     def predict(self, contexts: DataFrame) -> DataFrame:
         corrected = self._regression.transform(_with_features(contexts))
-        return corrected.withColumn("predicted", F.col("usual") + F.col("correction"))
+        return corrected.withColumn("predicted", F.expr(_FIRST_GUESS) + F.col("correction"))
 
 
 def _training_contexts(telemetry: DataFrame, last_hour: Column) -> DataFrame:
@@ -79,8 +81,15 @@ def _training_contexts(telemetry: DataFrame, last_hour: Column) -> DataFrame:
     return with_n_present(contexts)
 
 
+def _ridge_examples(spark: SparkSession) -> DataFrame:
+    """The penalty as one example per feature. Unlike `regParam`, it fades as history grows and needs none."""
+    features = F.array(*(F.when(F.col("id") == index, _RIDGE).otherwise(0.0) for index in range(len(_FEATURES))))
+    rows = spark.range(len(_FEATURES), numPartitions=1)
+    return rows.select(array_to_vector(features).alias("features"), F.lit(0.0).alias("label"))
+
+
 def _with_features(contexts: DataFrame) -> DataFrame:
-    """One row per context and `horizon`, with the `usual` value of that hour and the `features`."""
+    """One row per context and `horizon`, with the `features` and the terms of the first guess."""
 
     def usual_at(hour: Column) -> Column:
         same_hour = F.array(*(F.get("history", hour + day) for day in range(0, CONTEXT_HOURS, 24)))

@@ -158,4 +158,5 @@ def _intensity_forecasts(predictions: DataFrame) -> DataFrame:
 
 
 def _join_target(forecasts: DataFrame, series: DataFrame) -> DataFrame:
+    """Both sides are reduced first, so a key holds one reading and one forecast per model, metric and origin."""
     return forecasts.join(series.withColumnRenamed("hour_ts", "target_ts"), ["area_id", "target_ts"])

@@ -89,7 +89,8 @@ class ParquetTable(Table):
         if not self.days():
             return self.append(rows)
         if days is not None:
-            return self.append(rows.join(self.read(days), list(key), "left_anti"))
+            stored_keys = self.read(days).select(*key).distinct()
+            return self.append(rows.join(stored_keys, list(key), "left_anti"))
         with scratch_space(self.spark) as materialize:
             rows = materialize(rows)
             return self.append_new(rows, key, days_of(rows, self.spec.time_column))
@@ -146,12 +147,13 @@ class ParquetTable(Table):
 
     def _write(self, rows: DataFrame, revision: Column, first_id: int | None = None) -> tuple[Written, int | None]:
         """Writes files of even size, however unequal the days are. Also returns the highest id written."""
-        id_column, time_column = self.spec.id_column, self.spec.time_column
+        id_column, time_column, order = self.spec.id_column, self.spec.time_column, self.spec.sort_by
         if time_column != "utc_day":
             rows = rows.withColumn("utc_day", utc_day(time_column))
         needs_ids = first_id is not None and id_column not in rows.columns
-        rows = rows.to(self._schema).hint("rebalance", "utc_day").withColumn("revision", revision)
-        rows = rows.sortWithinPartitions(*_FOLDERS, *self.spec.sort_by)
+        rows = rows.to(self._schema)
+        rows = rows.repartitionByRange(*order) if order else rows.hint("rebalance", "utc_day")
+        rows = rows.withColumn("revision", revision).sortWithinPartitions(*_FOLDERS, *order)
         if needs_ids:
             rows = rows.withColumn(id_column, F.monotonically_increasing_id() + first_id)
 

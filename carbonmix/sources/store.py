@@ -14,7 +14,7 @@ TELEMETRY = TableSpec(
     f"{schemas.TELEMETRY}, poll_id bigint, repaired_by bigint",
     time_column="ts",
     id_column="id",
-    sort_by=("ts", "area_id"),
+    sort_by=("ts", "area_id", "id"),
 )
 
 # `is_final` is false where the store refused the write, so that the poll can be loaded again.

@@ -20,7 +20,8 @@ Days = Collection[str]
 class TableSpec:
     """A table's declaration.
 
-    Rows belong to the UTC day of `time_column`, lie in files in the order `sort_by` and differ in `id_column`.
+    Rows belong to the UTC day of `time_column` and differ in `id_column`. If `sort_by` is given, starting with
+    the time, each write lays its rows out and numbers them in that order.
     """
 
     name: str

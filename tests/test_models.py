@@ -58,7 +58,9 @@ def test_the_holdout_ends_with_the_newest_reading_that_is_usable(spark):
 @pytest.mark.parametrize(
     ("plan", "min_readings"), [(models.forecast_fitted_per_area, 48), (models.forecast_global_model, 24)]
 )
-def test_forecasts_of_the_held_out_day_beat_the_weekly_mean(spark, data_dir, plan, min_readings):
+@pytest.mark.parametrize(("sample", "error_ratio"), [("data_dir", 0.75), ("small_data_dir", 1)])
+def test_forecasts_of_the_held_out_day_beat_the_weekly_mean(spark, request, sample, error_ratio, plan, min_readings):
+    data_dir = request.getfixturevalue(sample)
     by_area = usable_series(data_dir)
     origin = max(max(values) for values in by_area.values()) - timedelta(hours=24)
     week = {
@@ -75,7 +77,7 @@ def test_forecasts_of_the_held_out_day_beat_the_weekly_mean(spark, data_dir, pla
     assert all(0 <= predicted <= 1000 for *_, predicted in rows)
     scored = [(actual, predicted, np.mean(week[area])) for area, *_, actual, predicted in rows if actual is not None]
     actual, predicted, mean = np.array(scored).T
-    assert np.abs(predicted - actual).mean() < 0.75 * np.abs(mean - actual).mean()
+    assert np.abs(predicted - actual).mean() < error_ratio * np.abs(mean - actual).mean()
 
 
 @pytest.mark.parametrize("make", [lambda *_: daily_pattern_forecaster(), GlobalForecaster.train])

@@ -57,6 +57,12 @@ def test_new_ids_continue_after_the_highest(spark, table):
     assert in_id_order == (10, 20, 30, 40, 40, 50, 50) and len(set(ids)) == 7
 
 
+def test_the_hours_of_one_append_are_numbered_in_time_order(spark, store):
+    store.telemetry.append(series(spark, {hour: hour for hour in range(999, 0, -7)}).drop("id"))
+    in_id_order = [value for _, value in rows_of(store.telemetry.read(), "id", "overall_intensity")]
+    assert in_id_order == sorted(in_id_order)
+
+
 def test_a_failed_append_leaves_nothing_and_ids_stay_unique(spark, table):
     with pytest.raises(PySparkException, match="disk full"):
         table.append(failing_rows(spark))
