@@ -49,10 +49,12 @@ class GlobalForecaster(Forecaster):
         regression = LinearRegression(solver="normal", fitIntercept=False, predictionCol="correction")
         with scratch_space(spark) as materialize:
             contexts = materialize(_training_contexts(telemetry, last_hour))
+            # A filter on the label would be pushed below the features and compute them many times over.
+            actual = F.element_at("actuals", F.col("horizon"))
             examples = (
                 _with_features(contexts.where(F.col("n_present") >= cls.min_present))
-                .withColumn("label", F.element_at("actuals", F.col("horizon")) - F.expr(_FIRST_GUESS))
-                .where(F.isnotnull("label"))
+                .where(F.isnotnull(actual))
+                .withColumn("label", actual - F.expr(_FIRST_GUESS))
             )
             return cls(regression.fit(_ridge_examples(spark).union(examples.select("features", "label"))))
 
