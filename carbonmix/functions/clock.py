@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from carbonmix.functions.expressions import evaluate_once
 
-SECOND = 1_000_000
-MINUTE = 60 * SECOND
+# Lengths of time in microseconds.
+MINUTE = 60_000_000
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
@@ -22,7 +22,6 @@ _ISO_8601 = r"""(?xs)
     )? \z
     | \A .*  # any other text has no parts
 """
-_ISO_PARTS = ("year", "month", "day", "hour", "minute", "second", "fraction", "sign", "offsetHour", "offsetMinute")
 
 
 def floor_div(number: Column, size: int) -> Column:
@@ -78,38 +77,30 @@ def hours_between(earlier: Column | str, later: Column | str) -> Column:
 
 def written_hour(text: Column | str) -> Column:
     """The clock hour of ISO 8601 text, read as UTC: `14:30+01:00` gives 14:00. Null for unusable text."""
-    return F.timestamp_micros(evaluate_once(_split_iso(text), _clock_hour))
+    clock = F.regexp_replace(text, _ISO_8601, "${year}-${month}-${day}${hour}00")
+    return F.timestamp_micros(evaluate_once(clock, _clock_hour))
 
 
 def parse_instant(text: Column | str) -> Column:
     """The instant that ISO 8601 text names; no zone means UTC. Null for junk and impossible times."""
+    # Parts can only be missing from the end, so trailing zeros give each of them a fixed position.
+    clock = "${year}-${month}-${day}${hour}${minute}${second}${fraction}000000000000"
+    offset = "${offsetHour}${offsetMinute}0000${sign}"
 
     def micros(parts: Column) -> Column:
-        offset = _number(parts, "offsetHour") * HOUR + _number(parts, "offsetMinute") * MINUTE
-        return (
-            _clock_hour(parts)
-            + _number(parts, "minute") * MINUTE
-            + _number(parts, "second") * SECOND
-            + F.rpad(_part(parts, "fraction"), 6, "0").cast("bigint")
-            - offset * F.when(_part(parts, "sign") == "-", -1).otherwise(1)
-        )
+        zone = F.substring_index(parts, ";", -1)
+        ahead = _digits(zone, 1, 2) * HOUR + _digits(zone, 3, 2) * MINUTE
+        local = _clock_hour(parts) + _digits(parts, 13, 2) * MINUTE + _digits(parts, 15, 8)
+        return local - ahead * F.when(parts.endswith("-"), -1).otherwise(1)
 
-    return F.timestamp_micros(evaluate_once(_split_iso(text), micros))
+    return F.timestamp_micros(evaluate_once(F.regexp_replace(text, _ISO_8601, f"{clock};{offset}"), micros))
 
 
-def _split_iso(text: Column | str) -> Column:
-    return F.split(F.regexp_replace(text, _ISO_8601, ",".join("${" + part + "}" for part in _ISO_PARTS)), ",")
+def _clock_hour(clock: Column) -> Column:
+    """Epoch microseconds of text that begins `yyyy-MM-ddHH`."""
+    date = F.when(~clock.startswith("--"), F.substring(clock, 1, 10).try_cast("date"))
+    return F.unix_date(date) * DAY + _digits(clock, 11, 2) * HOUR
 
 
-def _clock_hour(parts: Column) -> Column:
-    date = F.array_join(F.slice(parts, 1, 3), "-")
-    return F.unix_date(F.when(date != "--", date.try_cast("date"))) * DAY + _number(parts, "hour") * HOUR
-
-
-def _part(parts: Column, name: str) -> Column:
-    return F.get(parts, _ISO_PARTS.index(name))
-
-
-def _number(parts: Column, name: str) -> Column:
-    """A two-digit part, or zero where the text leaves it out."""
-    return F.lpad(_part(parts, name), 2, "0").cast("bigint")
+def _digits(text: Column, start: int, length: int) -> Column:
+    return F.substring(text, start, length).cast("bigint")

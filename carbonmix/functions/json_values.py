@@ -78,7 +78,8 @@ def as_number(value: Column) -> Column:
 
 def coerce_number(value: Column) -> Column:
     """Like `as_number`, but numeric text counts too."""
-    return F.coalesce(as_number(value), text_to_double(as_text(value)))
+    from_text = evaluate_once(F.try_variant_get(value, "$", "string"), text_to_double)
+    return F.when(_is_text(value), from_text).otherwise(F.try_variant_get(value, "$", "double"))
 
 
 def _is_text(value: Column) -> Column:

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carbonmix.functions import json_values as json
-from carbonmix.schemas import FUELS, SHARES
+from carbonmix.functions.expressions import any_of
+from carbonmix.schemas import SHARE_OF, SHARES
 
 _ENTRIES = "array<struct<fuel: variant, perc: variant>>"
 
@@ -53,15 +54,16 @@ def typed_entries() -> Column:
 
 def pivot_fuel_mix(scanned: DataFrame) -> DataFrame:
     """Adds the four stored shares. If one cannot be looked up, the poll is `malformed` and has none."""
-    shares = F.array(*(lookup_fuel("entries", "names", fuel) for fuel in FUELS))
-    unreadable = F.when(F.size(F.array_compact("shares")) < len(FUELS), "malformed")
-    usable_shares = F.when(F.isnull("generation_fault"), F.col("shares"))
+    unreadable = F.when(any_of(map(F.isnull, SHARES)), "malformed")
+    is_usable = F.isnull("generation_fault")
+    shares = {share: F.col(share) for share in SHARES}
     return (
         scanned.withColumn("names", F.coalesce(F.transform("entries", _fuel_name), F.array()))
-        .withColumn("shares", F.transform(shares, json.coerce_number))
+        .withColumns({share: lookup_fuel("entries", "names", fuel) for fuel, share in SHARE_OF.items()})
+        .withColumns({share: json.coerce_number(value) for share, value in shares.items()})
         .withColumn("generation_fault", F.coalesce("generation_fault", unreadable))
-        .withColumns({share: F.get(usable_shares, index) for index, share in enumerate(SHARES)})
-        .drop("names", "shares")
+        .withColumns({share: F.when(is_usable, value) for share, value in shares.items()})
+        .drop("names")
     )
 
 
