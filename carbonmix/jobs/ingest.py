@@ -11,13 +11,13 @@ from carbonmix.functions.clock import utc_day
 from carbonmix.operators.outcomes import claim_hours, judge_polls, run_outcomes, to_telemetry
 from carbonmix.operators.quality import CHECKS
 from carbonmix.operators.responses import fetch_responses, pair_feeds
-from carbonmix.schemas import POLL_KEY
+from carbonmix.schemas import POLL_KEY, TELEMETRY
 from carbonmix.sources import landing
 from carbonmix.sources.files import Materialize, scratch_space
 from carbonmix.sources.http import FeedClient
 from carbonmix.sources.parquet_table import ParquetTable
 from carbonmix.sources.store import Store
-from carbonmix.sources.tables import collect_days
+from carbonmix.sources.tables import collect_days, no_rows
 
 log = logging.getLogger(__name__)
 
@@ -64,7 +64,7 @@ class LoadReport:
 
 
 class PollLoad:
-    """A batch of polls, decoded and matched with the store, whose two writes are still to be made.
+    """A batch of polls, decoded and checked, whose two writes are still to be made.
 
     The bodies are parsed once. Only the days that the batch touches are read from the store, and polls that
     are already in the run log are left out.
@@ -72,7 +72,7 @@ class PollLoad:
 
     def __init__(self, polls: DataFrame, store: Store, materialize: Materialize, options: LoadOptions = LoadOptions()):
         self._started = time.monotonic()
-        self._store, self._quarantine = store, options.quarantine
+        self._store, self._materialize, self._quarantine = store, materialize, options.quarantine
         store.ensure_tables()
 
         tally = Observation()
@@ -85,14 +85,20 @@ class PollLoad:
 
         logged = store.run_log.read(self._run_days).where("is_final").withColumnRenamed("run_timestamp", "fetched_at")
         self._pending = judged.join(logged, _RUN_KEY, "left_anti")
-        self._claims = materialize(claim_hours(self._pending, store.telemetry.read(self.report.days)))
+        self._claims: DataFrame | None = None
 
     def append_telemetry(self) -> int:
-        """Stores the winner of every free hour and returns their number."""
-        return self._store.telemetry.append(to_telemetry(self._claims)).n_rows
+        """Looks up the stored hours, stores the winner of every free one and returns their number."""
+        telemetry = self._store.telemetry
+        self._claims = self._materialize(claim_hours(self._pending, telemetry.read(self.report.days)))
+        return telemetry.append(to_telemetry(self._claims)).n_rows
 
     def append_run_log(self, refusal: str | None = None) -> int:
         """Logs every pending poll and returns their number. This completes the load, so it comes last."""
+        if self._claims is None:
+            # Not even the lookup succeeded, so no poll is known to be stored or superfluous.
+            self._claims = claim_hours(self._pending, no_rows(self._pending.sparkSession, TELEMETRY))
+            refusal = refusal or "no write was attempted"
         outcomes = run_outcomes(self._pending, self._claims, refusal)
         if self._quarantine is not None:
             self._set_aside(outcomes.where(F.isnotnull("failed_step") & F.col("is_final")))

@@ -11,6 +11,8 @@ from carbonmix.models.forecaster import Forecaster, as_predictions, by_horizon
 from carbonmix.operators.readings import metric_values, readings, usable_readings
 from carbonmix.schemas import HOUR_KEY, INTENSITY
 
+DAY_AHEAD_MODEL = "day_ahead"
+
 
 class SeasonalNaive(Forecaster):
     """Repeats the last day. An hour that was missing then has no forecast."""
@@ -46,7 +48,7 @@ def day_ahead_forecasts(series: DataFrame, targets: DataFrame) -> DataFrame:
         F.lit(24).alias("horizon"),
         F.col(INTENSITY).alias("predicted"),
     )
-    return as_predictions(sources.join(targets, HOUR_KEY, "left_semi"), SeasonalNaive.name)
+    return as_predictions(sources.join(targets, HOUR_KEY, "left_semi"), DAY_AHEAD_MODEL)
 
 
 def forecast_backtest(telemetry: DataFrame) -> DataFrame:

@@ -105,7 +105,7 @@ def estimate_intensity_from_mix(telemetry: DataFrame) -> DataFrame:
             clamp(model.estimate() if model else F.lit(0.0), INTENSITY_RANGE).alias("estimated"),
         )
     )
-    return estimates if model else estimates.limit(0)
+    return estimates.where(F.lit(model is not None))
 
 
 def _linear_sql(coefficients) -> str:

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from carbonmix.functions.clock import utc_day
 from carbonmix.sources.files import Folder, scratch_space
-from carbonmix.sources.tables import NO_DAY, Days, Table, TableSpec, Written, collect_days, days_of
+from carbonmix.sources.tables import NO_DAY, Days, Table, TableSpec, Written, collect_days, days_of, no_rows
 
 _FOLDERS = ("revision", "utc_day")
 _FIRST_REVISION = "0"
@@ -58,7 +58,7 @@ class ParquetTable(Table):
     def read(self, days: Days | None = None) -> DataFrame:
         paths = [f"{self.path}/{folder}" for folder in self._current_folders(days).values()]
         if not paths:
-            return self.spark.range(0).select().to(self._schema).limit(0)
+            return no_rows(self.spark, self._schema.simpleString())
         reader = self.spark.read.schema(StructType(list(self._schema)).add("revision", "string"))
         return reader.option("basePath", self.path).parquet(*paths).select(*self._schema.names)
 
@@ -113,7 +113,7 @@ class ParquetTable(Table):
         return self._state().label
 
     def superseded_folders(self) -> list[str]:
-        """Folders that no new reader will use, for the storage's own retention policy to expire."""
+        """Folders that no new reader will use, for a retention policy to expire. Ask while no job is writing."""
         current = set(self._current_folders().values())
         revisions = self._values("revision")
         folders = (_folder_of(revision, day) for revision in revisions for day in self._days_in(revision))

@@ -5,8 +5,9 @@ from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from carbonmix.functions.clock import utc_day
 
@@ -71,6 +72,11 @@ class ReadOnlyTable(Table):
         raise PermissionError("the table is read-only")
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table that the optimizer knows to be empty, so joins with it cost nothing."""
+    return spark.range(0).select().to(StructType.fromDDL(schema)).where(F.lit(False))
+
+
 def collect_days(day: Column) -> Column:
     """Aggregates dates into the set of their names. The calendar bounds its size, not the data."""
     return F.collect_set(F.coalesce(day.cast("string"), F.lit(NO_DAY)))

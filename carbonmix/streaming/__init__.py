@@ -1,5 +1,5 @@
 """Continuous jobs on Structured Streaming.
 
 No record is too late for these jobs, so no watermark could ever let Spark's state store forget anything. They
-keep their memory in tables laid out by day instead, and a micro-batch reads only the days that it touches.
+keep their memory in tables instead, from which a micro-batch reads only the part that it can affect.
 """

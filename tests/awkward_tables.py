@@ -47,11 +47,6 @@ def write_awkward_tables(folder, seed=7):
         pq.write_table(arrow_table(schema, rows), f"{folder}/{name}.parquet")
 
 
-def write_empty_tables(folder, names):
-    for name in names:
-        pq.write_table(arrow_table(getattr(schemas, name.upper()), []), f"{folder}/{name}.parquet")
-
-
 def _with_copies(dice, rows):
     return rows + dice.sample(rows, len(rows) // 10) + [dice.choice(rows)] * (len(rows) // 2)
 

@@ -5,6 +5,7 @@ import math
 from datetime import UTC, datetime
 
 import duckdb
+import pyarrow as pa
 
 TABLES = ("areas", "polls", "feed_responses", "staged_readings", "telemetry", "etl_runs", "predictions")
 
@@ -16,8 +17,8 @@ def plans_in(*modules):
 
 
 def rows_of(frame, *columns):
-    """The rows as sorted tuples, with times as plain UTC."""
-    table = (frame.select(*columns) if columns else frame).toArrow()
+    """The rows of a DataFrame or Arrow table as sorted tuples, with times as plain UTC."""
+    table = _as_arrow(frame.select(list(columns)) if columns else frame)
     values = ([_plain(value) for value in column.to_pylist()] for column in table.columns)
     return sorted(zip(*values, strict=True), key=_sort_key)
 
@@ -41,10 +42,14 @@ def assert_same_rows(actual, expected):
 def assert_matches_sql(frame, sql, data_dir):
     columns, expected = run_sql(sql, data_dir)
     assert expected, "the tables give this comparison nothing to compare"
-    assert frame.columns == columns
+    assert frame.schema.names == columns
     assert_same_rows(rows_of(frame), expected)
 
 
+def _as_arrow(frame):
+    return frame if isinstance(frame, pa.Table) else frame.toArrow()
+
+
 def _plain(value):
     return value.astimezone(UTC).replace(tzinfo=None) if isinstance(value, datetime) else value
 

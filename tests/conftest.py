@@ -4,14 +4,14 @@ Results must not depend on the session's zone, and an awkward one makes every te
 """
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from carbonmix.session import build_session
 from carbonmix.sources.database_table import embedded_database
 from carbonmix.sources.store import new_store
-from tests.awkward_tables import write_awkward_tables, write_empty_tables
-from tests.compare import TABLES
+from tests.awkward_tables import write_awkward_tables
 
 
 @pytest.fixture(scope="session")
@@ -25,6 +25,7 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(work / "warehouse"),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",
+            "spark.stage.maxConsecutiveAttempts": "20",
             "spark.ui.showConsoleProgress": "false",
         }
     )
@@ -53,20 +54,25 @@ def awkward_data_dir(spark, tmp_path_factory):
     return str(folder)
 
 
-@pytest.fixture(scope="session")
-def empty_data_dir(spark, tmp_path_factory):
-    """Tables without rows."""
-    folder = tmp_path_factory.mktemp("empty")
-    write_empty_tables(folder, TABLES)
-    return str(folder)
-
-
-@pytest.fixture(params=["data_dir", "awkward_data_dir"])
+@pytest.fixture(scope="module", params=["data_dir", "awkward_data_dir"])
 def tables(request):
     """The sample tables, and then the awkward ones."""
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, tables):
+    """The future result on `tables` of every plan that the module's selected tests take as `plan`.
+
+    On small tables a plan mostly waits for Spark to schedule its stages, so several run side by side.
+    """
+    tests = (item for item in request.session.items if item.module is request.module and "plan" in item.fixturenames)
+    plans = dict.fromkeys(item.callspec.params["plan"] for item in tests)
+    pool = ThreadPoolExecutor(4)
+    yield {plan: pool.submit(lambda plan: plan(spark, tables).toArrow(), plan) for plan in plans}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def store(spark):
     """An empty Parquet store."""

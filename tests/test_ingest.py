@@ -91,6 +91,20 @@ def test_refused_writes_are_logged_and_do_not_block_a_later_load(spark, seeded):
     assert_sequence_is_loaded(seeded)
 
 
+def test_a_failed_lookup_is_logged_like_a_refused_write(spark, store, monkeypatch):
+    def unreachable(days):
+        raise ConnectionError("no route to the store")
+
+    monkeypatch.setattr(store.telemetry, "read", unreachable)
+    with pytest.raises(WriteRefused):
+        load_polls(polls(spark, poll(1, 10), poll(2, 10, 1500)), store)
+    message = "Database write failed: no route to the store"
+    assert rows_of(store.run_log.read(), "status", "error_message", "is_final") == [
+        ("failure", message, False),
+        ("partial", message, False),
+    ]
+
+
 def test_a_failed_log_write_is_reported_and_keeps_the_rows(spark, store):
     report = load_polls(polls(spark, poll(1, 10)), Store(store.telemetry, ReadOnlyTable(store.run_log)))
     assert (report.rows_inserted, report.log_error) == (1, "the table is read-only")

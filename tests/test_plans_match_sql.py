@@ -1,5 +1,7 @@
 """Every plan whose result SQL can state gives that result, on sample tables and on tables full of rare cases."""
 
+import threading
+
 import pytest
 
 from carbonmix.plans import (
@@ -95,8 +97,8 @@ DEFINITIONS = {
 
 
 @pytest.mark.parametrize("plan", DEFINITIONS, ids=lambda plan: plan.__name__)
-def test_plan_matches_its_sql(spark, plan, tables):
-    assert_matches_sql(plan(spark, tables), DEFINITIONS[plan], tables)
+def test_plan_matches_its_sql(plan, results, tables):
+    assert_matches_sql(results[plan].result(), DEFINITIONS[plan], tables)
 
 
 def test_backfill_matches_its_sql_and_keeps_ids_unique(spark, tables):
@@ -105,3 +107,22 @@ def test_backfill_matches_its_sql_and_keeps_ids_unique(spark, tables):
     ids = rows_of(table, "id")
     assert (None,) not in ids and len(set(ids)) == len(ids)
     assert set(run_sql("SELECT id, area_id FROM telemetry", tables)[1]) <= set(rows_of(table, "id", "area_id"))
+
+
+def test_results_are_whole_when_shuffle_output_keeps_getting_lost(spark, awkward_data_dir):
+    environment = spark._jsc.sc().env()
+    finished = threading.Event()
+
+    def lose_output():
+        for _ in range(15):
+            if not finished.wait(0.5):
+                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    saboteur = threading.Thread(target=lose_output)
+    saboteur.start()
+    try:
+        for plan in (monitoring.failure_streaks, loads.ingest_run_log):
+            assert_matches_sql(plan(spark, awkward_data_dir), DEFINITIONS[plan], awkward_data_dir)
+    finally:
+        finished.set()
+        saboteur.join()
