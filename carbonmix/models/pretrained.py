@@ -5,8 +5,6 @@ The model takes a float tensor `[batch, context hours]` and returns `[batch, 24
 history is handed over without gaps and divided by its mean; the forecasts are scaled back.
 """
 
-from functools import cached_property
-
 import numpy as np
 import pandas as pd
 from pyspark import Broadcast
@@ -16,6 +14,9 @@ from carbonmix.models.contexts import CONTEXT_HOURS, HORIZON_HOURS
 from carbonmix.models.forecaster import ArrayForecaster
 from carbonmix.sources.files import Folder
 
+# Histories per call, which bounds the memory that a large model needs.
+_BATCH_SIZE = 512
+
 
 def pretrained_forecaster(
     spark: SparkSession, model_path: str, min_present: int = 24, context_hours: int = CONTEXT_HOURS
@@ -31,20 +32,23 @@ class _OnnxModel:
 
     def __init__(self, weights: Broadcast):
         self._weights = weights
+        self._session = None
+
+    def __call__(self, histories: np.ndarray) -> np.ndarray:
+        unbroken = pd.DataFrame(histories.T).interpolate(limit_direction="both").to_numpy().T
+        scale = np.maximum(unbroken.mean(axis=1, keepdims=True), 1)
+        scaled = np.ascontiguousarray(unbroken / scale, np.float32)
+        batches = np.split(scaled, range(_BATCH_SIZE, len(scaled), _BATCH_SIZE))
+        return np.concatenate([self._run(batch) for batch in batches]) * scale
 
-    @cached_property
-    def _session(self):
+    def _run(self, batch: np.ndarray) -> np.ndarray:
+        self._session = self._session or self._open()
+        output = self._session.run(None, {self._session.get_inputs()[0].name: batch})[0]
+        return (np.median(output, axis=1) if output.ndim == 3 else output)[:, :HORIZON_HOURS]
+
+    def _open(self):
         import onnxruntime
 
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = 1
         return onnxruntime.InferenceSession(self._weights.value, options, providers=["CPUExecutionProvider"])
-
-    def __call__(self, histories: np.ndarray) -> np.ndarray:
-        unbroken = pd.DataFrame(histories.T).interpolate(limit_direction="both").to_numpy().T
-        scale = np.maximum(unbroken.mean(axis=1, keepdims=True), 1)
-        inputs = {self._session.get_inputs()[0].name: np.ascontiguousarray(unbroken / scale, np.float32)}
-        output = self._session.run(None, inputs)[0]
-        if output.ndim == 3:
-            output = np.median(output, axis=1)
-        return output[:, :HORIZON_HOURS] * scale

@@ -22,8 +22,8 @@ _FIT_SCHEMA = "area_id bigint, n_readings bigint, last_hour bigint, alpha double
 def tune_exponential_smoothing(telemetry: DataFrame, min_readings: int = 48) -> DataFrame:
     """Forecasts each area's next 24 hours with the level rate `alpha` that had the least one-step error.
 
-    Every step depends on the one before, so an area's readings, at most one per hour, pass through one task in
-    order. They are streamed: only the smoothers' state is held, however long the history is.
+    Every step depends on the one before, so an area's readings pass through one task in order. However often
+    the area was stored, these are at most 8,784 a year, and they are streamed: only the smoothers' state is held.
     """
     fits = (
         usable_readings(telemetry)

@@ -1,5 +1,6 @@
 """The load: who gets an hour, what is logged, and what survives a repeat, a stop or a failing store."""
 
+from datetime import datetime
 from math import nan
 
 import pytest
@@ -132,6 +133,15 @@ def test_offsets_can_be_converted(spark, store):
     assert_same_rows(rows_of(store.telemetry.read(), "ts", "fuel_gas_perc"), [(at(13), nan)])
 
 
+def test_hours_at_the_ends_of_the_calendar_are_stored_once(spark, seeded):
+    starts = ["0001-01-01", "1582-10-10T05:00Z", "9999-12-31T23:59-23:59"]
+    for first_id, n_new in ((0, 3), (10, 0)):
+        rows = [(first_id + n, 2, at(0), intensity_body(start), generation_body()) for n, start in enumerate(starts)]
+        assert load_polls(polls(spark, *rows), seeded).rows_inserted == n_new
+    expected = [(datetime(1, 1, 1),), (datetime(1582, 10, 10, 5),), (datetime(9999, 12, 31, 23),)]
+    assert rows_of(seeded.telemetry.read().where("area_id = 2"), "ts") == expected
+
+
 def test_a_late_reading_completes_the_next_days_forecast_once(spark, store):
     today, yesterday = polls(spark, poll(1, 34, 110)), polls(spark, poll(2, 10, 100))
     days = reporting.load_and_forecast(today, store).days
