@@ -67,9 +67,13 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _poll(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fetch both feeds of every watched area, then land and load the polls."""
-    areas = inputs.areas(spark, args.data).where("is_watched")
-    store, client = open_store(spark, args.store), FeedClient(tasks=args.tasks)
-    ingest.load_live_feeds(areas, args.landing, store, client, _options(spark, args)).require_log()
+    _load_live(spark, inputs.areas(spark, args.data).where("is_watched"), FeedClient(tasks=args.tasks), args)
+
+
+def _poll_one(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Like poll, for a single feed address and without a catalogue of areas."""
+    area = spark.createDataFrame([(args.area_id, args.feed_url)], "area_id bigint, feed_url string")
+    _load_live(spark, area, FeedClient(tasks=1), args)
 
 
 def _stream_ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -152,6 +156,11 @@ def _options(spark: SparkSession, args: argparse.Namespace) -> ingest.LoadOption
     return ingest.LoadOptions(quarantine, args.convert_offset)
 
 
+def _load_live(spark: SparkSession, areas: DataFrame, client: FeedClient, args: argparse.Namespace) -> None:
+    store = open_store(spark, args.store)
+    ingest.load_live_feeds(areas, args.landing, store, client, _options(spark, args)).require_log()
+
+
 def _follow(job: StreamJob, stream: DataFrame, args: argparse.Namespace) -> None:
     (job.catch_up(stream) if args.once else job.start(stream, args.every)).awaitTermination()
 
@@ -172,6 +181,8 @@ def _parser() -> argparse.ArgumentParser:
         "--quarantine": {"metavar": "FOLDER", "help": "load strictly and set bad polls aside under this folder"},
         "--convert-offset": {"action": "store_true", "help": "store times with an offset under their UTC hour"},
         "--tasks": {"type": int, "help": "how many tasks fetch at once (default: one per core)"},
+        "feed_url": {"help": "address under which /intensity and /generation answer"},
+        "--area-id": {"type": int, "default": 1, "help": "the area to store it under (default: %(default)s)"},
         "--checkpoint": {"required": True, "help": "shared folder for the stream's progress"},
         "--every": {"default": DEFAULT_CADENCE, "help": "cadence (default: %(default)s)"},
         "--once": {"action": "store_true", "help": "catch up and end"},
@@ -190,6 +201,7 @@ def _parser() -> argparse.ArgumentParser:
     commands: dict[str, tuple[Callable, Sequence[str]]] = {
         "ingest": (_ingest, load),
         "poll": (_poll, ("--data", *load, "--tasks")),
+        "poll-one": (_poll_one, ("feed_url", "--area-id", *load)),
         "stream-ingest": (_stream_ingest, (*load, "--checkpoint", "--every", "--once")),
         "backfill": (_backfill, ("--data", "--store")),
         "repair": (_repair, ("--data", "--store")),

@@ -43,4 +43,4 @@ def predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def _use_all_cores(scan: DataFrame) -> DataFrame:
     """JSON compresses so well that a few file splits can hide much parsing. Large inputs stay as they are."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, "poll_id") if scan.rdd.getNumPartitions() <= cores // 2 else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores // 2 else scan
