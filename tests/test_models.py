@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from carbonmix import schemas
 from carbonmix.functions.clock import add_hours
-from carbonmix.jobs.forecasting import forecast_next_day
+from carbonmix.jobs.forecasting import forecast_from_past_origin, forecast_next_day
 from carbonmix.models import baselines, contexts, fuel_effects, mix_clusters, smoothing
 from carbonmix.models.daily_pattern import daily_pattern_forecaster, fit_and_forecast
 from carbonmix.models.forecaster import ArrayForecaster
@@ -93,6 +93,30 @@ def test_values_after_the_origin_change_no_forecast(spark, small_data_dir, make)
     assert_same_rows(first, second)
 
 
+@pytest.mark.parametrize(
+    ("make", "needed"), [(lambda *_: daily_pattern_forecaster(), 48), (GlobalForecaster.train, 24)]
+)
+def test_only_usable_readings_of_the_last_week_count_as_history(spark, store, make, needed):
+    def wave(hour):
+        return round(300 + 80 * np.sin(hour * np.pi / 12))
+
+    origin = 200
+    hours_of = {1: range(origin + 25), 2: range(origin + 1 - needed, origin + 1), 3: range(origin + 1 - needed, origin)}
+    clean = [(area, hour + 0.5, wave(hour)) for area, hours in hours_of.items() for hour in hours]
+    # None of these gives area 3 the one reading that it lacks, and the last hides one actual value of area 1.
+    odd = [(3, origin - 168, 300), (3, 100, None), (3, 100, 300), (3, 101, 1001), (3, None, 300), (1, origin + 5, -1)]
+    rows = telemetry(spark, *((id_, *row) for id_, row in enumerate(odd + clean + clean)))
+
+    held_out = contexts.holdout_origin(rows)
+    result = forecast_from_past_origin(rows, make(rows, held_out), held_out, store.predictions)
+    targets = [(area, horizon) for area in (1, 2) for horizon in range(1, 25)]
+    assert rows_of(result, "area_id", "horizon", "actual") == [
+        (area, horizon, wave(origin + horizon) if area == 1 and horizon != 5 else None) for area, horizon in targets
+    ]
+    predicted = [value for *_, value in rows_of(result, "area_id", "horizon", "predicted")]
+    assert predicted == pytest.approx([wave(origin + horizon) for _, horizon in targets], abs=2)
+
+
 def test_the_global_model_works_with_a_single_day_of_history(spark, store):
     rows = series(spark, {hour: 100 + hour for hour in range(24)})
     forecaster = GlobalForecaster.train(rows, add_hours(contexts.holdout_origin(rows), 24))
