@@ -7,6 +7,7 @@ that returns a 5 by 5 system to solve.
 
 import logging
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +20,7 @@ from carbonmix.functions.clock import day_start, utc_day
 from carbonmix.operators.readings import newest_ts, readings, usable_readings
 from carbonmix.schemas import FUELS, HOUR_KEY, INTENSITY, METRICS, SHARES
 from carbonmix.sources.files import scratch_space
+from carbonmix.sources.tables import no_rows
 
 log = logging.getLogger(__name__)
 
@@ -81,10 +83,12 @@ def fit_fuel_effects(telemetry: DataFrame, threshold: float = HUBER_THRESHOLD) -
 
 def robust_fuel_effects(telemetry: DataFrame) -> DataFrame:
     """One row per term: how much a percentage point of each fuel moves the intensity, and the intercept."""
+    spark, schema = telemetry.sparkSession, "term string, coefficient double, n_readings bigint"
     model = fit_fuel_effects(telemetry)
-    terms, fit = (TERMS, model) if model else ((), FuelEffects((), 0))
-    table = pa.table({"term": terms, "coefficient": fit.coefficients, "n_readings": [fit.n_readings] * len(terms)})
-    return telemetry.sparkSession.createDataFrame(table, "term string, coefficient double, n_readings bigint")
+    if model is None:
+        return no_rows(spark, schema)
+    columns = {"term": TERMS, "coefficient": model.coefficients, "n_readings": [model.n_readings] * len(TERMS)}
+    return spark.createDataFrame(pa.table(columns), schema)
 
 
 def estimate_intensity_from_mix(telemetry: DataFrame) -> DataFrame:
@@ -108,11 +112,12 @@ def estimate_intensity_from_mix(telemetry: DataFrame) -> DataFrame:
     return estimates.where(F.lit(model is not None))
 
 
-def _linear_sql(coefficients) -> str:
+def _linear_sql(coefficients: Iterable[float]) -> str:
     return " + ".join(f"double('{value}') * {term}" for value, term in zip(coefficients, ("1", *SHARES), strict=True))
 
 
 def _measure(sound: DataFrame, coefficients: np.ndarray, threshold: float) -> _Pass:
+    """One pass over the readings. A reading beyond the threshold is weighted down to pull as if it lay on it."""
     limit, terms = f"double('{threshold}')", ("1", *SHARES)
 
     def sums(factor: str) -> str:
