@@ -75,11 +75,24 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+class Scratch:
+    """A `materialize` that keeps all its results in one folder."""
+
+    def __init__(self, path: str):
+        self._path = path
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        return materialize(rows, self.new_path())
+
+    def new_path(self) -> str:
+        return f"{self._path}/{uuid.uuid4().hex}"
+
+
 @contextmanager
-def scratch_space(spark: SparkSession) -> Iterator[Materialize]:
+def scratch_space(spark: SparkSession) -> Iterator[Scratch]:
     """A `materialize` whose results last for the `with` block. Only the folder made here is removed."""
     folder = Folder(spark, new_work_folder(spark, "scratch"))
     try:
-        yield lambda rows: materialize(rows, f"{folder.path}/{uuid.uuid4().hex}")
+        yield Scratch(folder.path)
     finally:
         folder._fs.delete(folder._at(""), True)
