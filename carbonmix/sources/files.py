@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
 Materialize = Callable[[DataFrame], DataFrame]
@@ -34,6 +35,9 @@ class Folder:
         listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
         return sorted(line.rsplit("/", 1)[1] for line in listing.splitlines())
 
+    def size_of(self, name: str) -> int:
+        return self._fs.getFileStatus(self._at(name)).getLen()
+
     def read_bytes(self, name: str) -> bytes:
         stream = self._fs.open(self._at(name))
         try:
@@ -56,6 +60,15 @@ class Folder:
         return self._hadoop_path(f"{self.path}/{name}")
 
 
+def broadcast_file(spark: SparkSession, path: str, max_bytes: int) -> Broadcast:
+    """Shares a file's bytes with the executors. A file of over `max_bytes` is refused before it is read."""
+    parent, _, name = path.rpartition("/")
+    folder = Folder(spark, parent or ".")
+    if (size := folder.size_of(name)) > max_bytes:
+        raise ValueError(f"{path} has {size} bytes; at most {max_bytes} may be broadcast")
+    return spark.sparkContext.broadcast(folder.read_bytes(name))
+
+
 def new_work_folder(spark: SparkSession, label: str) -> str:
     """An unused path inside the shared folder that `spark.checkpoint.dir` names."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
