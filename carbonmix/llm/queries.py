@@ -1,12 +1,69 @@
 """Each operator with its production parameters, on a folder that holds the tables as `<name>.parquet`."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carbonmix.llm import inputs
+from carbonmix.llm.decontamination import find_leaks, flag_contaminated
+from carbonmix.llm.html_text import extract_text
 from carbonmix.llm.language_model import score_documents
+from carbonmix.llm.license_scan import scan_licenses, train_classifier
+from carbonmix.llm.license_texts import labelled_paragraphs
+from carbonmix.llm.markov import labelled_strings, train_markov_pair
+from carbonmix.llm.mixing import mix_sources
+from carbonmix.llm.quality import judge_quality
 from carbonmix.llm.repeats import remove_repeats
+from carbonmix.llm.secret_scan import MASK, PATTERN_KINDS, masked_stretches, scan_secrets, secret_spans
 from carbonmix.llm.similarity import link_similar
+from carbonmix.llm.token_counts import apply_edits, index_tokens, load_vocabulary
+
+
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The secrets in each document: counts and a digest of those that the patterns find, and all spans."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.concat_ws(",", F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])))
+
+    docs = inputs.documents(spark, data_dir)
+    return scan_secrets(docs, train_markov_pair(labelled_strings(docs))).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        F.sha2(listed(of_kinds(*PATTERN_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        F.size(of_kinds("random")).cast("long").alias("n_random"),
+    )
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licence family, all the families confirmed in it, and how many findings no template confirms."""
+    docs = inputs.documents(spark, data_dir)
+    confirmed = F.filter("findings", lambda found: found["confirmed"])
+    return scan_licenses(docs, train_classifier(labelled_paragraphs(docs))).select(
+        "doc_id",
+        "license",
+        "probability",
+        F.concat_ws(",", F.sort_array(F.array_distinct(confirmed["family"]))).alias("families"),
+        (F.size("findings") - F.size(confirmed)).cast("long").alias("n_unconfirmed"),
+    )
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's tokens as it is, and once its secrets are masked, for which only those places are encoded."""
+    vocabulary = load_vocabulary(spark)
+    index = index_tokens(inputs.documents(spark, data_dir), vocabulary)
+    secrets = masked_stretches(secret_spans(F.col("text"), model=None))
+    masking = F.transform(secrets, lambda secret: secret.withField("replacement", F.lit(MASK)))
+    return apply_edits(index, masking, vocabulary).selectExpr(
+        "doc_id", "n_tokens_before AS n_tokens", "n_edits", "n_tokens AS n_tokens_masked", "n_chars_encoded"
+    )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The places of every document in a training order that weighs each source by its size to the power 0.7."""
+    return mix_sources(inputs.documents(spark, data_dir).select("doc_id", "source"), size_exponent=0.7)
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +83,23 @@ def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_similar(inputs.documents(spark, data_dir), threshold=0.75, width=5)
 
 
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's statistics, whether it is kept, and its distance from its language and source's norm."""
+    return judge_quality(inputs.documents(spark, data_dir)).drop("text_hash")
+
+
+def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds three quarters of the five-word shingles of any benchmark item."""
+    docs = inputs.documents(spark, data_dir)
+    return flag_contaminated(docs, find_leaks(docs, inputs.benchmark(spark, data_dir), min_containment=0.75, width=5))
+
+
 def lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability under a trigram model learned from six sevenths of the documents."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
     return score_documents(inputs.documents(spark, data_dir), held_out, order=3)
+
+
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page."""
+    return extract_text(inputs.pages(spark, data_dir))

@@ -95,7 +95,7 @@ class _Copies:
     """Runs with equal texts, of which one stands for all, under their smallest document id."""
 
     def __init__(self, texts: np.ndarray, doc_ids: np.ndarray):
-        values = pa.FixedSizeBinaryArray.from_buffers(pa.binary(texts.shape[1]), len(texts), [None, pa.py_buffer(texts)])
+        values = pa.Array.from_buffers(pa.binary(texts.shape[1]), len(texts), [None, pa.py_buffer(texts)])
         encoded = values.dictionary_encode()
         self._kind, self._doc_ids, self._sizes = encoded.indices.to_numpy(), doc_ids, texts[:, -1].astype(np.int64)
         self.examples = np.empty(len(encoded.dictionary), np.int64)

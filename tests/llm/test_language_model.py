@@ -11,7 +11,7 @@ from carbonmix.llm.language_model import InterpolatedModel, score_documents
 from carbonmix.sources.files import scratch_space
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, lowered_words, prose, records, with_clashing_columns
 
-TEXTS = [*(prose(seed, 10 + 3 * seed, n_syllables=3) for seed in range(60)), *ODD_TEXTS, "Rare words here", "rare words"]
+TEXTS = [*(prose(seed, 10 + 3 * seed, n_syllables=3) for seed in range(60)), *ODD_TEXTS, "Rare words too", "rare words"]
 HELD_OUT = "doc_id % 5 = 4"
 
 
