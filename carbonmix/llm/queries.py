@@ -25,7 +25,8 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.concat_ws(",", F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])))
+        described = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.concat_ws(",", described)
 
     docs = inputs.documents(spark, data_dir)
     return scan_secrets(docs, train_markov_pair(labelled_strings(docs))).select(

@@ -7,7 +7,7 @@ import pyarrow as pa
 
 from carbonmix.llm import inputs
 
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "ÄÖ äö 𝒳 \x00 no\xa0break", "x" * 5000, "la " * 3000, "\n\nA\nA\n"]
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "ÄÖ äö 𝒳 \x00 a\xa0b", "x" * 5000, "la " * 3000, "\n\nA\nA\n"]
 
 
 def documents(spark, texts, n_partitions=3):
