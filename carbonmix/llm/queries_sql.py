@@ -1,7 +1,7 @@
-"""DuckDB statements of the results, or of the columns of them, that do not depend on a fitted model."""
+"""DuckDB statements of the results that do not depend on a fitted model."""
 
-_WORDS = r"regexp_extract_all({}, '[^\x20\x09-\x0D]+')"
-_LOWER_WORDS = _WORDS.format("translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')")
+_LOWER_TEXT = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+_LOWER_WORDS = rf"regexp_extract_all({_LOWER_TEXT}, '[^\x20\x09-\x0D]+')"
 
 BYTES_WITHOUT_REPEATS = """
 WITH texts AS (SELECT doc_id, hex(encode(coalesce(text, ''))) AS digits FROM documents),

@@ -27,7 +27,7 @@ docs/getting-started/overview 2024-06-30-quarterly-summary responsibilities Ille
 
 def pattern_spans(text):
     found = [
-        (match.start(), rank, kind, match.end())
+        (match.start(group), rank, kind, match.end())
         for rank, (kind, pattern, group, least) in enumerate(PATTERNS)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -72,7 +72,7 @@ def test_the_ratio_is_that_of_the_smoothed_counts(spark):
 
 
 def test_the_models_add_spans_but_repeat_none(spark, model):
-    assert spans_in(spark, model, [f"é {RANDOM} token={RANDOM}"]) == [[("random", 2, 22), ("assign", 23, 49)]]
+    assert spans_in(spark, model, [f"é {RANDOM} token={RANDOM}"]) == [[("random", 2, 22), ("assign", 29, 49)]]
 
 
 def test_masking_merges_overlaps_and_keeps_all_rows_and_columns(spark, model):
