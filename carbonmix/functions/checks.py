@@ -57,9 +57,10 @@ def sound_share(column: str) -> Column:
     return F.when(is_sound_share(column), F.col(column))
 
 
-def clamp(estimate: Column, bounds: tuple[int, int]) -> Column:
-    """A model's estimate held within the bounds, to three decimals so that the order of summing never shows."""
-    return F.least(F.greatest(F.rint(estimate * 1000) / 1000, F.lit(bounds[0])), F.lit(bounds[1]))
+def clamp(estimate: Column, bounds: tuple[int, int], rounded: bool = True) -> Column:
+    """A model's estimate held within the bounds. If `rounded` to three decimals, the order of summing never shows."""
+    value = F.rint(estimate * 1000) / 1000 if rounded else estimate
+    return F.least(F.greatest(value, F.lit(bounds[0])), F.lit(bounds[1]))
 
 
 def _is_outside(column: str, bounds: tuple[int, int]) -> Column:

@@ -50,6 +50,11 @@ def floor_hour(ts: Column | str) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, HOUR))
 
 
+def floor_hour_sql(ts: str) -> str:
+    """`floor_hour` for use in SQL text."""
+    return f"timestamp_micros(unix_micros({ts}) - pmod(unix_micros({ts}), {HOUR}))"
+
+
 def hour_of_day(ts: Column | str) -> Column:
     """The UTC hour of day, 0 to 23."""
     return F.pmod(hour_number(ts), 24).cast("int")

@@ -1,5 +1,6 @@
 """General helpers for building column expressions."""
 
+import json
 from collections.abc import Callable, Iterable
 from functools import reduce
 from operator import and_, or_
@@ -16,6 +17,11 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(or_, conditions)
 
 
+def constant(value: list | tuple | dict, data_type: str) -> Column:
+    """A nested literal, handed over in one call rather than one per element."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def evaluate_once(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)`, with a costly `value` computed once per row however often `use` refers to it."""
     return F.get(F.transform(F.array(value), use), 0)

@@ -16,26 +16,53 @@ _STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 _BLANKS = ("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
 
 
-def _sealed(text: Column) -> Column:
-    """`[<text>,<hash of text>]`.
+# A string, a number, or else a bracket or whatever lies between those.
+JSON_TOKEN = r"""(?s)"(?:[^"\\]++|\\.)*+"?|-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?|[^"\[\]{}\d-]++|."""
+
+# The JVM's parser refuses 1,000 levels of nesting or digits, and keys of 50,000 characters. A text that it refuses
+# and that is long enough for that is therefore rearranged. Long numbers are rounded to doubles. Long keys, and the
+# values at every 500th level, move behind the hash, where their syntax is still checked.
+_LIMIT = 500
+_SEALED = r"""concat('[', CASE
+    WHEN octet_length({text}) < 2 * {limit} OR json_array_length(concat('[', {text}, ']')) IS NOT NULL
+    THEN concat({text}, ',', xxhash64({text}))
+    ELSE transform(array(regexp_extract_all({text}, r'{token}', 0)), tokens -> aggregate(
+        sequence(0, int(log2(size(tokens)))),
+        transform(tokens, token -> int(token IN ('[', '{{')) - int(token IN (']', '}}'))),
+        (sums, pass) -> transform(sums, (own, i) -> own + zeroifnull(get(sums, i - shiftleft(1, pass)))),
+        depths -> concat_ws('', sort_array(array_append(flatten(transform(tokens, (token, i) -> CASE
+            WHEN token IN ('[', '{{') AND depths[i] % {limit} = 0
+            THEN array(struct((depths[i] - 1) div {limit}, +i, '[]'), struct(depths[i] div {limit}, +i, ',' || token))
+            WHEN token IN (']', '}}') THEN array(struct((depths[i] + 1) div {limit}, +i, concat(token)))
+            WHEN length(token) > {limit} AND token RLIKE '^[0-9-]'
+            THEN array(struct(depths[i] div {limit}, +i, ' ' || replace(double(token), 'Infinity', '1e999') || ' '))
+            WHEN length(token) > {limit} AND startswith(token, '"') AND get(tokens, i + 1) RLIKE r'^\s*:'
+            THEN array(struct(depths[i] div {limit}, +i, '"' || md5(token) || '"'), struct(1L, -1, ',' || token))
+            ELSE array(struct(depths[i] div {limit}, +i, concat(token)))
+        END)), struct(0L, size(tokens), ',' || xxhash64({text})))).col3)))[0]
+    END, ']')"""
+
+
+def _sealed(column: str) -> Column:
+    """`[<text>,<hash of text>]`, within the parser's limits.
 
     Spark's parsers stop after the first value and ignore what follows it. The hash comes out as the second
     element only if the text was exactly one value.
     """
-    return F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]"))
+    return F.expr(_SEALED.format(text=column, limit=_LIMIT, token=JSON_TOKEN))
 
 
-def is_json(text: Column) -> Column:
-    """Whether the text is one valid JSON value. Never null."""
-    elements = F.from_json(_sealed(text), "array<string>", _STRICT_SYNTAX)
-    return F.equal_null(F.get(elements, 1), F.xxhash64(text).cast("string"))
+def is_json(column: str) -> Column:
+    """Whether the column's text is one valid JSON value. Never null."""
+    elements = F.from_json(_sealed(column), "array<string>", _STRICT_SYNTAX)
+    return F.equal_null(F.get(elements, 1), F.xxhash64(column).cast("string"))
 
 
-def parse_document(text: Column) -> Column:
-    """The parsed text, to be read with `value_at`; null unless it is one valid JSON value."""
+def parse_document(column: str) -> Column:
+    """The column's text parsed, to be read with `value_at`; null unless it is one valid JSON value."""
     return evaluate_once(
-        F.try_parse_json(_sealed(text)),
-        lambda parsed: F.when(F.try_variant_get(parsed, "$[1]", "bigint") == F.xxhash64(text), parsed),
+        F.try_parse_json(_sealed(column)),
+        lambda parsed: F.when(F.try_variant_get(parsed, "$[1]", "bigint") == F.xxhash64(column), parsed),
     )
 
 

@@ -52,12 +52,16 @@ def gaps_in(series: DataFrame, *values: str) -> DataFrame:
 
 
 def explode_gaps(gaps: DataFrame) -> DataFrame:
-    """Adds `hour_ts` to the result of `gaps_in`, once per missing hour. Long gaps are spread over tasks."""
-    first, last = hour_number("before.hour_ts") + 1, hour_number("after.hour_ts") - 1
-    pieces = gaps.withColumn("piece", F.explode(F.sequence(first, last, F.lit(BLOCK_HOURS).cast("bigint"))))
+    """Adds `hour_ts` to the result of `gaps_in`, once per missing hour."""
+    return explode_hours(gaps, hour_number("before.hour_ts") + 1, hour_number("after.hour_ts") - 1)
+
+
+def explode_hours(spans: DataFrame, first: Column, last: Column) -> DataFrame:
+    """Adds `hour_ts` once for each hour number from `first` to `last`. Long spans are spread over tasks."""
+    pieces = spans.withColumn("piece", F.explode(F.sequence(first, last, F.lit(BLOCK_HOURS).cast("bigint"))))
     hours = F.sequence("piece", F.least(F.col("piece") + (BLOCK_HOURS - 1), last))
     # An explicit count keeps adaptive execution from merging the pieces, which are small until they explode.
-    tasks = int(gaps.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(spans.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     exploded = pieces.repartition(tasks, "area_id", "piece").withColumn("hour", F.explode(hours))
     return exploded.withColumn("hour_ts", hour_start(F.col("hour"))).drop("piece", "hour")
 

@@ -76,6 +76,24 @@ def forecast_error_bands(pairs: DataFrame, by: Sequence[str] = _ERROR_GROUPS) ->
     return pairs.groupBy(*by).agg(F.count("*").alias("n_pairs"), *quantiles)
 
 
+def errors_by_area_and_horizon(telemetry: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """How many of the given intensity forecasts there are, from when, and their error against usable readings."""
+    actuals = usable_readings(telemetry).select("area_id", F.col("hour_ts").alias("target_ts"), INTENSITY)
+    error = F.col("predicted") - F.col(INTENSITY)
+    return (
+        forecasts.join(actuals, ["area_id", "target_ts"], "left")
+        .groupBy("area_id", "horizon")
+        .agg(
+            F.count("*").alias("n_forecasts"),
+            F.min("origin_ts").alias("first_origin"),
+            F.max("origin_ts").alias("last_origin"),
+            F.avg("predicted").alias("mean_predicted"),
+            F.count(error).alias("n_pairs"),
+            mae(error),
+        )
+    )
+
+
 def model_leaderboard(telemetry: DataFrame, predictions: DataFrame) -> DataFrame:
     """Ranks each area's intensity models. `skill` is positive where a model beats repeating yesterday."""
 

@@ -1,6 +1,7 @@
 """Reports on what the feeds send, including what the load throws away."""
 
 import json
+import re
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -25,6 +26,10 @@ from carbonmix.schemas import FEEDS, FUELS, HOUR_KEY
 _STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 _NEXT_VALUE = rf'\G((?:[^"\d-]++|"{_STRING_CONTENT}"\s*+:)*+)(?:("){_STRING_CONTENT}"|[\d-][\d.eE+-]*+)'
 
+# In an outline: a key with its colon (group 1), a closing bracket, or the start of a value.
+_OUTLINE_STEP = re.compile(rf'("{_STRING_CONTENT}")\s*:|"0"|true|false|null|[0\[\]{{}}]')
+_TYPES = {"{": "object", "[": "array", '"': "string", "0": "number", "t": "boolean", "f": "boolean", "n": "null"}
+
 # 2**14 registers give a standard error below one percent.
 _SKETCH_BITS = 14
 
@@ -110,7 +115,7 @@ def payload_schema_drift(polls: DataFrame) -> DataFrame:
     seen = F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")
     paths = F.pandas_udf(_paths_of_outlines, "array<struct<json_path: string, json_type: string>>")
     return (
-        once_per_poll(polls, "fetched_at", *(_outline(F.col(f"{feed}_body")).alias(feed) for feed in FEEDS))
+        once_per_poll(polls, "fetched_at", *(_outline(f"{feed}_body").alias(feed) for feed in FEEDS))
         .unpivot("fetched_at", list(FEEDS), "feed", "outline")
         .where(F.isnotnull("outline"))
         .withColumns({"first_seen": F.col("fetched_at"), "last_seen": F.col("fetched_at")})
@@ -122,7 +127,7 @@ def payload_schema_drift(polls: DataFrame) -> DataFrame:
     )
 
 
-def _outline(body: Column) -> Column:
+def _outline(body: str) -> Column:
     """The body with every number made `0` and every string value `"0"`; empty text if it is not JSON."""
     return F.when(is_json(body), F.regexp_replace(body, _NEXT_VALUE, r"$1$2\0$2")).when(F.isnotnull(body), "")
 
@@ -134,14 +139,17 @@ def _paths_of_outlines(outlines: pd.Series) -> pd.Series:
 def _paths(outline: str) -> set[tuple[str, str]]:
     if not outline:
         return {("$", "invalid")}
-    kinds = {dict: "object", list: "array", str: "string", int: "number", bool: "boolean", type(None): "null"}
-    found, pending = set(), [("$", json.loads(outline))]
-    while pending:
-        path, value = pending.pop()
-        # JSON may escape half of a surrogate pair, which UTF-8 cannot hold.
-        found.add((path.encode(errors="replace").decode(), kinds[type(value)]))
-        if isinstance(value, dict):
-            pending += ((f"{path}.{key}", member) for key, member in value.items())
-        elif isinstance(value, list):
-            pending += ((f"{path}[]", element) for element in value)
+    found, containers, key = set(), [], ""
+    for step in _OUTLINE_STEP.finditer(outline):
+        if step[1]:
+            # JSON may escape half of a surrogate pair, which UTF-8 cannot hold.
+            key = json.loads(step[1]).encode(errors="replace").decode()
+        elif step[0] in "]}":
+            containers.pop()
+        else:
+            parent, parent_type = containers[-1] if containers else ("$", None)
+            value = parent + {"object": f".{key}", "array": "[]", None: ""}[parent_type], _TYPES[step[0][0]]
+            found.add(value)
+            if step[0] in "[{":
+                containers.append(value)
     return found

@@ -35,7 +35,7 @@ def scan_generation(polls: DataFrame) -> DataFrame:
         .when(~F.to_json(_in_record(".generationmix", "variant")).isin("{}", '""'), "malformed")
     )
     return (
-        polls.withColumn("document", json.parse_document(body))
+        polls.withColumn("document", F.when(F.isnotnull(body), json.parse_document("generation_body")))
         .withColumn("entries", _in_record(".generationmix", _ENTRIES))
         .withColumn("generation_fault", fault)
         .drop("document")

@@ -30,7 +30,7 @@ def scan_intensity(polls: DataFrame) -> DataFrame:
         .when(F.isnull(record) | F.isnotnull(record["intensity"]), "malformed")
     )
     return (
-        polls.withColumn("document", json.parse_document(body))
+        polls.withColumn("document", F.when(F.isnotnull(body), json.parse_document("intensity_body")))
         .withColumn("record", json.value_at("document", "$.data[0]", _RECORD))
         .withColumn("values", record["intensity"].try_cast(_VALUES))
         .select(

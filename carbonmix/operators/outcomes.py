@@ -12,10 +12,13 @@ from carbonmix.functions.salting import salted_join, salts_in_use
 from carbonmix.operators.polls import decode_feeds, once_per_poll
 from carbonmix.operators.quality import quality_verdict
 from carbonmix.operators.readings import readings
-from carbonmix.schemas import FEEDS, HOUR_KEY, INTENSITY, METRICS
+from carbonmix.schemas import FEEDS, HOUR_KEY, INTENSITY, METRICS, RUN_KEY
+
+# The order in which the polls of an area take their turn, which also tells them apart.
+_TURN = ("fetched_at", "poll_id")
 
 # How the logged message begins for a failure in each step.
-_MESSAGE_PREFIXES = {
+MESSAGE_PREFIXES = {
     "extract": "Pipeline failed: ",
     "validate": "Data quality validation failed: ",
     "write": "Database write failed: ",
@@ -38,31 +41,33 @@ def judge_polls(polls: DataFrame, strict: bool = False, convert_offset: bool = F
         .withColumn(INTENSITY, as_stored)
         .withColumn("is_storable", F.isnotnull(INTENSITY) | (value_type == "null"))
     )
-    columns = ["fetched_at", "hour_ts", *METRICS, "extract_error", "violations", "is_valid", "is_stale", "is_storable"]
+    columns = ["hour_ts", *METRICS, "extract_error", "violations", "is_valid", "is_stale", "is_storable"]
+    columns.append("fetch_ms" if "fetch_ms" in polls.columns else F.lit(0).cast("bigint").alias("fetch_ms"))
     is_candidate = F.isnull("extract_error")
     if strict:
         is_candidate &= F.col("is_valid")
         raw = F.struct(*(f"{feed}_{part}" for part in ("body", "error") for feed in FEEDS))
         columns.append(F.when(~(is_candidate & F.col("is_storable")), raw).alias("raw"))
-    return once_per_poll(checked, *columns).withColumn("is_candidate", is_candidate)
+    return once_per_poll(checked, *columns, key=RUN_KEY).withColumn("is_candidate", is_candidate)
 
 
 def claim_hours(judged: DataFrame, telemetry: DataFrame) -> DataFrame:
     """One row per hour with a candidate: its `first` storable one, and whether and by whom it `is_stored`."""
-    entry = F.when(F.col("is_storable"), F.struct("fetched_at", "poll_id", *METRICS))
+    entry = F.when(F.col("is_storable"), F.struct(*_TURN, *METRICS))
     by_hour = judged.where("is_candidate").groupBy(*HOUR_KEY)
     firsts = by_hour.agg(F.min(entry).alias("first"), salts_in_use("poll_id"))
-    writer = F.col("poll_id") if "poll_id" in telemetry.columns else F.lit(None).cast("bigint")
-    stored = readings(telemetry.withColumn("stored_by", writer), ["stored_by"])
-    return firsts.join(stored, HOUR_KEY, "left").select(
-        *HOUR_KEY, "first", F.isnotnull("id").alias("is_stored"), "stored_by", "salts"
+    if "poll_id" not in telemetry.columns:
+        unknown_writer = {"fetched_at": F.lit(None).cast("timestamp"), "poll_id": F.lit(None).cast("bigint")}
+        telemetry = telemetry.withColumns(unknown_writer)
+    return firsts.join(readings(telemetry, _TURN), HOUR_KEY, "left").select(
+        *HOUR_KEY, "first", F.isnotnull("id").alias("is_stored"), _turn("").alias("stored_by"), "salts"
     )
 
 
 def to_telemetry(claims: DataFrame) -> DataFrame:
     """The rows to append: the first storable poll of every hour that is not stored yet."""
     return claims.where(F.isnotnull("first") & ~F.col("is_stored")).select(
-        "area_id", F.col("hour_ts").alias("ts"), *(f"first.{column}" for column in (*METRICS, "poll_id"))
+        "area_id", F.col("hour_ts").alias("ts"), *(f"first.{column}" for column in (*METRICS, *_TURN))
     )
 
 
@@ -71,15 +76,14 @@ def run_outcomes(judged: DataFrame, claims: DataFrame, refusal: str | None = Non
 
     A poll that finds its own row in the store, left by a load that stopped before logging, is a success.
     """
-    poll_id, first_id, stored_by = F.col("poll_id"), F.col("first.poll_id"), F.col("stored_by")
-    is_stored = F.col("is_stored")
+    own, first, stored_by, is_stored = _turn(""), _turn("first."), F.col("stored_by"), F.col("is_stored")
     if refusal is None:
-        holder = F.when(is_stored, stored_by).otherwise(first_id)
-        stored_before = is_stored & ~F.coalesce(stored_by == first_id, F.lit(False))
-        is_taken = stored_before | (F.isnotnull("first") & (_turn("") > _turn("first.")))
+        holder = F.when(is_stored, stored_by).otherwise(first)
+        stored_before = is_stored & (F.isnull("first") | (stored_by != first))
+        is_taken = stored_before | (F.isnotnull("first") & (own > first))
     else:
         holder, is_taken = stored_by, is_stored
-    is_success = F.col("is_candidate") & F.equal_null(holder, poll_id)
+    is_success = F.col("is_candidate") & F.equal_null(holder, own)
 
     failed_step = (
         F.when(F.isnotnull("extract_error"), "extract")
@@ -99,7 +103,7 @@ def run_outcomes(judged: DataFrame, claims: DataFrame, refusal: str | None = Non
         "write": F.lit(refusal or "the intensity is not a 32-bit integer"),
     }
     messages = (
-        F.when(step == name, F.concat(F.lit(prefix), details[name])) for name, prefix in _MESSAGE_PREFIXES.items()
+        F.when(step == name, F.concat(F.lit(prefix), details[name])) for name, prefix in MESSAGE_PREFIXES.items()
     )
     return (
         salted_join(judged, "poll_id", claims, HOUR_KEY, "left")
@@ -118,4 +122,4 @@ def run_outcomes(judged: DataFrame, claims: DataFrame, refusal: str | None = Non
 
 
 def _turn(prefix: str) -> Column:
-    return F.struct(f"{prefix}fetched_at", f"{prefix}poll_id")
+    return F.struct(*(prefix + column for column in _TURN))

@@ -4,6 +4,8 @@ Bodies are parsed where they are read and copies are dropped afterwards, so only
 shuffled. Filters come last of all: Spark would otherwise push them down and parse each body several times.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,9 +23,9 @@ from carbonmix.operators.quality import quality_verdict
 from carbonmix.schemas import POLL_KEY, SHARES
 
 
-def once_per_poll(polls: DataFrame, *columns: Column | str) -> DataFrame:
+def once_per_poll(polls: DataFrame, *columns: Column | str, key: Sequence[str] = POLL_KEY) -> DataFrame:
     """The poll's key and `columns`, without the copies that arise when a poll is landed twice."""
-    return polls.select(*POLL_KEY, *columns).dropDuplicates(POLL_KEY)
+    return polls.select(*key, *columns).dropDuplicates(list(key))
 
 
 def with_intensity_record(scanned: DataFrame, *columns: Column | str) -> DataFrame:

@@ -4,14 +4,14 @@ One row per area and hour is intended but not enforced: racing writers store an
 off the hour or have no time. A *reading* is the first row written for an area and UTC hour.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.group import GroupedData
 
 from carbonmix.functions.checks import is_sound_intensity
-from carbonmix.functions.clock import floor_hour, hour_number, hour_start, hours_between
+from carbonmix.functions.clock import day_start, floor_hour, hour_number, hour_start, hours_between, utc_day
 from carbonmix.functions.numbers import finite_or_null
 from carbonmix.functions.series import explode_gaps, gaps_in
 from carbonmix.schemas import HOUR_KEY, INTENSITY, METRICS
@@ -23,6 +23,18 @@ def readings(telemetry: DataFrame, columns: Sequence[str] = METRICS) -> DataFram
     return _by_hour(telemetry).agg(F.min("id").alias("id"), *values)
 
 
+def with_revision(telemetry: DataFrame) -> DataFrame:
+    """A table's stream numbers the versions of a row in `revision`. Rows from elsewhere are all of the first."""
+    return telemetry if "revision" in telemetry.columns else telemetry.withColumn("revision", F.lit(0).cast("bigint"))
+
+
+def revised_intensities(telemetry: DataFrame) -> DataFrame:
+    """The `id`, `revision` and intensity of each reading in a stream. Of a row that came again, the newest counts."""
+    first = F.min(F.struct("id", (-F.col("revision")).alias("age"), INTENSITY)).alias("first")
+    reduced = _by_hour(with_revision(telemetry)).agg(first)
+    return reduced.select(*HOUR_KEY, "first.id", (-F.col("first.age")).alias("revision"), f"first.{INTENSITY}")
+
+
 def usable_readings(telemetry: DataFrame) -> DataFrame:
     """The readings whose intensity is in range. A later row of the hour never stands in for a bad one."""
     return readings(telemetry).where(is_sound_intensity(INTENSITY))
@@ -39,9 +51,18 @@ def metric_values(rows: DataFrame, keep: Sequence[str], name: str) -> DataFrame:
     return values.withColumn(name, finite_or_null(F.col(name)))
 
 
-def newest_ts(telemetry: DataFrame) -> Column:
-    """The newest time in the table, as a scalar subquery. Reports use it as "now", so they can be repeated."""
-    return telemetry.agg(F.max("ts")).scalar()
+def newest_ts(telemetry: DataFrame, derive: Callable[[Column], Column] = lambda ts: ts) -> Column:
+    """The newest time in the table, as a scalar subquery. Reports use it as "now", so they can be repeated.
+
+    A bound reaches the scan only if it is the bare subquery, so any arithmetic on the time belongs in `derive`.
+    """
+    return telemetry.agg(derive(F.max("ts"))).scalar()
+
+
+def newest_day_start(telemetry: DataFrame) -> Column:
+    """Midnight UTC before the newest time in the table, as a constant; null if there is none."""
+    (micros,) = telemetry.agg(F.unix_micros(day_start(utc_day(F.max("ts"))))).first()
+    return F.timestamp_micros(F.lit(micros).cast("bigint"))
 
 
 def telemetry_gaps(telemetry: DataFrame) -> DataFrame:

@@ -41,21 +41,30 @@ def fetch_responses(responses: DataFrame, policy: RetryPolicy = RetryPolicy()) -
     """One row per request: the attempts it took and the body or error that it ended with.
 
     An attempt succeeds with a status below 400 and a JSON body. Anything else is retried, and the last
-    attempt's fault is reported as `transport`, `http` or `not_json`. Attempts are ranked without their bodies,
-    and each task passes on only one body per request.
+    attempt's fault is reported as `transport`, `http` or `not_json`.
     """
-    is_success = (F.col("http_status") < FIRST_ERROR_STATUS) & is_json(F.col("body"))
+    return resolve_requests(responses, policy).drop("fetch_ms", "http_status", "transport_error")
+
+
+def resolve_requests(responses: DataFrame, policy: RetryPolicy = RetryPolicy()) -> DataFrame:
+    """`fetch_responses` with `fetch_ms`, waits included, and the last attempt's `http_status` and `transport_error`.
+
+    Attempts are ranked without their bodies, and each task passes on only one body per request.
+    """
+    is_success = (F.col("http_status") < FIRST_ERROR_STATUS) & is_json("body")
     first_success = (
         responses.where(is_success)
         .groupBy(*REQUEST_KEY)
         .agg(F.min(F.struct(F.struct(*_ATTEMPT_ORDER).alias("turn"), "body")).alias("success"))
     )
+    answer = F.struct("number", "elapsed_ms", "http_status", "transport_error")
     allowed = (
         allowed_attempts(responses, policy)
         .groupBy(*REQUEST_KEY)
         .agg(
             F.sort_array(F.collect_list(F.struct(*_ATTEMPT_ORDER))).alias("turns"),
             F.max_by("http_status", "number").alias("last_status"),
+            F.sort_array(F.collect_list(answer)).alias("answers"),
         )
     )
     success_number = F.array_position("turns", F.col("success.turn")).cast("int")
@@ -67,20 +76,39 @@ def fetch_responses(responses: DataFrame, policy: RetryPolicy = RetryPolicy()) -
         .when(F.col("last_status") >= FIRST_ERROR_STATUS, "http")
         .otherwise("not_json")
     )
+    waited_s = F.element_at(F.lit(list(accumulate(policy.waits_s))), attempts)
+    times = F.slice("answers.elapsed_ms", 1, attempts)
     return allowed.join(first_success, REQUEST_KEY, "left").select(
         *REQUEST_KEY,
         attempts.alias("attempts"),
-        F.element_at(F.lit(list(accumulate(policy.waits_s))), attempts).alias("waited_s"),
+        waited_s.alias("waited_s"),
         F.element_at("turns.requested_at", attempts).alias("fetched_at"),
         F.when(succeeded, F.col("success.body")).alias("body"),
         error.alias("error"),
+        F.aggregate(times, waited_s.cast("bigint") * 1000, lambda ms, more: ms + F.zeroifnull(more)).alias("fetch_ms"),
+        *(F.element_at(f"answers.{name}", attempts).alias(name) for name in ("http_status", "transport_error")),
     )
 
 
 def pair_feeds(requests: DataFrame) -> DataFrame:
     """One poll per run from the result of `fetch_responses`. A feed never asked has the error `missing`."""
+    return polls_with_requests(requests).drop(*FEEDS)
+
+
+def polls_to_load(responses: DataFrame, policy: RetryPolicy = RetryPolicy()) -> DataFrame:
+    """The polls that attempts add up to, with their `fetch_ms`, and errors that name the status or exception."""
+    polls = polls_with_requests(resolve_requests(responses, policy))
+    for feed in FEEDS:
+        cause = F.concat_ws(": ", f"{feed}_error", f"{feed}.http_status", f"{feed}.transport_error")
+        polls = polls.withColumn(f"{feed}_error", F.when(F.isnotnull(f"{feed}_error"), cause))
+    return polls.withColumn("fetch_ms", sum(F.zeroifnull(f"{feed}.fetch_ms") for feed in FEEDS)).drop(*FEEDS)
+
+
+def polls_with_requests(requests: DataFrame) -> DataFrame:
+    """`pair_feeds`, with all that is known of each request in a struct named after its feed."""
     return _sides(requests).select(
         *POLL_KEY,
+        *FEEDS,
         F.coalesce("intensity.fetched_at", "generation.fetched_at").alias("fetched_at"),
         *(F.col(f"{feed}.body").alias(f"{feed}_body") for feed in FEEDS),
         *(
@@ -154,6 +182,6 @@ def retry_payoff(responses: DataFrame, policy: RetryPolicy = RetryPolicy()) -> D
 
 def _sides(requests: DataFrame) -> DataFrame:
     """One row per run with a struct per feed. Feeds pair by run, never by the times inside their bodies."""
-    outcome = F.struct("fetched_at", "body", "error")
+    outcome = F.struct(*(column for column in requests.columns if column not in REQUEST_KEY))
     sides = (F.any_value(F.when(F.col("feed") == feed, outcome), True).alias(feed) for feed in FEEDS)
     return requests.where(F.col("feed").isin(*FEEDS)).groupBy(*POLL_KEY).agg(*sides)

@@ -14,6 +14,8 @@ STATUSES = ("success", "skipped", "partial", "failure")
 FAILED_STATUSES = ("partial", "failure")
 
 POLL_KEY = ["area_id", "poll_id"]
+# Two sources may use the same poll id, so a load recognises a run by its fetch time as well.
+RUN_KEY = [*POLL_KEY, "fetched_at"]
 HOUR_KEY = ["area_id", "hour_ts"]
 
 AREAS = "area_id bigint, area_name string, zone_name string, feed_url string, is_watched boolean"
@@ -47,3 +49,10 @@ PREDICTIONS = (
     "prediction_id bigint, area_id bigint, metric string, model string, origin_ts timestamp, "
     "target_ts timestamp, horizon int, predicted double"
 )
+
+FEED_ANSWERS = (
+    "answer_id bigint, feed_url string, feed string, attempt int, http_status int, elapsed_ms int, body string, "
+    "transport_error string"
+)
+
+FORECAST_MODELS = "model_id bigint, model_name string, model_file binary"

@@ -9,6 +9,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # The last of two equal JSON keys wins; without this such a body counts as malformed.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # JSON bodies compress so well that a few megabytes hold much parsing, so even small files are split.
+    "spark.sql.files.openCostInBytes": "512k",
     # Split a hot join key even when that costs a later stage its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # One load generates more classes than the default cache holds, so each micro-batch would compile them anew.

@@ -3,6 +3,7 @@
 import json
 from math import nan
 
+from carbonmix.functions.json_values import is_json
 from carbonmix.operators import feed_audit
 from carbonmix.operators import polls as decoded
 from carbonmix.operators.quality import quality_verdict
@@ -104,9 +105,27 @@ def test_the_verdict_lists_every_failed_check_in_order(spark):
 
 
 def test_schema_drift_reaches_the_end_of_deep_and_long_bodies(spark):
-    deep = '{"a":' * 300 + "1" + "}" * 300
+    deep = '{"a":' * 1500 + "1" + "}" * 1500
     long = json.dumps([{"text": '\\"' * 20_000}] + [1] * 20_000 + [{"last": None}])
     drift = feed_audit.payload_schema_drift(polls(spark, (1, 1, at(0), deep, long)))
     found = set(rows_of(drift, "json_path", "json_type"))
-    assert {("$" + ".a" * 300, "number"), ("$[].text", "string"), ("$[]", "number"), ("$[].last", "null")} <= found
-    assert len(found) == 301 + 5
+    assert {("$" + ".a" * 1500, "number"), ("$[].text", "string"), ("$[]", "number"), ("$[].last", "null")} <= found
+    assert len(found) == 1501 + 5
+
+
+def test_members_beyond_the_parsers_limits_neither_fail_a_poll_nor_hide_bad_syntax(spark):
+    extras = {
+        '"x":' + '[{"a":"]",\n"b":' * 750 + "1" + "},2]" * 750: None,
+        '"x":-' + "7" * 1100 + ".5e3": None,
+        '"' + "k" * 50_001 + '" :1': None,
+        '"x":' + "[" * 1500 + "1," + "]" * 1500: "malformed",
+        '"x":' + "[" * 1500 + "}" + "]" * 1499: "malformed",
+        '"x":' + "[" * 1500 + "]" * 1499: "malformed",
+        '"x":0' + "7" * 1100: "malformed",
+        '"\\q' + "k" * 50_001 + '":1': "malformed",
+    }
+    rows = [(n, 1, at(0), f"{{{extra},{intensity_body(0, 42)[1:]}") for n, extra in enumerate(extras)]
+    values = rows_of(decoded.intensity_values(polls(spark, *rows)), "poll_id", "error", "value_number")
+    assert values == [(n, error, None if error else 42) for n, error in enumerate(extras.values())]
+    verdicts = rows_of(polls(spark, *rows).select("poll_id", is_json("intensity_body").alias("is_json")))
+    assert verdicts == [(n, error is None) for n, error in enumerate(extras.values())]

@@ -86,8 +86,8 @@ def test_json_must_be_exactly_one_strict_value(spark):
     valid = ["{}", " [1] \n", "null", '"a"', "-0.5e3", json.dumps({"text": "x" * 100_000})]
     invalid = [None, "", " ", "{} x", "{}]", "1,2", "{'a':1}", "NaN", "[1,]", "01", '{"a":', '"\t"']
     cases = [(text, True) for text in valid] + [(text, False) for text in invalid]
-    assert_maps(spark, "string", json_values.is_json(F.col("x")), [*cases, ('{"a":1,"a":2}', True)])
-    assert_maps(spark, "string", json_values.parse_document(F.col("x")).isNotNull(), cases)
+    assert_maps(spark, "string", json_values.is_json("x"), [*cases, ('{"a":1,"a":2}', True)])
+    assert_maps(spark, "string", json_values.parse_document("x").isNotNull(), cases)
 
 
 def test_a_salted_join_equals_a_plain_one(spark):
