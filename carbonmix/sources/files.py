@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
@@ -60,6 +61,33 @@ class Folder:
         return self._hadoop_path(f"{self.path}/{name}")
 
 
+class VersionedFile:
+    """A small text file that is never overwritten: each write makes the next number of the name `pattern`."""
+
+    def __init__(self, folder: Folder, pattern: str):
+        self._folder, self._pattern, self._version = folder, pattern, 0
+
+    def version(self) -> int:
+        """The number of writes so far. It is found in doubling steps, so the versions are never listed."""
+        step = 1
+        while step:
+            if self._folder.has(self._name(self._version + step)):
+                self._version, step = self._version + step, 2 * step
+            else:
+                step //= 2
+        return self._version
+
+    def read(self) -> str | None:
+        return self._folder.read_bytes(self._name(self._version)).decode() if self.version() else None
+
+    def write(self, text: str) -> None:
+        self._folder.write_bytes(self._name(self.version() + 1), text.encode())
+        self._version += 1
+
+    def _name(self, version: int) -> str:
+        return self._pattern.format(f"{version:012}")
+
+
 def broadcast_file(spark: SparkSession, path: str, max_bytes: int) -> Broadcast:
     """Shares a file's bytes with the executors. A file of over `max_bytes` is refused before it is read."""
     parent, _, name = path.rpartition("/")
@@ -75,8 +103,7 @@ def new_work_folder(spark: SparkSession, label: str) -> str:
     if not root:
         if spark.sparkContext.master.partition("[")[0] != "local":
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="carbonmix-")
-        spark.sparkContext.setCheckpointDir(root)
+        root = _single_machine_folder()
     return f"{root.rstrip('/')}/carbonmix-{label}-{uuid.uuid4().hex}"
 
 
@@ -109,3 +136,9 @@ def scratch_space(spark: SparkSession) -> Iterator[Scratch]:
         yield Scratch(folder.path)
     finally:
         folder._fs.delete(folder._at(""), True)
+
+
+@cache
+def _single_machine_folder() -> str:
+    """Stands in for the shared folder under a local master, where all tasks run in this process."""
+    return tempfile.mkdtemp(prefix="carbonmix-")

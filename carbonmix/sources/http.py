@@ -42,10 +42,11 @@ class FeedClient:
     get: Callable[[str, float], tuple[int, str]] = http_get
     sleep: Callable[[float], None] = time.sleep
 
-    def request_feeds(self, areas: DataFrame, poll_id: int) -> DataFrame:
+    def request_feeds(self, areas: DataFrame, poll_id: int, recording: DataFrame | None = None) -> DataFrame:
         """Asks `<feed_url>/<feed>` for both feeds of every area; one feed response per attempt.
 
-        Every evaluation of the result asks again, so write it down before using it.
+        Every evaluation of the result asks again, so write it down before using it. Given a `recording` from
+        `as_recording`, the requests are answered from that, under the same policy, and nothing is sent.
         """
         schema = StructType.fromDDL(FEED_RESPONSES)
         arrow_schema = to_arrow_schema(schema)
@@ -60,36 +61,67 @@ class FeedClient:
             "area_id", "feed_url", F.lit(poll_id).alias("poll_id"), F.explode(F.lit(list(FEEDS))).alias("feed")
         )
         tasks = self.tasks or areas.sparkSession.sparkContext.defaultParallelism
+        if recording is not None:
+            requests = requests.join(recording, ["feed_url", "feed"], "left")
         return requests.repartition(tasks, "area_id").mapInArrow(fetch, schema)
 
     def attempt(self, request: dict) -> list[dict]:
         """The attempts of one request, up to its first success. `response_id` numbers them."""
-        url = f"{(request['feed_url'] or '').rstrip('/')}/{request['feed']}"
         attempts = []
-        for number, wait_s in enumerate(self.policy.waits_s, start=1):
-            if wait_s:
-                self.sleep(wait_s)
-            attempts.append(request | {"response_id": number} | self._ask(url))
-            if _succeeded(attempts[-1]):
+        for number, answer in enumerate(self._replay(request) if "answers" in request else self._ask(request), start=1):
+            attempts.append(request | answer | {"response_id": number})
+            if _succeeded(answer):
                 break
         return attempts
 
-    def _ask(self, url: str) -> dict:
-        requested_at, started = time.time_ns() // 1000, time.monotonic()
-        try:
-            status, body = self.get(url, self.policy.timeout_s)
-            answer = {"http_status": status, "body": body}
-        except (OSError, HTTPException, ValueError) as error:
-            answer = {"transport_error": f"{type(error).__name__}: {error}"}
-        return answer | {"requested_at": requested_at, "elapsed_ms": int((time.monotonic() - started) * 1000)}
+    def _ask(self, request: dict) -> Iterator[dict]:
+        url = f"{(request['feed_url'] or '').rstrip('/')}/{request['feed']}"
+        for wait_s in self.policy.waits_s:
+            if wait_s:
+                self.sleep(wait_s)
+            requested_at, started = time.time_ns() // 1000, time.monotonic()
+            try:
+                status, body = self.get(url, self.policy.timeout_s)
+                answer = {"http_status": status, "body": body}
+            except (OSError, HTTPException, ValueError) as error:
+                answer = {"transport_error": f"{type(error).__name__}: {error}"}
+            yield answer | {"requested_at": requested_at, "elapsed_ms": int((time.monotonic() - started) * 1000)}
+
+    def _replay(self, request: dict) -> Iterator[dict]:
+        """The clock starts at `poll_id` milliseconds. An answer that is missing, or came too late, is a timeout."""
+        recorded, clock_ms = dict(request["answers"] or ()), request["poll_id"]
+        timeout_ms = int(self.policy.timeout_s * 1000)
+        for number, wait_s in enumerate(self.policy.waits_s, start=1):
+            answer = recorded.get(number)
+            if answer is None or (answer["elapsed_ms"] or 0) > timeout_ms:
+                answer = {"transport_error": f"TimeoutError: no answer in {timeout_ms} ms", "elapsed_ms": timeout_ms}
+            clock_ms += 1000 * wait_s
+            yield answer | {"requested_at": 1000 * clock_ms}
+            clock_ms += max(answer["elapsed_ms"] or 0, 0)
+
+
+def as_recording(answers: DataFrame, policy: RetryPolicy = RetryPolicy()) -> DataFrame:
+    """Recorded feed answers as one row per address and feed. Of two for the same attempt, the first counts."""
+    answer = F.struct("http_status", "elapsed_ms", "body", "transport_error")
+    return (
+        answers.where(F.col("attempt").between(1, policy.attempts))
+        .groupBy("feed_url", "feed", "attempt")
+        .agg(F.min_by(answer, "answer_id").alias("answer"))
+        .groupBy("feed_url", "feed")
+        .agg(F.map_from_entries(F.collect_list(F.struct("attempt", "answer"))).alias("answers"))
+    )
 
 
 def _succeeded(answer: dict) -> bool:
-    if answer.get("http_status", FIRST_ERROR_STATUS) >= FIRST_ERROR_STATUS:
+    status = answer.get("http_status")
+    if status is None or status >= FIRST_ERROR_STATUS:
         return False
     try:
-        # `int` rejects the NaN and Infinity tokens, which are not JSON.
-        json.loads(answer["body"] or "", parse_constant=int)
-    except (ValueError, RecursionError):
+        # `int` rejects the NaN and Infinity tokens, which are not JSON, and `str` takes any number of digits.
+        json.loads(answer["body"] or "", parse_constant=int, parse_int=str)
+    except RecursionError:
+        # Too deep to be checked here; the load, which reads any depth, will judge it.
+        return True
+    except ValueError:
         return False
     return True

@@ -12,7 +12,7 @@ def areas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def polls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both raw responses of each run."""
-    return _use_all_cores(spark.read.schema(schemas.POLLS).parquet(f"{data_dir}/polls.parquet"))
+    return spark.read.schema(schemas.POLLS).parquet(f"{data_dir}/polls.parquet")
 
 
 def feed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +40,11 @@ def predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schemas.PREDICTIONS).parquet(f"{data_dir}/predictions.parquet")
 
 
-def _use_all_cores(scan: DataFrame) -> DataFrame:
-    """JSON compresses so well that a few file splits can hide much parsing. Large inputs stay as they are."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores // 2 else scan
+def feed_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each feed address answered, attempt by attempt, when all of them were polled once."""
+    return spark.read.schema(schemas.FEED_ANSWERS).parquet(f"{data_dir}/feed_answers.parquet")
+
+
+def forecast_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The releases of the pretrained intensity forecaster, as ONNX files."""
+    return spark.read.schema(schemas.FORECAST_MODELS).parquet(f"{data_dir}/forecast_models.parquet")

@@ -24,8 +24,8 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """`read_lines` as a stream of the files that land."""
-    return spark.readStream.schema(_LINE_SCHEMA).options(**_READ_OPTIONS).json(folder)
+    """`read_lines` as a stream of the files that land, however old they are by then."""
+    return spark.readStream.schema(_LINE_SCHEMA).options(**_READ_OPTIONS, maxFileAge="36500d").json(folder)
 
 
 def is_unreadable() -> Column:

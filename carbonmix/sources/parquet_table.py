@@ -12,41 +12,48 @@ import uuid
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from carbonmix.functions.clock import utc_day
-from carbonmix.sources.files import Folder, scratch_space
-from carbonmix.sources.tables import NO_DAY, Days, Table, TableSpec, Written, collect_days, days_of, no_rows
+from carbonmix.functions.expressions import constant
+from carbonmix.sources.files import Folder, VersionedFile, scratch_space
+from carbonmix.sources.tables import NO_DAY, Days, Table, TableSpec, Written, collect_days, no_rows
 
-_FOLDERS = ("revision", "utc_day")
 _FIRST_REVISION = "0"
+_LARGEST_ID = 2**63 - 1
+
+# `monotonically_increasing_id` counts a partition's rows in its lower bits, and has the partition above them.
+_ROW_BITS = 33
 
 
 @dataclass(frozen=True)
 class _State:
-    """The revision of each replaced day, the label of the last replacement and, if known, the highest id."""
+    """The declared schema, the revision of each replaced day and the label of the last replacement."""
 
-    number: int = 0
     schema: str = ""
     revisions: dict[str, str] = field(default_factory=dict)
     label: str | None = None
-    highest_id: int | None = None
 
 
 class ParquetTable(Table):
     """The table `spec` in a folder of that name under `root`. Its rows carry an extra column `utc_day`."""
 
+    _part, _part_type = "utc_day", "date"
+
     def __init__(self, spark: SparkSession, root: str, spec: TableSpec):
         self.spark = spark
         self.spec = spec
         self.path = f"{root.rstrip('/')}/{spec.name}"
         self._folder = Folder(spark, self.path)
+        self._state_file = VersionedFile(self._folder, "_state/{}.json")
+        self._highest_id_file = VersionedFile(self._folder, "_highest_id/{}.txt")
         self._schema = StructType.fromDDL(spec.schema)
-        if "utc_day" not in self._schema.names:
-            self._schema.add("utc_day", "date")
+        if self._part not in self._schema.names:
+            self._schema.add(self._part, self._part_type)
 
     def create_if_absent(self) -> None:
         self._writable_state()
@@ -55,6 +62,11 @@ class ParquetTable(Table):
         """The days that have rows."""
         return sorted(self._current_folders())
 
+    def folders_of(self, rows: DataFrame) -> list[str]:
+        """The days, or shards, that the rows would be stored under."""
+        parts = rows.select(self._part_of_row().alias("part")).distinct()
+        return sorted(parts.agg(collect_days(F.col("part"))).first()[0])
+
     def read(self, days: Days | None = None) -> DataFrame:
         paths = [f"{self.path}/{folder}" for folder in self._current_folders(days).values()]
         if not paths:
@@ -63,26 +75,42 @@ class ParquetTable(Table):
         return reader.option("basePath", self.path).parquet(*paths).select(*self._schema.names)
 
     def stream(self) -> DataFrame:
-        """The table's rows as they are written. The rows of a replaced day arrive again."""
+        """The table's current rows and then those written later, each with its `revision` number.
+
+        If a day is replaced after its rows were delivered, they come again under a higher revision.
+        """
         self._folder.create()
-        reader = self.spark.readStream.schema(self.spec.schema)
-        return reader.option("recursiveFileLookup", "true").parquet(self.path)
+        newest, state = self._state_file.version(), self._state()
+        reader = self.spark.readStream.schema(self.spec.schema).option("recursiveFileLookup", "true")
+        folders = rf"/revision=([^/]+)/{self._part}=([^/]+)/[^/]+$"
+        revision, part = (F.regexp_extract("_metadata.file_path", folders, group) for group in (1, 2))
+        number = F.substring_index(revision, "-", 1).cast("bigint")
+        current = reader.parquet(self.path).where((number > newest) | (revision == _revision_of(part, state)))
+        return current.withColumn("revision", number)
+
+    def as_sql(self) -> str:
+        """A Spark SQL query that finds the current rows whenever it runs, in any session."""
+        self.create_if_absent()
+        if not self.days():
+            # Without a schema to go by, Spark needs one file.
+            no_rows(self.spark, self.spec.schema).write.mode("ignore").parquet(self._path_of("0-empty", NO_DAY))
+        path = self.path.replace("`", "``")
+        revisions = "from_json(value, 'revisions map<string, string>').revisions"
+        newest = f"SELECT max_by({revisions}, _metadata.file_name) FROM text.`{path}/_state/*.json`"
+        return (
+            f"SELECT * EXCEPT (revision, {self._part}), CAST({self._part} AS {self._part_type})\n"
+            f"FROM parquet.`{path}`\n"
+            f"WHERE string(revision) = coalesce(try_element_at(({newest}),\n"
+            f"    coalesce(string({self._part}), '{NO_DAY}')), '{_FIRST_REVISION}')"
+        )
 
     def append(self, rows: DataFrame) -> Written:
-        state = self._writable_state()
-        id_column = self.spec.id_column
-        if id_column is None:
-            return self._write(rows, self._revision_of_day(state))[0]
-
-        # Remembering the highest id spares each append a scan of the table. It is forgotten during the
-        # write, so that after a crash the next append looks it up instead of trusting an outdated value.
-        highest = state.highest_id
-        if highest is None:
-            highest = self.read().agg(F.max(id_column)).first()[0] or 0
-        state = self._save(replace(state, highest_id=None))
-        written, highest_written = self._write(rows, self._revision_of_day(state), first_id=highest + 1)
-        self._save(replace(state, highest_id=max(highest, highest_written or 0)))
-        return written
+        revision, id_column = _revision_of(F.col(self._part), self._writable_state()), self.spec.id_column
+        if id_column is None or id_column in rows.columns:
+            return self._write_with_given_ids(rows, revision)
+        with scratch_space(self.spark) as materialize:
+            placed = materialize(self._arrange(rows).withColumn(id_column, F.monotonically_increasing_id()))
+            return self._write(self._number(placed), revision)[0]
 
     def append_new(self, rows: DataFrame, key: Sequence[str], days: Days | None = None) -> Written:
         """Adds the rows whose key is not yet stored on their day. Naming their `days` saves working them out."""
@@ -93,7 +121,7 @@ class ParquetTable(Table):
             return self.append(rows.join(stored_keys, list(key), "left_anti"))
         with scratch_space(self.spark) as materialize:
             rows = materialize(rows)
-            return self.append_new(rows, key, days_of(rows, self.spec.time_column))
+            return self.append_new(rows, key, self.folders_of(rows))
 
     def replace_days(self, rows: DataFrame, days: Days, label: str | None = None) -> Written:
         """Makes `rows` the whole content of `days` and of any other day they fall on, all at once.
@@ -101,92 +129,146 @@ class ParquetTable(Table):
         `rows` may be computed from the table itself. `label` is recorded together with the change.
         """
         state = self._writable_state()
-        revision = uuid.uuid4().hex
-        written, highest_written = self._write(rows, F.lit(revision))
+        revision = f"{self._state_file.version() + 1}-{uuid.uuid4().hex}"
+        written = self._write_with_given_ids(rows, F.lit(revision))
         revisions = state.revisions | dict.fromkeys([*days, *written.days], revision)
-        highest = None if state.highest_id is None else max(state.highest_id, highest_written or 0)
-        self._save(replace(state, revisions=revisions, label=label, highest_id=highest))
+        self._save(replace(state, revisions=revisions, label=label))
         return written
 
+    def replace_keys(self, keys: DataFrame, rows: DataFrame, days: Days, label: str | None = None) -> Written:
+        """Within `days`, puts `rows` in place of those that match a row of `keys`, and carries the others over."""
+        untouched = self.read(days).join(keys, keys.columns, "left_anti")
+        return self.replace_days(untouched.unionByName(rows, allowMissingColumns=True), days, label)
+
     def last_label(self) -> str | None:
         """The label of the latest `replace_days`, by which a caller can tell that a change is already in."""
         return self._state().label
 
     def superseded_folders(self) -> list[str]:
         """Folders that no new reader will use, for a retention policy to expire. Ask while no job is writing."""
-        current = set(self._current_folders().values())
-        revisions = self._values("revision")
-        folders = (_folder_of(revision, day) for revision in revisions for day in self._days_in(revision))
-        return [f"{self.path}/{name}" for name in folders if name not in current]
+        current = defaultdict(lambda: _FIRST_REVISION, self._state().revisions)
+        stored = ((revision, day) for revision in self._values("revision") for day in self._days_in(revision))
+        return [self._path_of(revision, day) for revision, day in stored if current[day] != revision]
+
+    def _part_of_row(self) -> Column:
+        return F.col("utc_day") if self.spec.time_column == "utc_day" else utc_day(self.spec.time_column)
 
     def _current_folders(self, days: Days | None = None) -> dict[str, str]:
         """The folder of each of the days that has rows."""
         revisions = defaultdict(lambda: _FIRST_REVISION, self._state().revisions)
         in_use = {_FIRST_REVISION, *revisions.values()} if days is None else {revisions[day] for day in days}
         folders = {
-            day: _folder_of(revision, day)
+            day: f"revision={revision}/{self._part}={day}"
             for revision in in_use
             for day in self._days_in(revision)
             if revisions[day] == revision
         }
         return {day: folders[day] for day in sorted(folders if days is None else folders.keys() & days)}
 
+    def _path_of(self, revision: str, day: str) -> str:
+        return f"{self.path}/revision={revision}/{self._part}={day}"
+
     def _days_in(self, revision: str) -> list[str]:
-        return self._values("utc_day", f"revision={revision}")
+        return self._values(self._part, f"revision={revision}")
 
     def _values(self, partition_column: str, subfolder: str = "") -> list[str]:
         prefix = f"{partition_column}="
         return [name.removeprefix(prefix) for name in self._folder.names(subfolder) if name.startswith(prefix)]
 
-    def _revision_of_day(self, state: _State) -> Column:
-        if not state.revisions:
-            return F.lit(_FIRST_REVISION)
-        revisions = F.from_json(F.lit(json.dumps(state.revisions)), "map<string, string>")
-        day = F.coalesce(F.col("utc_day").cast("string"), F.lit(NO_DAY))
-        return F.coalesce(F.try_element_at(revisions, day), F.lit(_FIRST_REVISION))
-
-    def _write(self, rows: DataFrame, revision: Column, first_id: int | None = None) -> tuple[Written, int | None]:
-        """Writes files of even size, however unequal the days are. Also returns the highest id written."""
-        id_column, time_column, order = self.spec.id_column, self.spec.time_column, self.spec.sort_by
-        if time_column != "utc_day":
-            rows = rows.withColumn("utc_day", utc_day(time_column))
-        needs_ids = first_id is not None and id_column not in rows.columns
-        rows = rows.to(self._schema)
-        rows = rows.repartitionByRange(*order) if order else rows.hint("rebalance", "utc_day")
-        rows = rows.withColumn("revision", revision).sortWithinPartitions(*_FOLDERS, *order)
-        if needs_ids:
-            rows = rows.withColumn(id_column, F.monotonically_increasing_id() + first_id)
-
-        seen = Observation()
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        """Deals the rows out for files of even size, however unequal the days are."""
+        rows, order = rows.withColumn(self._part, self._part_of_row()).to(self._schema), self.spec.sort_by
+        if order:
+            return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        return rows.hint("rebalance", self._part)
+
+    def _number(self, placed: DataFrame) -> DataFrame:
+        """Turns each row's place in its partition into consecutive new ids, from one count per partition."""
+        place = F.col(self.spec.id_column)
+        partition = F.shiftright(place, _ROW_BITS)
+        counts = dict(placed.groupBy(partition).count().collect())
+        starts = list(accumulate((counts.get(n, 0) for n in range(max(counts, default=0) + 1)), initial=0))
+        position = constant(starts, "array<bigint>")[partition] + place % (1 << _ROW_BITS)
+        return placed.withColumn(self.spec.id_column, position + self._reserve_ids(starts[-1]))
+
+    def _reserve_ids(self, n_rows: int) -> int:
+        """The first of `n_rows` unused ids: after the highest, or if that leaves no room, in a gap below it."""
+        highest = self._known_highest_id()
+        if highest is None:
+            highest = self.read().agg(F.max(self.spec.id_column)).first()[0] or 0
+        if highest < _LARGEST_ID - n_rows:
+            if n_rows:
+                self._highest_id_file.write(str(highest + n_rows))
+            return highest + 1
+        bits = n_rows.bit_length() + 1
+        used = self.read().select(F.shiftright(self.spec.id_column, bits).alias("stretch"))
+        free = used.select(F.col("stretch") - 1).subtract(used)
+        return free.agg(F.max(free[0])).first()[0] << bits
+
+    def _known_highest_id(self) -> int | None:
+        remembered = self._highest_id_file.read()
+        return int(remembered) if remembered else None if self.days() else 0
+
+    def _write_with_given_ids(self, rows: DataFrame, revision: Column) -> Written:
+        """The highest id is forgotten during the write, so that after a crash it is looked up, not trusted."""
+        highest = self._known_highest_id() if self.spec.id_column else None
+        if highest is not None:
+            self._highest_id_file.write("")
+        written, highest_written = self._write(self._arrange(rows), revision)
+        if highest is not None:
+            self._highest_id_file.write(str(max(highest, highest_written or 0)))
+        return written
+
+    def _write(self, arranged: DataFrame, revision: Column) -> tuple[Written, int | None]:
+        """Also returns the highest id written."""
+        folders, seen = ("revision", self._part), Observation()
+        rows = arranged.withColumn("revision", revision).sortWithinPartitions(*folders, *self.spec.sort_by)
         observed = rows.observe(
             seen,
             F.count("*").alias("n_rows"),
-            collect_days(F.col("utc_day")).alias("days"),
-            F.max(id_column or F.lit(0)).alias("highest_id"),
+            collect_days(F.col(self._part)).alias("days"),
+            F.max(self.spec.id_column or F.lit(0)).alias("highest_id"),
         )
         # Hadoop commits all task output under the same attempt number, even what a crashed job left there.
         own_attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
-        observed.write.mode("append").options(**own_attempt).partitionBy(*_FOLDERS).parquet(self.path)
+        observed.write.mode("append").options(**own_attempt).partitionBy(*folders).parquet(self.path)
         totals = seen.get
         return Written(totals["n_rows"], sorted(totals["days"])), totals["highest_id"]
 
     def _state(self) -> _State:
-        names = [name for name in self._folder.names("_state") if name.endswith(".json")]
-        return _State(**json.loads(self._folder.read_bytes(f"_state/{names[-1]}"))) if names else _State()
+        return _State(**json.loads(self._state_file.read() or "{}"))
 
     def _writable_state(self) -> _State:
         state, declared = self._state(), self._schema.simpleString()
-        if state.number == 0:
-            return self._save(_State(schema=declared, highest_id=None if self.days() else 0))
+        if not state.schema:
+            return self._save(_State(declared))
         if state.schema != declared:
             raise ValueError(f"{self.path} holds {state.schema}, not {declared}")
         return state
 
     def _save(self, state: _State) -> _State:
-        state = replace(state, number=state.number + 1)
-        self._folder.write_bytes(f"_state/{state.number:012}.json", json.dumps(asdict(state)).encode())
+        self._state_file.write(json.dumps(asdict(state)))
         return state
 
 
-def _folder_of(revision: str, day: str) -> str:
-    return f"revision={revision}/utc_day={day}"
+class ShardedTable(ParquetTable):
+    """A table that is looked up by key, not by time. Shards take the place of days, also in the methods' arguments.
+
+    `shard` is a SQL expression of the key with a bounded number of integer values.
+    """
+
+    _part, _part_type = "shard", "long"
+
+    def __init__(self, spark: SparkSession, root: str, spec: TableSpec, shard: str):
+        super().__init__(spark, root, spec)
+        self._shard = shard
+
+    def _part_of_row(self) -> Column:
+        return F.expr(self._shard)
+
+
+def _revision_of(part: Column, state: _State) -> Column:
+    if not state.revisions:
+        return F.lit(_FIRST_REVISION)
+    revisions, name = constant(state.revisions, "map<string, string>"), F.coalesce(part.cast("string"), F.lit(NO_DAY))
+    return F.coalesce(F.try_element_at(revisions, name), F.lit(_FIRST_REVISION))

@@ -5,13 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from carbonmix import schemas
 from carbonmix.sources.database_table import Database, DatabaseTable
 from carbonmix.sources.files import new_work_folder
-from carbonmix.sources.parquet_table import ParquetTable
+from carbonmix.sources.parquet_table import ParquetTable, ShardedTable
 from carbonmix.sources.tables import Table, TableSpec
 
-# `poll_id` names the poll that wrote a row and `repaired_by` the staged record that corrected it.
+# `poll_id` and `fetched_at` name the run that wrote a row, and `repaired_by` the staged record that corrected it.
 TELEMETRY = TableSpec(
     "telemetry",
-    f"{schemas.TELEMETRY}, poll_id bigint, repaired_by bigint",
+    f"{schemas.TELEMETRY}, poll_id bigint, fetched_at timestamp, repaired_by bigint",
     time_column="ts",
     id_column="id",
     sort_by=("ts", "area_id", "id"),
@@ -24,6 +24,15 @@ RUN_LOG = TableSpec(
     "is_final boolean",
     time_column="run_timestamp",
     id_column="id",
+    code_columns=("status", "failed_step"),
+)
+
+FEED_ATTEMPTS = TableSpec("feed_attempts", schemas.FEED_RESPONSES, "requested_at")
+RUN_TRACES = TableSpec(
+    "run_traces",
+    "area_id bigint, poll_id bigint, fetched_at timestamp, n_attempts int, fetch_ms bigint, failed_feed string, "
+    "cause string, http_status int, transport_error string",
+    "fetched_at",
 )
 
 QUARANTINE = TableSpec("quarantine", f"{schemas.POLLS}, failed_step string, reason string", "fetched_at")
@@ -37,6 +46,15 @@ DAILY_SUMMARY = TableSpec(
     "utc_day",
 )
 
+# For a relational database, where its times are TIMESTAMP columns that hold the UTC clock time.
+HOURLY_REPORT = TableSpec(
+    "hourly_report",
+    "hour_ts timestamp_ntz, n_readings bigint, mean_intensity double, n_runs bigint, n_failed bigint, "
+    "last_run_at timestamp_ntz",
+    time_column="hour_ts",
+    id_column="hour_ts",
+)
+
 
 class Store:
     """The two tables that every load needs."""
@@ -73,6 +91,9 @@ class ParquetStore(Store):
     def table(self, spec: TableSpec) -> ParquetTable:
         return ParquetTable(self.spark, self.root, spec)
 
+    def sharded_table(self, spec: TableSpec, shard: str) -> ShardedTable:
+        return ShardedTable(self.spark, self.root, spec, shard)
+
     def checkpoint(self, job: str) -> str:
         """Where a continuous job on this store saves its progress."""
         return f"{self.root}/checkpoints/{job}"

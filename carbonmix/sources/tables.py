@@ -22,7 +22,8 @@ class TableSpec:
     """A table's declaration.
 
     Rows belong to the UTC day of `time_column` and differ in `id_column`. If `sort_by` is given, starting with
-    the time, each write lays its rows out and numbers them in that order.
+    the time, each write lays its rows out and numbers them in that order. `code_columns` hold short words from a
+    fixed list; all other text may be of any length.
     """
 
     name: str
@@ -30,6 +31,7 @@ class TableSpec:
     time_column: str
     id_column: str | None = None
     sort_by: tuple[str, ...] = ()
+    code_columns: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)

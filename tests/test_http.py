@@ -10,7 +10,7 @@ import pytest
 from carbonmix import schemas
 from carbonmix.jobs.ingest import load_live_feeds
 from carbonmix.sources import landing
-from carbonmix.sources.http import FeedClient, http_get
+from carbonmix.sources.http import FeedClient, as_recording, http_get
 from tests.builders import at, frame, generation_body, intensity_body
 from tests.compare import rows_of
 
@@ -64,9 +64,30 @@ def test_live_feeds_are_asked_once_then_landed_and_loaded(spark, store, tmp_path
 
     rows = [(1, None, None, "https://up.example"), (2, None, None, "https://down.example")]
     folder = str(tmp_path / "landing")
-    load_live_feeds(frame(spark, schemas.AREAS, rows), folder, store, FeedClient(get=get, sleep=lambda seconds: None))
+    client = FeedClient(get=get, sleep=lambda seconds: None)
+    load_live_feeds(client.request_feeds(frame(spark, schemas.AREAS, rows), poll_id=1), folder, store)
 
     assert len(asked.read_text().split()) == 2 + 2 * 3
     assert rows_of(store.telemetry.read(), "area_id", "ts", "overall_intensity") == [(1, at(5), 123)]
     assert rows_of(store.run_log.read(), "area_id", "status") == [(1, "success"), (2, "failure")]
-    assert rows_of(landing.read_lines(spark, folder), "area_id", "intensity_error") == [(1, None), (2, "transport")]
+    errors = rows_of(landing.read_lines(spark, folder), "area_id", "intensity_error")
+    assert errors == [(1, None), (2, "transport: ConnectionError: refused")]
+
+
+def test_recorded_answers_are_replayed_under_the_policy_and_timed_per_run(spark, store, tmp_path):
+    answers = [
+        (9, "a", "intensity", 1, 200, 1, intensity_body(5, 999)),
+        (1, "a", "intensity", 1, 200, 10_001, intensity_body(5, 111)),
+        (2, "a", "intensity", 2, 200, 10_000, intensity_body(5, 222)),
+        (3, "a", "generation", 1, 200, 500, generation_body()),
+        (4, "b", "intensity", 3, 429, 40, "{}"),
+        (5, "b", "intensity", 4, 200, 1, intensity_body(5)),
+        (6, "b", "generation", 1, 200, 60, generation_body()),
+    ]
+    areas = frame(spark, schemas.AREAS, [(1, None, None, "a"), (2, None, None, "b")])
+    requested = FeedClient().request_feeds(areas, 0, as_recording(frame(spark, schemas.FEED_ANSWERS, answers * 2)))
+    load_live_feeds(requested, str(tmp_path), store)
+
+    assert rows_of(store.telemetry.read(), "area_id", "overall_intensity") == [(1, 222)]
+    first, second = rows_of(store.run_log.read(), "area_id", "execution_time_ms", "error_message")
+    assert second[1] - first[1] == 26_100 - 22_500 and second[2].endswith("intensity feed: http: 429")

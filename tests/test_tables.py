@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from carbonmix import schemas
 from carbonmix.sources.database_table import DatabaseTable
-from carbonmix.sources.files import Folder, new_work_folder, scratch_space
+from carbonmix.sources.files import Folder, VersionedFile, new_work_folder, scratch_space
 from carbonmix.sources.replay import cut_batches
 from carbonmix.sources.store import TELEMETRY
 from carbonmix.sources.tables import NO_DAY, TableSpec, days_of, shift_days
@@ -54,13 +54,19 @@ def test_new_ids_continue_after_the_highest(spark, table):
         written = table.append(series(spark, {0: value, 24: value}).drop("id"))
         assert (written.n_rows, written.days) == (2, [DAY_1, DAY_2])
     ids, in_id_order = zip(*rows_of(table.read(), "id", "overall_intensity"), strict=True)
-    assert in_id_order == (10, 20, 30, 40, 40, 50, 50) and len(set(ids)) == 7
+    assert in_id_order == (10, 20, 30, 40, 40, 50, 50) and ids == (1, 2, 30, 31, 32, 33, 34)
+
+
+def test_the_largest_possible_id_does_not_stop_appends(spark, store):
+    store.telemetry.append(telemetry(spark, (2**63 - 1, 1, 0, 1), (2**63 - 9, 1, 1, 1)))
+    for _ in range(2):
+        store.telemetry.append(series(spark, {2: 1, 3: 1, 4: 1}).drop("id"))
+    assert len(set(rows_of(store.telemetry.read(), "id"))) == 8
 
 
 def test_the_hours_of_one_append_are_numbered_in_time_order(spark, store):
     store.telemetry.append(series(spark, {hour: hour for hour in range(999, 0, -7)}).drop("id"))
-    in_id_order = [value for _, value in rows_of(store.telemetry.read(), "id", "overall_intensity")]
-    assert in_id_order == sorted(in_id_order)
+    assert rows_of(store.telemetry.read(), "id", "overall_intensity") == list(enumerate(range(5, 1000, 7), start=1))
 
 
 def test_a_failed_append_leaves_nothing_and_ids_stay_unique(spark, table):
@@ -144,6 +150,15 @@ def test_files_are_never_overwritten(spark):
     assert folder.read_bytes("a") == b"first"
 
 
+def test_the_newest_version_of_a_file_is_found_by_any_reader(spark):
+    folder = Folder(spark, new_work_folder(spark, "files"))
+    writer = VersionedFile(folder, "notes/{}.txt")
+    assert writer.read() is None
+    for version in range(1, 12):
+        writer.write(f"note {version}")
+        assert VersionedFile(folder, "notes/{}.txt").read() == f"note {version}"
+
+
 def test_day_names(spark):
     assert days_of(series(spark, {0: 1, 1: 1, 24: 1, None: 1}), "ts") == [DAY_1, DAY_2, NO_DAY]
     assert shift_days(["2024-03-01", NO_DAY], (-1, 0)) == ["2024-02-29", "2024-03-01"]
