@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from carbonmix.functions.clock import add_hours, floor_hour, hour_number
 from carbonmix.functions.series import over_past_hours
 from carbonmix.functions.statistics import bias, mae, rmse
-from carbonmix.models.contexts import HORIZON_HOURS
+from carbonmix.models.contexts import HORIZON_HOURS, rows_before
 from carbonmix.models.forecaster import Forecaster, as_predictions, by_horizon
 from carbonmix.operators.readings import metric_values, readings, usable_readings
-from carbonmix.schemas import HOUR_KEY, INTENSITY
+from carbonmix.schemas import HOUR_KEY, INTENSITY, METRICS
+from carbonmix.sources.files import materialize
 
 DAY_AHEAD_MODEL = "day_ahead"
 
@@ -27,13 +28,9 @@ class SeasonalNaive(Forecaster):
 
 def repeat_last_day(telemetry: DataFrame) -> DataFrame:
     """Seasonal-naive forecasts of all five metrics from each area's newest reading."""
-    wanted = (
-        telemetry.groupBy("area_id")
-        .agg(floor_hour(F.max("ts")).alias("origin_ts"))
-        .withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(HORIZON_HOURS))))
-        .withColumn("hour_ts", add_hours("origin_ts", F.col("horizon") - 24))
-    )
-    last_day = wanted.join(readings(telemetry), HOUR_KEY)
+    origins = materialize(telemetry.groupBy("area_id").agg(floor_hour(F.max("ts")).alias("origin_ts")))
+    horizon = (hour_number("hour_ts") + 24 - hour_number("origin_ts")).cast("int")
+    last_day = readings(rows_before(telemetry, origins, 24), [*METRICS, "origin_ts"]).withColumn("horizon", horizon)
     values = metric_values(last_day, ["area_id", "origin_ts", "horizon"], "predicted")
     return as_predictions(values.where(F.isnotnull("predicted")), SeasonalNaive.name)
 

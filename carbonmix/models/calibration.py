@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carbonmix.functions.clock import day_start, utc_day
 from carbonmix.functions.statistics import mae
 from carbonmix.operators.accuracy import forecast_pairs
-from carbonmix.operators.readings import newest_ts
+from carbonmix.operators.readings import newest_day_start
 from carbonmix.sources.files import materialize
 
 _LINE_KEY = ["model", "metric"]
@@ -14,7 +13,7 @@ _LINE_KEY = ["model", "metric"]
 
 def calibrate_forecasts(telemetry: DataFrame, predictions: DataFrame) -> DataFrame:
     """Per model and metric, the least-squares line from forecast to actual, tested on the newest day."""
-    test_start = day_start(utc_day(newest_ts(telemetry)))
+    test_start = newest_day_start(telemetry)
     ts, target_ts = F.col("ts"), F.col("target_ts")
     training = forecast_pairs(telemetry.where(ts < test_start), predictions.where(target_ts < test_start))
     test = forecast_pairs(telemetry.where(ts >= test_start), predictions.where(target_ts >= test_start))

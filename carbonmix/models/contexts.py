@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from carbonmix.functions.checks import is_sound_intensity, sound_share
 from carbonmix.functions.clock import add_hours, floor_hour, hour_number, hour_start, utc_day
 from carbonmix.functions.series import attach_history
-from carbonmix.operators.readings import newest_ts, usable_readings
+from carbonmix.operators.readings import newest_ts, readings, usable_readings
 from carbonmix.schemas import INTENSITY, SHARES
+from carbonmix.sources.files import materialize
 
 CONTEXT_HOURS = 168
 HORIZON_HOURS = 24
@@ -34,9 +35,10 @@ def latest_contexts(
     telemetry: DataFrame, hours: int = CONTEXT_HOURS, metrics: Sequence[str] = (INTENSITY,)
 ) -> DataFrame:
     """A context for each of the metrics at each area's newest usable reading. Unsound shares are left out."""
-    usable = usable_readings(telemetry).withColumns({share: sound_share(share) for share in SHARES})
-    origins = usable.groupBy("area_id").agg(F.max("hour_ts").alias("origin_ts"))
-    histories = attach_history(origins, usable, hours, **{metric: metric for metric in metrics})
+    origins = materialize(usable_readings(telemetry).groupBy("area_id").agg(F.max("hour_ts").alias("origin_ts")))
+    recent = usable_readings(rows_before(telemetry, origins, hours))
+    sound = recent.withColumns({share: sound_share(share) for share in SHARES})
+    histories = attach_history(origins, sound, hours, **{metric: metric for metric in metrics})
     return with_n_present(histories.unpivot(["area_id", "origin_ts"], list(metrics), "metric", "history"))
 
 
@@ -52,15 +54,27 @@ def rows_between(telemetry: DataFrame, first_hour: Column, last_hour: Column) ->
     return telemetry.where((F.col("ts") >= first_hour) & (F.col("ts") < add_hours(last_hour, 1)))
 
 
-def holdout_origin(telemetry: DataFrame) -> Column:
-    """The origin whose last target is the table's newest usable hour, as a constant; null if there is none."""
+def rows_before(telemetry: DataFrame, origins: DataFrame, hours: int) -> DataFrame:
+    """The stored rows in the `hours` that end with their area's `origin_ts`, with that origin.
+
+    Pass a written table of origins. Knowing its size, Spark broadcasts it if it is small, so that older rows never
+    leave the scan, and otherwise splits a hot area's side of the join.
+    """
+    return rows_between(telemetry.join(origins, "area_id"), add_hours("origin_ts", 1 - hours), F.col("origin_ts"))
+
+
+def holdout_origin(telemetry: DataFrame, is_usable: Column | None = None) -> Column:
+    """The origin whose last target is the table's newest usable hour, as a constant; null if there is none.
+
+    By default a reading `is_usable` if its intensity is sound.
+    """
+    is_usable = is_sound_intensity(INTENSITY) if is_usable is None else is_usable
 
     def newest_usable_hour(rows: DataFrame) -> int | None:
-        return usable_readings(rows).agg(hour_number(F.max("hour_ts"))).first()[0]
+        return readings(rows).where(is_usable).agg(hour_number(F.max("hour_ts"))).first()[0]
 
     # The newest hour with a value in range is nearly always usable, which saves reducing the whole table.
-    likely_hour = floor_hour(newest_ts(telemetry.where(is_sound_intensity(INTENSITY))))
-    hour = newest_usable_hour(telemetry.where(F.col("ts") >= likely_hour))
+    hour = newest_usable_hour(telemetry.where(F.col("ts") >= newest_ts(telemetry.where(is_usable), floor_hour)))
     if hour is None:
         hour = newest_usable_hour(telemetry)
     return hour_start(F.lit(hour).cast("bigint") - HORIZON_HOURS)

@@ -42,22 +42,38 @@ class Forecaster(ABC):
     context_hours = CONTEXT_HOURS
     min_present = 1
     keeps_to_range = True
+    rounds_forecasts = True
 
     def forecast(self, contexts: DataFrame) -> DataFrame:
         """Predictions for the contexts that have at least `min_present` hours."""
+        return self._finish(self.predict(self._eligible(contexts)))
+
+    def forecast_every_hour(self, contexts: DataFrame) -> DataFrame:
+        """Like `forecast`, but an hour that the model leaves open gets the mean of the history."""
+        eligible = self._eligible(contexts)
+        total = F.aggregate("history", F.lit(0.0), lambda so_far, value: so_far + F.zeroifnull(value))
+        horizon = F.explode(F.sequence(F.lit(1), F.lit(HORIZON_HOURS))).alias("horizon")
+        means = eligible.select(*_CONTEXT_KEY, (total / F.col("n_present")).alias("mean")).select("*", horizon)
+        both = means.join(self.predict(eligible), [*_CONTEXT_KEY, "horizon"], "left")
+        return self._finish(both.withColumn("predicted", F.coalesce("predicted", "mean")))
+
+    @abstractmethod
+    def predict(self, contexts: DataFrame) -> DataFrame:
+        """`area_id`, `metric`, `origin_ts`, `horizon` and `predicted`."""
+
+    def _eligible(self, contexts: DataFrame) -> DataFrame:
         if "metric" not in contexts.columns:
             contexts = contexts.withColumn("metric", F.lit(INTENSITY))
-        forecasts = self.predict(contexts.where(F.col("n_present") >= self.min_present))
+        return contexts.where(F.col("n_present") >= self.min_present)
+
+    def _finish(self, forecasts: DataFrame) -> DataFrame:
         if self.keeps_to_range:
-            value, is_intensity = F.col("predicted"), F.col("metric") == INTENSITY
-            in_range = F.when(is_intensity, clamp(value, INTENSITY_RANGE)).otherwise(clamp(value, SHARE_RANGE))
+            value, ranges = F.col("predicted"), (INTENSITY_RANGE, SHARE_RANGE)
+            as_intensity, as_share = (clamp(value, bounds, self.rounds_forecasts) for bounds in ranges)
+            in_range = F.when(F.col("metric") == INTENSITY, as_intensity).otherwise(as_share)
             forecasts = forecasts.withColumn("predicted", in_range)
         return as_predictions(forecasts, self.name)
 
-    @abstractmethod
-    def predict(self, contexts: DataFrame) -> DataFrame:
-        """`area_id`, `metric`, `origin_ts`, `horizon` and `predicted`."""
-
 
 def by_horizon(contexts: DataFrame, values: str) -> DataFrame:
     """One row per non-null element of the array `values`, whose first element is horizon 1."""
@@ -68,10 +84,18 @@ def by_horizon(contexts: DataFrame, values: str) -> DataFrame:
 class ArrayForecaster(Forecaster):
     """Runs an `ArrayModel` on batches of contexts. Where it gives NaN there is no forecast."""
 
-    def __init__(self, name: str, model: ArrayModel, min_present: int = 48, context_hours: int = CONTEXT_HOURS):
+    def __init__(
+        self,
+        name: str,
+        model: ArrayModel,
+        min_present: int = 48,
+        context_hours: int = CONTEXT_HOURS,
+        rounds_forecasts: bool = True,
+    ):
         self.name = name
         self.min_present = min_present
         self.context_hours = context_hours
+        self.rounds_forecasts = rounds_forecasts
         self._model = model
 
     def predict(self, contexts: DataFrame) -> DataFrame:

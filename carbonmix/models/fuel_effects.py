@@ -5,7 +5,6 @@ makes the threshold depend on the data, so the fit is done here: every pass over
 that returns a 5 by 5 system to solve.
 """
 
-import logging
 import math
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -16,18 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carbonmix.functions.checks import INTENSITY_RANGE, clamp, is_sound_intensity, is_sound_mix
-from carbonmix.functions.clock import day_start, utc_day
-from carbonmix.operators.readings import newest_ts, readings, usable_readings
+from carbonmix.operators.readings import newest_day_start, readings, usable_readings
 from carbonmix.schemas import FUELS, HOUR_KEY, INTENSITY, METRICS, SHARES
 from carbonmix.sources.files import scratch_space
 from carbonmix.sources.tables import no_rows
 
-log = logging.getLogger(__name__)
-
 TERMS = ("intercept", *FUELS)
 HUBER_THRESHOLD = 10.0
 
-_MAX_PASSES = 200
 _TOLERANCE = 1e-12
 
 
@@ -68,17 +63,16 @@ def fit_fuel_effects(telemetry: DataFrame, threshold: float = HUBER_THRESHOLD) -
 
         coefficients, caution = least_squares.step(0), 0.1
         current = _measure(sound, coefficients, threshold)
-        for _ in range(_MAX_PASSES):
+        # Each pass lowers the loss or shortens the next step, so the expected gain falls below any tolerance.
+        while True:
             step = current.step(caution)
             if step @ current.downhill <= _TOLERANCE * max(current.loss, 1):
                 return FuelEffects(tuple((coefficients + step).tolist()), current.n_readings)
             trial = _measure(sound, coefficients + step, threshold)
             if trial.loss < current.loss:
-                coefficients, current, caution = coefficients + step, trial, caution / 10
+                coefficients, current, caution = coefficients + step, trial, max(caution / 10, _TOLERANCE)
             else:
                 caution *= 4
-    log.warning("The fuel effects had not fully settled after %d passes", _MAX_PASSES)
-    return FuelEffects(tuple(coefficients.tolist()), current.n_readings)
 
 
 def robust_fuel_effects(telemetry: DataFrame) -> DataFrame:
@@ -96,7 +90,7 @@ def estimate_intensity_from_mix(telemetry: DataFrame) -> DataFrame:
 
     The newest day is left out of the fit, so its rows show how far the estimates can be trusted.
     """
-    holdout_start = day_start(utc_day(newest_ts(telemetry)))
+    holdout_start = newest_day_start(telemetry)
     model = fit_fuel_effects(telemetry.where(F.col("ts") < holdout_start))
     estimates = (
         readings(telemetry)

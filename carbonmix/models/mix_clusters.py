@@ -5,8 +5,8 @@ not allow. Runs therefore agree with each other and can only improve on that sim
 aggregate that returns a row per pair of clusters.
 """
 
-import logging
 from collections.abc import Sequence
+from itertools import count
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
@@ -18,10 +18,7 @@ from carbonmix.operators.readings import readings
 from carbonmix.schemas import FUELS, SHARE_OF
 from carbonmix.sources.files import materialize
 
-log = logging.getLogger(__name__)
-
 _POINT = [f"mean_{fuel}" for fuel in FUELS]
-_MAX_PASSES = 200
 _SAME_POINT = 1e-18  # squared distances below this are rounding noise
 
 
@@ -38,7 +35,8 @@ def daily_mix(telemetry: DataFrame) -> DataFrame:
 def cluster_daily_mix(telemetry: DataFrame, k: int = 4, tolerance: float = 0.005) -> DataFrame:
     """`daily_mix` with a `cluster_id` that rises with the cluster's gas share.
 
-    The search ends when at most `tolerance` of the points lie nearer to another centre than to their own.
+    The search ends when at most `tolerance` of the points lie nearer to another centre than to their own. It
+    always gets there, as every pass lowers the sum of squared distances.
     """
     points = materialize(daily_mix(telemetry))
     cuts = points.agg(F.percentile_approx("mean_gas", [group / k for group in range(1, k + 1)])).first()[0]
@@ -47,7 +45,7 @@ def cluster_daily_mix(telemetry: DataFrame, k: int = 4, tolerance: float = 0.005
 
     cluster = sum(((F.col("mean_gas") > cut).cast("int") for cut in cuts[:-1]), F.lit(0))
     centres = _centres(_summarize(points, cluster, cluster, F.lit(0.0)))
-    for n_passes in range(_MAX_PASSES):
+    for n_passes in count():
         nearest = _nearest(centres)
         moves = _summarize(points, cluster, nearest["cluster"], nearest["distance"])
         n_moved = sum(move.n for move in moves if move.old != move.new)
@@ -60,8 +58,6 @@ def cluster_daily_mix(telemetry: DataFrame, k: int = 4, tolerance: float = 0.005
             nearest = _nearest(centres | {max(centres) + 1: farthest.point})
             moves = _summarize(points, cluster, nearest["cluster"], nearest["distance"])
         cluster, centres = nearest["cluster"], _centres(moves)
-    else:
-        log.warning("The clusters had not settled after %d passes", _MAX_PASSES)
 
     by_gas = sorted(centres, key=centres.get)
     return points.withColumn("cluster_id", (F.array_position(F.lit(by_gas), cluster) - 1).cast("int"))

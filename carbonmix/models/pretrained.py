@@ -1,30 +1,57 @@
 """Scores contexts with a pretrained time-series model in ONNX format. Executors need `onnxruntime`.
 
 The model takes a float tensor `[batch, context hours]` and returns `[batch, 24 or more hours]`, or
-`[batch, samples or quantiles, 24 or more hours]`, of which the median is used. As such models expect, each
-history is handed over without gaps and divided by its mean; the forecasts are scaled back.
+`[batch, samples or quantiles, 24 or more hours]`, of which the median is used. It is broadcast, so one of over
+`MAX_MODEL_BYTES` is refused; install such a model on the executors and open it in an `ArrayForecaster`.
 """
 
 import numpy as np
 import pandas as pd
 from pyspark import Broadcast
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carbonmix.models.contexts import CONTEXT_HOURS, HORIZON_HOURS
-from carbonmix.models.forecaster import ArrayForecaster
-from carbonmix.sources.files import Folder
+from carbonmix.models.forecaster import ArrayForecaster, ArrayModel
+from carbonmix.sources.files import broadcast_file
+
+MAX_MODEL_BYTES = 256 << 20
 
 # Histories per call, which bounds the memory that a large model needs.
 _BATCH_SIZE = 512
 
 
+def newest_release(releases: DataFrame, min_present: int = 24) -> ArrayForecaster | None:
+    """The forecaster with the highest `model_id` in a table of releases, or None if the table is empty.
+
+    A release scales its input and bridges gaps itself, so it is handed the histories as they are.
+    """
+    newest = releases.where(F.col("model_id") == releases.agg(F.max("model_id")).scalar())
+    small_file = F.when(F.length("model_file") <= MAX_MODEL_BYTES, F.col("model_file"))
+    release = newest.select("model_name", small_file.alias("model_file")).first()
+    if release is None:
+        return None
+    if release.model_file is None:
+        raise ValueError(f"{release.model_name} has over {MAX_MODEL_BYTES} bytes and may not be broadcast")
+    weights = releases.sparkSession.sparkContext.broadcast(bytes(release.model_file))
+    return ArrayForecaster(release.model_name, _OnnxModel(weights), min_present, rounds_forecasts=False)
+
+
 def pretrained_forecaster(
     spark: SparkSession, model_path: str, min_present: int = 24, context_hours: int = CONTEXT_HOURS
 ) -> ArrayForecaster:
-    """A forecaster named after the model file. The file is broadcast; the ONNX format caps it at 2 GB."""
-    folder, _, file_name = model_path.rpartition("/")
-    weights = spark.sparkContext.broadcast(Folder(spark, folder or ".").read_bytes(file_name))
-    return ArrayForecaster(file_name.removesuffix(".onnx"), _OnnxModel(weights), min_present, context_hours)
+    """A forecaster named after a general-purpose model file, which expects histories without gaps and of mean 1."""
+    model = _scaled(_OnnxModel(broadcast_file(spark, model_path, MAX_MODEL_BYTES)))
+    return ArrayForecaster(model_path.rpartition("/")[2].removesuffix(".onnx"), model, min_present, context_hours)
+
+
+def _scaled(model: ArrayModel) -> ArrayModel:
+    def forecast(histories: np.ndarray) -> np.ndarray:
+        unbroken = pd.DataFrame(histories.T).interpolate(limit_direction="both").to_numpy().T
+        scale = np.maximum(unbroken.mean(axis=1, keepdims=True), 1)
+        return model(unbroken / scale) * scale
+
+    return forecast
 
 
 class _OnnxModel:
@@ -35,11 +62,8 @@ class _OnnxModel:
         self._session = None
 
     def __call__(self, histories: np.ndarray) -> np.ndarray:
-        unbroken = pd.DataFrame(histories.T).interpolate(limit_direction="both").to_numpy().T
-        scale = np.maximum(unbroken.mean(axis=1, keepdims=True), 1)
-        scaled = np.ascontiguousarray(unbroken / scale, np.float32)
-        batches = np.split(scaled, range(_BATCH_SIZE, len(scaled), _BATCH_SIZE))
-        return np.concatenate([self._run(batch) for batch in batches]) * scale
+        batches = np.split(np.ascontiguousarray(histories, np.float32), range(_BATCH_SIZE, len(histories), _BATCH_SIZE))
+        return np.concatenate([self._run(batch) for batch in batches])
 
     def _run(self, batch: np.ndarray) -> np.ndarray:
         self._session = self._session or self._open()

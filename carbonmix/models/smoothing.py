@@ -1,10 +1,10 @@
 """Exponential smoothing of a level and a daily pattern, tuned on each area's whole history."""
 
 from collections.abc import Iterator
-from itertools import pairwise
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,13 +23,13 @@ def tune_exponential_smoothing(telemetry: DataFrame, min_readings: int = 48) ->
     """Forecasts each area's next 24 hours with the level rate `alpha` that had the least one-step error.
 
     Every step depends on the one before, so an area's readings pass through one task in order. However often
-    the area was stored, these are at most 8,784 a year, and they are streamed: only the smoothers' state is held.
+    the area was stored, these are at most 8,784 a year, and they are streamed: a task holds a kilobyte per area.
     """
     fits = (
         usable_readings(telemetry)
         .select("area_id", hour_number("hour_ts").alias("hour"), F.col(INTENSITY).cast("double"))
         .repartition("area_id")
-        .sortWithinPartitions("area_id", "hour")
+        .sortWithinPartitions("hour")
         .mapInArrow(_fit_areas, _FIT_SCHEMA)
     )
     target = F.col("last_hour") + F.col("horizon")
@@ -46,43 +46,57 @@ def tune_exponential_smoothing(telemetry: DataFrame, min_readings: int = 48) ->
     )
 
 
-class _Smoother:
-    """One area's state under one level rate."""
-
-    def __init__(self, alpha: float, first_value: float):
-        self.alpha = alpha
-        self.level = first_value
-        self.offsets = [0.0] * 24
-        self.squared_error = 0.0
-        self.n_readings = 0
-        self.last_hour = None
+class _Smoothers:
+    """The state of every area in a task under every level rate, in arrays indexed by area and rate."""
+
+    def __init__(self):
+        self._areas = pd.Index([], dtype="int64")
+        self._n_readings, self._last_hour = np.zeros((2, 0), np.int64)
+        self._level, self._squared_error = np.zeros((2, 0, len(LEVEL_RATES)))
+        self._offsets = np.zeros((0, 24, len(LEVEL_RATES)))
+
+    def update(self, batch: pa.RecordBatch) -> None:
+        """Takes one step per hour of a batch in time order, for all the areas and rates at once."""
+        areas, hours, values = (batch[name].to_numpy() for name in ("area_id", "hour", INTENSITY))
+        self._admit(areas, values)
+        slots, rates = self._areas.get_indexer(areas), np.array(LEVEL_RATES)
+        for rows in np.split(np.arange(len(batch)), np.flatnonzero(np.diff(hours)) + 1):
+            own, hour = slots[rows], hours[rows[0]]
+            error = values[rows, None] - self._level[own] - self._offsets[own, hour % 24]
+            self._level[own] += rates * error
+            self._offsets[own, hour % 24] += PATTERN_RATE * error
+            self._squared_error[own] += error * error
+            self._n_readings[own] += 1
+            self._last_hour[own] = hour
+
+    def best(self) -> pa.RecordBatch:
+        own, rate = np.arange(len(self._areas)), self._squared_error.argmin(axis=1)
+        return pa.record_batch(
+            {
+                "area_id": self._areas.to_numpy(),
+                "n_readings": self._n_readings,
+                "last_hour": self._last_hour,
+                "alpha": np.array(LEVEL_RATES)[rate],
+                "level": self._level[own, rate],
+                "offsets": pa.array(list(self._offsets[own, :, rate]), pa.list_(pa.float64())),
+            }
+        )
 
-    def update(self, hours: list[int], values: list[float]) -> None:
-        for hour, value in zip(hours, values, strict=True):
-            error = value - self.level - self.offsets[hour % 24]
-            self.level += self.alpha * error
-            self.offsets[hour % 24] += PATTERN_RATE * error
-            self.squared_error += error * error
-        self.n_readings += len(hours)
-        self.last_hour = hours[-1]
+    def _admit(self, areas: np.ndarray, values: np.ndarray) -> None:
+        """Starts each area not seen before at the level of its first value."""
+        distinct, first_rows = np.unique(areas, return_index=True)
+        first_rows = first_rows[self._areas.get_indexer(distinct) < 0]
+        if len(first_rows):
+            self._areas = self._areas.append(pd.Index(areas[first_rows]))
+            self._level = np.vstack([self._level, np.tile(values[first_rows, None], len(LEVEL_RATES))])
+            self._n_readings, self._last_hour, self._squared_error, self._offsets = (
+                np.concatenate([state, np.zeros((len(first_rows), *state.shape[1:]), state.dtype)])
+                for state in (self._n_readings, self._last_hour, self._squared_error, self._offsets)
+            )
 
 
 def _fit_areas(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The best smoother of each area in batches sorted by area and hour. An area may span several batches."""
-    smoothers: dict[int, list[_Smoother]] = {}
-    for batch in batches:
-        hours, values = (batch[name].to_numpy().tolist() for name in ("hour", INTENSITY))
-        areas = pc.run_end_encode(batch["area_id"])
-        bounds = pairwise([0, *areas.run_ends.to_pylist()])
-        for area, (start, end) in zip(areas.values.to_pylist(), bounds, strict=True):
-            for smoother in smoothers.setdefault(area, [_Smoother(rate, values[start]) for rate in LEVEL_RATES]):
-                smoother.update(hours[start:end], values[start:end])
-        yield from _take_best(smoothers, list(smoothers)[:-1])
-    yield from _take_best(smoothers, list(smoothers))
-
-
-def _take_best(smoothers: dict[int, list[_Smoother]], finished: list[int]) -> Iterator[pa.RecordBatch]:
-    fields = ("n_readings", "last_hour", "alpha", "level", "offsets")
-    best = [min(smoothers.pop(area), key=lambda smoother: smoother.squared_error) for area in finished]
-    if best:
-        yield pa.record_batch({"area_id": finished} | {name: [getattr(fit, name) for fit in best] for name in fields})
+    smoothers = _Smoothers()
+    for batch in filter(len, batches):
+        smoothers.update(batch)
+    yield smoothers.best()
