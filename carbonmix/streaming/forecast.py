@@ -13,15 +13,17 @@ from carbonmix.models.baselines import SeasonalNaive
 from carbonmix.models.contexts import with_n_present
 from carbonmix.models.forecaster import Forecaster
 from carbonmix.operators.accuracy import forecast_pairs, true_forecasts
-from carbonmix.operators.readings import readings
+from carbonmix.operators.readings import revised_intensities, with_revision
 from carbonmix.schemas import INTENSITY, PREDICTIONS
 from carbonmix.sources.store import ParquetStore
 from carbonmix.sources.tables import TableSpec, shift_days
 from carbonmix.streaming.job import StreamJob
 
-_INTENSITIES = "id bigint, area_id bigint, ts timestamp, overall_intensity int"
+_INTENSITIES = "id bigint, revision bigint, area_id bigint, ts timestamp, overall_intensity int"
 _FORECAST_HISTORY = TableSpec("forecast_history", _INTENSITIES, "ts")
-_SCORED_ARRIVALS = TableSpec("scored_arrivals", f"{PREDICTIONS}, id bigint, overall_intensity int", "target_ts")
+_SCORED_ARRIVALS = TableSpec(
+    "scored_arrivals", f"{PREDICTIONS}, id bigint, revision bigint, overall_intensity int", "target_ts"
+)
 _DAILY_ERRORS = TableSpec(
     "daily_forecast_errors",
     "area_id bigint, model string, utc_day date, n_pairs bigint, error double, absolute_error double",
@@ -44,8 +46,8 @@ class ForecastStream(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         hours = self._forecaster.context_hours
-        days = self._history.append(readings(batch, [INTENSITY]).withColumnRenamed("hour_ts", "ts")).days
-        known = readings(self._history.read(shift_days(days, range(-math.ceil(hours / 24), 1))), [INTENSITY])
+        days = self._history.append(revised_intensities(batch).withColumnRenamed("hour_ts", "ts")).days
+        known = revised_intensities(self._history.read(shift_days(days, range(-math.ceil(hours / 24), 1))))
         triggers = known.join(batch, "id", "left_semi").select("area_id", F.col("hour_ts").alias("origin_ts"), "id")
         if self._forecaster.keeps_to_range:
             known = known.where(is_sound_intensity(INTENSITY))
@@ -58,7 +60,8 @@ class ForecastStream(StreamJob):
 
 def arrivals(telemetry: DataFrame, predictions: DataFrame) -> DataFrame:
     """Stored intensities and intensity forecasts as one stream, each under the time it is about."""
-    stored = telemetry.where(F.isnotnull("ts")).select("id", "area_id", F.col("ts").alias("target_ts"), INTENSITY)
+    timed = with_revision(telemetry).where(F.isnotnull("ts"))
+    stored = timed.select("id", "revision", "area_id", F.col("ts").alias("target_ts"), INTENSITY)
     forecasts = true_forecasts(predictions).where(F.col("metric") == INTENSITY)
     return stored.unionByName(forecasts, allowMissingColumns=True)
 
@@ -67,7 +70,7 @@ class ForecastErrorStream(StreamJob):
     """Scores intensity forecasts from a stream of `arrivals`, whichever of a pair comes first.
 
     A forecast issued again replaces the earlier one, so errors cannot simply be added up. The sums are kept by
-    day, and those of the days that a batch touches are computed afresh.
+    area and day, and only those that a batch touches are computed afresh.
     """
 
     def __init__(self, store: ParquetStore):
@@ -77,10 +80,11 @@ class ForecastErrorStream(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         days = self._arrivals.append(batch).days
-        arrived = self._arrivals.read(days)
-        stored = arrived.where(F.isnotnull("id")).withColumnRenamed("target_ts", "ts")
+        touched = batch.select("area_id", utc_day("target_ts").alias("utc_day")).distinct()
+        arrived = self._arrivals.read(days).join(touched, touched.columns, "left_semi")
+        stored = revised_intensities(arrived.where(F.isnotnull("id")).withColumnRenamed("target_ts", "ts"))
         sums = (
-            forecast_pairs(stored, arrived, [INTENSITY])
+            forecast_pairs(stored.withColumnRenamed("hour_ts", "ts"), arrived, [INTENSITY])
             .groupBy("area_id", "model", utc_day("target_ts").alias("utc_day"))
             .agg(
                 F.count("*").alias("n_pairs"),
@@ -88,7 +92,7 @@ class ForecastErrorStream(StreamJob):
                 F.sum(F.abs("error")).alias("absolute_error"),
             )
         )
-        self._daily_errors.replace_days(sums, days)
+        self._daily_errors.replace_keys(touched, sums, days)
 
     def errors(self) -> DataFrame:
         """The current count, bias and MAE per area and model."""

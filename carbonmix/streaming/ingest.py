@@ -10,7 +10,9 @@ from carbonmix.sources.store import ParquetStore, Store
 from carbonmix.sources.tables import TableSpec
 from carbonmix.streaming.job import StreamJob
 
-_ATTEMPTS = TableSpec("feed_attempts", FEED_RESPONSES, "requested_at")
+# A run's attempts may lie days apart, so they are kept by ranges of poll ids, dealt in turn over 256 shards.
+_ID_RANGE = "pmod(shiftright(poll_id, 20), 256)"
+_ATTEMPTS = TableSpec("unpaired_attempts", FEED_RESPONSES, "requested_at")
 _COMPLETE_POLLS = TableSpec(
     "complete_polls",
     "area_id bigint, poll_id bigint, fetched_at timestamp, generation_fetched_at timestamp, "
@@ -38,15 +40,14 @@ class PairFeedsStream(StreamJob):
 
     def __init__(self, store: ParquetStore):
         super().__init__(store.checkpoint("pair_feeds"))
-        self._attempts = store.table(_ATTEMPTS)
-        self.polls = store.table(_COMPLETE_POLLS)
+        self._attempts = store.sharded_table(_ATTEMPTS, _ID_RANGE)
+        self.polls = store.sharded_table(_COMPLETE_POLLS, _ID_RANGE)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._attempts.append(allowed_attempts(batch))
-        # A run's attempts may lie days apart. While ids rise with time, their range skips the older files.
-        lowest, highest = batch.agg(F.min("poll_id"), F.max("poll_id")).first()
-        in_range = F.col("poll_id").between(lowest, highest)
+        shards = self._attempts.append(allowed_attempts(batch)).days
+        # Within a shard, the range of the batch's ids skips the older files.
+        in_range = F.col("poll_id").between(*batch.agg(F.min("poll_id"), F.max("poll_id")).first())
         runs = batch.select(*POLL_KEY).distinct()
-        unfinished = runs.join(self.polls.read().where(in_range), POLL_KEY, "left_anti")
-        attempts = self._attempts.read().where(in_range).join(unfinished, POLL_KEY, "left_semi")
+        unfinished = runs.join(self.polls.read(shards).where(in_range), POLL_KEY, "left_anti")
+        attempts = self._attempts.read(shards).where(in_range).join(unfinished, POLL_KEY, "left_semi")
         self.polls.append(complete_polls(fetch_responses(attempts)))

@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -13,6 +14,7 @@ class StreamJob(ABC):
 
     def __init__(self, checkpoint: str):
         self.checkpoint = checkpoint
+        self._failure: Exception | None = None
 
     def start(self, stream: DataFrame, every: str = DEFAULT_CADENCE) -> StreamingQuery:
         """Handles what has arrived at the given cadence, until the query is stopped."""
@@ -22,9 +24,24 @@ class StreamJob(ABC):
         """Handles what has arrived so far and then ends."""
         return self._writer(stream).trigger(availableNow=True).start()
 
+    def wait_for(self, query: StreamingQuery) -> None:
+        """Waits until the query ends. If a batch failed, raises the job's own error rather than Spark's wrapper."""
+        try:
+            query.awaitTermination()
+        except StreamingQueryException as wrapper:
+            raise self._failure or wrapper from None
+
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Handles one batch. After a crash the last batch comes again, which must change nothing."""
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self.process).option("checkpointLocation", self.checkpoint)
+        self._failure = None
+        return stream.writeStream.foreachBatch(self._handle).option("checkpointLocation", self.checkpoint)
+
+    def _handle(self, batch: DataFrame, batch_id: int) -> None:
+        try:
+            self.process(batch, batch_id)
+        except Exception as error:
+            self._failure = error
+            raise

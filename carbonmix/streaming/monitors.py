@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carbonmix.functions.checks import is_sound_intensity
-from carbonmix.functions.clock import add_hours
+from carbonmix.functions.clock import add_hours, utc_day
 from carbonmix.operators.dashboard import trailing_figures
 from carbonmix.operators.quality import flag_staged_readings
-from carbonmix.operators.readings import readings
+from carbonmix.operators.readings import revised_intensities, with_revision
 from carbonmix.operators.run_log import failed_hours, merge_incidents
 from carbonmix.schemas import INTENSITY
+from carbonmix.sources.files import scratch_space
 from carbonmix.sources.store import ParquetStore
 from carbonmix.sources.tables import TableSpec, days_of, shift_days
 from carbonmix.streaming.job import StreamJob
@@ -20,11 +21,10 @@ _SEEN_RECORDS = TableSpec(
 _HOURLY_QUALITY = TableSpec(
     "hourly_quality", "hour_ts timestamp, n_records bigint, n_invalid bigint, n_stale bigint", "hour_ts"
 )
-_RECENT_READINGS = TableSpec("recent_readings", "id bigint, area_id bigint, ts timestamp, overall_intensity int", "ts")
 _TILES = TableSpec(
     "area_tiles",
-    "area_id bigint, latest_hour timestamp, latest_intensity int, n_hours bigint, mean_24h double, "
-    "min_24h int, max_24h int",
+    "area_id bigint, latest_hour timestamp, latest_intensity int, n_hours bigint, mean_24h double, min_24h int, "
+    "max_24h int, recent array<struct<id: bigint, revision: bigint, ts: timestamp, overall_intensity: int>>",
     "latest_hour",
 )
 _INCIDENTS = TableSpec(
@@ -59,34 +59,37 @@ class QualityMonitor(StreamJob):
 class TileStream(StreamJob):
     """Keeps `tiles`, each area's newest intensity and 24-hour figures, current from a stream of telemetry.
 
-    It remembers only the readings that can still matter: those from the start of an area's window onwards,
-    including unusable ones, which keep later rows of their hour out.
+    An area's row also holds the readings that can still matter: those from the start of its window onwards,
+    including unusable ones, which keep later rows of their hour out. A batch recomputes only its own areas, and
+    writes only their shards.
     """
 
     def __init__(self, store: ParquetStore):
         super().__init__(store.checkpoint("tiles"))
-        self._recent = store.table(_RECENT_READINGS)
-        self.tiles = store.table(_TILES)
+        self.table = store.sharded_table(_TILES, "pmod(hash(area_id), 32)")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        is_usable = is_sound_intensity(INTENSITY)
-        known = readings(self._recent.read().unionByName(batch, allowMissingColumns=True), [INTENSITY])
-        newest = known.groupBy("area_id").agg(F.max(F.when(is_usable, F.col("hour_ts"))).alias("latest_hour"))
-        still_matters = F.isnull("latest_hour") | (F.col("hour_ts") > add_hours("latest_hour", -24))
-        recent = known.join(newest, "area_id").where(still_matters).withColumnRenamed("hour_ts", "ts")
-        self._recent.replace_days(recent, self._recent.days())
-
+        areas, shards = batch.select("area_id").distinct(), self.table.folders_of(batch)
+        remembered = self.table.read(shards).join(areas, "area_id", "left_semi").select("area_id", F.inline("recent"))
+        known = revised_intensities(remembered.union(with_revision(batch).select(*remembered.columns)))
+        usable_hour = F.when(is_sound_intensity(INTENSITY), F.col("hour_ts"))
         tiles = (
-            self._recent.read()
-            .where(is_usable)
-            .groupBy("area_id")
+            known.join(known.groupBy("area_id").agg(F.max(usable_hour).alias("latest_hour")), "area_id")
+            .where(F.isnull("latest_hour") | (F.col("hour_ts") > add_hours("latest_hour", -24)))
+            .withColumn("reading", F.struct("id", "revision", F.col("hour_ts").alias("ts"), INTENSITY))
+            .withColumn(INTENSITY, F.when(is_sound_intensity(INTENSITY), F.col(INTENSITY)))
+            .groupBy("area_id", "latest_hour")
             .agg(
-                F.max("ts").alias("latest_hour"),
-                F.max_by(INTENSITY, "ts").alias("latest_intensity"),
+                F.max_by(INTENSITY, usable_hour).alias("latest_intensity"),
                 *(figure.alias(name) for name, figure in trailing_figures().items()),
+                F.collect_list("reading").alias("recent"),
             )
         )
-        self.tiles.replace_days(tiles, self.tiles.days())
+        self.table.replace_keys(areas, tiles, shards)
+
+    def tiles(self) -> DataFrame:
+        """The current tile of every area that has had a usable reading."""
+        return self.table.read().where(F.isnotnull("latest_hour")).drop("recent", "shard")
 
 
 class IncidentStream(StreamJob):
@@ -106,6 +109,12 @@ class IncidentStream(StreamJob):
         if not reachable:
             return
         # Incidents lie on the day they end, and one that ends before the earliest new failure cannot change.
-        days = [day for day in self.incidents.days() if day >= reachable[0]]
-        merged = merge_incidents(self.incidents.read(days).drop("utc_day").unionByName(failures))
-        self.incidents.replace_days(merged, days, label)
+        later_days = [day for day in self.incidents.days() if day >= reachable[0]]
+        areas = failures.select("area_id").distinct()
+        stored = self.incidents.read(later_days).drop("utc_day").join(areas, "area_id", "left_semi")
+        with scratch_space(batch.sparkSession) as materialize:
+            merged = materialize(merge_incidents(stored.unionByName(failures)))
+            changed = merged.unionByName(stored).groupBy(*stored.columns).count().where("count = 1")
+            days = days_of(changed, "ended_at")
+            on_these_days = merged.where(utc_day("ended_at").cast("string").isin(days))
+            self.incidents.replace_keys(areas, on_these_days, days, label)

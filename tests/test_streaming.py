@@ -5,6 +5,7 @@ import pytest
 from carbonmix import schemas
 from carbonmix.jobs.ingest import WriteRefused
 from carbonmix.models.forecaster import ArrayForecaster
+from carbonmix.operators.accuracy import forecast_pairs
 from carbonmix.sources.replay import replay
 from carbonmix.sources.store import Store
 from carbonmix.sources.tables import ReadOnlyTable
@@ -12,6 +13,7 @@ from carbonmix.streaming.forecast import ForecastErrorStream, ForecastStream, ar
 from carbonmix.streaming.ingest import IngestStream, PairFeedsStream
 from carbonmix.streaming.job import StreamJob
 from carbonmix.streaming.monitors import IncidentStream, QualityMonitor, TileStream
+from tests import builders
 from tests.builders import SHARE_VALUES, at, frame, poll, polls, predictions, telemetry
 from tests.compare import rows_of
 
@@ -78,7 +80,7 @@ def test_feeds_pair_once_however_far_apart(spark, store):
         responses((1, "intensity", 900, 200), (2, "intensity", 901, 500), (2, "intensity", 902, None)),
         responses((1, "intensity", 903, 200), (2, "intensity", 904, 200)),
     )
-    assert rows_of(job.polls.read().drop("utc_day")) == [(1, 1, at(900), at(0), "900", "0")]
+    assert rows_of(job.polls.read().drop("shard")) == [(1, 1, at(900), at(0), "900", "0")]
 
 
 def test_a_late_reading_triggers_its_own_forecast_and_alters_none(spark, store):
@@ -129,7 +131,7 @@ def test_tiles_take_late_readings_inside_the_window_only(spark, store):
         telemetry(spark, (1, 1, 30, 100), (2, 1, 31, None), (3, 2, 0, 7), (4, 3, 0, -1)),
         telemetry(spark, (5, 1, 31, 900), (6, 1, 7, 200), (7, 1, 6, 900), (8, 3, 0, 900)),
     )
-    assert rows_of(job.tiles.read().drop("utc_day")) == [
+    assert rows_of(job.tiles()) == [
         (1, at(30), 100, 2, 150.0, 100, 200),
         (2, at(0), 7, 1, 7.0, 7, 7),
     ]
@@ -151,3 +153,57 @@ def test_a_late_failure_merges_two_incidents_across_midnight(spark, store):
         (at(23.5), at(25.5), 4),
         (at(26.51), at(26.51), 1),
     ]
+
+
+@pytest.mark.parametrize("started_before_repair", [False, True])
+def test_jobs_that_follow_a_store_use_repaired_values(spark, store, started_before_repair):
+    days = store.telemetry.append(telemetry(spark, (1, 1, 0, 100), (2, 1, 1, 5000))).days
+    store.predictions.append(predictions(spark, (1, "a", 0, 1, 210.0)))
+    tiles, forecasts, errors = TileStream(store), ForecastStream(store), ForecastErrorStream(store)
+
+    def catch_up():
+        queries = [job.catch_up(store.telemetry.stream()) for job in (tiles, forecasts)]
+        queries.append(errors.catch_up(arrivals(store.telemetry.stream(), store.predictions.stream())))
+        for query in queries:
+            query.awaitTermination()
+
+    if started_before_repair:
+        catch_up()
+    store.telemetry.replace_days(telemetry(spark, (1, 1, 0, 100), (2, 1, 1, 200)), days)
+    store.telemetry.append(telemetry(spark, (3, 1, 2, None)))
+    catch_up()
+    assert rows_of(tiles.tiles(), "latest_intensity", "n_hours") == [(200, 2)]
+    assert rows_of(errors.errors().where("model = 'a'"), "bias") == [(10.0,)]
+    forecast = rows_of(store.predictions.read(), "origin_ts", "target_ts", "predicted")
+    assert (at(2), at(25), 200.0) in forecast and ((at(1), at(25), 5000.0) in forecast) == started_before_repair
+
+
+def test_a_batch_of_one_area_rewrites_only_its_shard_of_the_tiles(spark, store):
+    job = TileStream(store)
+    job.process(telemetry(spark, *((area, area, 0, 100) for area in range(20))), 0)
+    before = set(job.table.read().inputFiles())
+    job.process(telemetry(spark, (99, 7, 1, 300)), 1)
+    assert len(before) > 5 and len(set(job.table.read().inputFiles()) - before) == 1
+    assert rows_of(job.tiles(), "area_id", "mean_24h") == [(area, 200 if area == 7 else 100) for area in range(20)]
+
+
+def test_errors_are_rescored_only_for_the_areas_of_a_batch(spark, store, monkeypatch):
+    job, rescored = ForecastErrorStream(store), []
+    job.process(arrivals(telemetry(spark, (1, 1, 1, 100)), predictions(spark, (1, "a", 0, 1, 110.0))), 0)
+
+    def watched_pairs(stored, *others):
+        rescored.extend(rows_of(stored, "area_id"))
+        return forecast_pairs(stored, *others)
+
+    monkeypatch.setattr("carbonmix.streaming.forecast.forecast_pairs", watched_pairs)
+    job.process(arrivals(telemetry(spark, (2, 2, 1, 100)), predictions(spark)), 1)
+    assert rescored == [(2,)] and rows_of(job.errors()) == [(1, "a", 1, 10.0, 10.0)]
+
+
+def test_a_late_failure_rewrites_only_the_day_that_it_changes(spark, store):
+    job = IncidentStream(store)
+    job.process(builders.runs(spark, *((0, area, hour, "failure") for area in (1, 2) for hour in (5, 30, 55))), 0)
+    later_files = job.incidents.read(job.incidents.days()[1:]).inputFiles()
+    job.process(builders.runs(spark, (1, 1, 5.5, "failure")), 1)
+    assert job.incidents.read(job.incidents.days()[1:]).inputFiles() == later_files
+    assert [count for *_, count in rows_of(job.incidents.read().drop("utc_day"))] == [2, 1, 1, 1, 1, 1]
