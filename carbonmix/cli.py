@@ -1,27 +1,31 @@
-"""The command line. Locations come from arguments, or from CARBONMIX_STORE and CARBONMIX_LANDING."""
+"""The command line. Locations come from arguments, or from the environment variables that `--help` names."""
 
 import argparse
 import importlib
 import logging
 import os
+import time
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from carbonmix.functions.clock import add_hours
-from carbonmix.jobs import forecasting, ingest, upkeep
+from carbonmix.jobs import forecasting, ingest, reporting, store_views, upkeep
 from carbonmix.models.baselines import SeasonalNaive
 from carbonmix.models.contexts import HORIZON_HOURS, holdout_origin
 from carbonmix.models.daily_pattern import daily_pattern_forecaster
 from carbonmix.models.forecaster import Forecaster
 from carbonmix.models.global_model import GlobalForecaster
-from carbonmix.models.pretrained import pretrained_forecaster
+from carbonmix.models.pretrained import newest_release, pretrained_forecaster
 from carbonmix.schemas import INTENSITY, METRICS
 from carbonmix.session import build_session
 from carbonmix.sources import inputs, landing
+from carbonmix.sources.database_table import Database
 from carbonmix.sources.http import FeedClient
 from carbonmix.sources.store import (
     DAILY_SUMMARY,
+    FEED_ATTEMPTS,
     LATEST_PREDICTIONS,
     QUARANTINE,
     REMOVED_TELEMETRY,
@@ -38,6 +42,7 @@ log = logging.getLogger(__name__)
 _LOCATIONS = {
     "store": ("CARBONMIX_STORE", "folder of Parquet tables; loads and backfills also take a jdbc: address"),
     "landing": ("CARBONMIX_LANDING", "folder of landed poll files"),
+    "database": ("CARBONMIX_DATABASE", "jdbc: address of the database for exported reports"),
 }
 
 
@@ -60,9 +65,14 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load the landed poll files into the store."""
-    store = open_store(spark, args.store)
-    ingest.load_landed_files(spark, args.landing, store, _options(spark, args)).require_log()
+    """Load the poll files that have landed since the last run."""
+    store, route = open_store(spark, args.store), uuid.uuid5(uuid.NAMESPACE_URL, f"{args.landing} {args.store}").hex
+    store.ensure_tables()
+    # A database has no folder for the progress, so it lies beside the files, under a name that readers skip.
+    in_store = isinstance(store, ParquetStore)
+    progress = store.checkpoint(f"landing_{route}") if in_store else f"{args.landing}/_progress_{route}"
+    job = IngestStream(store, progress, _options(spark, args))
+    job.wait_for(job.catch_up(landing.stream_lines(spark, args.landing)))
 
 
 def _poll(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -96,10 +106,28 @@ def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rewrite the telemetry with one row per area and hour."""
-    store = ParquetStore(spark, args.store)
-    written = upkeep.compact_telemetry(store.telemetry, store.table(REMOVED_TELEMETRY), args.days)
-    log.info("Kept %d rows", written.n_rows)
+    """Copy the telemetry to another store, with one row per area and hour."""
+    source, target = ParquetStore(spark, args.store), ParquetStore(spark, args.target_store)
+    written = upkeep.compact_telemetry(source.telemetry, target.telemetry, target.table(REMOVED_TELEMETRY), args.days)
+    log.info("Wrote %d rows", written.n_rows)
+
+
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish the store's reporting views for other sessions."""
+    store_views.publish_store_views(ParquetStore(spark, args.store))
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Query the store's published views."""
+    store_views.attach_store_views(spark, args.store)
+    _deliver(spark.sql(args.query), args)
+
+
+def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Export the hourly report of intensity and load health to a relational database."""
+    store = open_store(spark, args.store)
+    telemetry, runs = store.telemetry.read(args.days), store.run_log.read(args.days)
+    reporting.export_hourly_report(telemetry, runs, Database(args.database))
 
 
 def _summarize(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -124,6 +152,13 @@ def _forecast(spark: SparkSession, args: argparse.Namespace) -> None:
     log.info("Stored %d predictions", written.n_rows)
 
 
+def _catch_up_forecasts(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Forecast from every stored hour that triggered no forecast."""
+    store, forecaster = ParquetStore(spark, args.store), _forecaster(spark, args.model)
+    written = forecasting.backfill_missed_forecasts(store.telemetry.read(), forecaster, store.predictions)
+    log.info("Stored %d predictions", written.n_rows)
+
+
 def _stream_forecast(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep forecasting from every reading that reaches the store."""
     store = ParquetStore(spark, args.store)
@@ -144,7 +179,10 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
 def _run_plan(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one of carbonmix.plans on a folder of input tables."""
     module, _, function = args.plan.rpartition(".")
-    result = getattr(importlib.import_module(f"carbonmix.plans.{module}"), function)(spark, args.data)
+    _deliver(getattr(importlib.import_module(f"carbonmix.plans.{module}"), function)(spark, args.data), args)
+
+
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -157,18 +195,24 @@ def _options(spark: SparkSession, args: argparse.Namespace) -> ingest.LoadOption
 
 
 def _load_live(spark: SparkSession, areas: DataFrame, client: FeedClient, args: argparse.Namespace) -> None:
-    store = open_store(spark, args.store)
-    ingest.load_live_feeds(areas, args.landing, store, client, _options(spark, args)).require_log()
+    """The start time in milliseconds is each area's `poll_id`."""
+    store, requested = open_store(spark, args.store), client.request_feeds(areas, time.time_ns() // 1_000_000)
+    attempts = store.table(FEED_ATTEMPTS) if isinstance(store, ParquetStore) else None
+    ingest.load_live_feeds(requested, args.landing, store, attempts, client.policy, _options(spark, args)).require_log()
 
 
 def _follow(job: StreamJob, stream: DataFrame, args: argparse.Namespace) -> None:
-    (job.catch_up(stream) if args.once else job.start(stream, args.every)).awaitTermination()
+    job.wait_for(job.catch_up(stream) if args.once else job.start(stream, args.every))
 
 
 def _forecaster(spark: SparkSession, model: str) -> Forecaster:
     built_in = {forecaster.name: forecaster for forecaster in (SeasonalNaive(), daily_pattern_forecaster())}
     if model in built_in:
         return built_in[model]
+    if model.endswith(".parquet"):
+        if released := newest_release(spark.read.parquet(model)):
+            return released
+        raise ValueError(f"{model} holds no release")
     return pretrained_forecaster(spark, model) if model.endswith(".onnx") else GlobalForecaster.load(model)
 
 
@@ -189,10 +233,13 @@ def _parser() -> argparse.ArgumentParser:
         "--days": {"nargs": "+", "metavar": "YYYY-MM-DD", "help": "only these days (default: all)"},
         "--model": {
             "default": "daily_pattern",
-            "help": "seasonal_naive, daily_pattern, an .onnx file or a saved global model (default: %(default)s)",
+            "help": "seasonal_naive, daily_pattern, an .onnx file, a .parquet table of releases or a saved global "
+            "model (default: %(default)s)",
         },
         "--metrics": {"nargs": "+", "choices": METRICS, "default": [INTENSITY], "help": "default: the intensity"},
         "model_folder": {"help": "new folder for the trained model"},
+        "target_store": {"help": "folder of the compacted store"},
+        "query": {"help": "Spark SQL over the published views"},
         "table": {"choices": ("tiles", "incidents", "errors")},
         "plan": {"help": "module and function, such as dashboard.complete_mix"},
         "--output": {"help": "new folder for the result (default: print the first rows)"},
@@ -205,10 +252,14 @@ def _parser() -> argparse.ArgumentParser:
         "stream-ingest": (_stream_ingest, (*load, "--checkpoint", "--every", "--once")),
         "backfill": (_backfill, ("--data", "--store")),
         "repair": (_repair, ("--data", "--store")),
-        "compact": (_compact, ("--store", "--days")),
+        "compact": (_compact, ("target_store", "--store", "--days")),
+        "publish": (_publish, ("--store",)),
+        "sql": (_sql, ("query", "--store", "--output")),
+        "export": (_export, ("--store", "--database", "--days")),
         "summarize": (_summarize, ("--store", "--days")),
         "train": (_train, ("model_folder", "--store", "--days")),
         "forecast": (_forecast, ("--store", "--model", "--metrics", "--days")),
+        "catch-up-forecasts": (_catch_up_forecasts, ("--store", "--model")),
         "stream-forecast": (_stream_forecast, ("--store", "--model", "--every", "--once")),
         "watch": (_watch, ("table", "--store", "--every", "--once")),
         "run": (_run_plan, ("plan", "--data", "--output")),

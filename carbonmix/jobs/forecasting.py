@@ -6,10 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carbonmix.functions.clock import add_hours
-from carbonmix.models.contexts import HORIZON_HOURS, contexts_at, latest_contexts, rows_between
+from carbonmix.functions.series import attach_history
+from carbonmix.models.contexts import HORIZON_HOURS, contexts_at, latest_contexts, rows_between, with_n_present
 from carbonmix.models.forecaster import Forecaster
+from carbonmix.models.fuel_mix import fit_into_100, mix_against_actual, mix_contexts_at
+from carbonmix.operators.accuracy import true_forecasts
 from carbonmix.operators.readings import usable_readings
-from carbonmix.schemas import INTENSITY
+from carbonmix.schemas import INTENSITY, SHARES
+from carbonmix.sources.files import scratch_space
 from carbonmix.sources.parquet_table import ParquetTable
 from carbonmix.sources.tables import Days, Written
 
@@ -32,8 +36,10 @@ def forecast_next_day(
 def forecast_from_past_origin(
     telemetry: DataFrame, forecaster: Forecaster, origin: Column, predictions: ParquetTable
 ) -> DataFrame:
-    """Forecasts from an hour in the past, and returns the stored forecasts beside what then happened."""
-    store_forecasts(forecaster.forecast(contexts_at(telemetry, origin, forecaster.context_hours)), predictions)
+    """Forecasts all 24 hours after an hour in the past, and returns the stored forecasts beside what happened."""
+    with scratch_space(telemetry.sparkSession) as materialize:
+        contexts = materialize(contexts_at(telemetry, origin, forecaster.context_hours))
+        store_forecasts(forecaster.forecast_every_hour(contexts), predictions)
     following = rows_between(telemetry, add_hours(origin, 1), add_hours(origin, HORIZON_HOURS))
     actuals = usable_readings(following).withColumnsRenamed({"hour_ts": "target_ts", INTENSITY: "actual"})
     return (
@@ -42,3 +48,25 @@ def forecast_from_past_origin(
         .join(actuals, ["area_id", "target_ts"], "left")
         .select("area_id", "origin_ts", "horizon", "target_ts", "actual", "predicted")
     )
+
+
+def forecast_mix_from_past_origin(
+    telemetry: DataFrame, forecaster: Forecaster, origin: Column, predictions: ParquetTable
+) -> DataFrame:
+    """Like `forecast_from_past_origin` for the generation mix. The four shares are stored; Other follows from them."""
+    with scratch_space(telemetry.sparkSession) as materialize:
+        contexts = materialize(mix_contexts_at(telemetry, origin, forecaster.context_hours))
+        store_forecasts(fit_into_100(forecaster.forecast_every_hour(contexts)), predictions)
+    issued = predictions.read().where((F.col("origin_ts") == origin) & (F.col("model") == forecaster.name))
+    return mix_against_actual(issued.where(F.col("metric").isin(*SHARES)), telemetry, origin)
+
+
+def backfill_missed_forecasts(telemetry: DataFrame, forecaster: Forecaster, predictions: ParquetTable) -> Written:
+    """Forecasts the intensity from every usable reading that triggered no such forecast, by any model."""
+    triggered = true_forecasts(predictions.read()).where(F.col("metric") == INTENSITY).select("area_id", "origin_ts")
+    with scratch_space(telemetry.sparkSession) as materialize:
+        usable = materialize(usable_readings(telemetry).select("area_id", "hour_ts", INTENSITY))
+        hours = usable.select("area_id", F.col("hour_ts").alias("origin_ts"))
+        missed = hours.join(triggered.distinct(), triggered.columns, "left_anti")
+        contexts = with_n_present(attach_history(missed, usable, forecaster.context_hours, history=INTENSITY))
+        return predictions.append(forecaster.forecast(contexts))

@@ -4,31 +4,31 @@ import logging
 import time
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from carbonmix.functions.clock import utc_day
 from carbonmix.operators.outcomes import claim_hours, judge_polls, run_outcomes, to_telemetry
 from carbonmix.operators.quality import CHECKS
-from carbonmix.operators.responses import fetch_responses, pair_feeds
-from carbonmix.schemas import POLL_KEY, TELEMETRY
+from carbonmix.operators.responses import RetryPolicy, polls_to_load
+from carbonmix.schemas import RUN_KEY, TELEMETRY
 from carbonmix.sources import landing
 from carbonmix.sources.files import Materialize, scratch_space
-from carbonmix.sources.http import FeedClient
 from carbonmix.sources.parquet_table import ParquetTable
 from carbonmix.sources.store import Store
-from carbonmix.sources.tables import collect_days, no_rows
+from carbonmix.sources.tables import Table, collect_days, no_rows
 
 log = logging.getLogger(__name__)
 
-# Two sources may use the same poll id, so a run is recognised by its fetch time as well.
-_RUN_KEY = [*POLL_KEY, "fetched_at"]
-
 
 class WriteRefused(RuntimeError):
     """The store did not take a load's rows. Its polls can be loaded again."""
 
 
+class LogRefused(WriteRefused):
+    """The run log did not take a load's rows, whether or not the telemetry did."""
+
+
 @dataclass(frozen=True)
 class LoadOptions:
     """How a load treats doubtful polls.
@@ -60,7 +60,7 @@ class LoadReport:
     def require_log(self) -> None:
         """Raises if the run log could not be written, for callers that must then repeat the load."""
         if self.log_error:
-            raise WriteRefused(self.log_error)
+            raise LogRefused(self.log_error)
 
 
 class PollLoad:
@@ -84,7 +84,7 @@ class PollLoad:
         self.report = LoadReport(days=sorted(totals.pop("days")), failed_checks=failed_checks, **totals)
 
         logged = store.run_log.read(self._run_days).where("is_final").withColumnRenamed("run_timestamp", "fetched_at")
-        self._pending = judged.join(logged, _RUN_KEY, "left_anti")
+        self._pending = judged.join(logged, RUN_KEY, "left_anti")
         self._claims: DataFrame | None = None
 
     def append_telemetry(self) -> int:
@@ -102,19 +102,20 @@ class PollLoad:
         outcomes = run_outcomes(self._pending, self._claims, refusal)
         if self._quarantine is not None:
             self._set_aside(outcomes.where(F.isnotnull("failed_step") & F.col("is_final")))
-        elapsed_ms = int((time.monotonic() - self._started) * 1000)
-        return self._store.run_log.append(outcomes.withColumn("execution_time_ms", F.lit(elapsed_ms))).n_rows
+        elapsed_ms = F.col("fetch_ms") + int((time.monotonic() - self._started) * 1000)
+        return self._store.run_log.append(outcomes.withColumn("execution_time_ms", elapsed_ms.try_cast("int"))).n_rows
 
     def _set_aside(self, failed: DataFrame) -> None:
-        with_bodies = failed.select(*_RUN_KEY, "raw.*", "failed_step", F.col("error_message").alias("reason"))
-        self._quarantine.append_new(with_bodies, _RUN_KEY, self._run_days)
+        with_bodies = failed.select(*RUN_KEY, "raw.*", "failed_step", F.col("error_message").alias("reason"))
+        self._quarantine.append_new(with_bodies, RUN_KEY, self._run_days)
 
 
 def load_polls(polls: DataFrame, store: Store, options: LoadOptions = LoadOptions()) -> LoadReport:
     """Decodes, checks, stores and logs the polls. Loading the same polls again changes nothing.
 
-    If the store refuses the rows, that is logged for every poll and `WriteRefused` is raised. If only the log
-    cannot be written, the rows stay and the report has a `log_error`; loading again then completes the log.
+    If the store refuses the rows, that is logged for every poll and `WriteRefused` is raised, or
+    `LogRefused` if the log fails too. If only the log cannot be written, the rows stay and the report has a
+    `log_error`; loading again then completes the log.
     """
     with scratch_space(polls.sparkSession) as materialize:
         load = PollLoad(polls, store, materialize, options)
@@ -122,7 +123,7 @@ def load_polls(polls: DataFrame, store: Store, options: LoadOptions = LoadOption
         try:
             rows_inserted = load.append_telemetry()
         except Exception as error:
-            _try_to_log(load, refusal=_summary_of(error))
+            _try_to_log(load, refusal=_summary_of(error)).require_log()
             raise WriteRefused(_summary_of(error)) from error
         report = replace(_try_to_log(load), rows_inserted=rows_inserted)
     log.info("Stored %d rows and logged %d of %d polls", report.rows_inserted, report.rows_logged, report.n_polls)
@@ -131,7 +132,7 @@ def load_polls(polls: DataFrame, store: Store, options: LoadOptions = LoadOption
 
 def load_responses(responses: DataFrame, store: Store, options: LoadOptions = LoadOptions()) -> LoadReport:
     """Loads the polls that recorded HTTP attempts add up to."""
-    return load_polls(pair_feeds(fetch_responses(responses)), store, options)
+    return load_polls(polls_to_load(responses), store, options)
 
 
 def load_lines(lines: DataFrame, store: Store, options: LoadOptions = LoadOptions()) -> LoadReport:
@@ -145,29 +146,25 @@ def load_lines(lines: DataFrame, store: Store, options: LoadOptions = LoadOption
     return replace(report, n_unreadable_lines=n_lines)
 
 
-def load_landed_files(
-    spark: SparkSession, folder: str, store: Store, options: LoadOptions = LoadOptions()
-) -> LoadReport:
-    """Loads everything in a landing folder."""
-    return load_lines(landing.read_lines(spark, folder), store, options)
-
-
 def load_live_feeds(
-    areas: DataFrame,
+    requested: DataFrame,
     landing_folder: str,
     store: Store,
-    client: FeedClient = FeedClient(),
+    attempts: Table | None = None,
+    policy: RetryPolicy = RetryPolicy(),
     options: LoadOptions = LoadOptions(),
 ) -> LoadReport:
-    """Fetches both feeds of every area, lands the polls and loads them.
+    """Makes the requests of `FeedClient.request_feeds`, then lands and loads the polls.
 
-    The start time in milliseconds is each area's `poll_id`. The answers are written down first, so that no
-    later step, and no repeat of one, asks the feeds again.
+    The answers are written down first, so that no later step, and no repeat of one, asks the feeds again. They
+    are also added to `attempts`, for the reports on feed reliability and retries.
     """
-    with scratch_space(areas.sparkSession) as materialize:
-        responses = materialize(client.request_feeds(areas, poll_id=time.time_ns() // 1_000_000))
-        polls = materialize(pair_feeds(fetch_responses(responses, client.policy)))
-        landing.land_polls(polls, landing_folder)
+    with scratch_space(requested.sparkSession) as materialize:
+        responses = materialize(requested)
+        if attempts is not None:
+            attempts.append(responses)
+        polls = materialize(polls_to_load(responses, policy))
+        landing.land_polls(polls.drop("fetch_ms"), landing_folder)
         return load_polls(polls, store, options)
 
 

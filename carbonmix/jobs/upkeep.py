@@ -28,17 +28,21 @@ def repair_invalid_hours(staged: DataFrame, telemetry: ParquetTable) -> Written:
         return telemetry.replace_days(apply_repairs(telemetry.read(days), repairs), days)
 
 
-def compact_telemetry(telemetry: ParquetTable, removed: ParquetTable, days: Days | None = None) -> Written:
-    """Rewrites days, by default all, into few files with one on-the-hour row per area and hour.
+def compact_telemetry(
+    telemetry: ParquetTable, compacted: ParquetTable, removed: ParquetTable, days: Days | None = None
+) -> Written:
+    """Copies days, by default all, to `compacted`: few files of plain Parquet, one on-the-hour row per area and hour.
 
-    The other rows of an hour, and rows without a time, are saved in `removed` before they leave the table.
+    The other rows of an hour, and rows without a time, go to `removed`. What either table has already is not
+    written again, and `telemetry` stays as it is.
     """
     days = telemetry.days() if days is None else days
     stored = telemetry.read(days)
     values = [column for column in stored.columns if column not in ("id", "area_id", "ts")]
     kept = readings(stored, values).withColumnRenamed("hour_ts", "ts")
-    removed.append_new(stored.join(kept.select("id"), "id", "left_anti"), ["id"], days)
-    return telemetry.replace_days(kept, days)
+    written = compacted.append_new(kept, ["area_id", "ts"], days)
+    removed.append_new(stored.join(compacted.read(days).select("id"), "id", "left_anti"), ["id"], days)
+    return written
 
 
 def upsert_latest_predictions(predictions: DataFrame, latest: ParquetTable) -> Written:

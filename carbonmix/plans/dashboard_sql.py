@@ -1,7 +1,7 @@
 """The results of `dashboard` in DuckDB SQL."""
 
 from carbonmix.plans.accuracy_sql import PAIRS
-from carbonmix.plans.shared_sql import METRICS, OTHER_SHARE, READINGS, SOUND_MIX, exact_share
+from carbonmix.plans.shared_sql import FORECASTS, METRICS, OTHER_SHARE, READINGS, RUNS, SOUND_MIX, exact_share
 from carbonmix.schemas import SHARES
 
 _IS_RECENT = "ts > (SELECT max(ts) FROM stored) - INTERVAL 24 HOUR"
@@ -70,3 +70,25 @@ AREA_FRESHNESS = f"""WITH {READINGS}, newest AS (
 )
 SELECT *, CASE WHEN latest_ts IS NULL THEN 'silent' WHEN age_hours > 2 THEN 'stale' ELSE 'fresh' END AS freshness
 FROM ages"""
+
+HOURLY_CHART = f"""WITH {READINGS}, {FORECASTS}, hours AS (
+    SELECT hour_ts, count(*) AS n_rows, avg(overall_intensity) AS mean_intensity,
+           avg({OTHER_SHARE}::DOUBLE) AS mean_other_perc
+    FROM stored WHERE {_IS_RECENT} GROUP BY ALL
+), errors AS (
+    SELECT hour_ts, count(overall_intensity) AS n_pairs, avg(abs(predicted - overall_intensity)) AS mae
+    FROM readings r JOIN newest_forecasts f ON r.area_id = f.area_id AND hour_ts = target_ts
+    WHERE metric = 'overall_intensity' GROUP BY ALL
+)
+SELECT hours.*, coalesce(n_pairs, 0) AS n_pairs, mae FROM hours LEFT JOIN errors USING (hour_ts)"""
+
+HOURLY_HEALTH_REPORT = f"""WITH {READINGS}, {RUNS}, measured AS (
+    SELECT hour_ts, count(*) AS n_readings, avg(overall_intensity) AS mean_intensity FROM usable GROUP BY ALL
+), logged AS (
+    SELECT date_trunc('hour', run_timestamp) AS hour_ts, count(*) AS n_runs, count(*) FILTER (failed) AS n_failed,
+           max(run_timestamp) AS last_run_at
+    FROM runs WHERE run_timestamp IS NOT NULL GROUP BY ALL
+)
+SELECT hour_ts, hour_ts::DATE AS utc_day, hour(hour_ts)::INT AS hour_of_day, coalesce(n_readings, 0) AS n_readings,
+       mean_intensity, coalesce(n_runs, 0) AS n_runs, coalesce(n_failed, 0) AS n_failed, last_run_at
+FROM measured FULL JOIN logged USING (hour_ts)"""

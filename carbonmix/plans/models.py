@@ -1,12 +1,17 @@
 """Forecasts and models made from the stored telemetry."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from carbonmix.functions.checks import is_sound_mix
+from carbonmix.jobs import forecasting
 from carbonmix.jobs.forecasting import forecast_from_past_origin, forecast_next_day, store_forecasts
 from carbonmix.models import baselines, contexts, fuel_effects, mix_clusters, smoothing
 from carbonmix.models.daily_pattern import daily_pattern_forecaster
 from carbonmix.models.forecaster import Forecaster
 from carbonmix.models.global_model import GlobalForecaster
+from carbonmix.models.pretrained import newest_release
+from carbonmix.operators.accuracy import errors_by_area_and_horizon
 from carbonmix.schemas import METRICS
 from carbonmix.sources import inputs
 from carbonmix.sources.store import new_store
@@ -53,6 +58,31 @@ def forecast_global_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_from_past_origin(telemetry, GlobalForecaster.load(model_path), origin, store.predictions)
 
 
+def forecast_pretrained_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts each area's next 24 intensities with the newest released model, and returns the stored forecasts."""
+    predictions = new_store(spark).predictions
+    if forecaster := newest_release(inputs.forecast_models(spark, data_dir)):
+        forecast_next_day(inputs.telemetry(spark, data_dir), forecaster, predictions)
+    return predictions.read().drop("prediction_id", "utc_day")
+
+
+def backfill_missed_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adds the forecasts that readings failed to trigger to a copy of the predictions, and returns their errors."""
+    telemetry, predictions = inputs.telemetry(spark, data_dir), new_store(spark).predictions
+    predictions.append(inputs.predictions(spark, data_dir))
+    if forecaster := newest_release(inputs.forecast_models(spark, data_dir)):
+        forecasting.backfill_missed_forecasts(telemetry, forecaster, predictions)
+    by_model = predictions.read().where(F.col("model") == (forecaster.name if forecaster else None))
+    return errors_by_area_and_horizon(telemetry, by_model)
+
+
+def forecast_fuel_mix(spark: SparkSession, data_dir: str, forecaster: Forecaster | None = None) -> DataFrame:
+    """Forecasts the mix of the held-out last day, completed to 100, by default with the daily-pattern model."""
+    telemetry, forecaster = inputs.telemetry(spark, data_dir), forecaster or daily_pattern_forecaster()
+    origin = contexts.holdout_origin(telemetry, is_sound_mix())
+    return forecasting.forecast_mix_from_past_origin(telemetry, forecaster, origin, new_store(spark).predictions)
+
+
 def tune_exponential_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each area's best smoothing rate and its forecast for the next 24 hours."""
     return smoothing.tune_exponential_smoothing(inputs.telemetry(spark, data_dir))

@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carbonmix.operators import anomalies, quality, run_log
+from carbonmix.operators import anomalies, quality, run_log, traces
+from carbonmix.schemas import POLL_KEY
 from carbonmix.sources import inputs
+from carbonmix.sources.store import RUN_TRACES, new_store
 
 
 def run_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,3 +56,15 @@ def intensity_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 def frozen_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches in which a feed's times advance but its values do not."""
     return anomalies.frozen_readings(inputs.telemetry(spark, data_dir))
+
+
+def explain_missing_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why the hours of each gap in the store are missing: no run, a failed fetch or a failed write."""
+    return run_log.explain_missing_hours(inputs.telemetry(spark, data_dir), inputs.etl_runs(spark, data_dir))
+
+
+def trace_run_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores and returns each run's attempts, fetch time and exact cause of failure."""
+    table = new_store(spark).table(RUN_TRACES)
+    table.append_new(traces.trace_run_fetches(inputs.feed_responses(spark, data_dir)), POLL_KEY)
+    return table.read().drop("fetched_at", "utc_day")

@@ -1,6 +1,8 @@
 """The results of `monitoring` in DuckDB SQL."""
 
+from carbonmix.plans.feeds_sql import REQUESTS, VERDICTS
 from carbonmix.plans.shared_sql import METRICS, READINGS, RUNS
+from carbonmix.plans.upkeep_sql import TELEMETRY_GAPS
 
 RUN_HEALTH_DAILY = f"""WITH {RUNS}
 SELECT area_id, utc_day, count(*) AS n_runs, count(*) FILTER (status = 'success') AS n_success,
@@ -89,3 +91,40 @@ FROZEN_READINGS = f"""WITH {READINGS}, numbered AS (
 )
 SELECT area_id, min(hour_ts) AS first_hour, max(hour_ts) AS last_hour, count(*) AS n_hours, overall_intensity
 FROM numbered GROUP BY area_id, {METRICS}, stretch HAVING count(*) >= 3"""
+
+MISSING_HOURS_BY_CAUSE = f"""WITH {RUNS}, gaps AS ({TELEMETRY_GAPS}), hours AS (
+    SELECT *, unnest(generate_series(gap_start, gap_end, INTERVAL 1 HOUR)) AS hour_ts FROM gaps
+), logged AS (
+    SELECT area_id, date_trunc('hour', run_timestamp) AS hour_ts,
+           CASE WHEN bool_or(status IN ('success', 'skipped')) THEN 'reported_stored'
+                WHEN bool_or(starts_with(error_message, 'Database write failed: ')) THEN 'write_failed'
+                WHEN bool_or(starts_with(error_message, 'Pipeline failed: ')) THEN 'fetch_failed'
+                ELSE 'unknown' END AS logged_cause
+    FROM runs GROUP BY ALL
+), causes AS (
+    SELECT area_id, gap_start, gap_end,
+           if(hour_ts BETWEEN (SELECT min(hour_ts) FROM logged) AND (SELECT max(hour_ts) FROM logged),
+              coalesce(logged_cause, 'not_run'), 'outside_log') AS cause
+    FROM hours LEFT JOIN logged USING (area_id, hour_ts)
+)
+SELECT *, count(*) AS n_hours FROM causes GROUP BY ALL"""
+
+RUN_TRACES = f"""WITH {REQUESTS}, raw AS (FROM paired), {VERDICTS}, faults AS (
+    SELECT area_id, poll_id,
+           CASE WHEN intensity_fault IS NOT NULL THEN 'intensity'
+                WHEN generation_fault IS NOT NULL THEN 'generation' END AS failed_feed,
+           coalesce(intensity_error, intensity_fault, generation_error, generation_fault) AS cause
+    FROM raw JOIN verdicts USING (area_id, poll_id)
+), made AS (
+    SELECT area_id, poll_id, count(*) AS n_attempts,
+           sum(coalesce(elapsed_ms::BIGINT, 0) + if(attempt = attempts, 1000 * waited_s, 0)) AS fetch_ms,
+           max(http_status) FILTER (feed = failed_feed AND attempt = attempts) AS http_status,
+           max(transport_error) FILTER (feed = failed_feed AND attempt = attempts) AS transport_error
+    FROM faults JOIN requests USING (area_id, poll_id) JOIN answers USING (area_id, poll_id, feed)
+    WHERE attempt <= attempts
+      AND (feed = 'intensity' OR feed = 'generation' AND failed_feed IS DISTINCT FROM 'intensity')
+    GROUP BY ALL
+)
+SELECT area_id, poll_id, coalesce(n_attempts, 0)::INT AS n_attempts, coalesce(fetch_ms, 0)::BIGINT AS fetch_ms,
+       failed_feed, cause, http_status, transport_error
+FROM faults LEFT JOIN made USING (area_id, poll_id)"""

@@ -23,7 +23,7 @@ def stream_pair_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs whose two feeds both succeeded, paired as their responses arrive."""
     job = PairFeedsStream(new_store(spark))
     replay(job.catch_up, cut_batches(inputs.feed_responses(spark, data_dir), "requested_at"))
-    return job.polls.read().drop("utc_day")
+    return job.polls.read().drop("shard")
 
 
 def stream_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ def stream_last_24_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each area's live tile, kept current as readings arrive."""
     job = TileStream(new_store(spark))
     replay(job.catch_up, cut_batches(inputs.telemetry(spark, data_dir), "id"))
-    return job.tiles.read().drop("utc_day")
+    return job.tiles()
 
 
 def stream_failure_incidents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,10 +55,10 @@ def repair_invalid_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compacts a copy of the telemetry and returns the rows kept."""
-    store = new_store(spark, inputs.telemetry(spark, data_dir))
-    upkeep.compact_telemetry(store.telemetry, store.table(REMOVED_TELEMETRY))
-    return store.telemetry.read().select(*_TELEMETRY_COLUMNS, "utc_day")
+    """Compacts a copy of the telemetry into a new store and returns the rows kept."""
+    source, compacted = new_store(spark, inputs.telemetry(spark, data_dir)), new_store(spark)
+    upkeep.compact_telemetry(source.telemetry, compacted.telemetry, compacted.table(REMOVED_TELEMETRY))
+    return compacted.telemetry.read().select(*_TELEMETRY_COLUMNS, "utc_day")
 
 
 def upsert_latest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,6 +41,8 @@ def write_awkward_tables(folder, seed=7):
         "telemetry": (schemas.TELEMETRY, _telemetry(dice)),
         "etl_runs": (schemas.ETL_RUNS, _etl_runs(dice)),
         "predictions": (schemas.PREDICTIONS, _predictions(dice)),
+        "feed_answers": (schemas.FEED_ANSWERS, []),
+        "forecast_models": (schemas.FORECAST_MODELS, []),
     }
     for name, (schema, rows) in tables.items():
         dice.shuffle(rows)

@@ -50,6 +50,17 @@ def predictions(spark, *rows):
     return frame(spark, schemas.PREDICTIONS, full)
 
 
+def runs(spark, *rows):
+    """A run log from (id, area, hour, status[, rows inserted, milliseconds, message])."""
+    return frame(spark, schemas.ETL_RUNS, [(id_, area, at(hour), *rest) for id_, area, hour, *rest in rows])
+
+
+def responses(spark, *rows):
+    """HTTP attempts of area 1 from (poll id, feed, hour, status[, milliseconds, body, transport error])."""
+    full = [(id_, run, 1, feed, at(hour), *rest) for id_, (run, feed, hour, *rest) in enumerate(rows)]
+    return frame(spark, schemas.FEED_RESPONSES, full)
+
+
 def intensity_body(start, actual=180, forecast=None):
     """`start` is an hour for `at`, or the JSON value to send as it is."""
     if isinstance(start, int | float):

@@ -7,7 +7,10 @@ from datetime import UTC, datetime
 import duckdb
 import pyarrow as pa
 
-TABLES = ("areas", "polls", "feed_responses", "staged_readings", "telemetry", "etl_runs", "predictions")
+TABLES = (
+    *("areas", "polls", "feed_responses", "feed_answers", "staged_readings"),
+    *("telemetry", "etl_runs", "predictions", "forecast_models"),
+)
 
 
 def plans_in(*modules):

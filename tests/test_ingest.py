@@ -6,9 +6,11 @@ from math import nan
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from carbonmix.jobs import reporting
-from carbonmix.jobs.ingest import LoadOptions, PollLoad, WriteRefused, load_polls
+from carbonmix.jobs.ingest import LoadOptions, LogRefused, PollLoad, WriteRefused, load_polls
+from carbonmix.plans import loads
 from carbonmix.sources.files import scratch_space
 from carbonmix.sources.store import QUARANTINE, DatabaseStore, Store, new_store
 from carbonmix.sources.tables import ReadOnlyTable
@@ -112,6 +114,42 @@ def test_a_failed_log_write_is_reported_and_keeps_the_rows(spark, store):
     assert store.telemetry.read().count() == 1
 
 
+def test_a_write_that_fails_partway_leaves_no_telemetry_and_is_logged(spark, seeded, monkeypatch):
+    append = seeded.telemetry.append
+    doomed = F.when(F.col("poll_id") == 11, F.raise_error("disk full")).otherwise(F.col("poll_id"))
+    with monkeypatch.context() as patch, pytest.raises(WriteRefused):
+        if isinstance(seeded, DatabaseStore):
+            patch.setattr(seeded.telemetry, "append", lambda rows: append(rows.withColumn("poll_id", doomed)))
+        else:
+            write = seeded.telemetry._write
+            patch.setattr(seeded.telemetry, "_write", lambda rows, to: write(rows.withColumn("poll_id", doomed), to))
+        load_polls(polls(spark, *SEQUENCE), seeded)
+    assert seeded.telemetry.read().count() == 1
+    assert set(rows_of(seeded.run_log.read(), "rows_inserted")) == {(0,)}
+
+
+def test_runs_that_share_a_poll_id_insert_what_they_log(spark, store):
+    load_polls(polls(spark, poll(7, 10, fetched=11), poll(7, 10, fetched=12), poll(7, 15, fetched=15)), store)
+    load_polls(polls(spark, poll(7, 10, fetched=10)), store)
+    logged = rows_of(store.run_log.read(), "run_timestamp", "rows_inserted")
+    assert logged == [(at(10), 0), (at(11), 1), (at(12), 0), (at(15), 1)] and store.telemetry.read().count() == 2
+
+
+def test_a_long_error_is_logged_whole(spark, seeded):
+    load_polls(polls(spark, (1, 1, at(0), None, None, "é" * 40_000)), seeded).require_log()
+    assert rows_of(seeded.run_log.read(), "error_message")[0][0].endswith(": " + "é" * 40_000)
+
+
+@pytest.mark.parametrize("plan", [loads.ingest_from_responses, loads.ingest_when_writes_fail])
+def test_plans_that_read_the_log_raise_if_it_was_not_written(spark, small_data_dir, monkeypatch, plan):
+    def refuse(*_):
+        raise OSError("disk full")
+
+    monkeypatch.setattr(PollLoad, "append_run_log", refuse)
+    with pytest.raises(LogRefused):
+        plan(spark, small_data_dir)
+
+
 def test_a_strict_load_leaves_the_hour_to_a_later_valid_poll(spark, store):
     quarantine = store.table(QUARANTINE)
     batch = polls(spark, poll(1, 10, 1500), poll(2, 10, 180), poll(3, 10, gas=101), poll(4, 11, True), (5, 1, at(0)))

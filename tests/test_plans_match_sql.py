@@ -60,6 +60,8 @@ DEFINITIONS = {
     upkeep.upsert_latest_predictions: upkeep_sql.LATEST_PREDICTIONS,
     upkeep.refresh_daily_summary: upkeep_sql.DAILY_SUMMARY,
     dashboard.dashboard_views: dashboard_sql.DASHBOARD_PANEL,
+    dashboard.publish_store_views: dashboard_sql.HOURLY_CHART,
+    dashboard.export_report_to_database: dashboard_sql.HOURLY_HEALTH_REPORT,
     dashboard.complete_mix: dashboard_sql.COMPLETE_MIX,
     dashboard.last_24_hours: dashboard_sql.LAST_24_HOURS,
     dashboard.rolling_24_hours: dashboard_sql.ROLLING_24_HOURS,
@@ -72,6 +74,8 @@ DEFINITIONS = {
     monitoring.zone_outages: monitoring_sql.ZONE_OUTAGES,
     monitoring.error_signatures: monitoring_sql.ERROR_SIGNATURES,
     monitoring.missed_runs: monitoring_sql.MISSED_RUNS,
+    monitoring.explain_missing_hours: monitoring_sql.MISSING_HOURS_BY_CAUSE,
+    monitoring.trace_run_fetches: monitoring_sql.RUN_TRACES,
     monitoring.reconcile_runs_with_store: monitoring_sql.LOGGED_AGAINST_STORED_ROWS,
     monitoring.stored_quality_audit: monitoring_sql.STORED_QUALITY_AUDIT,
     monitoring.intensity_spikes: monitoring_sql.INTENSITY_SPIKES,

@@ -1,10 +1,11 @@
 """Backfilling, repairing, compacting and refreshing; each job must be harmless to repeat."""
 
 from math import nan
+from pathlib import Path
 
 from carbonmix import schemas
 from carbonmix.jobs import upkeep
-from carbonmix.sources.store import DAILY_SUMMARY, LATEST_PREDICTIONS, REMOVED_TELEMETRY
+from carbonmix.sources.store import DAILY_SUMMARY, LATEST_PREDICTIONS, REMOVED_TELEMETRY, new_store
 from tests.builders import SHARE_VALUES, at, frame, predictions, series, telemetry
 from tests.compare import rows_of
 
@@ -34,14 +35,17 @@ def test_a_repair_rewrites_only_the_days_with_a_correction(spark, store):
     ]
 
 
-def test_compaction_loses_no_row(spark, store):
-    removed = store.table(REMOVED_TELEMETRY)
+def test_compaction_gives_plain_parquet_loses_no_row_and_writes_nothing_twice(spark, store):
+    target = new_store(spark)
+    removed, files = target.table(REMOVED_TELEMETRY), []
     store.telemetry.append(telemetry(spark, (1, 1, 0.5, None), (2, 1, 0, 7), (3, 2, 0, 8), (4, 1, None, 9)))
     for _ in range(2):
-        upkeep.compact_telemetry(store.telemetry, removed)
-        assert rows_of(store.telemetry.read(), "id", "ts", "overall_intensity") == [(1, at(0), None), (3, at(0), 8)]
+        upkeep.compact_telemetry(store.telemetry, target.telemetry, removed)
+        files.append(set(Path(target.root).rglob("*.parquet")))
+        plain = spark.read.parquet(target.telemetry.path)
+        assert rows_of(plain, "id", "ts", "overall_intensity") == [(1, at(0), None), (3, at(0), 8)]
         assert rows_of(removed.read(), "id", "overall_intensity") == [(2, 7), (4, 9)]
-    assert store.telemetry.days() == ["2025-03-08"]
+    assert target.telemetry.days() == ["2025-03-08"] and files[0] == files[1]
 
 
 def test_a_late_forecast_does_not_displace_a_fresher_one(spark, store):
