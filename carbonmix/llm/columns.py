@@ -1,6 +1,5 @@
 """Column expressions and small table helpers that the operators share. All of them run in the JVM."""
 
-import json
 from collections.abc import Callable
 from operator import add
 
@@ -14,11 +13,6 @@ def text_or_empty() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
-def constant(value: list | dict, data_type: str) -> Column:
-    """A nested literal, handed over in one call rather than one per element."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
-
-
 def up_to(count: Column) -> Column:
     """The numbers from 1 to `count`; none if it is below 1."""
     return F.when(count > 0, F.sequence(F.lit(1), count.cast("int"))).otherwise(F.array())

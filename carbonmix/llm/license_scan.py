@@ -14,8 +14,8 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carbonmix.functions.expressions import evaluate_once
-from carbonmix.llm.columns import constant, text_or_empty, up_to
+from carbonmix.functions.expressions import constant, evaluate_once
+from carbonmix.llm.columns import text_or_empty, up_to
 from carbonmix.llm.license_texts import TEMPLATES, UNKNOWN
 from carbonmix.sources.files import scratch_space
 

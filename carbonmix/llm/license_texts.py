@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carbonmix.llm.columns import constant, sample_texts
+from carbonmix.functions.expressions import constant
+from carbonmix.llm.columns import sample_texts
 
 UNKNOWN = "unknown"
 

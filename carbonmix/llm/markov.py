@@ -8,8 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carbonmix.functions.expressions import evaluate_once
-from carbonmix.llm.columns import constant, sample_texts, up_to
+from carbonmix.functions.expressions import constant, evaluate_once
+from carbonmix.llm.columns import sample_texts, up_to
 
 ALPHABET = string.ascii_letters + string.digits + "+/_-"
 ALPHABET_CLASS = "A-Za-z0-9+/_-"
