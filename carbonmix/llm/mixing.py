@@ -67,60 +67,10 @@ def mix_sources(
 
     wanted = {source: size**size_exponent if weights is None else weights.get(source, 0) for source, size in counted}
     sizes = {source: size for source, size in counted if wanted[source] > 0}
-    quotas = apportion([wanted[source] for source in sizes], resolution)
-    period, turns = sum(quotas), earliest_deadline_first(quotas)
-
-    def position_of(stream: int, rank: int) -> int:
-        block, offset = divmod(rank, block_size)
-        cycle, turn = divmod(block, quotas[stream])
-        return (cycle * period + turns[stream][turn]) * block_size + offset
-
-    if until == "all_used":
-        length = max((position_of(stream, size - 1) + 1 for stream, size in enumerate(sizes.values())), default=0)
-    else:
-        length = min((position_of(stream, size) for stream, size in enumerate(sizes.values())), default=0)
-
-    # Neither table has more than twice `resolution` rows.
-    spark = docs.sparkSession
-    streams = pa.table(
-        {
-            "source": pa.array(sizes.keys(), pa.string()),
-            "number": pa.array(range(len(sizes)), pa.int64()),
-            "size": pa.array(sizes.values(), pa.int64()),
-            "quota": pa.array(quotas, pa.int64()),
-        }
-    )
-    timetable = pa.table(
-        {
-            "number": pa.array([stream for stream, own in enumerate(turns) for _ in own], pa.int64()),
-            "turn": pa.array([turn for own in turns for turn in range(len(own))], pa.int64()),
-            "slot_in_period": pa.array([slot for own in turns for slot in own], pa.int64()),
-        }
-    )
-    streams = spark.createDataFrame(streams).select(F.struct("source").alias("stream"), "number", "size", "quota")
-
+    period = _Period(sizes, apportion([wanted[source] for source in sizes], resolution), block_size)
     in_pile = F.row_number().over(Window.partitionBy("stream", "pile").orderBy("draw"))
     ranked = shuffled.join(piles, ["stream", "pile"]).withColumn("rank", F.col("before") + in_pile - 1)
-    # A source is never a whole block ahead of its share, which bounds its epochs.
-    last_epoch = F.expr(f"({length} * quota div {max(period, 1)} + {2 * block_size}) div size")
-    placed = (
-        ranked.join(F.broadcast(streams), "stream")
-        .withColumn("epoch", F.explode(F.sequence(F.lit(0), last_epoch)))
-        .withColumn("block", F.expr(f"(epoch * size + rank) div {block_size}"))
-        .withColumn("turn", F.col("block") % F.col("quota"))
-        .join(F.broadcast(spark.createDataFrame(timetable)), ["number", "turn"])
-        .withColumn("slot", F.expr(f"block div quota * {period} + slot_in_period"))
-        .withColumn("position", F.expr(f"slot * {block_size} + (epoch * size + rank) % {block_size}"))
-    )
-    return placed.where(F.col("position") < length).selectExpr(
-        "row.*",
-        "position",
-        "slot",
-        f"block * {period} div quota AS release",
-        f"((block + 1) * {period} + quota - 1) div quota AS deadline",
-        "epoch",
-        f"quota / {max(period, 1)} AS target_weight",
-    )
+    return period.place(ranked, period.length(until)).select("row.*", *PLACE_COLUMNS)
 
 
 def apportion(weights: Sequence[float], resolution: int) -> list[int]:
@@ -144,6 +94,62 @@ def earliest_deadline_first(quotas: Sequence[int]) -> list[list[int]]:
     return turns
 
 
+class _Period:
+    """One period of the order, for sources of the given `sizes` that get `quotas` of its slots."""
+
+    def __init__(self, sizes: dict[str | None, int], quotas: list[int], block_size: int):
+        self._sizes, self._quotas, self._block_size = sizes, quotas, block_size
+        self._n_slots, self._turns = max(sum(quotas), 1), earliest_deadline_first(quotas)
+
+    def length(self, until: str) -> int:
+        """How many documents the whole order holds."""
+        sizes = enumerate(self._sizes.values())
+        if until == "all_used":
+            return max((self._position(number, size - 1) + 1 for number, size in sizes), default=0)
+        return min((self._position(number, size) for number, size in sizes), default=0)
+
+    def place(self, ranked: DataFrame, length: int) -> DataFrame:
+        """Repeats each row, which has a `rank` within its source, once per epoch and works out where it goes."""
+        n_slots, block_size = self._n_slots, self._block_size
+        # Neither table has more than twice as many rows as the resolution.
+        sources, timetable = (F.broadcast(ranked.sparkSession.createDataFrame(table)) for table in self._tables())
+        # A source is never a whole block ahead of its share, which bounds its epochs.
+        last_epoch = F.expr(f"({length} * quota div {n_slots} + {2 * block_size}) div size")
+        return (
+            ranked.join(sources.withColumn("stream", F.struct("source")), "stream")
+            .withColumn("epoch", F.explode(F.sequence(F.lit(0), last_epoch)))
+            .withColumn("block", F.expr(f"(epoch * size + rank) div {block_size}"))
+            .withColumn("turn", F.col("block") % F.col("quota"))
+            .join(timetable, ["number", "turn"])
+            .withColumn("slot", F.expr(f"block div quota * {n_slots} + slot_in_period"))
+            .withColumn("position", F.expr(f"slot * {block_size} + (epoch * size + rank) % {block_size}"))
+            .withColumn("release", F.expr(f"block * {n_slots} div quota"))
+            .withColumn("deadline", F.expr(f"((block + 1) * {n_slots} + quota - 1) div quota"))
+            .withColumn("target_weight", F.col("quota") / n_slots)
+            .where(F.col("position") < length)
+        )
+
+    def _position(self, number: int, rank: int) -> int:
+        block, offset = divmod(rank, self._block_size)
+        cycle, turn = divmod(block, self._quotas[number])
+        return (cycle * self._n_slots + self._turns[number][turn]) * self._block_size + offset
+
+    def _tables(self) -> tuple[pa.Table, pa.Table]:
+        """Each source's number, size and quota, and the slot of each of its turns."""
+        sources = {
+            "source": pa.array(self._sizes.keys(), pa.string()),
+            "number": pa.array(range(len(self._sizes)), pa.int64()),
+            "size": pa.array(self._sizes.values(), pa.int64()),
+            "quota": pa.array(self._quotas, pa.int64()),
+        }
+        timetable = {
+            "number": pa.array([number for number, own in enumerate(self._turns) for _ in own], pa.int64()),
+            "turn": pa.array([turn for own in self._turns for turn in range(len(own))], pa.int64()),
+            "slot_in_period": pa.array([slot for own in self._turns for slot in own], pa.int64()),
+        }
+        return pa.table(sources), pa.table(timetable)
+
+
 def _number_piles(shuffled: DataFrame) -> DataFrame:
     """A source is numbered pile by pile, so that no task sorts a whole one. This counts the rows `before` each."""
     piles = shuffled.groupBy("stream", "pile").count()
