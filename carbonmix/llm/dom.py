@@ -23,9 +23,10 @@ _UNSEEN = frozenset(
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 # Words that mark furniture in an element's class, id or role.
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related replies reply share sharing sidebar social sponsor sponsored subscribe".split()
+    "ad ads advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment comments "
+    "complementary consent contentinfo cookie cookies dialog foot footer gdpr header masthead menu modal nav navbar "
+    "navigation newsletter notice pagination popup promo related replies reply share sharing sidebar signup social "
+    "sponsor sponsored subscribe toolbar topbar".split()
 )
 # The open elements that a start tag ends, and those at which the search for them stops.
 _IMPLIED_ENDS = {
