@@ -92,7 +92,7 @@ _STATEMENTS = [
 # Licences of no listed family, and sentences that share words with notices without being any.
 _OTHER_NAMES = ["Artistic License 2.0", "Eclipse Public License", "Open Font License", "same license", "site's terms"]
 _LOOKALIKES = [
-    "She renewed her driver's license before the trip.",
+    "They renewed their driving license before the trip.",
     "The restaurant is licensed to sell wine under a new law.",
     "Researchers at MIT released a study of the general public.",
     "The Apache helicopter landed beside the Apache reservation.",

@@ -23,7 +23,7 @@ abstract access account action adapter add address admin analysis application ar
 backup base batch binary block body buffer build button byte cache callback category change channel check child
 class client close cluster code column command common component config connection content context controller
 convert copy count create current customer data database date debug default delete detail device directory
-display document download driver element empty enable engine entry environment error event example exception
+display document download dynamic element empty enable engine entry environment error event example exception
 execute export factory feature field file filter find first folder format frame function generate get global
 graph group handler hash header helper history home http image import index information input install instance
 interface internal item java job json key language layout length library limit link list load local lock logger

@@ -107,7 +107,8 @@ def test_the_pipeline_keeps_every_clean_document_and_no_bad_one(result):
         return {row["doc_id"] for row in records(result[query]) if test(row)}
 
     final = records(result[corpus_pipeline.run])
-    good = ids(queries.quality_rules, lambda row: row["kept"]) - ids(queries.decontamination, lambda row: row["n_items"])
+    good = ids(queries.quality_rules, lambda row: row["kept"])
+    good -= ids(queries.decontamination, lambda row: row["contaminated"])
     firsts = ids(queries.jaccard_join, lambda row: row["doc_id"] == row["component_id"])
     assert good & firsts <= {row["doc_id"] for row in final} < good
     assert not any(pattern_spans(row["text"]) for row in final)
