@@ -12,7 +12,6 @@ import uuid
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -21,13 +20,10 @@ from pyspark.sql.types import StructType
 from carbonmix.functions.clock import utc_day
 from carbonmix.functions.expressions import constant
 from carbonmix.sources.files import Folder, VersionedFile, scratch_space
+from carbonmix.sources.row_ids import LARGEST_ID, number_rows, unused_stretch
 from carbonmix.sources.tables import NO_DAY, Days, Table, TableSpec, Written, collect_days, no_rows
 
 _FIRST_REVISION = "0"
-_LARGEST_ID = 2**63 - 1
-
-# `monotonically_increasing_id` counts a partition's rows in its lower bits, and has the partition above them.
-_ROW_BITS = 33
 
 
 @dataclass(frozen=True)
@@ -109,8 +105,7 @@ class ParquetTable(Table):
         if id_column is None or id_column in rows.columns:
             return self._write_with_given_ids(rows, revision)
         with scratch_space(self.spark) as materialize:
-            placed = materialize(self._arrange(rows).withColumn(id_column, F.monotonically_increasing_id()))
-            return self._write(self._number(placed), revision)[0]
+            return self._write(number_rows(self._arrange(rows), id_column, self._reserve_ids, materialize), revision)[0]
 
     def append_new(self, rows: DataFrame, key: Sequence[str], days: Days | None = None) -> Written:
         """Adds the rows whose key is not yet stored on their day. Naming their `days` saves working them out."""
@@ -182,28 +177,16 @@ class ParquetTable(Table):
             return rows.repartitionByRange(*order).sortWithinPartitions(*order)
         return rows.hint("rebalance", self._part)
 
-    def _number(self, placed: DataFrame) -> DataFrame:
-        """Turns each row's place in its partition into consecutive new ids, from one count per partition."""
-        place = F.col(self.spec.id_column)
-        partition = F.shiftright(place, _ROW_BITS)
-        counts = dict(placed.groupBy(partition).count().collect())
-        starts = list(accumulate((counts.get(n, 0) for n in range(max(counts, default=0) + 1)), initial=0))
-        position = constant(starts, "array<bigint>")[partition] + place % (1 << _ROW_BITS)
-        return placed.withColumn(self.spec.id_column, position + self._reserve_ids(starts[-1]))
-
     def _reserve_ids(self, n_rows: int) -> int:
         """The first of `n_rows` unused ids: after the highest, or if that leaves no room, in a gap below it."""
         highest = self._known_highest_id()
         if highest is None:
             highest = self.read().agg(F.max(self.spec.id_column)).first()[0] or 0
-        if highest < _LARGEST_ID - n_rows:
+        if highest < LARGEST_ID - n_rows:
             if n_rows:
                 self._highest_id_file.write(str(highest + n_rows))
             return highest + 1
-        bits = n_rows.bit_length() + 1
-        used = self.read().select(F.shiftright(self.spec.id_column, bits).alias("stretch"))
-        free = used.select(F.col("stretch") - 1).subtract(used)
-        return free.agg(F.max(free[0])).first()[0] << bits
+        return unused_stretch(self.read().select(self.spec.id_column), n_rows)
 
     def _known_highest_id(self) -> int | None:
         remembered = self._highest_id_file.read()
