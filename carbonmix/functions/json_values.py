@@ -83,19 +83,18 @@ def is_blank(value: Column) -> Column:
 
 def type_of(value: Column) -> Column:
     """`null` (also when absent), `string`, `boolean`, `container` or `number`."""
-    schema = F.schema_of_variant(value)
     return (
-        F.when(F.substring_index(schema, "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE"), "number")
-        .when(F.isnull(value) | F.is_variant_null(value), "null")
-        .when(schema == "STRING", "string")
-        .when(schema == "BOOLEAN", "boolean")
-        .otherwise("container")
+        F.when(F.isnull(value) | F.is_variant_null(value), "null")
+        .when(_is_text(value), "string")
+        .when(F.isnull(F.try_variant_get(value, "$", "double")), "container")
+        .when(F.try_variant_get(value, "$", "string").isin("true", "false"), "boolean")
+        .otherwise("number")
     )
 
 
 def as_text(value: Column) -> Column:
-    """The content of a JSON string; null for every other type."""
-    return F.when(_is_text(value), F.try_variant_get(value, "$", "string"))
+    """The content of a JSON string; null for every other type, as no other can be read as bytes."""
+    return F.try_variant_get(value, "$", "binary").cast("string")
 
 
 def as_number(value: Column) -> Column:
@@ -105,9 +104,9 @@ def as_number(value: Column) -> Column:
 
 def coerce_number(value: Column) -> Column:
     """Like `as_number`, but numeric text counts too."""
-    from_text = evaluate_once(F.try_variant_get(value, "$", "string"), text_to_double)
+    from_text = evaluate_once(as_text(value), text_to_double)
     return F.when(_is_text(value), from_text).otherwise(F.try_variant_get(value, "$", "double"))
 
 
 def _is_text(value: Column) -> Column:
-    return F.schema_of_variant(value) == "STRING"
+    return F.isnotnull(as_text(value))

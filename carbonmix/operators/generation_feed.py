@@ -58,7 +58,7 @@ def pivot_fuel_mix(scanned: DataFrame) -> DataFrame:
     is_usable = F.isnull("generation_fault")
     shares = {share: F.col(share) for share in SHARES}
     return (
-        scanned.withColumn("names", F.coalesce(F.transform("entries", _fuel_name), F.array()))
+        scanned.withColumn("names", F.coalesce(F.transform(F.transform("entries", _fuel_name), _folded), F.array()))
         .withColumns({share: lookup_fuel("entries", "names", fuel) for fuel, share in SHARE_OF.items()})
         .withColumns({share: json.coerce_number(value) for share, value in shares.items()})
         .withColumn("generation_fault", F.coalesce("generation_fault", unreadable))
@@ -78,11 +78,14 @@ def lookup_fuel(entries: str, names: str, fuel: str) -> Column:
 
 
 def _fuel_name(entry: Column) -> Column:
-    fuel = entry["fuel"]
-    nameless = F.when(F.isnotnull(entry) & F.isnull(fuel), "")
+    """The name as sent, empty if the entry has none, and null if it is unreadable."""
+    return F.coalesce(json.as_text(entry["fuel"]), F.when(F.isnotnull(entry) & F.isnull(entry["fuel"]), ""))
+
+
+def _folded(name: Column) -> Column:
     # The stored fuels have ASCII names, and `lower` spends seconds on each executor loading Unicode tables.
-    name = F.translate(json.as_text(fuel), string.ascii_uppercase, string.ascii_lowercase)
-    return F.coalesce(name, nameless, F.lit(_UNREADABLE))
+    lowered = F.translate(name, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(name.rlike("[A-Z]"), lowered).otherwise(F.coalesce(name, F.lit(_UNREADABLE)))
 
 
 def _in_record(path: str, data_type: str) -> Column:
