@@ -28,6 +28,7 @@ _FEATURES = {
     "capitals": ("sqrt(n_capitals / (word_chars + 100))", 0.05),
     "digits": ("sqrt(n_digits / (word_chars + 100))", 0.1),
     "duplicate_lines": ("sqrt(n_dup_lines / (n_lines + 5))", 0.12),
+    "echoes": ("sqrt(n_echoes / (n_words + 20))", 0.07),
 }
 
 
@@ -36,7 +37,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 
     Words lie between ASCII white space. `word_chars` counts their code points and `n_symbols` the characters
     `#*$%&|<>`. Of the `n_lines` lines with a word, `n_dup_lines` equal an earlier one. `n_repeat_words` counts the
-    words inside any eight in a row that the text has twice or more.
+    words inside any eight in a row that the text has twice or more, and `n_echoes` those equal to the one before.
     """
     text = text_or_empty()
     split = docs.select(
@@ -56,6 +57,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         "n_lines": F.size("lines"),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": _n_repeat_words(F.col("words")),
+        "n_echoes": F.size(F.filter("words", lambda word, i: word == F.get("words", i - 1))),
     }
     return split.withColumns({name: count.cast("long") for name, count in counts.items()}).drop("words", "lines")
 

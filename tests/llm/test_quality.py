@@ -65,6 +65,7 @@ def verdicts(spark):
         "piped in prose": (piped(1), "en", "web"),
         "piped in tables": (piped(2), None, "tables"),
         "shouted": (prose(3, 150).upper(), "en", "web"),
+        "stuttered": (" ".join(word for word in prose(8, 9).split() for _ in range(5)), "en", "web"),
         "shouted alone": (prose(4, 150).upper(), "xx", None),
         "clean alone": (prose(5, 150), None, None),
         "19 words": (prose(6, 19), "en", "web"),
@@ -88,7 +89,7 @@ def test_the_fixed_limits_are_exact(verdicts):
 
 def test_outliers_are_judged_by_their_own_group_or_else_by_the_corpus(verdicts):
     assert all(row["kept"] for name, row in verdicts.items() if name.startswith(("clean", "20", "piped in tables")))
-    assert not any(verdicts[name]["kept"] for name in ("piped in prose", "shouted", "shouted alone"))
+    assert not any(verdicts[name]["kept"] for name in ("piped in prose", "shouted", "stuttered", "shouted alone"))
 
 
 def test_dropping_keeps_columns_null_ids_and_repeated_rows(spark):
