@@ -38,6 +38,8 @@ _IMPLIED_ENDS = {
     "th": ({"td", "th"}, {"table"}),
     "tr": ({"tr"}, {"table"}),
 }
+# A numeric character reference, whose digits after the eighth change nothing but can be too many for `int`.
+_LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _STATE_NAME = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -66,7 +68,7 @@ class Page(HTMLParser):
         self.pieces: list[tuple[int, Element, str]] = []
         self._current, self._n_open, self._block = self.elements[0], Counter(), 0
         # The last character flushes pending text. A tag or comment that the page leaves unfinished is dropped.
-        self.feed(html.removeprefix("\N{BYTE ORDER MARK}") + "<")
+        self.feed(_LONG_NUMBER.sub(r"&#\1", html.removeprefix("\N{BYTE ORDER MARK}")) + "<")
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":

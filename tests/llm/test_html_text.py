@@ -64,6 +64,10 @@ def test_the_density_follows_its_formula_and_falls_with_links():
     assert composite_density(200, 4, 200, 4, 0.25) == 0 < composite_density(200, 4, 0, 0, 0.25)
 
 
+def test_character_references_of_any_length_are_decoded():
+    assert main_text(f"&#{'0' * 5000}65; &#{'9' * 5000};") == "A \N{REPLACEMENT CHARACTER}"
+
+
 def test_very_deep_and_very_long_pages_are_read_whole():
     assert main_text("<div>" * 20_000 + A) == A
     assert main_text(f"<p>{A}" * 5000 + "<a " * 50_000) == "\n\n".join([A] * 5000)
