@@ -69,11 +69,13 @@ def forecast_pretrained_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_missed_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adds the forecasts that readings failed to trigger to a copy of the predictions, and returns their errors."""
     telemetry, predictions = inputs.telemetry(spark, data_dir), new_store(spark).predictions
-    predictions.append(inputs.predictions(spark, data_dir))
+    earlier = inputs.predictions(spark, data_dir)
+    predictions.append(earlier)
     if forecaster := newest_release(inputs.forecast_models(spark, data_dir)):
         forecasting.backfill_missed_forecasts(telemetry, forecaster, predictions)
-    by_model = predictions.read().where(F.col("model") == (forecaster.name if forecaster else None))
-    return errors_by_area_and_horizon(telemetry, by_model)
+    by_model = F.col("model") == (forecaster.name if forecaster else None)
+    added = predictions.read().where(by_model).join(earlier.where(by_model), "prediction_id", "left_anti")
+    return errors_by_area_and_horizon(telemetry, added)
 
 
 def forecast_fuel_mix(spark: SparkSession, data_dir: str, forecaster: Forecaster | None = None) -> DataFrame:
