@@ -78,16 +78,17 @@ class _Concentration:
 
     def __call__(self, points: DataFrame, models: DataFrame) -> DataFrame:
         """Sums the points in thin shells of distance, and takes shells from the inside until half is reached."""
-        model_key = ["group", "start", "n_points", "last_log_det"]
+        # Grouping by a struct, not by the join key, leaves adaptive execution free to split a hot group's join.
+        last = F.struct("group", "start", "n_points", "log_det").alias("last")
         shell = F.floor(F.log1p(squared_distance(self._features)) * _SHELLS_PER_LOG_UNIT).alias("shell")
-        placed = points.join(models.withColumnRenamed("log_det", "last_log_det"), "group")
-        shells = placed.groupBy(*model_key, shell).agg(*self._sums())
-        inside = F.sum("n").over(Window.partitionBy("group", "start").orderBy("shell")) - F.col("n")
-        taken = shells.withColumn("share", F.least((_SUPPORT * F.col("n_points") - inside) / F.col("n"), F.lit(1.0)))
+        shells = points.join(models, "group").groupBy(last, shell).agg(*self._sums())
+        inside = F.sum("n").over(Window.partitionBy("last").orderBy("shell")) - F.col("n")
+        wanted = _SUPPORT * F.col("last.n_points") - inside
+        taken = shells.withColumn("share", F.least(wanted / F.col("n"), F.lit(1.0)))
         sums = (F.expr(f"sum(share * {name}) AS {name}") for name in self._moments)
-        stepped = self._with_model(taken.where("share > 0").groupBy(*model_key).agg(*sums), self._consistency)
-        is_moving = (F.col("log_det") < F.col("last_log_det") - _LEAST_GAIN).alias("is_moving")
-        return stepped.select("group", "n_points", "start", "center", "precision", "log_det", is_moving)
+        stepped = self._with_model(taken.where("share > 0").groupBy("last").agg(*sums), self._consistency)
+        is_moving = (F.col("log_det") < F.col("last.log_det") - _LEAST_GAIN).alias("is_moving")
+        return stepped.select("last.group", "last.n_points", "last.start", "center", "precision", "log_det", is_moving)
 
     def _sums(self) -> list[Column]:
         return [F.expr(f"sum({term}) AS {name}") for name, term in self._moments.items()]
