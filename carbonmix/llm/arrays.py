@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +49,36 @@ def equal_stretches(values: np.ndarray) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([*np.flatnonzero(changes(values)).tolist(), len(values)]))
 
 
+class HashGroups(NamedTuple):
+    """The sorted distinct `keys` of some hashes, the number of each hash's key, and the hashes' stable `order`."""
+
+    keys: np.ndarray
+    key_of: np.ndarray
+    order: np.ndarray
+
+
+def group_hashes(hashes: np.ndarray) -> HashGroups:
+    """Groups equal unsigned 64-bit hashes.
+
+    Sorting numbers is several times as fast as sorting their positions, so each position takes the place of its
+    hash's lowest bits. The few hashes that differ only in those bits are put in order afterwards.
+    """
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    packed = hashes & ~low_bits
+    packed |= np.arange(len(hashes), dtype=np.uint64)
+    packed.sort()
+    packed &= low_bits
+    order = packed.view(np.int64)
+    ordered = hashes.take(order)
+    if (ordered[1:] < ordered[:-1]).any():
+        mended = np.argsort(ordered, kind="stable")
+        order, ordered = order[mended], ordered[mended]
+    is_new = changes(ordered)
+    key_of = np.empty(len(hashes), np.int32)
+    key_of[order] = np.cumsum(is_new, dtype=np.int32) - 1
+    return HashGroups(ordered.compress(is_new), key_of.astype(np.int64), order)
+
+
 def eight_bytes_at(data: np.ndarray, byte_order: str = "<") -> np.ndarray:
     """A view whose element i is the unsigned integer in bytes i to i + 7 of `data`."""
     return np.ndarray(len(data) - 7, f"{byte_order}u8", data, strides=1)

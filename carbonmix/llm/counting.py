@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from carbonmix.llm.arrays import equal_stretches, pack, unpack
+from carbonmix.llm.arrays import equal_stretches, group_hashes, pack, unpack
 from carbonmix.llm.blocks import Blocks, block_of
 from carbonmix.sources.files import Materialize
 
@@ -95,9 +95,8 @@ class _Sums:
         sent = [np.cumsum(unpack(gaps, np.uint64)) for gaps in inbox["key_gaps"].to_pylist()]
         self.parcel_ends = np.cumsum([len(keys) for keys in sent])
         self.sent_counts = np.concatenate([unpack(counts) for counts in inbox["counts"].to_pylist()])
-        self.keys, self.key_of_sent, self.n_senders = np.unique(
-            np.concatenate(sent), return_inverse=True, return_counts=True
-        )
+        self.keys, self.key_of_sent, _ = group_hashes(np.concatenate(sent))
+        self.n_senders = np.bincount(self.key_of_sent)
         self.totals = np.bincount(self.key_of_sent, self.sent_counts).astype(np.int64)
 
 

@@ -101,25 +101,23 @@ class _Tokens:
         self.in_training = ~docs["held_out"].to_numpy()[self.row]
         self.counts: list[np.ndarray] = []
         self.n_training = 0
-        self._kinds: list[np.ndarray] = []
+        self._groups: list[arrays.HashGroups] = []
         self._grams, self._found = np.zeros_like(self._tokens), np.ones(len(self._tokens), bool)
         for length in range(1, known_order + 1):
             self._add_counts(notes.filter(pc.field("length") == length))
 
     def next_tally(self) -> tuple[np.ndarray, np.ndarray]:
-        keys, _, own, asked = self._lengthen()
-        return np.append(_EMPTY_GRAM, keys[asked]), np.append(self.in_training.sum(), own[asked])
+        grams, own, asked = self._lengthen()
+        return np.append(_EMPTY_GRAM, grams.keys[asked]), np.append(self.in_training.sum(), own[asked])
 
     def deleted_counts(self) -> Iterator[np.ndarray]:
         """The counts without those of each training token's own document."""
-        positions = np.arange(len(self.row))
-        for kinds, counts in zip(self._kinds, self.counts, strict=True):
-            ordered = np.sort(kinds << 32 | positions)
-            position = ordered & 0xFFFFFFFF
-            starts = np.flatnonzero(arrays.changes(ordered >> 32) | arrays.changes(self.row[position]))
-            repeats = np.diff(starts, append=len(position))
-            own = np.empty_like(counts)
-            own[position] = np.repeat(repeats, repeats)
+        for (_, kinds, order), counts in zip(self._groups, self.counts, strict=True):
+            starts = np.flatnonzero(arrays.changes((kinds << 32 | self.row).take(order)))
+            repeats = np.diff(starts, append=len(order))
+            starts, repeats = starts[repeats > 1], repeats[repeats > 1]
+            own = np.ones_like(counts)
+            own[order[arrays.ranges(starts, repeats)]] = np.repeat(repeats, repeats)
             yield counts - own * self.in_training
 
     def estimates(self, counts: list[np.ndarray], n_training: np.ndarray | int) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -132,22 +130,23 @@ class _Tokens:
         estimates = [count / np.maximum(context, 1) for count, context in zip(counts, contexts, strict=True)]
         return n_known * _N_OCTAVES + np.frexp(frequency)[1], estimates
 
-    def _lengthen(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    def _lengthen(self) -> tuple[arrays.HashGroups, np.ndarray, np.ndarray]:
+        """The n-grams that are one token longer, their counts here, and whether other blocks may have them."""
         self._grams = arrays.scramble(self._before(self._grams, _EMPTY_GRAM) * arrays.ODD + self._tokens) | 1
-        keys, kinds = np.unique(self._grams, return_inverse=True)
-        asked = np.zeros(len(keys), bool)
-        asked[kinds] = self._found & self._before(self._found, True)
-        return keys, kinds, np.bincount(kinds[self.in_training], minlength=len(keys)), asked
+        grams = arrays.group_hashes(self._grams)
+        asked = np.zeros(len(grams.keys), bool)
+        asked[grams.key_of] = self._found & self._before(self._found, True)
+        return grams, np.bincount(grams.key_of[self.in_training], minlength=len(grams.keys)), asked
 
     def _add_counts(self, answers: pa.Table) -> None:
-        _, kinds, counts, found = self._lengthen()
+        grams, counts, found = self._lengthen()
         asked, elsewhere = np.flatnonzero(found), read_elsewhere(answers)
         self.n_training = self.in_training.sum() + elsewhere.total[0]
         counts[asked] += elsewhere.total[1:]
         found[asked] = elsewhere.found[1:]
-        self._found = found[kinds]
-        self._kinds.append(kinds)
-        self.counts.append(counts[kinds])
+        self._found = found.take(grams.key_of)
+        self._groups.append(grams)
+        self.counts.append(counts.take(grams.key_of))
 
     def _before(self, values: np.ndarray, at_start) -> np.ndarray:
         """The value of each token's predecessor in its text."""

@@ -5,7 +5,10 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from carbonmix.llm.arrays import group_hashes
 from carbonmix.llm.blocks import Blocks, block_of
 from carbonmix.llm.counting import count_elsewhere, read_elsewhere
 from carbonmix.llm.shingles import word_hashes
@@ -44,3 +47,12 @@ def test_every_block_learns_the_counts_of_the_others(blocks, fan_in):
     totals = Counter(key for _, key, own, _, _ in rows for _ in range(own))
     assert sorted(totals.values()) == sorted(Counter(" ".join(TEXTS[1:]).lower().split()).values())
     assert all((found, total) == (totals[key] > own, totals[key] - own) for _, key, own, found, total in rows)
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(0, 40) | st.integers(2**64 - 40, 2**64 - 1) | st.integers(0, 2**64 - 1)))
+def test_hashes_are_grouped_exactly_even_if_only_their_lowest_bits_differ(hashes):
+    keys, key_of, order = group_hashes(np.array(hashes, np.uint64))
+    assert keys.tolist() == sorted(set(hashes))
+    assert keys[key_of].tolist() == hashes
+    assert order.tolist() == sorted(range(len(hashes)), key=hashes.__getitem__)
