@@ -28,6 +28,8 @@ _FURNITURE_WORDS = frozenset(
     "navigation newsletter notice pagination popup promo related replies reply share sharing sidebar signup social "
     "sponsor sponsored subscribe toolbar topbar".split()
 )
+# Words by which a header says that it is the article's, not the site's.
+_ARTICLE_WORDS = frozenset("article entry post story".split())
 # The open elements that a start tag ends, and those at which the search for them stops.
 _IMPLIED_ENDS = {
     "a": ({"a"}, _BLOCKS),
@@ -125,15 +127,21 @@ class Page(HTMLParser):
                 self.handle_endtag(element.tag)
 
     def _is_furniture(self, tag: str, attributes: dict[str, str]) -> bool:
-        marks = {tag} & _FURNITURE_TAGS
+        marks, words = {tag} & _FURNITURE_TAGS, set()
         if attributes and tag not in HEADINGS and not (self._n_open["pre"] or self._n_open["code"]):
-            names = _STATE_NAME.sub("", " ".join(attributes.get(name, "") for name in ("class", "id", "role")))
-            marks |= _FURNITURE_WORDS.intersection(map(str.lower, _NAME_WORD.findall(names)))
+            words = _name_words(" ".join(attributes.get(name, "") for name in ("class", "id", "role")))
+            marks |= words & _FURNITURE_WORDS
         if self._n_open["article"]:
             # An article's own header holds its title, and an article inside another is a comment on it.
             return bool(marks - {"header"}) or tag == "article"
+        if marks == {"header"}:
+            return not self._n_open["main"] and _ARTICLE_WORDS.isdisjoint(words | _name_words(self._current.css_class))
         return bool(marks)
 
 
+def _name_words(names: str) -> set[str]:
+    return set(map(str.lower, _NAME_WORD.findall(_STATE_NAME.sub("", names))))
+
+
 def _is_hidden(attributes: dict[str, str]) -> bool:
     return "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))

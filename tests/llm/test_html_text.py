@@ -25,6 +25,12 @@ LAYOUTS = {
     "class names": f"""<div class="cookieNotice">{C}</div><div class="page has-sidebar"><div class="post">
         <h1>Title</h1><div class="text"><p>{A}</p><div class="ad-slot">Buy now</div><p>Short.<p>{B}<p>{C}
         <form><label>Subscribe</label></form></div></div><div class="sidebar">{COMMENTS}</div></div>""",
+    "a header in the main part": f"""<header><h1>Site</h1>{MENU}</header>
+        <main><header><h1>Title</h1></header><div>{PARAGRAPHS}</div></main>""",
+    "a header in a post": f"""<div class="site-header"><h1>Site</h1>{MENU}</div>
+        <div class="post"><header><h1>Title</h1></header>{PARAGRAPHS}</div>""",
+    "a header named after the post": f"""<div>{MENU}</div><div><div class="entry-header"><h1>Title</h1></div>
+        <div class="entry-content">{PARAGRAPHS}</div></div><div class="post-comments">{COMMENTS}</div>""",
     "no hints at all": f"""<div><div>{MENU}</div><div><h1>Title</h1>{PARAGRAPHS}<div>{MENU}</div></div>
         <div><p>{prose(5, 30)}</p></div></div><div>Imprint <a href="/">Home</a></div>""",
     "table": f"<table><tr><td>{MENU}<td><h1>Title</h1>{PARAGRAPHS}<tr><td>Imprint</table>",
