@@ -23,11 +23,16 @@ _UNSEEN = frozenset(
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 # Words that mark furniture in an element's class, id or role.
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog foot footer gdpr header masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related replies reply share sharing sidebar signup social "
-    "sponsor sponsored subscribe toolbar topbar".split()
+    "ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog aside banner breadcrumb "
+    "breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies dialog disqus foot "
+    "footer gdpr header masthead menu modal nav navbar navigation newsletter notice pagination popup promo related "
+    "replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar".split()
 )
+# Headings that open reader comments. A bare "Comments" is not among them, as an article may have such a section.
+_COMMENTS_HEADING = re.compile(
+    r"\d+ (?:comments?|replies)|comments \(\d+\)|reader comments|leave a (?:comment|reply)", re.IGNORECASE
+)
+_LEAST_PROSE_CHARS = 80
 # Words by which a header says that it is the article's, not the site's.
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 # The open elements that a start tag ends, and those at which the search for them stops.
@@ -58,8 +63,20 @@ class Element:
     is_unseen: bool = False
     in_link: bool = False
     own_chars: int = 0
+    comments_follow: bool = False
     children: list["Element"] = field(default_factory=list)
 
+    @property
+    def is_prose(self) -> bool:
+        """Whether this is a paragraph too long for a byline or a caption."""
+        return self.tag == "p" and self.own_chars >= _LEAST_PROSE_CHARS
+
+    def path_to_body(self) -> list["Element"]:
+        path = [self]
+        while path[-1].parent:
+            path.append(path[-1].parent)
+        return path
+
 
 class Page(HTMLParser):
     """`elements` in page order, the body first, and the visible `pieces` of text as (block number, element, text)."""
@@ -69,6 +86,7 @@ class Page(HTMLParser):
         self.elements = [Element("body", None)]
         self.pieces: list[tuple[int, Element, str]] = []
         self._current, self._n_open, self._block = self.elements[0], Counter(), 0
+        self._has_prose_since_title = False
         # The last character flushes pending text. A tag or comment that the page leaves unfinished is dropped.
         self.feed(_LONG_NUMBER.sub(r"&#\1", html.removeprefix("\N{BYTE ORDER MARK}")) + "<")
 
@@ -96,15 +114,22 @@ class Page(HTMLParser):
         if not self._current.is_unseen:
             self._current.own_chars += len(data.strip())
             self.pieces.append((self._block, self._current, data))
+            self._watch_for_comments(self._current, data)
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Browsers take `<![` for the start of a comment, where the base class may raise."""
         return self.parse_bogus_comment(i, report)
 
+    def _watch_for_comments(self, element: Element, data: str) -> None:
+        """After the article's text, a heading that announces comments is furniture, and so are its later siblings."""
+        self._has_prose_since_title = element.tag != "h1" and (self._has_prose_since_title or element.is_prose)
+        if element.tag in HEADINGS and self._has_prose_since_title and _COMMENTS_HEADING.fullmatch(data.strip()):
+            element.is_furniture = element.parent.comments_follow = True
+
     def _open(self, tag: str, attributes: dict[str, str]) -> None:
         parent = self._current
         is_unseen = tag in _UNSEEN or bool(attributes) and _is_hidden(attributes)
-        is_furniture = self._is_furniture(tag, attributes)
+        is_furniture = parent.comments_follow or self._is_furniture(tag, attributes)
         if tag in _BLOCKS or tag in ("a", "code") or is_unseen or is_furniture or self._n_open[tag]:
             is_unseen, in_link = is_unseen or parent.is_unseen, parent.in_link or tag == "a" and "href" in attributes
             self._current = Element(tag, parent, attributes.get("class", ""), is_furniture, is_unseen, in_link)
@@ -131,6 +156,8 @@ class Page(HTMLParser):
         if attributes and tag not in HEADINGS and not (self._n_open["pre"] or self._n_open["code"]):
             words = _name_words(" ".join(attributes.get(name, "") for name in ("class", "id", "role")))
             marks |= words & _FURNITURE_WORDS
+        if tag in CONTAINERS and attributes.get("aria-hidden") == "true":
+            return True
         if self._n_open["article"]:
             # An article's own header holds its title, and an article inside another is a comment on it.
             return bool(marks - {"header"}) or tag == "article"

@@ -4,6 +4,9 @@ Every element gets a density: its characters per tag, raised where it has few li
 The content is the element whose children's densities have the largest sum. The lowest density on the path from
 there to the body is the threshold by which more of the article is added along that path, and by which boxes of
 links inside it are removed.
+
+Density cannot tell an article from a longer run of comments. So where the page's title stands in one element with
+a body of text, the largest sum is looked for inside that element.
 """
 
 import math
@@ -20,6 +23,9 @@ from carbonmix.llm.dom import CONTAINERS, TEXT_BLOCKS, Element, Page
 # On a page almost without links the formula no longer rewards long text, so at least this share is assumed.
 _LEAST_LINK_SHARE = 0.1
 _LINK_BOXES = CONTAINERS | {"ul", "ol"}
+_NEVER_AROUND_ARTICLE = frozenset({"aside", "dialog", "footer", "menu", "nav"})
+# Fewer paragraphs than this beside a title may be only its lead, unless they are declared to be the article.
+_LEAST_BODY_PARAGRAPHS = 3
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -64,6 +70,7 @@ class _Subtree:
     link_chars: int
     tags: int = 0
     link_tags: int = 0
+    n_paragraphs: int = 0
     has_title: bool = False
     has_main: bool = False
     density: float = 0.0
@@ -78,6 +85,7 @@ def _totals(elements: list[Element]) -> dict[Element, _Subtree]:
         above.link_chars += own.link_chars
         above.tags += own.tags + 1
         above.link_tags += own.link_tags + (element.tag == "a")
+        above.n_paragraphs += own.n_paragraphs + element.is_prose
         above.has_title |= own.has_title or element.tag == "h1"
         above.has_main |= own.has_main or element.tag == "main"
     return totals
@@ -88,16 +96,19 @@ def _measure(elements: list[Element]) -> dict[Element, _Subtree]:
     whole = _totals(elements)
     page = whole[elements[0]]
     link_share = max(page.link_chars / max(page.chars, 1), _LEAST_LINK_SHARE)
+    article = _titled_article(elements)
+    around_article = set(article.path_to_body() if article else elements)
 
     def wraps_page(element: Element) -> bool:
         own = whole[element]
-        return own.has_main or element.tag != "header" and own.has_title and 2 * own.chars > page.chars
-
-    left = {elements[0]: None}
-    for element in elements[1:]:
-        if element.parent in left and not element.is_unseen and (not element.is_furniture or wraps_page(element)):
-            left[element] = None
-    totals = _totals(list(left))
+        holds_most = element in around_article and own.has_title and 2 * own.chars > page.chars
+        return own.has_main or element.tag != "header" and holds_most
+
+    wrappers = {element for element in elements if element.is_furniture and wraps_page(element)}
+    totals = _totals(_without_furniture(elements, wrappers))
+    # A class such as `comments-open` or `sidebar-right` describes an article's surroundings, not the article.
+    if article and article not in totals and whole[article].chars > totals[elements[0]].chars:
+        totals = _totals(_without_furniture(elements, wrappers | around_article))
     for element, own in totals.items():
         own.density = composite_density(own.chars, own.tags, own.link_chars, own.link_tags, link_share)
         # Text that stands directly in an element counts as one more child.
@@ -107,12 +118,44 @@ def _measure(elements: list[Element]) -> dict[Element, _Subtree]:
     return totals
 
 
+def _without_furniture(elements: list[Element], spared: set[Element]) -> list[Element]:
+    left = {elements[0]: None}
+    for element in elements[1:]:
+        if element.parent in left and not element.is_unseen and (not element.is_furniture or element in spared):
+            left[element] = None
+    return list(left)
+
+
+def _titled_article(elements: list[Element]) -> Element | None:
+    """The first `article` element with a title of its own."""
+    innermost: dict[Element, Element | None] = {elements[0]: None}
+    for element in elements[1:]:
+        if element.parent in innermost and not element.is_unseen and element.tag not in _NEVER_AROUND_ARTICLE:
+            innermost[element] = element if element.tag == "article" else innermost[element.parent]
+            if element.tag == "h1" and innermost[element]:
+                return innermost[element]
+    return None
+
+
+def _candidates(totals: dict[Element, _Subtree]) -> list[Element]:
+    """The smallest subtrees that hold a title together with a body of text, or else the whole page."""
+
+    def holds_article(element: Element) -> bool:
+        least = 1 if element.tag in ("article", "main") else _LEAST_BODY_PARAGRAPHS
+        return totals[element].has_title and totals[element].n_paragraphs >= least
+
+    holders = set(filter(holds_article, totals))
+    smallest, inside = holders - {element.parent for element in holders}, {}
+    for element in totals:
+        if element in smallest or element.parent in inside:
+            inside[element] = None
+    return list(inside or totals)
+
+
 def _content(elements: list[Element], totals: dict[Element, _Subtree]) -> set[Element]:
-    path = [max(totals, key=lambda element: totals[element].density_sum)]
+    path = max(_candidates(totals), key=lambda element: totals[element].density_sum).path_to_body()
     if not totals[path[0]].density_sum:
         return set()
-    while path[-1].parent:
-        path.append(path[-1].parent)
     threshold = min(totals[element].density for element in path)
 
     # The densest subtree may be just a list, a table or a section of the article.

@@ -38,6 +38,20 @@ LAYOUTS = {
         <section><p>{B}<p>{C}</section></div>""",
     "wrapped in a form": f"<form><div>{MENU}</div><div><h1>Title</h1>{PARAGRAPHS}</div></form>",
     "a long list": f"<div>{MENU}</div><div><h1>Title</h1>{A}<p>Short.</p><ol><li>{B}<li>{C}</ol></div>",
+    "longer text after the article": f"<article><h1>Title</h1>{PARAGRAPHS}</article><div class=x>{COMMENTS}</div>",
+    "longer text before the main part": f"<div class=x>{COMMENTS}</div><main><h1>Title</h1>{PARAGRAPHS}</main>",
+    "longer text and no hints": f"<div class=x><h1>Title</h1>{PARAGRAPHS}</div><div class=y>{COMMENTS}</div>",
+    "an article open for comments": f"""<header><h1>Site</h1></header><div>Imprint</div>
+        <article class="post comments-open"><h1>Title</h1>{PARAGRAPHS}</article><div id=comments>{COMMENTS}</div>""",
+    "a layout named after its sidebar": f"""<aside><article><h1>Teaser</h1>{COMMENTS}</article></aside>
+        <div class="sidebar-right"><article><h1>Title</h1>{PARAGRAPHS}</article></div>""",
+    "an article in an article": f"""<article><article><h1>Title</h1>{PARAGRAPHS}</article>
+        <article>{COMMENTS}</article></article>""",
+    "teasers with titles": f"""<div class="related"><article><h1>Teaser</h1><p>{A}</article></div>
+        <div><h1>Title</h1>{PARAGRAPHS}</div>""",
+    "comments under a heading": f"<div><h1>Title</h1>{PARAGRAPHS}<h3>5 Comments</h3>{COMMENTS}<div>{A}</div></div>",
+    "notices in the article": f"""<article><h1>Title</h1><div role="alert">We use cookies</div>{PARAGRAPHS}</p>
+        <ins class="adsbygoogle">Buy now</ins><div aria-hidden="true">Sign in</div></article>""",
     "bare": f"<h1>Title</h2>{PARAGRAPHS}<p hidden>unseen</p><!-- unfinished <p>comment",
 }
 
@@ -64,6 +78,15 @@ def test_blocks_references_and_white_space(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize("blocks", [("Title", "3 comments", A, "More", B), ("Title", "Syntax", A, "Comments", B)])
+def test_a_count_above_the_text_and_a_section_on_comments_do_not_end_the_article(blocks):
+    assert main_text("<div><h1>{}</h1><h2>{}</h2><p>{}<h2>{}</h2><p>{}</div>".format(*blocks)) == "\n\n".join(blocks)
+
+
+def test_a_lead_beside_the_title_does_not_displace_the_body():
+    assert main_text(f"<div class=x><h1>Title</h1><p>{prose(4, 30)}</div><div class=y>{PARAGRAPHS}</div>").endswith(C)
+
+
 def test_the_density_follows_its_formula_and_falls_with_links():
     base = math.log(200 / 160 * 40 + 0.25 * 200 + math.e)
     assert composite_density(200, 4, 40, 2, 0.25) == pytest.approx(50 * math.log(10) / math.log(base))
