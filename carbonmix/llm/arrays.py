@@ -6,6 +6,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 
 # The constants of the SplitMix64 generator.
@@ -32,6 +33,13 @@ def owners_of(sizes: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(sizes)), sizes)
 
 
+def sums_of(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The sum of each sequence of integers; 0 for an empty one."""
+    sums = np.zeros(len(sizes), np.int64)
+    sums[sizes > 0] = np.add.reduceat(values, starts_of(sizes)[sizes > 0], dtype=np.int64)
+    return sums
+
+
 def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """`range(start, start + size)` for every start and size, end to end."""
     return np.repeat(starts - starts_of(sizes), sizes) + np.arange(sizes.sum())
@@ -90,6 +98,26 @@ def utf8_texts(texts: pa.Array | pa.ChunkedArray) -> tuple[list[bytes], np.ndarr
     return encoded, np.fromiter(map(len, encoded), np.int64, len(encoded))
 
 
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of the texts laid end to end, none for a null, and the edges between them, both ends included."""
+    whole = texts.cast(pa.large_binary()).fill_null(b"")
+    _, offsets, data = whole.buffers()
+    edges = np.frombuffer(offsets, np.int64)[whole.offset :][: len(whole) + 1]
+    return np.frombuffer(data, np.uint8)[edges[0] : edges[-1]], edges - edges[0]
+
+
+def as_texts(data: np.ndarray, edges: np.ndarray) -> pa.Array:
+    """The inverse of `text_bytes`, for any edges that lie between characters. Nothing is copied."""
+    return pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(data))
+
+
+def text_slices(batches: Iterator[pa.RecordBatch], n_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Cuts batches into slices whose `text` has at most `n_bytes` and one more row."""
+    for batch in batches:
+        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
+        yield from (batch[rows] for rows in equal_stretches(starts_of(sizes) // n_bytes))
+
+
 def as_lists(values: np.ndarray | pa.Array, sizes: np.ndarray) -> pa.ListArray:
     """The sequences as an Arrow column of lists."""
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), values)

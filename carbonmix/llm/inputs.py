@@ -1,10 +1,18 @@
-"""Readers for a folder that holds a corpus as `<name>.parquet`."""
+"""Readers for a folder that holds a corpus as `<name>.parquet`, and for the files of tokenizers."""
 
+import os
+
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
+from carbonmix.sources.files import broadcast_file
+
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 PAGES = "page_id long, url string, html string"
 BENCHMARK = "item_id long, text string"
+EMBEDDINGS = "vec_id long, embedding array<double>"
+
+MAX_TOKENIZER_BYTES = 64 << 20
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,3 +28,17 @@ def pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test items that must not be trained on."""
     return spark.read.schema(BENCHMARK).parquet(f"{data_dir}/benchmark.parquet")
+
+
+def embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vectors, stored in single or double precision."""
+    return spark.read.schema(EMBEDDINGS).parquet(f"{data_dir}/embeddings.parquet")
+
+
+def tokenizer_file(spark: SparkSession, path: str | None, default_name: str) -> Broadcast:
+    """Shares the file at `path` with the executors, or else that of the default name in the folder `TOKENIZER_DIR`."""
+    if path is None:
+        if "TOKENIZER_DIR" not in os.environ:
+            raise ValueError(f"Pass the tokenizer's path, or set TOKENIZER_DIR to the folder that holds {default_name}")
+        path = "file://" + os.path.abspath(os.path.join(os.environ["TOKENIZER_DIR"], default_name))
+    return broadcast_file(spark, path, MAX_TOKENIZER_BYTES)
