@@ -3,12 +3,15 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carbonmix.functions.expressions import constant
 from carbonmix.llm import inputs
+from carbonmix.llm.alignment import align_tokens, count_links, score_links
 from carbonmix.llm.decontamination import find_leaks, flag_contaminated
 from carbonmix.llm.html_text import extract_text
 from carbonmix.llm.language_model import score_documents
 from carbonmix.llm.license_scan import scan_licenses, train_classifier
 from carbonmix.llm.license_texts import labelled_paragraphs
+from carbonmix.llm.line_dedup import dedup_lines
 from carbonmix.llm.markov import labelled_strings, train_markov_pair
 from carbonmix.llm.mixing import mix_sources
 from carbonmix.llm.quality import judge_quality
@@ -16,6 +19,9 @@ from carbonmix.llm.repeats import remove_repeats
 from carbonmix.llm.secret_scan import MASK, PATTERN_KINDS, masked_stretches, scan_secrets, secret_spans
 from carbonmix.llm.similarity import link_similar
 from carbonmix.llm.token_counts import apply_edits, index_tokens, load_vocabulary
+from carbonmix.llm.tokenizer_pair import load_tokenizers
+from carbonmix.llm.whitening import fit_whitening, on_grid, usable_vectors, with_exact_deviation
+from carbonmix.sources.files import materialize, scratch_space
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,3 +110,43 @@ def lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each page."""
     return extract_text(inputs.pages(spark, data_dir))
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's tokens under two tokenizers group and link, and how usual its links are in the corpus."""
+    sizes = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "links", "n_links": "links"}
+    digests = align_tokens(inputs.documents(spark, data_dir), load_tokenizers(spark)).select(
+        "doc_id",
+        "links",
+        *(F.size(column).cast("long").alias(name) for name, column in (sizes | {"n_overlaps": "overlap_a"}).items()),
+        F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("").alias("groups_sha256"),
+    )
+    with scratch_space(spark) as keep:
+        aligned = keep(digests)
+        scored = score_links(aligned, count_links(aligned))
+        return materialize(scored.select("doc_id", *sizes, "n_best", "count_sum", "groups_sha256", "n_overlaps"))
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines of 40 or more characters each document loses to five that share them, and a digest of the rest."""
+    return dedup_lines(inputs.documents(spark, data_dir), min_chars=40, min_documents=5).select(
+        "doc_id", "n_lines", F.size("dropped").cast("long").alias("n_dropped"), F.sha2("text", 256).alias("kept_sha256")
+    )
+
+
+def embedding_whitening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's first 16 whitened components, on a grid of 1/64 and fitted to every distinct vector once."""
+    rows = usable_vectors(on_grid(inputs.embeddings(spark, data_dir), steps=64, shift=1_000_000))
+    with scratch_space(spark) as keep:
+        distinct = keep(rows.select("embedding").distinct())
+        whitening = fit_whitening(distinct, n_components=16)
+        whitened, error = whitening.apply(with_exact_deviation(rows, distinct)), whitening.identity_error(distinct)
+    return whitened.select("*", F.posexplode("embedding").alias("index", "whitened")).select(
+        "vec_id",
+        (F.col("index") + 1).alias("component"),
+        "n",
+        "deviation",
+        "whitened",
+        F.get(constant(whitening.explained.tolist(), "array<double>"), "index").alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )

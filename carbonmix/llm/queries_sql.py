@@ -51,3 +51,21 @@ SELECT doc_id, len(own) AS n_shingles,
     (SELECT count(*) FROM links WHERE links.doc_id = sets.doc_id) AS n_links
 FROM sets
 """
+
+TEXTS_WITHOUT_COMMON_LINES = rf"""
+WITH texts AS (
+    SELECT doc_id, split(coalesce(text, ''), chr(10)) AS own, split({_LOWER_TEXT}, chr(10)) AS lowered FROM documents
+),
+lines AS (
+    SELECT doc_id, unnest(own) AS line, generate_subscripts(own, 1) AS number,
+        regexp_replace(unnest(lowered), '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') AS key
+    FROM texts
+),
+judged AS (
+    SELECT *, length(key) >= 40 AND count(DISTINCT doc_id) OVER same >= 5 AND doc_id < max(doc_id) OVER same AS lost
+    FROM lines WINDOW same AS (PARTITION BY key)
+)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (lost) AS n_dropped,
+    sha256(coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (NOT lost), '')) AS kept_sha256
+FROM judged GROUP BY doc_id
+"""

@@ -49,8 +49,9 @@ def test_empty_tables_give_empty_results_of_the_same_shape(spark, tmp_path, resu
     [
         (queries.suffix_array_dedup, queries_sql.BYTES_WITHOUT_REPEATS),
         (queries.jaccard_join, queries_sql.NEAR_DUPLICATE_COMPONENTS),
+        (queries.line_dedup, queries_sql.TEXTS_WITHOUT_COMMON_LINES),
     ],
-    ids=["repeats", "components"],
+    ids=["repeats", "components", "lines"],
 )
 def test_the_exact_queries_match_their_sql(result, small_data_dir, query, sql):
     with duckdb.connect() as database:
