@@ -4,10 +4,13 @@ Variants keep what a fixed schema would lose: `150` differs from `"150"`, and an
 key. An absent key is a SQL null throughout.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from carbonmix.functions.expressions import evaluate_once
+from carbonmix.functions.json_limits import SHORTEST_REFUSED, within_limits
 from carbonmix.functions.numbers import text_to_double
 
 _STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -16,56 +19,44 @@ _STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 _BLANKS = ("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
 
 
-# A string, a number, or else a bracket or whatever lies between those.
-JSON_TOKEN = r"""(?s)"(?:[^"\\]++|\\.)*+"?|-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?|[^"\[\]{}\d-]++|."""
-
-# The JVM's parser refuses 1,000 levels of nesting or digits, and keys of 50,000 characters. A text that it refuses
-# and that is long enough for that is therefore rearranged. Long numbers are rounded to doubles. Long keys, and the
-# values at every 500th level, move behind the hash, where their syntax is still checked.
-_LIMIT = 500
-_SEALED = r"""concat('[', CASE
-    WHEN octet_length({text}) < 2 * {limit} OR json_array_length(concat('[', {text}, ']')) IS NOT NULL
-    THEN concat({text}, ',', xxhash64({text}))
-    ELSE transform(array(regexp_extract_all({text}, r'{token}', 0)), tokens -> aggregate(
-        sequence(0, int(log2(size(tokens)))),
-        transform(tokens, token -> int(token IN ('[', '{{')) - int(token IN (']', '}}'))),
-        (sums, pass) -> transform(sums, (own, i) -> own + zeroifnull(get(sums, i - shiftleft(1, pass)))),
-        depths -> concat_ws('', sort_array(array_append(flatten(transform(tokens, (token, i) -> CASE
-            WHEN token IN ('[', '{{') AND depths[i] % {limit} = 0
-            THEN array(struct((depths[i] - 1) div {limit}, +i, '[]'), struct(depths[i] div {limit}, +i, ',' || token))
-            WHEN token IN (']', '}}') THEN array(struct((depths[i] + 1) div {limit}, +i, concat(token)))
-            WHEN length(token) > {limit} AND token RLIKE '^[0-9-]'
-            THEN array(struct(depths[i] div {limit}, +i, ' ' || replace(double(token), 'Infinity', '1e999') || ' '))
-            WHEN length(token) > {limit} AND startswith(token, '"') AND get(tokens, i + 1) RLIKE r'^\s*:'
-            THEN array(struct(depths[i] div {limit}, +i, '"' || md5(token) || '"'), struct(1L, -1, ',' || token))
-            ELSE array(struct(depths[i] div {limit}, +i, concat(token)))
-        END)), struct(0L, size(tokens), ',' || xxhash64({text})))).col3)))[0]
-    END, ']')"""
-
-
-def _sealed(column: str) -> Column:
-    """`[<text>,<hash of text>]`, within the parser's limits.
-
-    Spark's parsers stop after the first value and ignore what follows it. The hash comes out as the second
-    element only if the text was exactly one value.
-    """
-    return F.expr(_SEALED.format(text=column, limit=_LIMIT, token=JSON_TOKEN))
-
-
 def is_json(column: str) -> Column:
     """Whether the column's text is one valid JSON value. Never null."""
-    elements = F.from_json(_sealed(column), "array<string>", _STRICT_SYNTAX)
-    return F.equal_null(F.get(elements, 1), F.xxhash64(column).cast("string"))
+    return _read_sealed(
+        column,
+        "array<string>",
+        lambda text: F.from_json(text, "array<string>", _STRICT_SYNTAX),
+        lambda elements: F.equal_null(F.get(elements, 1), F.xxhash64(column).cast("string")),
+    )
 
 
 def parse_document(column: str) -> Column:
     """The column's text parsed, to be read with `value_at`; null unless it is one valid JSON value."""
-    return evaluate_once(
-        F.try_parse_json(_sealed(column)),
+    return _read_sealed(
+        column,
+        "variant",
+        F.try_parse_json,
         lambda parsed: F.when(F.try_variant_get(parsed, "$[1]", "bigint") == F.xxhash64(column), parsed),
     )
 
 
+def _read_sealed(
+    column: str, data_type: str, parse: Callable[[Column], Column], finish: Callable[[Column], Column]
+) -> Column:
+    """`finish(parse("[<text>,<hash of text>]"))`, read a second time only if the parser's limits may be at fault.
+
+    Spark's parsers stop after the first value and ignore what follows it. The hash comes out as the second
+    element only if the text was exactly one value.
+    """
+    as_sent = F.expr(f"concat('[', {column}, ',', xxhash64({column}), ']')")
+    rearranged = F.expr(f"concat('[', {within_limits(column, f'xxhash64({column})')}, ']')")
+
+    def attempt(parsed: Column, is_second: Column) -> Column:
+        is_due = F.isnull(parsed) & (~is_second | (F.octet_length(column) >= SHORTEST_REFUSED))
+        return F.when(is_due, parse(F.when(is_second, rearranged).otherwise(as_sent))).otherwise(parsed)
+
+    return F.aggregate(F.expr("array(false, true)"), F.lit(None).cast(data_type), attempt, finish)
+
+
 def value_at(document: Column | str, path: str, data_type: str = "variant") -> Column:
     """The value at a path such as `$.data[0]`; null if it is absent or does not have the given shape."""
     return F.try_variant_get(document, path.replace("$", "$[0]", 1), data_type)
@@ -81,13 +72,17 @@ def is_blank(value: Column) -> Column:
     return F.isnull(value) | F.to_json(value).isin(*_BLANKS)
 
 
-def type_of(value: Column) -> Column:
-    """`null` (also when absent), `string`, `boolean`, `container` or `number`."""
+def type_of(value: Column, text: Column | None = None, number: Column | None = None) -> Column:
+    """`null` (also when absent), `string`, `boolean`, `container` or `number`.
+
+    Each look into a variant is slow, so pass the value `as_text` and `as_number` if these are columns already.
+    """
+    text, number = as_text(value) if text is None else text, as_number(value) if number is None else number
     return (
         F.when(F.isnull(value) | F.is_variant_null(value), "null")
-        .when(_is_text(value), "string")
-        .when(F.isnull(F.try_variant_get(value, "$", "double")), "container")
-        .when(F.try_variant_get(value, "$", "string").isin("true", "false"), "boolean")
+        .when(F.isnotnull(text), "string")
+        .when(F.isnull(number), "container")
+        .when(number.isin(0, 1) & F.to_json(value).isin("true", "false"), "boolean")
         .otherwise("number")
     )
 
@@ -97,9 +92,9 @@ def as_text(value: Column) -> Column:
     return F.try_variant_get(value, "$", "binary").cast("string")
 
 
-def as_number(value: Column) -> Column:
-    """A JSON number, or 1 or 0 for a boolean; null for every other type."""
-    return F.when(~_is_text(value), F.try_variant_get(value, "$", "double"))
+def as_number(value: Column, text: Column | None = None) -> Column:
+    """A JSON number, or 1 or 0 for a boolean; null for every other type. `text` is as for `type_of`."""
+    return F.when(F.isnull(as_text(value) if text is None else text), F.try_variant_get(value, "$", "double"))
 
 
 def coerce_number(value: Column) -> Column:

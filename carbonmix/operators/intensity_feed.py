@@ -59,13 +59,15 @@ def resolve_intensity(scanned: DataFrame) -> DataFrame:
     source = F.when(json.is_blank(F.col("actual")), "forecast").otherwise("actual")
     taken_from, value = F.col("taken_from"), F.col("value")
     taken = F.when(taken_from == "actual", F.col("actual")).when(taken_from == "forecast", F.col("forecast"))
-    described = {
-        "value_type": F.when(decoded, json.type_of(value)),
-        "value_number": json.as_number(value),
-        "value_text": json.as_text(value),
-    }
-    chosen = scanned.withColumn("taken_from", F.when(decoded, source)).withColumn("value", taken)
-    return chosen.withColumns(described).drop("value")
+    text, number = F.col("value_text"), F.col("value_number")
+    return (
+        scanned.withColumn("taken_from", F.when(decoded, source))
+        .withColumn("value", taken)
+        .withColumn("value_text", json.as_text(value))
+        .withColumn("value_number", json.as_number(value, text))
+        .withColumn("value_type", F.when(decoded, json.type_of(value, text, number)))
+        .drop("value")
+    )
 
 
 def parse_window(scanned: DataFrame) -> DataFrame:

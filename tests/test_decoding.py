@@ -123,6 +123,8 @@ def test_members_beyond_the_parsers_limits_neither_fail_a_poll_nor_hide_bad_synt
         '"x":' + "[" * 1500 + "]" * 1499: "malformed",
         '"x":0' + "7" * 1100: "malformed",
         '"\\q' + "k" * 50_001 + '":1': "malformed",
+        '"x":"' + "a" * 999_998 + "\\u00e9" + "a" * 19_100_000 + '"': None,
+        '"x":"' + "a" * 20_000_001 + '\\q"': "malformed",
     }
     rows = [(n, 1, at(0), f"{{{extra},{intensity_body(0, 42)[1:]}") for n, extra in enumerate(extras)]
     values = rows_of(decoded.intensity_values(polls(spark, *rows)), "poll_id", "error", "value_number")
