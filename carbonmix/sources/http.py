@@ -1,12 +1,15 @@
 """Fetches the feeds of many areas over HTTP from the executors, recording every attempt."""
 
 import json
+import re
 import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
+from http import HTTPStatus
 from http.client import HTTPException
 from itertools import chain
 
@@ -18,6 +21,9 @@ from pyspark.sql.types import StructType
 
 from carbonmix.operators.responses import FIRST_ERROR_STATUS, RetryPolicy
 from carbonmix.schemas import FEED_RESPONSES, FEEDS
+from carbonmix.sources.rate_limit import HostBudget, Pacer
+
+_STRING_OR_BRACKET = re.compile(r"""("(?:[^"\\]++|\\.)*+"?|[\[\]{}])""", re.DOTALL)
 
 
 def http_get(url: str, timeout_s: float) -> tuple[int, str]:
@@ -34,13 +40,18 @@ def http_get(url: str, timeout_s: float) -> tuple[int, str]:
 
 @dataclass(frozen=True)
 class FeedClient:
-    """How feeds are fetched. At most `tasks` times `threads_per_task` requests are open at once."""
+    """How feeds are fetched. At most `tasks` times `threads_per_task` requests are open at once.
+
+    With a `budget`, no host gets more requests per second than that, from all tasks together.
+    """
 
     policy: RetryPolicy = RetryPolicy()
     tasks: int | None = None
     threads_per_task: int = 16
     get: Callable[[str, float], tuple[int, str]] = http_get
     sleep: Callable[[float], None] = time.sleep
+    clock: Callable[[], float] = time.time
+    budget: HostBudget | None = None
 
     def request_feeds(self, areas: DataFrame, poll_id: int, recording: DataFrame | None = None) -> DataFrame:
         """Asks `<feed_url>/<feed>` for both feeds of every area; one feed response per attempt.
@@ -52,9 +63,10 @@ class FeedClient:
         arrow_schema = to_arrow_schema(schema)
 
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            attempt = partial(self.attempt, pacer=self.budget and Pacer(self.budget, self.clock, self.sleep))
             with ThreadPoolExecutor(self.threads_per_task) as threads:
                 for batch in batches:
-                    attempts = chain.from_iterable(threads.map(self.attempt, batch.to_pylist()))
+                    attempts = chain.from_iterable(threads.map(attempt, batch.to_pylist()))
                     yield pa.RecordBatch.from_pylist(list(attempts), arrow_schema)
 
         requests = areas.select(
@@ -63,28 +75,33 @@ class FeedClient:
         tasks = self.tasks or areas.sparkSession.sparkContext.defaultParallelism
         if recording is not None:
             requests = requests.join(recording, ["feed_url", "feed"], "left")
-        return requests.repartition(tasks, "area_id").mapInArrow(fetch, schema)
+        dealt = self.budget.deal(requests, tasks) if self.budget else requests.repartition(tasks, "area_id")
+        return dealt.mapInArrow(fetch, schema)
 
-    def attempt(self, request: dict) -> list[dict]:
+    def attempt(self, request: dict, pacer: Pacer | None = None) -> list[dict]:
         """The attempts of one request, up to its first success. `response_id` numbers them."""
-        attempts = []
-        for number, answer in enumerate(self._replay(request) if "answers" in request else self._ask(request), start=1):
+        attempts, answers = [], self._replay(request) if "answers" in request else self._ask(request, pacer)
+        for number, answer in enumerate(answers, start=1):
             attempts.append(request | answer | {"response_id": number})
             if _succeeded(answer):
                 break
         return attempts
 
-    def _ask(self, request: dict) -> Iterator[dict]:
+    def _ask(self, request: dict, pacer: Pacer | None) -> Iterator[dict]:
         url = f"{(request['feed_url'] or '').rstrip('/')}/{request['feed']}"
         for wait_s in self.policy.waits_s:
             if wait_s:
                 self.sleep(wait_s)
-            requested_at, started = time.time_ns() // 1000, time.monotonic()
+            if pacer:
+                pacer.wait_for_turn(request["host"], request["lane"])
+            requested_at, started = round(self.clock() * 1_000_000), time.monotonic()
             try:
                 status, body = self.get(url, self.policy.timeout_s)
                 answer = {"http_status": status, "body": body}
             except (OSError, HTTPException, ValueError) as error:
                 answer = {"transport_error": f"{type(error).__name__}: {error}"}
+            if pacer and answer.get("http_status") == HTTPStatus.TOO_MANY_REQUESTS:
+                pacer.hold_back(request["host"], request["lane"], self.policy.first_wait_s)
             yield answer | {"requested_at": requested_at, "elapsed_ms": int((time.monotonic() - started) * 1000)}
 
     def _replay(self, request: dict) -> Iterator[dict]:
@@ -112,16 +129,32 @@ def as_recording(answers: DataFrame, policy: RetryPolicy = RetryPolicy()) -> Dat
     )
 
 
-def _succeeded(answer: dict) -> bool:
-    status = answer.get("http_status")
-    if status is None or status >= FIRST_ERROR_STATUS:
-        return False
+def is_json_text(text: str) -> bool:
+    """Whether the text is one JSON value, nested to any depth.
+
+    Each array or object is checked when it closes, with those inside it emptied, so the parser never descends.
+    """
+    levels = [[]]
+    for token in _STRING_OR_BRACKET.split(text):
+        if token in ("[", "{"):
+            levels.append([])
+        levels[-1].append(token)
+        if token in ("]", "}"):
+            if not _is_flat_json("".join(levels.pop())):
+                return False
+            levels[-1].append("[]")
+    return len(levels) == 1 and _is_flat_json("".join(levels[0]))
+
+
+def _is_flat_json(text: str) -> bool:
     try:
         # `int` rejects the NaN and Infinity tokens, which are not JSON, and `str` takes any number of digits.
-        json.loads(answer["body"] or "", parse_constant=int, parse_int=str)
-    except RecursionError:
-        # Too deep to be checked here; the load, which reads any depth, will judge it.
-        return True
+        json.loads(text, parse_constant=int, parse_int=str)
     except ValueError:
         return False
     return True
+
+
+def _succeeded(answer: dict) -> bool:
+    status = answer.get("http_status")
+    return status is not None and status < FIRST_ERROR_STATUS and is_json_text(answer["body"] or "")

@@ -1,16 +1,22 @@
 """Fetching feeds, with the network replaced. All addresses and answers are made up."""
 
 import io
+import json
+import threading
 import urllib.error
 import urllib.request
 import urllib.response
+from itertools import pairwise
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from carbonmix import schemas
 from carbonmix.jobs.ingest import load_live_feeds
 from carbonmix.sources import landing
-from carbonmix.sources.http import FeedClient, as_recording, http_get
+from carbonmix.sources.http import FeedClient, as_recording, http_get, is_json_text
+from carbonmix.sources.rate_limit import HostBudget, Pacer
 from tests.builders import at, frame, generation_body, intensity_body
 from tests.compare import rows_of
 
@@ -22,6 +28,8 @@ from tests.compare import rows_of
         ([(200, "NaN"), (200, "{}")], [2]),
         ([TimeoutError(), (503, "{}"), (200, "{}")], [2, 4]),
         ([(404, ""), (200, ""), (200, "<html>")], [2, 4]),
+        ([(200, '{"a":[' * 50_000 + "]}" * 49_999)] * 3, [2, 4]),
+        ([(200, '{"a":[' * 50_000 + "]}" * 50_000)], []),
     ],
 )
 def test_a_request_is_tried_three_times_with_doubling_waits(answers, waits):
@@ -39,6 +47,47 @@ def test_a_request_is_tried_three_times_with_doubling_waits(answers, waits):
     assert (len(attempts), slept, pending) == (len(answers), waits, [])
 
 
+@settings(max_examples=1500, deadline=None)
+@given(st.lists(st.sampled_from([*'[]{},:" 1\\', '"]"', '"a":', "[1]", '{"a":', "null"]), max_size=7).map("".join))
+def test_the_json_check_agrees_with_the_parser(text):
+    try:
+        json.loads(text)
+    except ValueError:
+        assert not is_json_text(text)
+    else:
+        assert is_json_text(text)
+
+
+def test_a_hosts_budget_holds_across_tasks_threads_and_retries(spark):
+    """Each thread has a clock of its own, which only sleeping moves."""
+
+    def clock():
+        return getattr(threading.current_thread(), "made_up_time", 0.0)
+
+    def sleep(seconds):
+        threading.current_thread().made_up_time = clock() + seconds
+
+    def get(url, timeout_s):
+        return 503 if "/7/" in url else 200, "{}"
+
+    hosts = dict(enumerate(["quiet.example"] * 3 + ["busy.example", "BUSY.example", "busy.example:8443"] * 19))
+    areas = frame(spark, schemas.AREAS, [(area, None, None, f"https://{host}/{area}") for area, host in hosts.items()])
+    client = FeedClient(tasks=5, get=get, sleep=sleep, clock=clock, budget=HostBudget(per_second=8, lanes=3))
+    sent = rows_of(client.request_feeds(areas, 1).selectExpr("unix_millis(requested_at)", "area_id"))
+    busy, quiet = ([ms for ms, area in sent if (area >= 3) == is_busy] for is_busy in (True, False))
+    assert len(busy) == 2 * 57 + 4 and min(later - earlier for earlier, later in pairwise(busy)) == 125
+    assert len(quiet) == 6 and max(quiet) < 6 * 3 * 125
+
+
+def test_a_lane_pauses_after_too_many_requests():
+    slept, answers = [], [(429, "{}"), (200, "{}"), (200, "{}")]
+    pacer = Pacer(HostBudget(per_second=10, lanes=1), lambda: 0.0, slept.append)
+    client = FeedClient(get=lambda url, timeout_s: answers.pop(0), sleep=lambda seconds: None)
+    for _ in range(2):
+        client.attempt({"feed_url": "https://feed.example", "feed": "intensity", "host": "feed", "lane": 0}, pacer)
+    assert slept == [0, 2, 2.1]
+
+
 def test_get_returns_error_pages_and_refuses_other_schemes(monkeypatch):
     def urlopen(url, timeout):
         if url.endswith("busy"):
