@@ -7,11 +7,13 @@ import os
 import time
 import uuid
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
 from carbonmix.functions.clock import add_hours
 from carbonmix.jobs import forecasting, ingest, reporting, store_views, upkeep
+from carbonmix.jobs.bucketed_history import BucketedHistory
 from carbonmix.models.baselines import SeasonalNaive
 from carbonmix.models.contexts import HORIZON_HOURS, holdout_origin
 from carbonmix.models.daily_pattern import daily_pattern_forecaster
@@ -23,6 +25,7 @@ from carbonmix.session import build_session
 from carbonmix.sources import inputs, landing
 from carbonmix.sources.database_table import Database
 from carbonmix.sources.http import FeedClient
+from carbonmix.sources.rate_limit import HostBudget
 from carbonmix.sources.store import (
     DAILY_SUMMARY,
     FEED_ATTEMPTS,
@@ -32,10 +35,12 @@ from carbonmix.sources.store import (
     ParquetStore,
     open_store,
 )
+from carbonmix.streaming.backlog import MAX_POLLS_PER_LOAD, load_backlog
 from carbonmix.streaming.forecast import ForecastErrorStream, ForecastStream, arrivals
 from carbonmix.streaming.ingest import IngestStream
 from carbonmix.streaming.job import DEFAULT_CADENCE, StreamJob
 from carbonmix.streaming.monitors import IncidentStream, TileStream
+from carbonmix.streaming.service import ForecastService
 
 log = logging.getLogger(__name__)
 
@@ -66,18 +71,19 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the poll files that have landed since the last run."""
-    store, route = open_store(spark, args.store), uuid.uuid5(uuid.NAMESPACE_URL, f"{args.landing} {args.store}").hex
-    store.ensure_tables()
+    store = open_store(spark, args.store, args.name)
+    route = uuid.uuid5(uuid.NAMESPACE_URL, f"{args.landing} {args.store}").hex
     # A database has no folder for the progress, so it lies beside the files, under a name that readers skip.
     in_store = isinstance(store, ParquetStore)
     progress = store.checkpoint(f"landing_{route}") if in_store else f"{args.landing}/_progress_{route}"
-    job = IngestStream(store, progress, _options(spark, args))
-    job.wait_for(job.catch_up(landing.stream_lines(spark, args.landing)))
+    load_backlog(_landed(spark, args), store, progress, _options(spark, args), args.max_polls)
 
 
 def _poll(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fetch both feeds of every watched area, then land and load the polls."""
-    _load_live(spark, inputs.areas(spark, args.data).where("is_watched"), FeedClient(tasks=args.tasks), args)
+    budget = HostBudget(args.requests_per_second) if args.requests_per_second else None
+    client = FeedClient(tasks=args.tasks, budget=budget)
+    _load_live(spark, inputs.areas(spark, args.data).where("is_watched"), client, args)
 
 
 def _poll_one(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -88,65 +94,96 @@ def _poll_one(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stream_ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep loading poll files as they land."""
-    job = IngestStream(open_store(spark, args.store), args.checkpoint, _options(spark, args))
-    _follow(job, landing.stream_lines(spark, args.landing), args)
+    job = IngestStream(open_store(spark, args.store, args.name), args.checkpoint, _options(spark, args))
+    _follow(job, _landed(spark, args), args)
+
+
+def _serve(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish the views, keep loading poll files as they land, and forecast from every new hour."""
+    store = _parquet_store(spark, args)
+    store_views.publish_store_views(store)
+    service = ForecastService(store, _forecaster(spark, args.model), _options(spark, args))
+    if args.once:
+        service.forecasts.wait_for(service.catch_up(_landed(spark, args)))
+        return
+    queries = service.start(_landed(spark, args), args.every)
+    try:
+        spark.streams.awaitAnyTermination()
+    finally:
+        for query in queries:
+            query.stop()
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fill the hours that the store lacks from staged readings."""
-    table = open_store(spark, args.store).telemetry
+    table = open_store(spark, args.store, args.name).telemetry
     log.info("Appended %d rows", upkeep.append_telemetry(inputs.staged_readings(spark, args.data), table).n_rows)
 
 
 def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Replace unsound stored values with those of sound staged readings."""
-    table = ParquetStore(spark, args.store).telemetry
-    written = upkeep.repair_invalid_hours(inputs.staged_readings(spark, args.data), table)
-    log.info("Rewrote %d days", len(written.days))
+    """Print the SQL statement that replaces unsound stored values with those of sound staged readings."""
+    store, staged = _parquet_store(spark, args), inputs.staged_readings(spark, args.data)
+    repair = upkeep.plan_repair(staged, store.telemetry, f"{store.root}/repairs/{uuid.uuid4().hex}")
+    log.info("%d rows on %d days can be repaired; nothing has been changed yet", repair.n_rows, len(repair.days))
+    print(repair.statement)
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy the telemetry to another store, with one row per area and hour."""
-    source, target = ParquetStore(spark, args.store), ParquetStore(spark, args.target_store)
+    source, target = _parquet_store(spark, args), ParquetStore(spark, args.target_store)
     written = upkeep.compact_telemetry(source.telemetry, target.telemetry, target.table(REMOVED_TELEMETRY), args.days)
     log.info("Wrote %d rows", written.n_rows)
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the store's reporting views for other sessions."""
-    store_views.publish_store_views(ParquetStore(spark, args.store))
+    store_views.publish_store_views(_parquet_store(spark, args))
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Query the store's published views."""
-    store_views.attach_store_views(spark, args.store)
-    _deliver(spark.sql(args.query), args)
+    """Run a SQL statement on the store's tables and published views."""
+    session = spark.newSession()
+    store = _parquet_store(session, args)
+    for table in (store.telemetry, store.run_log, store.predictions):
+        table.create_if_absent()
+    session.catalog.setCurrentDatabase(store.database)
+    with suppress(FileNotFoundError):
+        store_views.attach_store_views(session, store.root)
+    _deliver(session.sql(args.query), args)
+
+
+def _errors(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring the store's bucketed history up to date and report the forecast errors from it."""
+    history = BucketedHistory(_parquet_store(spark, args), args.buckets)
+    history.catch_up()
+    _deliver(history.forecast_errors(args.days), args)
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export the hourly report of intensity and load health to a relational database."""
-    store = open_store(spark, args.store)
+    store = open_store(spark, args.store, args.name)
     telemetry, runs = store.telemetry.read(args.days), store.run_log.read(args.days)
     reporting.export_hourly_report(telemetry, runs, Database(args.database))
 
 
 def _summarize(spark: SparkSession, args: argparse.Namespace) -> None:
     """Refresh the daily summary and the table of newest forecasts."""
-    store = ParquetStore(spark, args.store)
-    upkeep.refresh_daily_summary(store.telemetry, store.table(DAILY_SUMMARY), args.days or store.telemetry.days())
-    upkeep.upsert_latest_predictions(store.predictions.read(args.days), store.table(LATEST_PREDICTIONS))
+    store = _parquet_store(spark, args)
+    summary, latest = store.serving_table(DAILY_SUMMARY), store.serving_table(LATEST_PREDICTIONS)
+    upkeep.refresh_daily_summary(store.telemetry, summary, args.days or store.telemetry.days())
+    upkeep.upsert_latest_predictions(store.predictions.read(args.days), latest)
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train one forecaster on the history of all areas and save it."""
-    telemetry = ParquetStore(spark, args.store).telemetry.read(args.days)
+    telemetry = _parquet_store(spark, args).telemetry.read(args.days)
     last_hour = add_hours(holdout_origin(telemetry), HORIZON_HOURS)
     GlobalForecaster.train(telemetry, last_hour).save(args.model_folder)
 
 
 def _forecast(spark: SparkSession, args: argparse.Namespace) -> None:
     """Forecast every area's next 24 hours into the store's predictions."""
-    store, forecaster = ParquetStore(spark, args.store), _forecaster(spark, args.model)
+    store, forecaster = _parquet_store(spark, args), _forecaster(spark, args.model)
     telemetry = store.telemetry.read(args.days)
     written = forecasting.forecast_next_day(telemetry, forecaster, store.predictions, args.metrics)
     log.info("Stored %d predictions", written.n_rows)
@@ -154,20 +191,20 @@ def _forecast(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _catch_up_forecasts(spark: SparkSession, args: argparse.Namespace) -> None:
     """Forecast from every stored hour that triggered no forecast."""
-    store, forecaster = ParquetStore(spark, args.store), _forecaster(spark, args.model)
+    store, forecaster = _parquet_store(spark, args), _forecaster(spark, args.model)
     written = forecasting.backfill_missed_forecasts(store.telemetry.read(), forecaster, store.predictions)
     log.info("Stored %d predictions", written.n_rows)
 
 
 def _stream_forecast(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep forecasting from every reading that reaches the store."""
-    store = ParquetStore(spark, args.store)
-    _follow(ForecastStream(store, _forecaster(spark, args.model)), store.telemetry.stream(), args)
+    store = _parquet_store(spark, args)
+    _follow(ForecastStream(store, _forecaster(spark, args.model), store.telemetry), store.telemetry.stream(), args)
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep the store's area tiles, failure incidents or forecast errors current."""
-    store = ParquetStore(spark, args.store)
+    store = _parquet_store(spark, args)
     if args.table == "tiles":
         _follow(TileStream(store), store.telemetry.stream(), args)
     elif args.table == "incidents":
@@ -182,6 +219,14 @@ def _run_plan(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(getattr(importlib.import_module(f"carbonmix.plans.{module}"), function)(spark, args.data), args)
 
 
+def _parquet_store(spark: SparkSession, args: argparse.Namespace) -> ParquetStore:
+    return ParquetStore(spark, args.store, args.name)
+
+
+def _landed(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return landing.stream_lines(spark, args.landing, args.max_bytes)
+
+
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
@@ -196,7 +241,8 @@ def _options(spark: SparkSession, args: argparse.Namespace) -> ingest.LoadOption
 
 def _load_live(spark: SparkSession, areas: DataFrame, client: FeedClient, args: argparse.Namespace) -> None:
     """The start time in milliseconds is each area's `poll_id`."""
-    store, requested = open_store(spark, args.store), client.request_feeds(areas, time.time_ns() // 1_000_000)
+    store = open_store(spark, args.store, args.name)
+    requested = client.request_feeds(areas, time.time_ns() // 1_000_000)
     attempts = store.table(FEED_ATTEMPTS) if isinstance(store, ParquetStore) else None
     ingest.load_live_feeds(requested, args.landing, store, attempts, client.policy, _options(spark, args)).require_log()
 
@@ -225,6 +271,11 @@ def _parser() -> argparse.ArgumentParser:
         "--quarantine": {"metavar": "FOLDER", "help": "load strictly and set bad polls aside under this folder"},
         "--convert-offset": {"action": "store_true", "help": "store times with an offset under their UTC hour"},
         "--tasks": {"type": int, "help": "how many tasks fetch at once (default: one per core)"},
+        "--requests-per-second": {"type": float, "help": "the most that one host gets (default: no limit)"},
+        "--max-bytes": {"type": int, "default": landing.MAX_BYTES_PER_BATCH, "help": "of landed files per batch"},
+        "--max-polls": {"type": int, "default": MAX_POLLS_PER_LOAD, "help": "of a backlog per load"},
+        "--buckets": {"type": int, "default": 64, "help": "of each day of the history (default: %(default)s)"},
+        "--name": {"default": os.environ.get("CARBONMIX_NAME"), "help": "of the store in SQL (or $CARBONMIX_NAME)"},
         "feed_url": {"help": "address under which /intensity and /generation answer"},
         "--area-id": {"type": int, "default": 1, "help": "the area to store it under (default: %(default)s)"},
         "--checkpoint": {"required": True, "help": "shared folder for the stream's progress"},
@@ -239,22 +290,24 @@ def _parser() -> argparse.ArgumentParser:
         "--metrics": {"nargs": "+", "choices": METRICS, "default": [INTENSITY], "help": "default: the intensity"},
         "model_folder": {"help": "new folder for the trained model"},
         "target_store": {"help": "folder of the compacted store"},
-        "query": {"help": "Spark SQL over the published views"},
+        "query": {"help": "a Spark SQL statement"},
         "table": {"choices": ("tiles", "incidents", "errors")},
         "plan": {"help": "module and function, such as dashboard.complete_mix"},
         "--output": {"help": "new folder for the result (default: print the first rows)"},
     }
     load = ("--landing", "--store", "--quarantine", "--convert-offset")
     commands: dict[str, tuple[Callable, Sequence[str]]] = {
-        "ingest": (_ingest, load),
-        "poll": (_poll, ("--data", *load, "--tasks")),
+        "ingest": (_ingest, (*load, "--max-bytes", "--max-polls")),
+        "poll": (_poll, ("--data", *load, "--tasks", "--requests-per-second")),
         "poll-one": (_poll_one, ("feed_url", "--area-id", *load)),
-        "stream-ingest": (_stream_ingest, (*load, "--checkpoint", "--every", "--once")),
+        "stream-ingest": (_stream_ingest, (*load, "--max-bytes", "--checkpoint", "--every", "--once")),
+        "serve": (_serve, (*load, "--max-bytes", "--model", "--every", "--once")),
         "backfill": (_backfill, ("--data", "--store")),
         "repair": (_repair, ("--data", "--store")),
         "compact": (_compact, ("target_store", "--store", "--days")),
         "publish": (_publish, ("--store",)),
         "sql": (_sql, ("query", "--store", "--output")),
+        "errors": (_errors, ("--store", "--buckets", "--days", "--output")),
         "export": (_export, ("--store", "--database", "--days")),
         "summarize": (_summarize, ("--store", "--days")),
         "train": (_train, ("model_folder", "--store", "--days")),
@@ -269,6 +322,6 @@ def _parser() -> argparse.ArgumentParser:
     for name, (run, names) in commands.items():
         command = subparsers.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
-        for option in names:
+        for option in [*names, "--name"] if "--store" in names else names:
             command.add_argument(option, **options[option])
     return parser

@@ -14,6 +14,8 @@ MINUTE = 60_000_000
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
+UTC_EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
+
 _ISO_8601 = r"""(?xs)
     \A (?<year>(?!0000)\d{4}) (?<dash>-?) (?<month>\d\d) \k<dash> (?<day>\d\d)
     (?: [T\x20] (?<hour>[01]\d|2[0-3])
@@ -65,6 +67,16 @@ def utc_day(ts: Column | str) -> Column:
     return F.date_from_unix_date(period_number(ts, DAY))
 
 
+def utc_day_sql(ts: str) -> str:
+    """`utc_day` for use in SQL text."""
+    return f"date_from_unix_date((unix_micros({ts}) - pmod(unix_micros({ts}), {DAY})) div {DAY})"
+
+
+def utc_clock(ts: str) -> Column:
+    """What a clock in UTC shows at the instant, as a timestamp without a zone."""
+    return F.expr(f"timestampadd(MICROSECOND, unix_micros({ts}), {UTC_EPOCH})")
+
+
 def day_start(day: Column | str) -> Column:
     """Midnight UTC of a date."""
     return F.timestamp_micros(F.unix_date(day) * DAY)

@@ -25,3 +25,8 @@ def constant(value: list | tuple | dict, data_type: str) -> Column:
 def evaluate_once(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)`, with a costly `value` computed once per row however often `use` refers to it."""
     return F.get(F.transform(F.array(value), use), 0)
+
+
+def sql_text(text: str) -> str:
+    """The text as a string literal of Spark SQL."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -15,14 +15,21 @@ from carbonmix.operators.readings import usable_readings
 from carbonmix.schemas import INTENSITY, SHARES
 from carbonmix.sources.files import scratch_space
 from carbonmix.sources.parquet_table import ParquetTable
-from carbonmix.sources.tables import Days, Written
+from carbonmix.sources.tables import Written, days_of, shift_days
 
 _FORECAST_KEY = ["area_id", "metric", "model", "origin_ts"]
 
 
-def store_forecasts(forecasts: DataFrame, predictions: ParquetTable, origin_days: Days | None = None) -> Written:
+def store_forecasts(forecasts: DataFrame, predictions: ParquetTable) -> Written:
     """Appends the forecasts from origins that have none yet. An issued forecast is never changed or extended."""
-    return predictions.append_new(forecasts, _FORECAST_KEY, origin_days)
+    with scratch_space(predictions.spark) as materialize:
+        # Written down first, so that the model runs only once.
+        new = materialize(forecasts)
+        if predictions.days():
+            nearby = predictions.read(shift_days(days_of(new, "origin_ts"), (0, 1)))
+            issued = nearby.where(F.col("origin_ts") >= new.agg(F.min("origin_ts")).scalar())
+            new = new.join(issued.select(*_FORECAST_KEY).distinct(), _FORECAST_KEY, "left_anti")
+        return predictions.append(new)
 
 
 def forecast_next_day(
@@ -69,4 +76,4 @@ def backfill_missed_forecasts(telemetry: DataFrame, forecaster: Forecaster, pred
         hours = usable.select("area_id", F.col("hour_ts").alias("origin_ts"))
         missed = hours.join(triggered.distinct(), triggered.columns, "left_anti")
         contexts = with_n_present(attach_history(missed, usable, forecaster.context_hours, history=INTENSITY))
-        return predictions.append(forecaster.forecast(contexts))
+        return predictions.append(materialize(forecaster.forecast(contexts)))

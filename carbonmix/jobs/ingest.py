@@ -2,13 +2,15 @@
 
 import logging
 import time
+import uuid
 from dataclasses import dataclass, replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from carbonmix.functions.clock import utc_day
-from carbonmix.operators.outcomes import claim_hours, judge_polls, run_outcomes, to_telemetry
+from carbonmix.operators.outcomes import claim_hours, judge_each, run_outcomes, to_telemetry
 from carbonmix.operators.quality import CHECKS
 from carbonmix.operators.responses import RetryPolicy, polls_to_load
 from carbonmix.schemas import RUN_KEY, TELEMETRY
@@ -41,6 +43,10 @@ class LoadOptions:
     quarantine: ParquetTable | None = None
     convert_offset: bool = False
 
+    def judge(self, polls: DataFrame) -> DataFrame:
+        """The polls decoded and checked for a load with these options."""
+        return judge_each(polls, strict=self.quarantine is not None, convert_offset=self.convert_offset)
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -64,7 +70,7 @@ class LoadReport:
 
 
 class PollLoad:
-    """A batch of polls, decoded and checked, whose two writes are still to be made.
+    """A batch of polls from `LoadOptions.judge`, whose two writes are still to be made.
 
     The bodies are parsed once. Only the days that the batch touches are read from the store, and polls that
     are already in the run log are left out.
@@ -76,8 +82,7 @@ class PollLoad:
         store.ensure_tables()
 
         tally = Observation()
-        judged = judge_polls(polls, strict=options.quarantine is not None, convert_offset=options.convert_offset)
-        judged = materialize(_with_tally(judged, tally))
+        judged = materialize(_with_tally(polls.dropDuplicates(RUN_KEY), tally))
         totals = tally.get
         self._run_days = totals.pop("run_days")
         failed_checks = {check: totals.pop(check) for check in CHECKS}
@@ -117,6 +122,11 @@ def load_polls(polls: DataFrame, store: Store, options: LoadOptions = LoadOption
     `LogRefused` if the log fails too. If only the log cannot be written, the rows stay and the report has a
     `log_error`; loading again then completes the log.
     """
+    return load_judged(options.judge(polls), store, options)
+
+
+def load_judged(polls: DataFrame, store: Store, options: LoadOptions = LoadOptions()) -> LoadReport:
+    """`load_polls` for polls that `options.judge` has decoded already."""
     with scratch_space(polls.sparkSession) as materialize:
         load = PollLoad(polls, store, materialize, options)
         _report_quality(load.report)
@@ -153,19 +163,21 @@ def load_live_feeds(
     attempts: Table | None = None,
     policy: RetryPolicy = RetryPolicy(),
     options: LoadOptions = LoadOptions(),
+    fetched_at: datetime | None = None,
 ) -> LoadReport:
-    """Makes the requests of `FeedClient.request_feeds`, then lands and loads the polls.
+    """Makes the requests of `FeedClient.request_feeds`, lands the polls in a new subfolder and loads what was landed.
 
     The answers are written down first, so that no later step, and no repeat of one, asks the feeds again. They
-    are also added to `attempts`, for the reports on feed reliability and retries.
+    are also added to `attempts`, for the reports on feed reliability and retries. A poll is dated by its last
+    request for the intensity, unless `fetched_at` dates them all.
     """
     with scratch_space(requested.sparkSession) as materialize:
         responses = materialize(requested)
         if attempts is not None:
             attempts.append(responses)
-        polls = materialize(polls_to_load(responses, policy))
-        landing.land_polls(polls.drop("fetch_ms"), landing_folder)
-        return load_polls(polls, store, options)
+        polls, folder = polls_to_load(responses, policy), f"{landing_folder}/polling-{uuid.uuid4().hex}"
+        landing.land_polls(polls if fetched_at is None else polls.withColumn("fetched_at", F.lit(fetched_at)), folder)
+    return load_lines(landing.read_lines(requested.sparkSession, folder, "fetch_ms bigint"), store, options)
 
 
 def _with_tally(judged: DataFrame, tally: Observation) -> DataFrame:

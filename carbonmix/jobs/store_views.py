@@ -1,47 +1,66 @@
-"""Reporting views that live in a store, as a Spark SQL script, and so need neither a metastore nor this library.
+"""The reporting views of a store, in its database of the catalogue and as a SQL script in its folder.
 
-The script declares temporary views straight over the store's files. Spark resolves such a view anew for every
-query, so a session that has run the script once always sees the current rows.
+Every view but `forecast_errors`, which is about all history, has the column `utc_day` and groups and joins by it.
+Readings and forecasts both lie on the day they are about, so a condition on that column prunes both tables.
+`last_24_hours` and `recent_actual_vs_predicted` need no condition: they start from the newest days.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from carbonmix.functions.clock import DAY, floor_hour_sql
 from carbonmix.schemas import INTENSITY, METRICS, SHARES
-from carbonmix.sources.files import Folder, VersionedFile
+from carbonmix.sources.files import Folder
 from carbonmix.sources.store import ParquetStore
 
 _END_OF_STATEMENT = ";\n\n"
+# A session would otherwise remember the files of a day, and miss what other sessions add to it.
+_LIST_FILES_AFRESH = "SET spark.sql.hive.filesourcePartitionFileCacheSize = 0"
+
 _EXACT_SHARES = ", ".join(f"coalesce(try_cast({share} AS DECIMAL(18, 6)), 0) AS {share}" for share in SHARES)
 _FIRST_VALUES = ", ".join(f"double(min_by({metric}, id)) AS {metric}" for metric in METRICS)
+_DAY_AGO = f"(SELECT timestamp_micros(unix_micros(max(ts)) - {DAY}) FROM recent_telemetry)"
 
-_VIEWS = {
-    "stored_actuals": f"""
-SELECT area_id, hour_ts, metric, if(abs(value) < double('inf'), value, NULL) AS actual
+
+def _actuals(telemetry: str) -> str:
+    """Unlike UNPIVOT, `stack` lets Spark carry a bound on the day over to the other side of a join."""
+    return f"""
+SELECT utc_day, area_id, hour_ts, metric, if(abs(value) < double('inf'), value, NULL) AS actual
 FROM (
-    SELECT area_id, {floor_hour_sql("ts")} AS hour_ts, {_FIRST_VALUES}
-    FROM stored_telemetry WHERE ts IS NOT NULL GROUP BY ALL
-) UNPIVOT INCLUDE NULLS (value FOR metric IN ({", ".join(METRICS)}))""",
+    SELECT utc_day, area_id, {floor_hour_sql("ts")} AS hour_ts, {_FIRST_VALUES}
+    FROM {telemetry} WHERE ts IS NOT NULL GROUP BY ALL
+) LATERAL VIEW stack({len(METRICS)}, {", ".join(f"'{name}', {name}" for name in METRICS)}) AS metric, value"""
+
+
+def _beside_latest_forecasts(telemetry: str) -> str:
+    return f"""
+SELECT area_id, hour_ts, metric, model, actual, latest.*, latest.predicted - actual AS forecast_error, utc_day
+FROM ({_actuals(telemetry)}
+) LEFT JOIN (
+    SELECT utc_day, area_id, hour_ts, metric, model, max(struct(origin_ts, horizon, predicted)) AS latest
+    FROM stored_forecasts GROUP BY ALL
+) USING (utc_day, area_id, hour_ts, metric)"""
+
+
+_VIEWS = {
     "stored_forecasts": """
-SELECT area_id, target_ts AS hour_ts, metric, model, origin_ts,
+SELECT utc_day, area_id, target_ts AS hour_ts, metric, model, origin_ts,
     max_by(horizon, prediction_id) AS horizon, max_by(predicted, prediction_id) AS predicted
 FROM stored_predictions WHERE abs(predicted) < double('inf') AND origin_ts < target_ts GROUP BY ALL""",
     "complete_mix": f"""
-SELECT *, CAST(100 - ({" + ".join(SHARES)}) AS DECIMAL(19, 6)) AS fuel_other_perc, fuel_other_perc < 0 AS over_100
-FROM (SELECT id, area_id, ts, {_EXACT_SHARES} FROM stored_telemetry)""",
+SELECT * EXCEPT (utc_day), CAST(100 - ({" + ".join(SHARES)}) AS DECIMAL(19, 6)) AS fuel_other_perc,
+    fuel_other_perc < 0 AS over_100, utc_day
+FROM (SELECT id, area_id, ts, {_EXACT_SHARES}, utc_day FROM stored_telemetry)""",
     "last_24_hours": f"""
-SELECT id, area_id, ts, {", ".join(METRICS)} FROM stored_telemetry
-WHERE ts > (SELECT timestamp_micros(unix_micros(max(ts)) - {DAY}) FROM stored_telemetry)""",
-    "actual_vs_predicted": """
-SELECT area_id, hour_ts, metric, model, actual, latest.*, latest.predicted - actual AS forecast_error
-FROM stored_actuals LEFT JOIN (
-    SELECT area_id, hour_ts, metric, model, max(struct(origin_ts, horizon, predicted)) AS latest
-    FROM stored_forecasts GROUP BY ALL
-) USING (area_id, hour_ts, metric)""",
-    "forecast_errors": """
+SELECT id, area_id, ts, {", ".join(METRICS)}, utc_day FROM recent_telemetry WHERE ts > {_DAY_AGO}""",
+    "actual_vs_predicted": _beside_latest_forecasts("stored_telemetry"),
+    "recent_actual_vs_predicted": f"{_beside_latest_forecasts('recent_telemetry')}\nWHERE hour_ts > {_DAY_AGO}",
+    "forecast_errors": f"""
 SELECT model, metric, horizon, count(*) AS n_pairs, avg(error) AS bias, avg(abs(error)) AS mae,
     sqrt(avg(pow(error, 2))) AS rmse, 100 * avg(abs(try_divide(error, actual))) AS mape
-FROM (SELECT *, predicted - actual AS error FROM stored_actuals JOIN stored_forecasts USING (area_id, hour_ts, metric))
+FROM (
+    SELECT *, predicted - actual AS error FROM ({_actuals("stored_telemetry")}
+    ) JOIN stored_forecasts USING (utc_day, area_id, hour_ts, metric)
+)
 WHERE actual IS NOT NULL GROUP BY ALL""",
 }
 
@@ -49,37 +68,63 @@ _HOURLY_CHART = f"""
 WITH hours AS (
     SELECT {floor_hour_sql("ts")} AS hour_ts, count(*) AS n_rows, avg({INTENSITY}) AS mean_intensity,
         avg(double(fuel_other_perc)) AS mean_other_perc
-    FROM last_24_hours JOIN complete_mix USING (id, ts)
-    WHERE ts >= timestamp_micros(:first_hour) GROUP BY ALL
+    FROM last_24_hours JOIN complete_mix USING (utc_day, id, ts)
+    WHERE utc_day >= date_from_unix_date(:first_day) GROUP BY ALL
 ), errors AS (
     SELECT hour_ts, count(forecast_error) AS n_pairs, avg(abs(forecast_error)) AS mae
-    FROM actual_vs_predicted WHERE metric = '{INTENSITY}' AND hour_ts >= timestamp_micros(:first_hour) GROUP BY ALL
+    FROM actual_vs_predicted
+    WHERE metric = '{INTENSITY}' AND utc_day >= date_from_unix_date(:first_day) GROUP BY ALL
 )
 SELECT hour_ts, n_rows, mean_intensity, mean_other_perc, zeroifnull(n_pairs) AS n_pairs, mae
 FROM hours LEFT JOIN errors USING (hour_ts)"""
 
 
 def publish_store_views(store: ParquetStore) -> None:
-    """Saves `complete_mix`, `last_24_hours`, `actual_vs_predicted` and `forecast_errors`, replacing earlier ones."""
-    tables = {"stored_telemetry": store.telemetry.as_sql(), "stored_predictions": store.predictions.as_sql()}
-    views = (f"CREATE OR REPLACE TEMPORARY VIEW {name} AS\n{sql.strip()}" for name, sql in (tables | _VIEWS).items())
-    _script(store.spark, store.root).write(_END_OF_STATEMENT.join([*views, ""]))
+    """Creates or replaces the views in the store's database, and saves the script that does so under `views/`."""
+    tables = (store.telemetry, store.run_log, store.predictions)
+    for table in tables:
+        table.create_if_absent()
+    views = {"stored_telemetry": store.telemetry.as_sql(), "stored_predictions": store.predictions.as_sql()} | _VIEWS
+    statements = [
+        _LIST_FILES_AFRESH,
+        *dict.fromkeys(statement for table in tables for statement in table.declaration()),
+        f"USE {store.database}",
+        store.telemetry.recent_view_statement(),
+        *(f"CREATE OR REPLACE VIEW {name} AS\n{sql.strip()}" for name, sql in views.items()),
+    ]
+    folder, script = _script_folder(store.spark, store.root), _END_OF_STATEMENT.join([*statements, ""])
+    _run(store.spark.newSession(), script)
+    number = int((_newest_script(folder) or "0").removesuffix(".sql")) + 1
+    folder.write_bytes(f"{number:06}.sql", script.encode())
 
 
 def attach_store_views(spark: SparkSession, location: str) -> None:
-    """Makes the views published in the store at `location` known to a session by name."""
-    script = _script(spark, location).read()
-    if script is None:
+    """Lets a session query the tables and published views of the store at `location` by their bare names.
+
+    It then always sees the current rows. Only if a process with another catalogue begins a new day must it attach
+    again.
+    """
+    folder = _script_folder(spark, location)
+    if (script := _newest_script(folder)) is None:
         raise FileNotFoundError(f"No views have been published in {location}")
-    for statement in filter(None, script.split(_END_OF_STATEMENT)):
-        spark.sql(statement)
+    _run(spark, folder.read_bytes(script).decode())
+    spark.sql(ParquetStore(spark, location, spark.catalog.currentDatabase()).telemetry.recent_view_statement())
 
 
 def hourly_chart(spark: SparkSession) -> DataFrame:
     """The last day's rows, intensity, Other share and forecast error by hour, over all areas, from the views alone."""
-    (first_hour,) = spark.sql(f"SELECT unix_micros({floor_hour_sql('min(ts)')}) FROM last_24_hours").first()
-    return spark.sql(_HOURLY_CHART, {"first_hour": first_hour or 0})
+    (first_day,) = spark.sql("SELECT unix_date(min(utc_day)) FROM last_24_hours").first()
+    return spark.sql(_HOURLY_CHART, {"first_day": first_day or 0})
+
 
+def _script_folder(spark: SparkSession, location: str) -> Folder:
+    return Folder(spark, f"{location}/views")
 
-def _script(spark: SparkSession, location: str) -> VersionedFile:
-    return VersionedFile(Folder(spark, location), "views/{}.sql")
+
+def _newest_script(folder: Folder) -> str | None:
+    return max((name for name in folder.names() if name.removesuffix(".sql").isdigit()), default=None)
+
+
+def _run(spark: SparkSession, script: str) -> None:
+    for statement in filter(None, script.split(_END_OF_STATEMENT)):
+        spark.sql(statement)

@@ -1,16 +1,30 @@
 """Jobs that keep the stored tables complete, correct and tidy. They only touch the days concerned."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carbonmix.operators.accuracy import latest_forecasts, true_forecasts
 from carbonmix.operators.dashboard import daily_summary
 from carbonmix.operators.readings import readings
-from carbonmix.operators.staging import apply_repairs, find_repairs, first_per_hour, new_hours
+from carbonmix.operators.staging import find_repairs, first_per_hour, new_hours
 from carbonmix.schemas import METRICS
-from carbonmix.sources.files import scratch_space
+from carbonmix.sources.files import Folder, materialize, scratch_space
 from carbonmix.sources.parquet_table import ParquetTable
-from carbonmix.sources.tables import Days, Table, Written, days_of
+from carbonmix.sources.serving_table import ServingTable
+from carbonmix.sources.tables import NO_DAY, Days, Table, Written, collect_days, day_sql, days_of
+
+# The columns that a repair sets, and the fields of the staged record that they are taken from.
+_REPAIRED = {metric: metric for metric in METRICS} | {"repaired_by": "record_id"}
+
+
+class Repair(NamedTuple):
+    """How many rows are to be corrected, on which days, and the Spark SQL `statement` that rewrites these days."""
+
+    n_rows: int
+    days: list[str]
+    statement: str
 
 
 def append_telemetry(staged: DataFrame, telemetry: Table) -> Written:
@@ -20,12 +34,41 @@ def append_telemetry(staged: DataFrame, telemetry: Table) -> Written:
     return telemetry.append(missing.select("area_id", F.col("hour_ts").alias("ts"), *METRICS))
 
 
+def plan_repair(staged: DataFrame, telemetry: ParquetTable, folder: str) -> Repair:
+    """Works out, for every unsound stored row, the values of the latest sound staged record of its hour.
+
+    They are written to the new `folder`, and the table stays as it is. The statement joins them to the days as these
+    are when it runs, so rows that arrive in between are kept, and running it twice does no harm.
+    """
+    telemetry.create_if_absent()
+    stored = telemetry.read_folders({*days_of(staged, "ts"), NO_DAY}.intersection(telemetry.days()))
+    repairs = materialize(find_repairs(stored, staged).select("id", "utc_day", "repair"), folder)
+    n_rows, days = repairs.agg(F.count("*"), F.sort_array(collect_days(F.col("utc_day")))).first()
+
+    corrected = {column: f"nvl2(repair, repair.{field}, {column})" for column, field in _REPAIRED.items()}
+    columns = ", ".join(corrected.get(column, column) for column in stored.columns)
+    on_days = f"utc_day IN ({', '.join(map(day_sql, days)) or 'NULL'})" + " OR utc_day IS NULL" * (NO_DAY in days)
+    path = Folder(telemetry.spark, folder).uri.replace("`", "``")
+    statement = (
+        f"INSERT OVERWRITE {telemetry.name} SELECT /*+ REBALANCE(utc_day) */ {columns}\n"
+        f"FROM {telemetry.name} LEFT JOIN (SELECT id, repair FROM parquet.`{path}`) USING (id) WHERE {on_days}"
+    )
+    return Repair(n_rows, days, statement)
+
+
 def repair_invalid_hours(staged: DataFrame, telemetry: ParquetTable) -> Written:
-    """Gives every unsound stored row the values of the latest sound staged record of its hour."""
-    with scratch_space(staged.sparkSession) as materialize:
-        repairs = materialize(find_repairs(telemetry.read(days_of(staged, "ts")), staged))
-        days = days_of(repairs, "ts")
-        return telemetry.replace_days(apply_repairs(telemetry.read(days), repairs), days)
+    """Carries out `plan_repair` in a store that this run made. Spark overwrites only the days with a correction.
+
+    Overwriting removes files, which in any other store is for its owner to do, by running the planned statement.
+    """
+    if not telemetry.folder.is_from_this_run:
+        raise PermissionError(f"This run did not make {telemetry.path}; run the statement of plan_repair yourself")
+    with scratch_space(telemetry.spark) as scratch:
+        repair = plan_repair(staged, telemetry, scratch.new_path())
+        if repair.n_rows:
+            telemetry.spark.catalog.refreshTable(telemetry.name)
+            telemetry.spark.sql(repair.statement)
+    return Written(repair.n_rows, repair.days)
 
 
 def compact_telemetry(
@@ -45,7 +88,7 @@ def compact_telemetry(
     return written
 
 
-def upsert_latest_predictions(predictions: DataFrame, latest: ParquetTable) -> Written:
+def upsert_latest_predictions(predictions: DataFrame, latest: ServingTable) -> Written:
     """Merges forecasts into a table of the newest one per target. A late one never displaces a fresher one."""
     incoming = true_forecasts(predictions)
     days = days_of(incoming, "target_ts")
@@ -53,6 +96,6 @@ def upsert_latest_predictions(predictions: DataFrame, latest: ParquetTable) -> W
     return latest.replace_days(latest_forecasts(contenders), days)
 
 
-def refresh_daily_summary(telemetry: Table, summary: ParquetTable, days: Days) -> Written:
+def refresh_daily_summary(telemetry: Table, summary: ServingTable, days: Days) -> Written:
     """Computes the summary of the given days afresh; pass the days that a write to `telemetry` reported."""
     return summary.replace_days(daily_summary(telemetry.read(days)), days)

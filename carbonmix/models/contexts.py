@@ -49,6 +49,13 @@ def contexts_at(telemetry: DataFrame, origin: Column, hours: int = CONTEXT_HOURS
     return with_n_present(attach_history(origins, usable, hours, history=INTENSITY))
 
 
+def contexts_when_stored(triggers: DataFrame, series: DataFrame, hours: int = CONTEXT_HOURS) -> DataFrame:
+    """A context for each `area_id`, `origin_ts` and `id`, from the readings that were stored up to that id."""
+    was_stored = F.zip_with("ids", "history", lambda id_, value: F.when(id_ <= F.col("id"), value))
+    contexts = attach_history(triggers, series, hours, ids="id", history=INTENSITY)
+    return with_n_present(contexts.select("area_id", "origin_ts", was_stored.alias("history")))
+
+
 def rows_between(telemetry: DataFrame, first_hour: Column, last_hour: Column) -> DataFrame:
     """The stored rows from the start of one hour to the end of another."""
     return telemetry.where((F.col("ts") >= first_hour) & (F.col("ts") < add_hours(last_hour, 1)))

@@ -54,10 +54,14 @@ def actual_vs_predicted(telemetry: DataFrame, predictions: DataFrame, latest: bo
 
     A reading that nothing forecast stays, with a null model.
     """
+    return align_forecasts(metric_values(readings(telemetry), HOUR_KEY, "actual"), predictions, latest)
+
+
+def align_forecasts(actuals: DataFrame, predictions: DataFrame, latest: bool = True) -> DataFrame:
+    """`actual_vs_predicted` for readings that are one `actual` per area, `hour_ts` and `metric` already."""
     forecasts = latest_forecasts(predictions) if latest else forecasts_by_origin(predictions)
     return (
-        metric_values(readings(telemetry), HOUR_KEY, "actual")
-        .join(forecasts.withColumnRenamed("target_ts", "hour_ts"), [*HOUR_KEY, "metric"], "left")
+        actuals.join(forecasts.withColumnRenamed("target_ts", "hour_ts"), [*HOUR_KEY, "metric"], "left")
         .select(*HOUR_KEY, "metric", "model", "actual", "origin_ts", "horizon", "predicted")
         .withColumn("forecast_error", F.col("predicted") - F.col("actual"))
     )

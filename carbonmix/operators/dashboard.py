@@ -1,6 +1,5 @@
 """The tables behind the dashboard: current state, trailing windows and daily summaries."""
 
-from collections.abc import Callable
 from datetime import datetime
 from functools import reduce
 from operator import add
@@ -12,7 +11,7 @@ from carbonmix.functions.checks import is_sound_intensity, is_sound_mix, is_stal
 from carbonmix.functions.clock import add_hours, hour_of_day, hours_between, utc_day
 from carbonmix.functions.series import over_past_hours
 from carbonmix.functions.statistics import approximate_quantiles
-from carbonmix.operators.readings import newest_ts, readings, usable_readings
+from carbonmix.operators.readings import newest_instant, newest_ts, readings, usable_readings
 from carbonmix.schemas import FUELS, HOUR_KEY, INTENSITY, METRICS, SHARE_OF, SHARES
 
 
@@ -35,17 +34,15 @@ def complete_mix(telemetry: DataFrame) -> DataFrame:
 
 def last_24_hours(telemetry: DataFrame, as_of: datetime | None = None, hours: int = 24) -> DataFrame:
     """The stored rows after `as_of` minus `hours`, up to `as_of`, which defaults to the newest row's time."""
-
-    def bound(derive: Callable[[Column], Column]) -> Column:
-        return newest_ts(telemetry, derive) if as_of is None else derive(F.lit(as_of))
-
-    recent = telemetry.where(F.col("ts") > bound(lambda end: add_hours(end, -hours)))
-    if as_of is not None:
-        recent = recent.where(F.col("ts") <= F.lit(as_of))
-    if "utc_day" in telemetry.columns:
-        # Spark does not derive the day folders to skip from a condition on the time.
-        first_day = bound(lambda end: utc_day(add_hours(end, -hours)))
-        recent = recent.where(F.col("utc_day").between(first_day, bound(utc_day)))
+    if as_of is None and "utc_day" not in telemetry.columns:
+        recent = telemetry.where(F.col("ts") > newest_ts(telemetry, lambda end: add_hours(end, -hours)))
+    else:
+        end = newest_instant(telemetry) if as_of is None else F.lit(as_of)
+        start = add_hours(end, -hours)
+        recent = telemetry.where((F.col("ts") > start) & (F.col("ts") <= end))
+        if "utc_day" in telemetry.columns:
+            # Spark does not derive the day folders to skip from a condition on the time.
+            recent = recent.where(F.col("utc_day").between(utc_day(start), utc_day(end)))
     return recent.select("id", "area_id", "ts", *METRICS)
 
 

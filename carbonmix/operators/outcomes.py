@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from carbonmix.functions.numbers import round_to_int, text_to_int
 from carbonmix.functions.salting import salted_join, salts_in_use
-from carbonmix.operators.polls import decode_feeds, once_per_poll
+from carbonmix.operators.polls import decode_feeds
 from carbonmix.operators.quality import quality_verdict
 from carbonmix.operators.readings import readings
 from carbonmix.schemas import FEEDS, HOUR_KEY, INTENSITY, METRICS, RUN_KEY
@@ -26,6 +26,11 @@ MESSAGE_PREFIXES = {
 
 
 def judge_polls(polls: DataFrame, strict: bool = False, convert_offset: bool = False) -> DataFrame:
+    """`judge_each`, with the copies of a poll counted once."""
+    return judge_each(polls, strict, convert_offset).dropDuplicates(RUN_KEY)
+
+
+def judge_each(polls: DataFrame, strict: bool = False, convert_offset: bool = False) -> DataFrame:
     """Decodes and checks raw polls, and converts their intensity to the stored integer.
 
     A poll `is_candidate` for its hour if it was decoded; failed checks only exclude it when `strict`. It
@@ -48,7 +53,7 @@ def judge_polls(polls: DataFrame, strict: bool = False, convert_offset: bool = F
         is_candidate &= F.col("is_valid")
         raw = F.struct(*(f"{feed}_{part}" for part in ("body", "error") for feed in FEEDS))
         columns.append(F.when(~(is_candidate & F.col("is_storable")), raw).alias("raw"))
-    return once_per_poll(checked, *columns, key=RUN_KEY).withColumn("is_candidate", is_candidate)
+    return checked.select(*RUN_KEY, *columns, is_candidate.alias("is_candidate"))
 
 
 def claim_hours(judged: DataFrame, telemetry: DataFrame) -> DataFrame:

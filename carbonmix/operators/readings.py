@@ -14,7 +14,7 @@ from carbonmix.functions.checks import is_sound_intensity
 from carbonmix.functions.clock import day_start, floor_hour, hour_number, hour_start, hours_between, utc_day
 from carbonmix.functions.numbers import finite_or_null
 from carbonmix.functions.series import explode_gaps, gaps_in
-from carbonmix.schemas import HOUR_KEY, INTENSITY, METRICS
+from carbonmix.schemas import HOUR_KEY, INTENSITY, METRICS, NEWEST_DAY
 
 
 def readings(telemetry: DataFrame, columns: Sequence[str] = METRICS) -> DataFrame:
@@ -51,17 +51,37 @@ def metric_values(rows: DataFrame, keep: Sequence[str], name: str) -> DataFrame:
     return values.withColumn(name, finite_or_null(F.col(name)))
 
 
+def newest_rows(telemetry: DataFrame) -> DataFrame:
+    """Rows among which the newest time lies: of a store its newest day, unless a filter has left nothing of that."""
+    day = telemetry.schema["utc_day"].metadata.get(NEWEST_DAY) if "utc_day" in telemetry.columns else None
+    if day is None or (latest := telemetry.where(F.col("utc_day") >= F.lit(day).cast("date"))).isEmpty():
+        return telemetry
+    return latest
+
+
 def newest_ts(telemetry: DataFrame, derive: Callable[[Column], Column] = lambda ts: ts) -> Column:
     """The newest time in the table, as a scalar subquery. Reports use it as "now", so they can be repeated.
 
     A bound reaches the scan only if it is the bare subquery, so any arithmetic on the time belongs in `derive`.
     """
-    return telemetry.agg(derive(F.max("ts"))).scalar()
+    return newest_rows(telemetry).agg(derive(F.max("ts"))).scalar()
+
+
+def newest_instant(telemetry: DataFrame) -> Column:
+    """The newest time in the table, as a constant; the epoch if there is none."""
+    (micros,) = newest_rows(telemetry).agg(F.unix_micros(F.max("ts"))).first()
+    return F.timestamp_micros(F.lit(micros or 0).cast("bigint"))
+
+
+def rows_since(rows: DataFrame, time_column: str, start: Column) -> DataFrame:
+    """The rows from an instant on. Spark does not derive the day folders to skip from a condition on the time."""
+    recent = rows.where(F.col(time_column) >= start)
+    return recent.where(F.col("utc_day") >= utc_day(start)) if "utc_day" in rows.columns else recent
 
 
 def newest_day_start(telemetry: DataFrame) -> Column:
     """Midnight UTC before the newest time in the table, as a constant; null if there is none."""
-    (micros,) = telemetry.agg(F.unix_micros(day_start(utc_day(F.max("ts"))))).first()
+    (micros,) = newest_rows(telemetry).agg(F.unix_micros(day_start(utc_day(F.max("ts"))))).first()
     return F.timestamp_micros(F.lit(micros).cast("bigint"))
 
 

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carbonmix.functions.clock import floor_hour
@@ -30,6 +30,11 @@ class RetryPolicy:
         return [0, *(self.first_wait_s << retry for retry in range(self.attempts - 1))]
 
 
+def is_success() -> Column:
+    """Whether an attempt got a status below 400 and a JSON body."""
+    return (F.col("http_status") < FIRST_ERROR_STATUS) & is_json("body")
+
+
 def allowed_attempts(responses: DataFrame, policy: RetryPolicy = RetryPolicy()) -> DataFrame:
     """The first distinct attempts of each request, as many as the policy allows, with their `number`."""
     number = F.row_number().over(Window.partitionBy(*REQUEST_KEY).orderBy(*_ATTEMPT_ORDER))
@@ -51,9 +56,8 @@ def resolve_requests(responses: DataFrame, policy: RetryPolicy = RetryPolicy())
 
     Attempts are ranked without their bodies, and each task passes on only one body per request.
     """
-    is_success = (F.col("http_status") < FIRST_ERROR_STATUS) & is_json("body")
     first_success = (
-        responses.where(is_success)
+        responses.where(is_success())
         .groupBy(*REQUEST_KEY)
         .agg(F.min(F.struct(F.struct(*_ATTEMPT_ORDER).alias("turn"), "body")).alias("success"))
     )

@@ -10,7 +10,7 @@ from carbonmix.functions.clock import floor_hour
 from carbonmix.functions.numbers import round_to_int
 from carbonmix.functions.salting import salted_join, salts_in_use
 from carbonmix.operators.readings import hourly_counts
-from carbonmix.schemas import FUELS, HOUR_KEY, INTENSITY, METRICS, SHARE_OF, SHARES
+from carbonmix.schemas import FUELS, HOUR_KEY, INTENSITY, SHARE_OF, SHARES
 
 
 def new_hours(candidates: DataFrame, telemetry: DataFrame) -> DataFrame:
@@ -41,7 +41,7 @@ def first_per_hour(staged: DataFrame) -> DataFrame:
 
 
 def find_repairs(telemetry: DataFrame, staged: DataFrame) -> DataFrame:
-    """`id` and `ts` of every unsound stored row whose hour has a sound record, with the latest as `repair`."""
+    """Every unsound stored row whose hour has a sound record, with the latest of these as `repair`."""
     corrections = (
         _with_hour(staged)
         .where(_is_sound("intensity", FUELS))
@@ -50,14 +50,7 @@ def find_repairs(telemetry: DataFrame, staged: DataFrame) -> DataFrame:
     )
     unsound = _with_hour(telemetry).where(~_is_sound(INTENSITY, SHARES))
     needed = unsound.groupBy(*HOUR_KEY).agg(salts_in_use("id")).join(corrections, HOUR_KEY)
-    return salted_join(unsound, "id", needed, HOUR_KEY, "inner").select("id", "ts", "repair")
-
-
-def apply_repairs(telemetry: DataFrame, repairs: DataFrame) -> DataFrame:
-    """The stored rows with the values from `find_repairs` put in, and their record's id as `repaired_by`."""
-    sources = {metric: metric for metric in METRICS} | {"repaired_by": "record_id"}
-    repaired = {column: F.nvl2("repair", f"repair.{source}", column) for column, source in sources.items()}
-    return telemetry.join(repairs.drop("ts"), "id", "left").withColumns(repaired).drop("repair")
+    return salted_join(unsound, "id", needed, HOUR_KEY, "inner").select(*telemetry.columns, "repair")
 
 
 def _with_hour(rows: DataFrame) -> DataFrame:

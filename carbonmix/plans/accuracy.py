@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carbonmix.jobs.bucketed_history import BucketedHistory
 from carbonmix.models import calibration
 from carbonmix.operators import accuracy
 from carbonmix.sources import inputs
+from carbonmix.sources.store import new_store
 
 
 def actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,6 +19,14 @@ def forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return accuracy.forecast_errors(accuracy.forecast_pairs(*_tables(spark, data_dir)))
 
 
+def bucketed_actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`actual_vs_predicted` from bucketed copies of both tables, one bucket per core, which join without a shuffle."""
+    history = BucketedHistory(new_store(spark), spark.sparkContext.defaultParallelism)
+    history.add_readings(inputs.telemetry(spark, data_dir))
+    history.add_forecasts(inputs.predictions(spark, data_dir))
+    return history.actual_vs_predicted()
+
+
 def approx_forecast_error_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """80 percent uncertainty bands by model, metric and horizon."""
     return accuracy.forecast_error_bands(accuracy.forecast_pairs(*_tables(spark, data_dir)))

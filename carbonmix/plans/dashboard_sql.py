@@ -1,6 +1,6 @@
 """The results of `dashboard` in DuckDB SQL."""
 
-from carbonmix.plans.accuracy_sql import PAIRS
+from carbonmix.plans.accuracy_sql import ACTUAL_VS_PREDICTED, PAIRS
 from carbonmix.plans.shared_sql import FORECASTS, METRICS, OTHER_SHARE, READINGS, RUNS, SOUND_MIX, exact_share
 from carbonmix.schemas import SHARES
 
@@ -92,3 +92,6 @@ HOURLY_HEALTH_REPORT = f"""WITH {READINGS}, {RUNS}, measured AS (
 SELECT hour_ts, hour_ts::DATE AS utc_day, hour(hour_ts)::INT AS hour_of_day, coalesce(n_readings, 0) AS n_readings,
        mean_intensity, coalesce(n_runs, 0) AS n_runs, coalesce(n_failed, 0) AS n_failed, last_run_at
 FROM measured FULL JOIN logged USING (hour_ts)"""
+
+RECENT_ACTUAL_VS_PREDICTED = f"""FROM ({ACTUAL_VS_PREDICTED})
+WHERE hour_ts > (SELECT make_timestamp(epoch_us(max(ts))) - INTERVAL 24 HOUR FROM telemetry)"""

@@ -4,7 +4,7 @@ from carbonmix.plans.feeds_sql import RAW_POLLS, REQUESTS, VERDICTS
 from carbonmix.plans.shared_sql import METRICS, OTHER_SHARE, READINGS
 
 
-def _load(raw: str = RAW_POLLS, may_claim: str = "true") -> str:
+def load_steps(raw: str = RAW_POLLS, may_claim: str = "true") -> str:
     """Defines `outcomes` and `appended` for the polls in `raw`, taken in turn."""
     return f"""{READINGS}, {raw}, {VERDICTS},
 converted AS (
@@ -35,9 +35,9 @@ def _describe_fault(feed: str) -> str:
         WHEN 'fetch' THEN concat_ws(': ', 'Could not fetch the {feed} feed', {feed}_error) END"""
 
 
-LOADED_HOURS = f"WITH {_load()} SELECT * EXCLUDE (poll_id) FROM appended"
+LOADED_HOURS = f"WITH {load_steps()} SELECT * EXCLUDE (poll_id) FROM appended"
 
-LOGGED_RUNS = f"""WITH {_load()}
+LOGGED_RUNS = f"""WITH {load_steps()}
 SELECT poll_id, area_id, status, (status = 'success')::INT AS rows_inserted,
        CASE WHEN NOT decoded
             THEN 'Pipeline failed: ' || coalesce({_describe_fault("intensity")}, {_describe_fault("generation")})
@@ -45,21 +45,26 @@ SELECT poll_id, area_id, status, (status = 'success')::INT AS rows_inserted,
             THEN 'Database write failed: the intensity is not a 32-bit integer' END AS error_message
 FROM outcomes JOIN raw USING (area_id, poll_id)"""
 
-RUN_OUTCOMES = f"""WITH {_load()}
+RUN_OUTCOMES = f"""WITH {load_steps()}
 SELECT poll_id, area_id, status, (status = 'success')::INT AS rows_inserted,
        CASE WHEN NOT decoded THEN 'extract' WHEN status IN ('partial', 'failure') THEN 'write' END AS failed_step,
        if(decoded, violations, NULL) AS violations,
        if(decoded, fetched_at > hour_ts + INTERVAL 2 HOUR, NULL) AS is_stale
 FROM outcomes"""
 
-RUNS_LOADED_FROM_RESPONSES = f"""WITH {_load(f"{REQUESTS}, raw AS (FROM paired)")}
+RUNS_LOADED_FROM_RESPONSES = f"""WITH {load_steps(f"{REQUESTS}, raw AS (FROM paired)")}
 SELECT area_id, poll_id, status, ts, {METRICS}
 FROM (SELECT area_id, poll_id, status FROM outcomes) LEFT JOIN appended USING (area_id, poll_id)"""
 
-HOURS_LOADED_INTO_EMPTY_STORE = f"""WITH {_load()}
+# The hours that polls fill, numbered in the order in which these were fetched.
+LOADED_HOURS_IN_TURN = f"""WITH {load_steps()}
+SELECT area_id, hour_ts, overall_intensity, row_number() OVER (ORDER BY fetched_at, poll_id) AS turn
+FROM outcomes WHERE status = 'success' ORDER BY turn"""
+
+HOURS_LOADED_INTO_EMPTY_STORE = f"""WITH {load_steps()}
 SELECT area_id, hour_ts AS ts, {METRICS} FROM outcomes WHERE decoded AND storable AND NOT claimed_before"""
 
-TOTALS_AFTER_LOAD = f"""WITH {_load()}, totals AS (
+TOTALS_AFTER_LOAD = f"""WITH {load_steps()}, totals AS (
     SELECT area_id, count(*) AS stored_rows, sum(overall_intensity) AS intensity_sum
     FROM (FROM stored UNION ALL BY NAME FROM appended) GROUP BY area_id
 )
@@ -69,7 +74,7 @@ SELECT area_id, coalesce(any_value(stored_rows), 0) AS stored_rows,
        count(*) FILTER (status = 'partial') AS n_partial, count(*) FILTER (status = 'failure') AS n_failure
 FROM outcomes LEFT JOIN totals USING (area_id) GROUP BY area_id"""
 
-RUNS_WHEN_WRITES_FAIL = f"""WITH {_load()}
+RUNS_WHEN_WRITES_FAIL = f"""WITH {load_steps()}
 SELECT poll_id, area_id,
        CASE WHEN NOT decoded THEN 'failure' WHEN stored_before THEN 'skipped'
             WHEN violations <> '' THEN 'partial' ELSE 'failure' END AS status,
@@ -77,17 +82,17 @@ SELECT poll_id, area_id,
        0 AS rows_inserted
 FROM turns"""
 
-HOURS_LOADED_INTO_DATABASE = f"""WITH {_load()}
+HOURS_LOADED_INTO_DATABASE = f"""WITH {load_steps()}
 SELECT area_id, ts, overall_intensity, if(isfinite(COLUMNS('^fuel_')), COLUMNS('^fuel_'), NULL) FROM appended"""
 
-STRICT_LOAD_OUTCOMES = f"""WITH {_load(may_claim="violations = ''")}
+STRICT_LOAD_OUTCOMES = f"""WITH {load_steps(may_claim="violations = ''")}
 SELECT poll_id, area_id,
        CASE WHEN decoded AND violations <> '' THEN 'quarantined' WHEN status = 'success' THEN 'stored'
             WHEN status = 'skipped' THEN 'skipped' ELSE 'rejected' END AS outcome,
        if(outcome = 'quarantined', violations, NULL) AS violations, a.ts, a.overall_intensity
 FROM outcomes LEFT JOIN appended a USING (area_id, poll_id)"""
 
-DAILY_REPORT = f"""WITH {_load()}, day_ahead AS (
+DAILY_REPORT = f"""WITH {load_steps()}, day_ahead AS (
     SELECT area_id, date_trunc('hour', ts) + INTERVAL 24 HOUR AS ts, overall_intensity::DOUBLE AS predicted
     FROM (FROM readings UNION ALL BY NAME FROM appended)
 )

@@ -1,7 +1,10 @@
 """The continuous jobs run over archived tables, which arrive in batches with a restart after each."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
+from carbonmix.jobs.store_views import publish_store_views
+from carbonmix.models.pretrained import newest_release
 from carbonmix.plans.loads import loaded_hours
 from carbonmix.sources import inputs
 from carbonmix.sources.replay import cut_batches, replay
@@ -9,6 +12,7 @@ from carbonmix.sources.store import new_store
 from carbonmix.streaming.forecast import ForecastErrorStream, ForecastStream, arrivals
 from carbonmix.streaming.ingest import IngestStream, PairFeedsStream
 from carbonmix.streaming.monitors import IncidentStream, QualityMonitor, TileStream
+from carbonmix.streaming.service import ForecastService, service_report
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +37,23 @@ def stream_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.predictions.read().drop("prediction_id", "utc_day")
 
 
+def live_forecast_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads the polls as they arrive, and has each new hour trigger the newest released model.
+
+    After the second batch the service stops between storing and forecasting. Returns its `service_report`.
+    """
+    store = new_store(spark, inputs.telemetry(spark, data_dir))
+    publish_store_views(store)
+    forecaster, stops_early = newest_release(inputs.forecast_models(spark, data_dir)), iter([False, True, False])
+
+    def start(polls: DataFrame) -> StreamingQuery:
+        service = ForecastService(store, forecaster)
+        return service.loads.catch_up(polls) if next(stops_early) else service.catch_up(polls)
+
+    replay(start, cut_batches(inputs.polls(spark, data_dir), "fetched_at", n_batches=3))
+    return service_report(store)
+
+
 def stream_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each area's intensity error per model, kept current as readings and forecasts arrive."""
     job = ForecastErrorStream(new_store(spark))
@@ -62,4 +83,4 @@ def stream_failure_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed runs grouped into incidents as the run log grows."""
     job = IncidentStream(new_store(spark))
     replay(job.catch_up, cut_batches(inputs.etl_runs(spark, data_dir), "id"))
-    return job.incidents.read().drop("utc_day")
+    return job.incidents.read().drop("utc_day", "batch_id")

@@ -3,15 +3,30 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carbonmix.functions.clock import utc_day_sql
 from carbonmix.jobs import upkeep
+from carbonmix.jobs.ingest import load_polls
 from carbonmix.operators import quality, readings, staging
-from carbonmix.schemas import METRICS
+from carbonmix.schemas import METRICS, SHARES
 from carbonmix.sources import inputs
+from carbonmix.sources.files import materialize
 from carbonmix.sources.replay import cut_batches
 from carbonmix.sources.store import DAILY_SUMMARY, LATEST_PREDICTIONS, REMOVED_TELEMETRY, new_store
 
 _TELEMETRY_COLUMNS = ("id", "area_id", "ts", *METRICS)
 
+_IS_SOUND = " AND ".join(["overall_intensity BETWEEN 0 AND 1000", *(f"{share} BETWEEN 0 AND 100" for share in SHARES)])
+_AREA_TOTALS = f"""
+SELECT area_id, zeroifnull(stored_rows) AS stored_rows, zeroifnull(intensity_sum) AS intensity_sum,
+    zeroifnull(n_unsound) AS n_unsound, newest_ts, zeroifnull(n_runs) AS n_runs, zeroifnull(logged_rows) AS logged_rows
+FROM (
+    SELECT area_id, count(*) AS stored_rows, sum(overall_intensity) AS intensity_sum,
+        count_if(({_IS_SOUND}) IS NOT TRUE) AS n_unsound, max(ts) AS newest_ts
+    FROM IDENTIFIER(:telemetry) GROUP BY area_id
+) FULL JOIN (
+    SELECT area_id, count(*) AS n_runs, sum(rows_inserted) AS logged_rows FROM IDENTIFIER(:runs) GROUP BY area_id
+) USING (area_id)"""
+
 
 def validate_staged_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The checks that each staged record fails."""
@@ -54,6 +69,22 @@ def repair_invalid_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().select(*_TELEMETRY_COLUMNS, F.isnotnull("repaired_by").alias("repaired"))
 
 
+def operate_sql_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shares a store with plain SQL, and returns each area's totals as a third session reads them by name.
+
+    One session inserts the telemetry and the run log by SQL; the jobs then load the polls and repair the table.
+    """
+    store, outside = new_store(spark), spark.newSession()
+    store.ensure_tables()
+    for table, source in ((store.telemetry, inputs.telemetry), (store.run_log, inputs.etl_runs)):
+        filed = f"SELECT /*+ REBALANCE(utc_day) */ *, {utc_day_sql(table.spec.time_column)} AS utc_day FROM {{rows}}"
+        outside.sql(f"INSERT INTO {table.name} BY NAME {filed}", rows=source(outside, data_dir))
+    load_polls(inputs.polls(spark, data_dir), store).require_log()
+    upkeep.repair_invalid_hours(inputs.staged_readings(spark, data_dir), store.telemetry)
+    totals = spark.newSession().sql(_AREA_TOTALS, {"telemetry": store.telemetry.name, "runs": store.run_log.name})
+    return materialize(totals, spark=spark)
+
+
 def compact_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compacts a copy of the telemetry into a new store and returns the rows kept."""
     source, compacted = new_store(spark, inputs.telemetry(spark, data_dir)), new_store(spark)
@@ -63,7 +94,7 @@ def compact_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_latest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Builds the table of newest forecasts batch by batch, in the order in which the forecasts arrived."""
-    latest = new_store(spark).table(LATEST_PREDICTIONS)
+    latest = new_store(spark).serving_table(LATEST_PREDICTIONS)
     for batch in cut_batches(inputs.predictions(spark, data_dir), "prediction_id"):
         upkeep.upsert_latest_predictions(batch, latest)
     return latest.read().drop("utc_day")
@@ -72,7 +103,7 @@ def upsert_latest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores the telemetry batch by batch, refreshing the daily summary after each, and returns the summary."""
     store = new_store(spark)
-    summary = store.table(DAILY_SUMMARY)
+    summary = store.serving_table(DAILY_SUMMARY)
     for batch in cut_batches(inputs.telemetry(spark, data_dir), "id"):
         upkeep.refresh_daily_summary(store.telemetry, summary, store.telemetry.append(batch).days)
     return summary.read()

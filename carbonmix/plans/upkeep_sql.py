@@ -1,5 +1,6 @@
 """The results of `upkeep` in DuckDB SQL."""
 
+from carbonmix.plans.loads_sql import load_steps
 from carbonmix.plans.shared_sql import FORECASTS, METRICS, READINGS, RECORDS, SOUND_MIX
 from carbonmix.schemas import FUELS, SHARE_OF
 
@@ -49,19 +50,34 @@ UNION ALL
 SELECT area_id, hour_ts, overall_intensity, gas, nuclear, wind, solar
 FROM winners ANTI JOIN stored USING (area_id, hour_ts)"""
 
-REPAIRED_TELEMETRY = f"""WITH {READINGS}, {RECORDS}, corrections AS (
+# The rows of `before_repair`, corrected.
+_REPAIRED = f"""WITH {RECORDS}, corrections AS (
     SELECT * FROM records
     WHERE intensity BETWEEN 0 AND 1000 AND {" AND ".join(f"{fuel} BETWEEN 0 AND 100" for fuel in FUELS)}
     QUALIFY row_number() OVER (PARTITION BY area_id, hour_ts ORDER BY received_at DESC, record_id DESC) = 1
 ), matched AS (
     SELECT s.*, c.* EXCLUDE (area_id, ts, hour_ts),
            record_id IS NOT NULL AND (overall_intensity BETWEEN 0 AND 1000 AND {SOUND_MIX}) IS NOT TRUE AS repaired
-    FROM stored s LEFT JOIN corrections c USING (area_id, hour_ts)
+    FROM before_repair s LEFT JOIN corrections c USING (area_id, hour_ts)
 )
 SELECT id, area_id, ts, if(repaired, round_even(intensity, 0)::INT, overall_intensity) AS overall_intensity,
        {", ".join(f"if(repaired, {fuel}, {share}) AS {share}" for fuel, share in SHARE_OF.items())}, repaired
 FROM matched"""
 
+REPAIRED_TELEMETRY = f"WITH {READINGS}, before_repair AS (FROM stored) FROM ({_REPAIRED})"
+
+TOTALS_AFTER_LOAD_AND_REPAIR = f"""WITH {load_steps()},
+before_repair AS (FROM stored UNION ALL BY NAME SELECT *, ts AS hour_ts FROM appended),
+rows_and_runs AS (
+    FROM ({_REPAIRED})
+    UNION ALL BY NAME SELECT area_id, rows_inserted, true AS is_run FROM etl_runs
+    UNION ALL BY NAME SELECT area_id, (status = 'success')::INT AS rows_inserted, true AS is_run FROM outcomes
+)
+SELECT area_id, count(repaired) AS stored_rows, coalesce(sum(overall_intensity), 0)::BIGINT AS intensity_sum,
+       count(repaired) FILTER ((overall_intensity BETWEEN 0 AND 1000 AND {SOUND_MIX}) IS NOT TRUE) AS n_unsound,
+       max(ts) AS newest_ts, count(is_run) AS n_runs, coalesce(sum(rows_inserted), 0)::BIGINT AS logged_rows
+FROM rows_and_runs GROUP BY area_id"""
+
 COMPACTED_TELEMETRY = f"WITH {READINGS} SELECT id, area_id, hour_ts AS ts, {METRICS}, utc_day FROM readings"
 
 LATEST_PREDICTIONS = f"WITH {FORECASTS} SELECT * FROM newest_forecasts"

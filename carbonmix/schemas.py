@@ -18,6 +18,9 @@ POLL_KEY = ["area_id", "poll_id"]
 RUN_KEY = [*POLL_KEY, "fetched_at"]
 HOUR_KEY = ["area_id", "hour_ts"]
 
+# Rows read from a store name its latest day under this key, in the metadata of their column `utc_day`.
+NEWEST_DAY = "newest_day"
+
 AREAS = "area_id bigint, area_name string, zone_name string, feed_url string, is_watched boolean"
 
 POLLS = (

@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 Materialize = Callable[[DataFrame], DataFrame]
 
+# Part of the name of every work folder that this process makes, and of no other folder.
+_THIS_RUN = uuid.uuid4().hex
+
 
 class Folder:
     """The few file operations that Spark's readers and writers do not offer. Names are relative to `path`."""
@@ -21,6 +24,16 @@ class Folder:
         self._hadoop_path = self._jvm.org.apache.hadoop.fs.Path
         self._fs = self._at("").getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    @property
+    def uri(self) -> str:
+        """The absolute path with its file system."""
+        return self._fs.makeQualified(self._at("")).toString()
+
+    @property
+    def is_from_this_run(self) -> bool:
+        """Whether the folder lies in a work folder that this process made. Only there may files be replaced."""
+        return _THIS_RUN in self.uri
+
     def create(self) -> None:
         self._fs.mkdirs(self._at(""))
 
@@ -61,33 +74,6 @@ class Folder:
         return self._hadoop_path(f"{self.path}/{name}")
 
 
-class VersionedFile:
-    """A small text file that is never overwritten: each write makes the next number of the name `pattern`."""
-
-    def __init__(self, folder: Folder, pattern: str):
-        self._folder, self._pattern, self._version = folder, pattern, 0
-
-    def version(self) -> int:
-        """The number of writes so far. It is found in doubling steps, so the versions are never listed."""
-        step = 1
-        while step:
-            if self._folder.has(self._name(self._version + step)):
-                self._version, step = self._version + step, 2 * step
-            else:
-                step //= 2
-        return self._version
-
-    def read(self) -> str | None:
-        return self._folder.read_bytes(self._name(self._version)).decode() if self.version() else None
-
-    def write(self, text: str) -> None:
-        self._folder.write_bytes(self._name(self.version() + 1), text.encode())
-        self._version += 1
-
-    def _name(self, version: int) -> str:
-        return self._pattern.format(f"{version:012}")
-
-
 def broadcast_file(spark: SparkSession, path: str, max_bytes: int) -> Broadcast:
     """Shares a file's bytes with the executors. A file of over `max_bytes` is refused before it is read."""
     parent, _, name = path.rpartition("/")
@@ -104,12 +90,15 @@ def new_work_folder(spark: SparkSession, label: str) -> str:
         if spark.sparkContext.master.partition("[")[0] != "local":
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
         root = _single_machine_folder()
-    return f"{root.rstrip('/')}/carbonmix-{label}-{uuid.uuid4().hex}"
+    return f"{root.rstrip('/')}/carbonmix-{label}-{_THIS_RUN}-{uuid.uuid4().hex[:16]}"
+
 
+def materialize(rows: DataFrame, path: str | None = None, spark: SparkSession | None = None) -> DataFrame:
+    """Computes `rows` once into a new shared folder, where they outlive any executor, and reads them back.
 
-def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
-    """Computes `rows` once into a new shared folder, where they outlive any executor, and reads them back."""
-    spark = rows.sparkSession
+    They are read by the session `spark`, by default their own.
+    """
+    spark = spark or rows.sparkSession
     path = path or new_work_folder(spark, "rows")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
@@ -118,11 +107,11 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
 class Scratch:
     """A `materialize` that keeps all its results in one folder."""
 
-    def __init__(self, path: str):
-        self._path = path
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._path = spark, path
 
     def __call__(self, rows: DataFrame) -> DataFrame:
-        return materialize(rows, self.new_path())
+        return materialize(rows, self.new_path(), self._spark)
 
     def new_path(self) -> str:
         return f"{self._path}/{uuid.uuid4().hex}"
@@ -133,7 +122,7 @@ def scratch_space(spark: SparkSession) -> Iterator[Scratch]:
     """A `materialize` whose results last for the `with` block. Only the folder made here is removed."""
     folder = Folder(spark, new_work_folder(spark, "scratch"))
     try:
-        yield Scratch(folder.path)
+        yield Scratch(spark, folder.path)
     finally:
         folder._fs.delete(folder._at(""), True)
 

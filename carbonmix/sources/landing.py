@@ -7,6 +7,9 @@ from carbonmix import schemas
 from carbonmix.functions.clock import utc_day
 from carbonmix.functions.expressions import any_of
 
+MAX_BYTES_PER_BATCH = 64 << 30
+ANY_AGE = "36500d"
+
 _LINE_SCHEMA = f"{schemas.POLLS}, unreadable_line string"
 _WRITE_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 _READ_OPTIONS = {"timeZone": "UTC", "columnNameOfCorruptRecord": "unreadable_line", "recursiveFileLookup": "true"}
@@ -18,14 +21,18 @@ def land_polls(polls: DataFrame, folder: str) -> None:
     by_day.write.mode("append").partitionBy("utc_day").options(**_WRITE_OPTIONS).json(folder)
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per landed line, including those that `is_unreadable`."""
-    return spark.read.schema(_LINE_SCHEMA).options(**_READ_OPTIONS).json(folder)
+def read_lines(spark: SparkSession, folder: str, *more_columns: str) -> DataFrame:
+    """One row per landed line, including those that `is_unreadable`. `more_columns` are names with their types."""
+    return spark.read.schema(", ".join([_LINE_SCHEMA, *more_columns])).options(**_READ_OPTIONS).json(folder)
+
 
+def stream_lines(spark: SparkSession, folder: str, max_bytes: int = MAX_BYTES_PER_BATCH) -> DataFrame:
+    """`read_lines` as a stream of the files that land, however old they are by then.
 
-def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """`read_lines` as a stream of the files that land, however old they are by then."""
-    return spark.readStream.schema(_LINE_SCHEMA).options(**_READ_OPTIONS, maxFileAge="36500d").json(folder)
+    A batch admits files of `max_bytes` together, or one larger file; the others wait for the following batches.
+    """
+    admission = {"maxFileAge": ANY_AGE, "maxBytesPerTrigger": max_bytes}
+    return spark.readStream.schema(_LINE_SCHEMA).options(**_READ_OPTIONS, **admission).json(folder)
 
 
 def is_unreadable() -> Column:

@@ -1,111 +1,72 @@
-"""Parquet tables with one folder per UTC day.
+"""Catalogue tables that grow by appends, from this library or from plain SQL."""
 
-Files lie in `revision=<name>/utc_day=<day>`. A table that is only appended to has the single revision `0` and
-is ordinary partitioned Parquet. Replacing a day writes a new revision beside the old one and then records it
-in a small state file, so a failed update changes nothing, running readers are not disturbed, and no file is
-ever deleted.
-"""
-
-import json
-import secrets
-import uuid
-from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from carbonmix.functions.clock import utc_day
-from carbonmix.functions.expressions import constant
-from carbonmix.sources.files import Folder, VersionedFile, scratch_space
+from carbonmix.functions.clock import utc_day_sql
+from carbonmix.schemas import NEWEST_DAY
+from carbonmix.sources.catalog_table import CatalogTable
+from carbonmix.sources.files import scratch_space
 from carbonmix.sources.row_ids import LARGEST_ID, number_rows, unused_stretch
-from carbonmix.sources.tables import NO_DAY, Days, Table, TableSpec, Written, collect_days, no_rows
-
-_FIRST_REVISION = "0"
-
-
-@dataclass(frozen=True)
-class _State:
-    """The declared schema, the revision of each replaced day and the label of the last replacement."""
-
-    schema: str = ""
-    revisions: dict[str, str] = field(default_factory=dict)
-    label: str | None = None
-
+from carbonmix.sources.tables import NO_DAY, Days, Table, Written, is_on_days
 
-class ParquetTable(Table):
-    """The table `spec` in a folder of that name under `root`. Its rows carry an extra column `utc_day`."""
 
-    _part, _part_type = "utc_day", "date"
+class ParquetTable(CatalogTable, Table):
+    """SQL that inserts rows should fill `utc_day` with the UTC date of their time.
 
-    def __init__(self, spark: SparkSession, root: str, spec: TableSpec):
-        self.spark = spark
-        self.spec = spec
-        self.path = f"{root.rstrip('/')}/{spec.name}"
-        self._folder = Folder(spark, self.path)
-        self._state_file = VersionedFile(self._folder, "_state/{}.json")
-        self._highest_id_file = VersionedFile(self._folder, "_highest_id/{}.txt")
-        self._schema = StructType.fromDDL(spec.schema)
-        if self._part not in self._schema.names:
-            self._schema.add(self._part, self._part_type)
-
-    def create_if_absent(self) -> None:
-        self._writable_state()
-
-    def days(self) -> list[str]:
-        """The days that have rows."""
-        return sorted(self._current_folders())
-
-    def folders_of(self, rows: DataFrame) -> list[str]:
-        """The days, or shards, that the rows would be stored under."""
-        parts = rows.select(self._part_of_row().alias("part")).distinct()
-        return sorted(parts.agg(collect_days(F.col("part"))).first()[0])
+    Rows inserted without it lie with those that have no time. They still count for their true day, but every read
+    has to look through them.
+    """
 
     def read(self, days: Days | None = None) -> DataFrame:
-        paths = [f"{self.path}/{folder}" for folder in self._current_folders(days).values()]
-        if not paths:
-            return no_rows(self.spark, self._schema.simpleString())
-        reader = self.spark.read.schema(StructType(list(self._schema)).add("revision", "string"))
-        return reader.option("basePath", self.path).parquet(*paths).select(*self._schema.names)
-
-    def stream(self) -> DataFrame:
-        """The table's current rows and then those written later, each with its `revision` number.
-
-        If a day is replaced after its rows were delivered, they come again under a higher revision.
-        """
-        self._folder.create()
-        newest, state = self._state_file.version(), self._state()
-        reader = self.spark.readStream.schema(self.spec.schema).option("recursiveFileLookup", "true")
-        folders = rf"/revision=([^/]+)/{self._part}=([^/]+)/[^/]+$"
-        revision, part = (F.regexp_extract("_metadata.file_path", folders, group) for group in (1, 2))
-        number = F.substring_index(revision, "-", 1).cast("bigint")
-        current = reader.parquet(self.path).where((number > newest) | (revision == _revision_of(part, state)))
-        return current.withColumn("revision", number)
+        stored = set(self.days())
+        wanted = sorted((stored if days is None else stored.intersection(days)) - {NO_DAY})
+        rows = self.read_folders(wanted)
+        if NO_DAY in stored:
+            unfiled = self.read_folders([NO_DAY]).withColumn(self._part, self._part_of_row())
+            rows = rows.union(unfiled if days is None else unfiled.where(is_on_days(F.col(self._part), days)))
+        return rows.withMetadata(self._part, {NEWEST_DAY: wanted[-1]}) if wanted else rows
+
+    def read_folders(self, days: Days) -> DataFrame:
+        """The rows in these existing folders, with `utc_day` as it is stored."""
+        return self._scan([f"{self._part}={day}" for day in days])
+
+    def newest_day(self) -> str | None:
+        """The latest day that has files."""
+        for day in sorted(set(self.days()) - {NO_DAY}, reverse=True):
+            if any(not name.startswith(("_", ".")) for name in self.folder.names(f"{self._part}={day}")):
+                return day
+        return None
 
     def as_sql(self) -> str:
-        """A Spark SQL query that finds the current rows whenever it runs, in any session."""
-        self.create_if_absent()
-        if not self.days():
-            # Without a schema to go by, Spark needs one file.
-            no_rows(self.spark, self.spec.schema).write.mode("ignore").parquet(self._path_of("0-empty", NO_DAY))
-        path = self.path.replace("`", "``")
-        revisions = "from_json(value, 'revisions map<string, string>').revisions"
-        newest = f"SELECT max_by({revisions}, _metadata.file_name) FROM text.`{path}/_state/*.json`"
+        """`read` as a SQL query. A condition on `utc_day` prunes both of its halves."""
         return (
-            f"SELECT * EXCEPT (revision, {self._part}), CAST({self._part} AS {self._part_type})\n"
-            f"FROM parquet.`{path}`\n"
-            f"WHERE string(revision) = coalesce(try_element_at(({newest}),\n"
-            f"    coalesce(string({self._part}), '{NO_DAY}')), '{_FIRST_REVISION}')"
+            f"SELECT * FROM {self.name} WHERE utc_day IS NOT NULL UNION ALL\n"
+            f"SELECT * EXCEPT (utc_day), {utc_day_sql(self.spec.time_column)} AS utc_day\n"
+            f"FROM {self.name} WHERE utc_day IS NULL"
         )
 
+    def stream(self) -> DataFrame:
+        """The table's rows and then those written later, each with the time of its file as `revision`.
+
+        If a day is overwritten after its rows were delivered, they come again under a higher revision.
+        """
+        self.folder.create()
+        reader = self.spark.readStream.schema(self.spec.schema)
+        files = reader.options(recursiveFileLookup=True, ignoreMissingFiles=True).parquet(self.path)
+        return files.withColumn("revision", F.unix_micros("_metadata.file_modification_time"))
+
     def append(self, rows: DataFrame) -> Written:
-        revision, id_column = _revision_of(F.col(self._part), self._writable_state()), self.spec.id_column
-        if id_column is None or id_column in rows.columns:
-            return self._write_with_given_ids(rows, revision)
-        with scratch_space(self.spark) as materialize:
-            return self._write(number_rows(self._arrange(rows), id_column, self._reserve_ids, materialize), revision)[0]
+        """Rows that need ids are computed twice, to count and to write them, so pass costly ones written down."""
+        self.create_if_absent()
+        spec, conformed = self.spec, self._conform(rows)
+        if spec.id_column is None or spec.id_column in rows.columns:
+            return self._insert(self._deal(conformed))
+        numbered = number_rows(conformed, spec, self._first_free_id)
+        # Numbering has dealt the rows out by day already, unless their ids follow another time than their folders.
+        return self._insert(numbered if spec.id_order[0] == spec.time_column else self._deal(numbered))
 
     def append_new(self, rows: DataFrame, key: Sequence[str], days: Days | None = None) -> Written:
         """Adds the rows whose key is not yet stored on their day. Naming their `days` saves working them out."""
@@ -118,140 +79,39 @@ class ParquetTable(Table):
             rows = materialize(rows)
             return self.append_new(rows, key, self.folders_of(rows))
 
-    def replace_days(self, rows: DataFrame, days: Days, label: str | None = None) -> Written:
-        """Makes `rows` the whole content of `days` and of any other day they fall on, all at once.
-
-        `rows` may be computed from the table itself. `label` is recorded together with the change.
-        """
-        state = self._writable_state()
-        revision = f"{self._state_file.version() + 1}-{uuid.uuid4().hex}"
-        written = self._write_with_given_ids(rows, F.lit(revision))
-        revisions = state.revisions | dict.fromkeys([*days, *written.days], revision)
-        self._save(replace(state, revisions=revisions, label=label))
-        return written
-
-    def replace_keys(self, keys: DataFrame, rows: DataFrame, days: Days, label: str | None = None) -> Written:
-        """Within `days`, puts `rows` in place of those that match a row of `keys`, and carries the others over."""
-        untouched = self.read(days).join(keys, keys.columns, "left_anti")
-        return self.replace_days(untouched.unionByName(rows, allowMissingColumns=True), days, label)
-
-    def last_label(self) -> str | None:
-        """The label of the latest `replace_days`, by which a caller can tell that a change is already in."""
-        return self._state().label
-
-    def superseded_folders(self) -> list[str]:
-        """Folders that no new reader will use, for a retention policy to expire. Ask while no job is writing."""
-        current = defaultdict(lambda: _FIRST_REVISION, self._state().revisions)
-        stored = ((revision, day) for revision in self._values("revision") for day in self._days_in(revision))
-        return [self._path_of(revision, day) for revision, day in stored if current[day] != revision]
-
-    def _part_of_row(self) -> Column:
-        return F.col("utc_day") if self.spec.time_column == "utc_day" else utc_day(self.spec.time_column)
-
-    def _current_folders(self, days: Days | None = None) -> dict[str, str]:
-        """The folder of each of the days that has rows."""
-        revisions = defaultdict(lambda: _FIRST_REVISION, self._state().revisions)
-        in_use = {_FIRST_REVISION, *revisions.values()} if days is None else {revisions[day] for day in days}
-        folders = {
-            day: f"revision={revision}/{self._part}={day}"
-            for revision in in_use
-            for day in self._days_in(revision)
-            if revisions[day] == revision
-        }
-        return {day: folders[day] for day in sorted(folders if days is None else folders.keys() & days)}
-
-    def _path_of(self, revision: str, day: str) -> str:
-        return f"{self.path}/revision={revision}/{self._part}={day}"
-
-    def _days_in(self, revision: str) -> list[str]:
-        return self._values(self._part, f"revision={revision}")
-
-    def _values(self, partition_column: str, subfolder: str = "") -> list[str]:
-        prefix = f"{partition_column}="
-        return [name.removeprefix(prefix) for name in self._folder.names(subfolder) if name.startswith(prefix)]
-
-    def _arrange(self, rows: DataFrame) -> DataFrame:
+    def _deal(self, rows: DataFrame) -> DataFrame:
         """Deals the rows out for files of even size, however unequal the days are."""
-        rows, order = rows.withColumn(self._part, self._part_of_row()).to(self._schema), self.spec.sort_by
-        if order:
-            return rows.repartitionByRange(*order).sortWithinPartitions(*order)
         return rows.hint("rebalance", self._part)
 
-    def _reserve_ids(self, n_rows: int) -> int:
-        """The first of `n_rows` unused ids: after the highest, or if that leaves no room, in a gap below it."""
-        highest = self._known_highest_id()
-        if highest is None:
-            highest = self.read().agg(F.max(self.spec.id_column)).first()[0] or 0
-        if highest < LARGEST_ID - n_rows:
-            if n_rows:
-                self._highest_id_file.write(str(highest + n_rows))
-            return highest + 1
-        return unused_stretch(self.read().select(self.spec.id_column), n_rows)
+    def _first_free_id(self, n_rows: int) -> int:
+        """The first of `n_rows` unused ids: after the highest, or if that leaves no room, in a gap below it.
 
-    def _known_highest_id(self) -> int | None:
-        remembered = self._highest_id_file.read()
-        return int(remembered) if remembered else None if self.days() else 0
-
-    def _write_with_given_ids(self, rows: DataFrame, revision: Column) -> Written:
-        """The highest id is forgotten during the write, so that after a crash it is looked up, not trusted."""
-        highest = self._known_highest_id() if self.spec.id_column else None
-        if highest is not None:
-            self._highest_id_file.write("")
-        written, highest_written = self._write(self._arrange(rows), revision)
-        if highest is not None:
-            self._highest_id_file.write(str(max(highest, highest_written or 0)))
-        return written
-
-    def _write(self, arranged: DataFrame, revision: Column) -> tuple[Written, int | None]:
-        """Also returns the highest id written."""
-        folders, seen = ("revision", self._part), Observation()
-        rows = arranged.withColumn("revision", revision).sortWithinPartitions(*folders, *self.spec.sort_by)
-        observed = rows.observe(
-            seen,
-            F.count("*").alias("n_rows"),
-            collect_days(F.col(self._part)).alias("days"),
-            F.max(self.spec.id_column or F.lit(0)).alias("highest_id"),
-        )
-        # Hadoop commits all task output under the same attempt number, even what a crashed job left there.
-        own_attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
-        observed.write.mode("append").options(**own_attempt).partitionBy(*folders).parquet(self.path)
-        totals = seen.get
-        return Written(totals["n_rows"], sorted(totals["days"])), totals["highest_id"]
-
-    def _state(self) -> _State:
-        return _State(**json.loads(self._state_file.read() or "{}"))
-
-    def _writable_state(self) -> _State:
-        state, declared = self._state(), self._schema.simpleString()
-        if not state.schema:
-            return self._save(_State(declared))
-        if state.schema != declared:
-            raise ValueError(f"{self.path} holds {state.schema}, not {declared}")
-        return state
-
-    def _save(self, state: _State) -> _State:
-        self._state_file.write(json.dumps(asdict(state)))
-        return state
+        Anyone may have inserted ids, so the table itself is asked. The newest day gives a bound that the statistics
+        in nearly every older file's footer rule out, so those rows are not read.
+        """
+        ids, highest = F.col(self.spec.id_column), 0
+        if self.days():
+            bound = self.read([self.newest_day() or NO_DAY]).agg(F.greatest(F.max(ids), F.lit(0))).scalar()
+            highest = self.read().where(ids >= bound).agg(F.max(ids)).first()[0] or 0
+        return highest + 1 if highest < LARGEST_ID - n_rows else unused_stretch(self.read().select(ids), n_rows)
 
 
-class ShardedTable(ParquetTable):
-    """A table that is looked up by key, not by time. Shards take the place of days, also in the methods' arguments.
+class BucketedTable(ParquetTable):
+    """A table whose days are split into `n_buckets` by the hash of `bucket_by`.
 
-    `shard` is a SQL expression of the key with a bounded number of integer values.
+    Grouping by these columns, and joining two such tables on them, needs no shuffle.
     """
 
-    _part, _part_type = "shard", "long"
-
-    def __init__(self, spark: SparkSession, root: str, spec: TableSpec, shard: str):
-        super().__init__(spark, root, spec)
-        self._shard = shard
-
-    def _part_of_row(self) -> Column:
-        return F.expr(self._shard)
+    def read(self, days: Days | None = None) -> DataFrame:
+        """Reads by name, as only the catalogue knows of the buckets."""
+        self.create_if_absent()
+        self.spark.catalog.recoverPartitions(self.name)
+        rows = self.spark.table(self.name)
+        return rows if days is None else rows.where(is_on_days(F.col(self._part), days))
 
+    def _bucketing(self) -> str:
+        key = ", ".join(self.spec.bucket_by)
+        return f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {self.spec.n_buckets} BUCKETS\n"
 
-def _revision_of(part: Column, state: _State) -> Column:
-    if not state.revisions:
-        return F.lit(_FIRST_REVISION)
-    revisions, name = constant(state.revisions, "map<string, string>"), F.coalesce(part.cast("string"), F.lit(NO_DAY))
-    return F.coalesce(F.try_element_at(revisions, name), F.lit(_FIRST_REVISION))
+    def _deal(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(self.spec.n_buckets, *self.spec.bucket_by)

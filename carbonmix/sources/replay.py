@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import TimestampType
@@ -13,15 +13,20 @@ from carbonmix.sources.files import new_work_folder
 
 def cut_batches(rows: DataFrame, order_by: str, n_batches: int = 3) -> list[DataFrame]:
     """Cuts the rows into consecutive ranges of similar size by a never-null id or time; ties stay together."""
-    position = F.col(order_by)
-    if isinstance(rows.schema[order_by].dataType, TimestampType):
-        position = F.unix_micros(position)
+    if n_batches == 1:
+        return [rows]
+    column, is_time = F.col(order_by), isinstance(rows.schema[order_by].dataType, TimestampType)
     fractions = [batch / n_batches for batch in range(1, n_batches + 1)]
-    quantiles = rows.agg(F.percentile_approx(position, fractions, 100)).first()[0] or [0] * n_batches
+    cuts = F.percentile_approx(F.unix_micros(column) if is_time else column, fractions, max(100, 10 * n_batches))
+    quantiles = rows.agg(cuts).first()[0] or [0] * n_batches
+
+    def bound(position: int) -> Column:
+        """In the column's own type, so that the condition reaches the scan."""
+        return F.timestamp_micros(F.lit(position)) if is_time else F.lit(position)
 
     def between(low: int | None, high: int | None) -> DataFrame:
-        batch = rows if low is None else rows.where(position > low)
-        return batch if high is None else batch.where(position <= high)
+        batch = rows if low is None else rows.where(column > bound(low))
+        return batch if high is None else batch.where(column <= bound(high))
 
     return [between(low, high) for low, high in pairwise([None, *quantiles[:-1], None])]
 

@@ -1,31 +1,47 @@
 """Consecutive ids for the rows that are appended to a Parquet table."""
 
+import math
 from collections.abc import Callable
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from carbonmix.functions.clock import DAY, period_number
 from carbonmix.functions.expressions import constant
-from carbonmix.sources.files import Materialize
+from carbonmix.sources.tables import TableSpec
 
 LARGEST_ID = 2**63 - 1
+ROWS_PER_PILE = 4_000_000
 
-# `monotonically_increasing_id` counts a partition's rows in its lower bits, and has the partition above them.
-_ROW_BITS = 33
+_PILES_PER_DAY = 1 << 31
+_DAY_OF_NO_TIME = 1 << 31
 
 
-def number_rows(rows: DataFrame, column: str, reserve: Callable[[int], int], materialize: Materialize) -> DataFrame:
-    """Numbers the rows in their present order, from the id that `reserve` gives for their count.
+def number_rows(rows: DataFrame, spec: TableSpec, first_id: Callable[[int], int]) -> DataFrame:
+    """Numbers the rows from the id that `first_id` gives for their count, without writing them down first.
 
-    The rows are written down first, so their order cannot change, and only one count per partition is collected.
+    Each day is one pile, or as many as keep a pile to about `ROWS_PER_PILE`, and a task numbers a pile on from the
+    sizes of those before it. What is collected and broadcast is one number per pile, that is, per file to be written.
     """
-    placed = materialize(rows.withColumn(column, F.monotonically_increasing_id()))
-    partition = F.shiftright(column, _ROW_BITS)
-    counts = dict(placed.groupBy(partition).count().collect())
-    starts = list(accumulate((counts.get(n, 0) for n in range(max(counts, default=0) + 1)), initial=0))
-    position = constant(starts, "array<bigint>")[partition] + F.col(column) % (1 << _ROW_BITS)
-    return placed.withColumn(column, position + reserve(starts[-1]))
+    order = [F.expr(expression) for expression in spec.id_order]
+    day = F.coalesce(period_number(order[0], DAY), F.lit(_DAY_OF_NO_TIME)) * _PILES_PER_DAY
+    piled = rows.withColumn("pile", day)
+    sizes = dict(piled.groupBy("pile").count().collect())
+    if splits := {pile: math.ceil(size / ROWS_PER_PILE) for pile, size in sizes.items() if size > ROWS_PER_PILE}:
+        n_piles = F.coalesce(F.try_element_at(constant(splits, "map<string, int>"), day.cast("string")), F.lit(1))
+        piled = rows.withColumn("pile", day + F.pmod(F.hash(*spec.id_spread), n_piles))
+        sizes = dict(piled.groupBy("pile").count().collect())
+    if not sizes:
+        return rows.where(F.lit(False))
+
+    piles = sorted(sizes)
+    firsts = list(accumulate((sizes[pile] for pile in piles[:-1]), initial=first_id(sum(sizes.values()))))
+    offsets = F.broadcast(rows.sparkSession.createDataFrame(pa.table({"pile": piles, "first_id": firsts})))
+    placed = piled.withColumn("place", F.row_number().over(Window.partitionBy("pile").orderBy(*order)) - 1)
+    numbered = placed.join(offsets, "pile").withColumn(spec.id_column, F.col("first_id") + F.col("place"))
+    return numbered.select(*rows.columns)
 
 
 def unused_stretch(ids: DataFrame, length: int) -> int:

@@ -1,19 +1,25 @@
 """The stores that loads write to, and the declarations of their tables."""
 
+import uuid
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from carbonmix import schemas
 from carbonmix.sources.database_table import Database, DatabaseTable
-from carbonmix.sources.files import new_work_folder
-from carbonmix.sources.parquet_table import ParquetTable, ShardedTable
-from carbonmix.sources.tables import Table, TableSpec
+from carbonmix.sources.files import Folder, new_work_folder
+from carbonmix.sources.parquet_table import ParquetTable
+from carbonmix.sources.serving_table import ServingTable
+from carbonmix.sources.tables import Table, TableSpec, Written
 
 # `poll_id` and `fetched_at` name the run that wrote a row, and `repaired_by` the staged record that corrected it.
+# An area's ids rise in order of fetch, as if its polls had been loaded one at a time.
 TELEMETRY = TableSpec(
     "telemetry",
     f"{schemas.TELEMETRY}, poll_id bigint, fetched_at timestamp, repaired_by bigint",
     time_column="ts",
     id_column="id",
+    id_order=("coalesce(fetched_at, ts)", "poll_id", "area_id"),
     sort_by=("ts", "area_id", "id"),
 )
 
@@ -24,6 +30,8 @@ RUN_LOG = TableSpec(
     "is_final boolean",
     time_column="run_timestamp",
     id_column="id",
+    id_order=("run_timestamp", "poll_id", "area_id"),
+    id_spread=("area_id", "poll_id"),
     code_columns=("status", "failed_step"),
 )
 
@@ -37,7 +45,15 @@ RUN_TRACES = TableSpec(
 
 QUARANTINE = TableSpec("quarantine", f"{schemas.POLLS}, failed_step string, reason string", "fetched_at")
 REMOVED_TELEMETRY = TableSpec("removed_telemetry", TELEMETRY.schema, "ts")
-PREDICTIONS = TableSpec("predictions", schemas.PREDICTIONS, "origin_ts", "prediction_id")
+
+# A forecast lies on the day that it is about, as does the reading that it will be set against.
+PREDICTIONS = TableSpec(
+    "predictions",
+    schemas.PREDICTIONS,
+    time_column="target_ts",
+    id_column="prediction_id",
+    id_order=("target_ts", "area_id", "origin_ts", "metric", "model"),
+)
 LATEST_PREDICTIONS = TableSpec("latest_predictions", schemas.PREDICTIONS, "target_ts")
 DAILY_SUMMARY = TableSpec(
     "daily_summary",
@@ -76,34 +92,60 @@ class DatabaseStore(Store):
         super().__init__(DatabaseTable(spark, database, TELEMETRY), DatabaseTable(spark, database, RUN_LOG))
 
 
+class TelemetryTable(ParquetTable):
+    """The telemetry, which keeps the view `recent_telemetry` on its newest days once that has been published."""
+
+    def recent_view_statement(self) -> str:
+        """Declares the rows from the day before the newest on. They hold the last 24 hours, whatever is added later.
+
+        A constant bound, unlike a subquery, keeps Spark from even listing the older days.
+        """
+        return (
+            f"CREATE OR REPLACE VIEW {self.database}.recent_telemetry AS\n"
+            f"SELECT * FROM (\n{self.as_sql()}\n) WHERE utc_day >= DATE '{self.newest_day() or date.min}' - 1"
+        )
+
+    def append(self, rows: DataFrame) -> Written:
+        written = super().append(rows)
+        if written.n_rows and self.spark.catalog.tableExists(f"{self.database}.recent_telemetry"):
+            self.spark.sql(self.recent_view_statement())
+        return written
+
+
 class ParquetStore(Store):
-    """A folder of Parquet tables: telemetry, the run log and the tables derived from them."""
+    """A folder of Parquet tables: telemetry, the run log and the tables derived from them.
+
+    SQL finds them in the catalogue's `database`, whose name is by default derived from the folder's path.
+    """
 
-    telemetry: ParquetTable
+    telemetry: TelemetryTable
     run_log: ParquetTable
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        super().__init__(self.table(TELEMETRY), self.table(RUN_LOG))
+        self.database = database or f"carbonmix_{uuid.uuid5(uuid.NAMESPACE_URL, Folder(spark, root).uri).hex[:16]}"
+        if not (self.database.isascii() and self.database.isidentifier()):
+            raise ValueError(f"{self.database} is not a plain name for a database")
+        super().__init__(TelemetryTable(spark, self.root, self.database, TELEMETRY), self.table(RUN_LOG))
         self.predictions = self.table(PREDICTIONS)
 
     def table(self, spec: TableSpec) -> ParquetTable:
-        return ParquetTable(self.spark, self.root, spec)
+        return ParquetTable(self.spark, self.root, self.database, spec)
 
-    def sharded_table(self, spec: TableSpec, shard: str) -> ShardedTable:
-        return ShardedTable(self.spark, self.root, spec, shard)
+    def serving_table(self, spec: TableSpec) -> ServingTable:
+        return ServingTable(self.spark, self.root, self.database, spec)
 
     def checkpoint(self, job: str) -> str:
         """Where a continuous job on this store saves its progress."""
         return f"{self.root}/checkpoints/{job}"
 
 
-def open_store(spark: SparkSession, location: str) -> Store:
-    """The database at a `jdbc:` address, or else the Parquet store in that folder."""
+def open_store(spark: SparkSession, location: str, name: str | None = None) -> Store:
+    """The database at a `jdbc:` address, or else the Parquet store in that folder, known to SQL as `name`."""
     if location.startswith("jdbc:"):
         return DatabaseStore(spark, Database(location))
-    return ParquetStore(spark, location)
+    return ParquetStore(spark, location, name)
 
 
 def new_store(spark: SparkSession, telemetry: DataFrame | None = None) -> ParquetStore:

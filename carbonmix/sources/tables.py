@@ -21,17 +21,25 @@ Days = Collection[str]
 class TableSpec:
     """A table's declaration.
 
-    Rows belong to the UTC day of `time_column` and differ in `id_column`. If `sort_by` is given, starting with
-    the time, each write lays its rows out and numbers them in that order. `code_columns` hold short words from a
-    fixed list; all other text may be of any length.
+    Rows belong to the UTC day of `time_column`, and `sort_by` orders them within a file. A table that is looked up
+    by key gives a `shard` instead: a SQL expression of the key with a bounded number of integer values.
+
+    Rows differ in `id_column`. New ids follow the SQL expressions `id_order`, the first of which is a time, among
+    the rows that agree in `id_spread`. `code_columns` hold short words from a fixed list; all other text may be of
+    any length.
     """
 
     name: str
     schema: str
     time_column: str
     id_column: str | None = None
+    id_order: tuple[str, ...] = ()
+    id_spread: tuple[str, ...] = ("area_id",)
     sort_by: tuple[str, ...] = ()
     code_columns: tuple[str, ...] = ()
+    shard: str | None = None
+    bucket_by: tuple[str, ...] = ()
+    n_buckets: int = 0
 
 
 @dataclass(frozen=True)
@@ -84,6 +92,16 @@ def collect_days(day: Column) -> Column:
     return F.collect_set(F.coalesce(day.cast("string"), F.lit(NO_DAY)))
 
 
+def is_on_days(day: Column, days: Days) -> Column:
+    """Whether a date is one of the named days."""
+    return F.coalesce(day.cast("string"), F.lit(NO_DAY)).isin(list(days))
+
+
+def day_sql(day: str) -> str:
+    """A day's name as a SQL literal."""
+    return "NULL" if day == NO_DAY else f"'{day}'"
+
+
 def days_of(rows: DataFrame, time_column: str) -> list[str]:
     """The days that the rows fall on."""
     dates = rows.select(utc_day(time_column).alias("day")).distinct()

@@ -1,5 +1,5 @@
 """Continuous jobs on Structured Streaming.
 
-No record is too late for these jobs, so no watermark could ever let Spark's state store forget anything. They
-keep their memory in tables instead, from which a micro-batch reads only the part that it can affect.
+No record is too late for these jobs, so none uses a watermark. What is recent about an area lies in Spark's state
+store. Everything else they remember lies in tables, from which a micro-batch reads only the part that it can affect.
 """

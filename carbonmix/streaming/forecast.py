@@ -1,24 +1,32 @@
 """Event-driven forecasting, and forecast errors that stay current."""
 
 import math
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carbonmix.functions.checks import is_sound_intensity
-from carbonmix.functions.clock import utc_day
-from carbonmix.functions.series import attach_history
+from carbonmix.functions.clock import hour_start, utc_day
 from carbonmix.jobs.forecasting import store_forecasts
 from carbonmix.models.baselines import SeasonalNaive
-from carbonmix.models.contexts import with_n_present
+from carbonmix.models.contexts import contexts_when_stored, with_n_present
 from carbonmix.models.forecaster import Forecaster
 from carbonmix.operators.accuracy import forecast_pairs, true_forecasts
 from carbonmix.operators.readings import revised_intensities, with_revision
-from carbonmix.schemas import INTENSITY, PREDICTIONS
+from carbonmix.schemas import HOUR_KEY, INTENSITY, PREDICTIONS
+from carbonmix.sources.files import scratch_space
 from carbonmix.sources.store import ParquetStore
-from carbonmix.sources.tables import TableSpec, shift_days
+from carbonmix.sources.tables import Table, TableSpec, days_of, shift_days
+from carbonmix.streaming.area_state import NOTHING_FORGOTTEN, READING_COLUMNS, AreaState, is_usable
 from carbonmix.streaming.job import StreamJob
 
+# A reading may be this late and still find all of its history in the area's state.
+GRACE_HOURS = 48
+
+_CONTEXTS_AT_ONCE = 4096
 _INTENSITIES = "id bigint, revision bigint, area_id bigint, ts timestamp, overall_intensity int"
 _FORECAST_HISTORY = TableSpec("forecast_history", _INTENSITIES, "ts")
 _SCORED_ARRIVALS = TableSpec(
@@ -31,31 +39,75 @@ _DAILY_ERRORS = TableSpec(
 )
 
 
+class _RecentHours(AreaState):
+    """Gives every new reading its `history`, or says that it `is_late`: part of that has been forgotten."""
+
+    columns = f"{READING_COLUMNS}, history array<double>, is_late boolean"
+
+    def __init__(self, context_hours: int, only_usable: bool):
+        self._hours, self._only_usable = context_hours, only_usable
+
+    def emit(self, known: np.ndarray, new: np.ndarray, forgotten: int) -> Iterator[pd.DataFrame]:
+        values = np.where(is_usable(known), known["intensity"], np.nan) if self._only_usable else known["intensity"]
+        for origins in np.split(new, range(_CONTEXTS_AT_ONCE, len(new), _CONTEXTS_AT_ONCE)):
+            hours = origins["hour"][:, None] + np.arange(1 - self._hours, 1)
+            found = np.searchsorted(known["hour"], hours)
+            was_stored = (known["hour"][found] == hours) & (known["id"][found] <= origins["id"][:, None])
+            histories = np.where(was_stored, values[found], np.nan)
+            yield pd.DataFrame(origins).assign(history=list(histories), is_late=hours[:, 0] <= forgotten)
+
+    def forget_up_to(self, known: np.ndarray) -> int:
+        """Readings are kept by number, not by age, so that one dated far ahead does not displace all others."""
+        return known["hour"][: -self._hours - GRACE_HOURS].max(initial=NOTHING_FORGOTTEN)
+
+
 class ForecastStream(StreamJob):
     """Makes a 24-hour forecast from every new reading in a stream of telemetry that arrives in id order.
 
     A forecast sees only the readings stored before its own, so it does not depend on how the stream is cut
     into batches, and a late reading never alters a forecast already issued.
+
+    Histories come from each area's state. Only for readings that are over `GRACE_HOURS` late is a table read, and
+    only its days before them: `history`, which must hold the stream's rows, or else a copy that the job keeps. With
+    `is_trigger`, a condition on the stream's columns, the other readings serve as history only.
     """
 
-    def __init__(self, store: ParquetStore, forecaster: Forecaster = SeasonalNaive()):
+    def __init__(
+        self,
+        store: ParquetStore,
+        forecaster: Forecaster = SeasonalNaive(),
+        history: Table | None = None,
+        is_trigger: Column | None = None,
+    ):
         super().__init__(store.checkpoint(f"forecast_{forecaster.name}"))
-        self._forecaster = forecaster
-        self._history = store.table(_FORECAST_HISTORY)
+        self._forecaster, self._is_trigger, self._keeps_copy = forecaster, is_trigger, history is None
+        self.history = history or store.table(_FORECAST_HISTORY)
         self.predictions = store.predictions
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        state = _RecentHours(self._forecaster.context_hours, self._forecaster.keeps_to_range)
+        return state.follow(stream, self._is_trigger).withColumn("hour_ts", hour_start(F.col("hour")))
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_space(self.predictions.spark) as materialize:
+            new = materialize(batch)
+            if self._keeps_copy:
+                as_stored = {"ts": "hour_ts", "revision": "-age", INTENSITY: "int(intensity)"}
+                self.history.append(new.withColumns({name: F.expr(sql) for name, sql in as_stored.items()}))
+            in_time, late = new.where("is_marked AND NOT is_late"), new.where("is_marked AND is_late")
+            contexts = with_n_present(in_time.select("area_id", F.col("hour_ts").alias("origin_ts"), "history"))
+            if late_days := days_of(late, "hour_ts"):
+                contexts = contexts.unionByName(self._looked_up(late, late_days))
+            store_forecasts(self._forecaster.forecast(contexts), self.predictions)
+
+    def _looked_up(self, late: DataFrame, days: list[str]) -> DataFrame:
+        """The contexts of those late rows that turn out to be the first of their hour."""
         hours = self._forecaster.context_hours
-        days = self._history.append(revised_intensities(batch).withColumnRenamed("hour_ts", "ts")).days
-        known = revised_intensities(self._history.read(shift_days(days, range(-math.ceil(hours / 24), 1))))
-        triggers = known.join(batch, "id", "left_semi").select("area_id", F.col("hour_ts").alias("origin_ts"), "id")
-        if self._forecaster.keeps_to_range:
-            known = known.where(is_sound_intensity(INTENSITY))
-
-        as_of_trigger = F.zip_with("ids", "history", lambda id_, value: F.when(id_ <= F.col("id"), value))
-        contexts = attach_history(triggers, known, hours, ids="id", history=INTENSITY)
-        forecasts = self._forecaster.forecast(with_n_present(contexts.withColumn("history", as_of_trigger)))
-        store_forecasts(forecasts, self.predictions, days)
+        stored = self.history.read(shift_days(days, range(-math.ceil(hours / 24), 1)))
+        known = revised_intensities(stored).join(late.select("area_id").distinct(), "area_id", "left_semi")
+        triggers = known.join(late, [*HOUR_KEY, "id"], "left_semi").selectExpr("area_id", "hour_ts AS origin_ts", "id")
+        usable = known.where(is_sound_intensity(INTENSITY)) if self._forecaster.keeps_to_range else known
+        return contexts_when_stored(triggers, usable, hours)
 
 
 def arrivals(telemetry: DataFrame, predictions: DataFrame) -> DataFrame:
@@ -76,7 +128,7 @@ class ForecastErrorStream(StreamJob):
     def __init__(self, store: ParquetStore):
         super().__init__(store.checkpoint("forecast_errors"))
         self._arrivals = store.table(_SCORED_ARRIVALS)
-        self._daily_errors = store.table(_DAILY_ERRORS)
+        self._daily_errors = store.serving_table(_DAILY_ERRORS)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         days = self._arrivals.append(batch).days

@@ -1,6 +1,7 @@
 """What all continuous jobs share: their cadence and their saved progress."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
@@ -31,13 +32,17 @@ class StreamJob(ABC):
         except StreamingQueryException as wrapper:
             raise self._failure or wrapper from None
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The stream whose batches are processed. If this keeps state, `process` must compute each batch just once."""
+        return stream
+
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Handles one batch. After a crash the last batch comes again, which must change nothing."""
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         self._failure = None
-        return stream.writeStream.foreachBatch(self._handle).option("checkpointLocation", self.checkpoint)
+        return self.prepare(stream).writeStream.foreachBatch(self._handle).option("checkpointLocation", self.checkpoint)
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         try:
@@ -45,3 +50,18 @@ class StreamJob(ABC):
         except Exception as error:
             self._failure = error
             raise
+
+
+class _Callback(StreamJob):
+    def __init__(self, checkpoint: str, handle: Callable[[DataFrame], object]):
+        super().__init__(checkpoint)
+        self._callback = handle
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        self._callback(batch)
+
+
+def for_each_new_batch(stream: DataFrame, handle: Callable[[DataFrame], object], checkpoint: str) -> None:
+    """Hands over what has arrived since the progress in `checkpoint` was saved, and returns when that is done."""
+    job = _Callback(checkpoint, handle)
+    job.wait_for(job.catch_up(stream))

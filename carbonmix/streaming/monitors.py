@@ -1,18 +1,19 @@
 """Live tables for dashboards and alerts."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carbonmix.functions.checks import is_sound_intensity
-from carbonmix.functions.clock import add_hours, utc_day
-from carbonmix.operators.dashboard import trailing_figures
+from carbonmix.functions.clock import hour_start, utc_day
 from carbonmix.operators.quality import flag_staged_readings
-from carbonmix.operators.readings import revised_intensities, with_revision
 from carbonmix.operators.run_log import failed_hours, merge_incidents
-from carbonmix.schemas import INTENSITY
 from carbonmix.sources.files import scratch_space
 from carbonmix.sources.store import ParquetStore
-from carbonmix.sources.tables import TableSpec, days_of, shift_days
+from carbonmix.sources.tables import TableSpec, days_of, is_on_days, shift_days
+from carbonmix.streaming.area_state import NOTHING_FORGOTTEN, AreaState, is_usable
 from carbonmix.streaming.job import StreamJob
 
 _SEEN_RECORDS = TableSpec(
@@ -21,14 +22,17 @@ _SEEN_RECORDS = TableSpec(
 _HOURLY_QUALITY = TableSpec(
     "hourly_quality", "hour_ts timestamp, n_records bigint, n_invalid bigint, n_stale bigint", "hour_ts"
 )
+_TILE_FIGURES = "latest_intensity int, n_hours bigint, mean_24h double, min_24h int, max_24h int"
 _TILES = TableSpec(
     "area_tiles",
-    "area_id bigint, latest_hour timestamp, latest_intensity int, n_hours bigint, mean_24h double, min_24h int, "
-    "max_24h int, recent array<struct<id: bigint, revision: bigint, ts: timestamp, overall_intensity: int>>",
+    f"area_id bigint, latest_hour timestamp, {_TILE_FIGURES}",
     "latest_hour",
+    shard="pmod(hash(area_id), 32)",
 )
 _INCIDENTS = TableSpec(
-    "failure_incidents", "area_id bigint, started_at timestamp, ended_at timestamp, n_failures bigint", "ended_at"
+    "failure_incidents",
+    "area_id bigint, started_at timestamp, ended_at timestamp, batch_id bigint, n_failures bigint",
+    "ended_at",
 )
 
 
@@ -38,7 +42,7 @@ class QualityMonitor(StreamJob):
     def __init__(self, store: ParquetStore):
         super().__init__(store.checkpoint("quality_monitor"))
         self._seen = store.table(_SEEN_RECORDS)
-        self.counts = store.table(_HOURLY_QUALITY)
+        self.counts = store.serving_table(_HOURLY_QUALITY)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         # Copies of a record share their time of arrival, so they meet on the same day.
@@ -56,40 +60,45 @@ class QualityMonitor(StreamJob):
         self.counts.replace_days(counts, days)
 
 
+class _LastDay(AreaState):
+    """An area's tile, whenever a batch touches its window. Unusable readings are kept too: they hold their hours."""
+
+    columns = f"hour bigint, {_TILE_FIGURES}"
+
+    def emit(self, known: np.ndarray, new: np.ndarray, forgotten: int) -> Iterator[pd.DataFrame]:
+        start = self.forget_up_to(known)
+        window = known[is_usable(known) & (known["hour"] > start)]
+        if len(window) and np.any((new["hour"] > start) & (new["hour"] <= window["hour"][-1])):
+            values = window["intensity"].astype(int)
+            latest = {"hour": window["hour"][-1], "latest_intensity": values[-1], "n_hours": len(values)}
+            yield pd.DataFrame([latest | {"mean_24h": values.mean(), "min_24h": values.min(), "max_24h": values.max()}])
+
+    def forget_up_to(self, known: np.ndarray) -> int:
+        return (known["hour"][is_usable(known)] - 24).max(initial=NOTHING_FORGOTTEN)
+
+
 class TileStream(StreamJob):
     """Keeps `tiles`, each area's newest intensity and 24-hour figures, current from a stream of telemetry.
 
-    An area's row also holds the readings that can still matter: those from the start of its window onwards,
-    including unusable ones, which keep later rows of their hour out. A batch recomputes only its own areas, and
-    writes only their shards.
+    The readings of each window lie in the area's state. A batch emits only the tiles that it changes, and writes
+    only their shards.
     """
 
     def __init__(self, store: ParquetStore):
         super().__init__(store.checkpoint("tiles"))
-        self.table = store.sharded_table(_TILES, "pmod(hash(area_id), 32)")
+        self.table = store.serving_table(_TILES)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return _LastDay().follow(stream).withColumn("latest_hour", hour_start(F.col("hour"))).drop("hour")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        areas, shards = batch.select("area_id").distinct(), self.table.folders_of(batch)
-        remembered = self.table.read(shards).join(areas, "area_id", "left_semi").select("area_id", F.inline("recent"))
-        known = revised_intensities(remembered.union(with_revision(batch).select(*remembered.columns)))
-        usable_hour = F.when(is_sound_intensity(INTENSITY), F.col("hour_ts"))
-        tiles = (
-            known.join(known.groupBy("area_id").agg(F.max(usable_hour).alias("latest_hour")), "area_id")
-            .where(F.isnull("latest_hour") | (F.col("hour_ts") > add_hours("latest_hour", -24)))
-            .withColumn("reading", F.struct("id", "revision", F.col("hour_ts").alias("ts"), INTENSITY))
-            .withColumn(INTENSITY, F.when(is_sound_intensity(INTENSITY), F.col(INTENSITY)))
-            .groupBy("area_id", "latest_hour")
-            .agg(
-                F.max_by(INTENSITY, usable_hour).alias("latest_intensity"),
-                *(figure.alias(name) for name, figure in trailing_figures().items()),
-                F.collect_list("reading").alias("recent"),
-            )
-        )
-        self.table.replace_keys(areas, tiles, shards)
+        with scratch_space(self.table.spark) as materialize:
+            changed = materialize(batch)
+            self.table.replace_keys(changed.select("area_id"), changed, self.table.folders_of(changed))
 
     def tiles(self) -> DataFrame:
         """The current tile of every area that has had a usable reading."""
-        return self.table.read().where(F.isnotnull("latest_hour")).drop("recent", "shard")
+        return self.table.read().drop("shard")
 
 
 class IncidentStream(StreamJob):
@@ -97,24 +106,23 @@ class IncidentStream(StreamJob):
 
     def __init__(self, store: ParquetStore):
         super().__init__(store.checkpoint("incidents"))
-        self.incidents = store.table(_INCIDENTS)
+        self.incidents = store.serving_table(_INCIDENTS)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        # Failures are added to the stored counts, so a batch that is already in must not be applied again.
-        label = f"batch {batch_id}"
-        if self.incidents.last_label() == label:
-            return
         failures = failed_hours(batch)
         reachable = shift_days(days_of(failures, "started_at"), [-1])
         if not reachable:
             return
         # Incidents lie on the day they end, and one that ends before the earliest new failure cannot change.
-        later_days = [day for day in self.incidents.days() if day >= reachable[0]]
+        nearby = self.incidents.read([day for day in self.incidents.days() if day >= reachable[0]])
+        # Failures are added to the stored counts, so a batch that is already in must not be applied again.
+        if not nearby.where(F.col("batch_id") == batch_id).isEmpty():
+            return
         areas = failures.select("area_id").distinct()
-        stored = self.incidents.read(later_days).drop("utc_day").join(areas, "area_id", "left_semi")
+        stored = nearby.drop("utc_day", "batch_id").join(areas, "area_id", "left_semi")
         with scratch_space(batch.sparkSession) as materialize:
             merged = materialize(merge_incidents(stored.unionByName(failures)))
             changed = merged.unionByName(stored).groupBy(*stored.columns).count().where("count = 1")
             days = days_of(changed, "ended_at")
-            on_these_days = merged.where(utc_day("ended_at").cast("string").isin(days))
-            self.incidents.replace_keys(areas, on_these_days, days, label)
+            on_these_days = merged.where(is_on_days(utc_day("ended_at"), days))
+            self.incidents.replace_keys(areas, on_these_days.withColumn("batch_id", F.lit(batch_id)), days)

@@ -79,6 +79,22 @@ def store(spark):
     return new_store(spark)
 
 
+@pytest.fixture
+def explain(spark, capsys):
+    """The plan as it would be for tables too large to broadcast."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+
+    def text_of(rows, mode="formatted"):
+        rows.explain(mode)
+        return capsys.readouterr().out
+
+    yield text_of
+    for name in settings:
+        spark.conf.unset(name)
+
+
 @pytest.fixture
 def database(spark):
     """An empty in-memory database."""

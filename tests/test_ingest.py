@@ -78,7 +78,7 @@ def test_the_first_storable_poll_gets_the_hour_and_a_repeat_changes_nothing(spar
 
 def test_a_load_that_stopped_before_logging_is_completed(spark, seeded):
     with scratch_space(spark) as materialize:
-        PollLoad(polls(spark, *SEQUENCE), seeded, materialize).append_telemetry()
+        PollLoad(LoadOptions().judge(polls(spark, *SEQUENCE)), seeded, materialize).append_telemetry()
     assert load_polls(polls(spark, *SEQUENCE), seeded).rows_inserted == 0
     assert_sequence_is_loaded(seeded)
 
@@ -121,8 +121,8 @@ def test_a_write_that_fails_partway_leaves_no_telemetry_and_is_logged(spark, see
         if isinstance(seeded, DatabaseStore):
             patch.setattr(seeded.telemetry, "append", lambda rows: append(rows.withColumn("poll_id", doomed)))
         else:
-            write = seeded.telemetry._write
-            patch.setattr(seeded.telemetry, "_write", lambda rows, to: write(rows.withColumn("poll_id", doomed), to))
+            insert = seeded.telemetry._insert
+            patch.setattr(seeded.telemetry, "_insert", lambda rows: insert(rows.withColumn("poll_id", doomed)))
         load_polls(polls(spark, *SEQUENCE), seeded)
     assert seeded.telemetry.read().count() == 1
     assert set(rows_of(seeded.run_log.read(), "rows_inserted")) == {(0,)}

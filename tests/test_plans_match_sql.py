@@ -30,6 +30,7 @@ DEFINITIONS = {
     loads.run_outcomes: loads_sql.RUN_OUTCOMES,
     loads.ingest_from_responses: loads_sql.RUNS_LOADED_FROM_RESPONSES,
     loads.ingest_landed_files: loads_sql.HOURS_LOADED_INTO_EMPTY_STORE,
+    loads.ingest_backlog: loads_sql.LOADED_HOURS,
     loads.ingest_resume_after_stop: loads_sql.TOTALS_AFTER_LOAD,
     loads.ingest_when_writes_fail: loads_sql.RUNS_WHEN_WRITES_FAIL,
     loads.ingest_into_database: loads_sql.HOURS_LOADED_INTO_DATABASE,
@@ -56,11 +57,13 @@ DEFINITIONS = {
     upkeep.new_hours: upkeep_sql.NEW_HOURS,
     upkeep.first_per_hour: upkeep_sql.FIRST_PER_HOUR,
     upkeep.repair_invalid_hours: upkeep_sql.REPAIRED_TELEMETRY,
+    upkeep.operate_sql_store: upkeep_sql.TOTALS_AFTER_LOAD_AND_REPAIR,
     upkeep.compact_telemetry: upkeep_sql.COMPACTED_TELEMETRY,
     upkeep.upsert_latest_predictions: upkeep_sql.LATEST_PREDICTIONS,
     upkeep.refresh_daily_summary: upkeep_sql.DAILY_SUMMARY,
     dashboard.dashboard_views: dashboard_sql.DASHBOARD_PANEL,
     dashboard.publish_store_views: dashboard_sql.HOURLY_CHART,
+    dashboard.recent_actual_vs_predicted: dashboard_sql.RECENT_ACTUAL_VS_PREDICTED,
     dashboard.export_report_to_database: dashboard_sql.HOURLY_HEALTH_REPORT,
     dashboard.complete_mix: dashboard_sql.COMPLETE_MIX,
     dashboard.last_24_hours: dashboard_sql.LAST_24_HOURS,
@@ -81,6 +84,7 @@ DEFINITIONS = {
     monitoring.intensity_spikes: monitoring_sql.INTENSITY_SPIKES,
     monitoring.frozen_readings: monitoring_sql.FROZEN_READINGS,
     accuracy.actual_vs_predicted: accuracy_sql.ACTUAL_VS_PREDICTED,
+    accuracy.bucketed_actual_vs_predicted: accuracy_sql.ACTUAL_VS_PREDICTED,
     accuracy.forecast_errors: accuracy_sql.FORECAST_ERRORS,
     accuracy.model_leaderboard: accuracy_sql.MODEL_LEADERBOARD,
     accuracy.worst_forecast_misses: accuracy_sql.WORST_FORECAST_MISSES,

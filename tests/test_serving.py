@@ -8,7 +8,7 @@ import numpy as np
 import onnxruntime
 import pytest
 
-from carbonmix.jobs import forecasting, reporting, store_views
+from carbonmix.jobs import forecasting, reporting, store_views, upkeep
 from carbonmix.models import pretrained
 from carbonmix.models.forecaster import ArrayForecaster
 from carbonmix.plans import models
@@ -18,6 +18,7 @@ from carbonmix.sources.database_table import DatabaseTable
 from carbonmix.sources.store import HOURLY_REPORT
 from tests.builders import at, predictions, runs, series
 from tests.compare import assert_same_rows, rows_of, run_sql
+from tests.test_upkeep import staged
 
 VIEWS = ("complete_mix", "last_24_hours", "actual_vs_predicted", "forecast_errors")
 
@@ -31,8 +32,9 @@ def test_a_stores_views_equal_the_librarys_reports(spark, store, awkward_data_di
     other_session = spark.newSession()
     store_views.attach_store_views(other_session, store.root)
     for view in VIEWS:
-        assert other_session.table(view).dtypes == spark.table(view).dtypes
-        assert_same_rows(rows_of(other_session.table(view)), rows_of(spark.table(view)))
+        stored, own = other_session.table(view).drop("utc_day"), spark.table(view).drop("is_recent")
+        assert stored.dtypes == own.dtypes
+        assert_same_rows(rows_of(stored), rows_of(own))
 
 
 def test_views_published_on_an_empty_store_follow_appends_and_repairs(spark, store):
@@ -45,10 +47,12 @@ def test_views_published_on_an_empty_store_follow_appends_and_repairs(spark, sto
         return rows_of(other_session.sql("SELECT overall_intensity FROM last_24_hours"))
 
     assert shown() == []
-    days = store.telemetry.append(series(spark, {0: 5000})).days
+    store.telemetry.append(series(spark, {0: 5000}))
     assert shown() == [(5000,)]
-    store.telemetry.replace_days(series(spark, {0: 200}), days)
+    upkeep.repair_invalid_hours(staged(spark, (1, 5, 0, 200.0)), store.telemetry)
     assert shown() == [(200,)]
+    store.telemetry.append(series(spark, {1: 300}).drop("id"))
+    assert shown() == [(200,), (300,)]
 
 
 def test_exporting_again_replaces_hours_and_keeps_real_time_columns(spark, database):

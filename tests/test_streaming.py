@@ -1,9 +1,12 @@
 """The continuous jobs with late rows, copies, restarts and batches that come twice. Bodies are made up."""
 
+from pathlib import Path
+
 import pytest
 
 from carbonmix import schemas
 from carbonmix.jobs.ingest import WriteRefused
+from carbonmix.jobs.upkeep import repair_invalid_hours
 from carbonmix.models.forecaster import ArrayForecaster
 from carbonmix.operators.accuracy import forecast_pairs
 from carbonmix.sources.replay import replay
@@ -16,6 +19,7 @@ from carbonmix.streaming.monitors import IncidentStream, QualityMonitor, TileStr
 from tests import builders
 from tests.builders import SHARE_VALUES, at, frame, poll, polls, predictions, telemetry
 from tests.compare import rows_of
+from tests.test_upkeep import staged
 
 
 def process_each_twice(job, *batches):
@@ -25,6 +29,34 @@ def process_each_twice(job, *batches):
         job.process(batch, batch_id)
 
 
+def follow(job, store, *batches):
+    """Stores each batch of telemetry, and starts the job to catch up with it."""
+    for batch in batches:
+        store.telemetry.append(batch)
+        job.wait_for(job.catch_up(store.telemetry.stream()))
+
+
+def follow_with_crashes(job, store, *batches):
+    """`process_each_twice` for the jobs that keep state, which really have to be stopped and started again."""
+    process = job.process
+
+    def crash_afterwards(*arguments):
+        process(*arguments)
+        raise OSError("the machine went down")
+
+    for batch in batches:
+        job.process = crash_afterwards
+        with pytest.raises(OSError, match="went down"):
+            follow(job, store, batch)
+        job.process = process
+        job.wait_for(job.catch_up(store.telemetry.stream()))
+
+
+def state_bytes(spark, job):
+    state = spark.read.format("statestore").load(job.checkpoint)
+    return state.selectExpr("sum(length(value.groupState.readings))").first()[0]
+
+
 class Recorder(StreamJob):
     def __init__(self, checkpoint):
         super().__init__(checkpoint)
@@ -81,12 +113,16 @@ def test_feeds_pair_once_however_far_apart(spark, store):
         responses((1, "intensity", 903, 200), (2, "intensity", 904, 200)),
     )
     assert rows_of(job.polls.read().drop("shard")) == [(1, 1, at(900), at(0), "900", "0")]
+    job.process(responses((3, "intensity", 905, 200), (3, "generation", 906, 200)), 4)
+    assert job.polls.read().count() == 2
+    assert set(rows_of(job.waiting.read(), "poll_id", "body")) == {(1, "0"), (2, "1"), (2, None), (2, "904")}
 
 
 def test_a_late_reading_triggers_its_own_forecast_and_alters_none(spark, store):
     job = ForecastStream(store)
-    process_each_twice(
+    follow_with_crashes(
         job,
+        store,
         telemetry(spark, (1, 1, 23, 10), (2, 1, 25, 5000)),
         telemetry(spark, (3, 1, 24, 30), (4, 1, 25.5, 40), (5, 1, None, 50)),
     )
@@ -101,11 +137,30 @@ def test_a_late_reading_triggers_its_own_forecast_and_alters_none(spark, store):
 
 def test_a_supplied_model_sees_a_week_of_usable_history(spark, store):
     job = ForecastStream(store, ArrayForecaster("oldest_day", lambda histories: histories[:, :24], min_present=2))
-    job.process(telemetry(spark, (1, 1, 1, 10), (2, 1, 2, 5000)), 0)
-    job.process(telemetry(spark, (3, 1, 168, 30)), 1)
+    follow(job, store, telemetry(spark, (1, 1, 1, 10), (2, 1, 2, 5000)), telemetry(spark, (3, 1, 168, 30)))
     assert rows_of(job.predictions.read(), "origin_ts", "horizon", "predicted") == [(at(168), 1, 10.0)]
 
 
+def test_only_late_readings_read_the_history_and_the_state_stays_small(spark, store, monkeypatch):
+    def hours(first, last):
+        return telemetry(spark, *((hour, 1, hour, hour) for hour in range(first, last) if hour != 30))
+
+    job, looked_up = ForecastStream(store), []
+    read = job.history.read
+    monkeypatch.setattr(job.history, "read", lambda days: looked_up.append(days) or read(days))
+    follow(job, store, hours(0, 100).union(telemetry(spark, (-1, 1, 90_000, 1))))
+    size = state_bytes(spark, job)
+    follow(job, store, hours(100, 200))
+    assert looked_up == [] and state_bytes(spark, job) == size
+
+    follow(job, store, telemetry(spark, (900, 1, 30, 30), (901, 1, 31, 777), (902, 1, 200, 200)))
+    assert looked_up == [["2025-03-08", "2025-03-09"]]
+    forecasts = rows_of(job.predictions.read(), "origin_ts", "horizon", "predicted")
+    for hour in (30, 31, 200):
+        history = [old for old in range(hour - 23, hour + 1) if (hour, old) != (31, 30)]
+        assert [value for origin, _, value in forecasts if origin == at(hour)] == history
+
+
 def test_errors_follow_a_forecast_that_is_issued_again(spark, store):
     job = ForecastErrorStream(store)
     process_each_twice(
@@ -126,8 +181,9 @@ def test_the_quality_monitor_counts_each_record_once(spark, store):
 
 def test_tiles_take_late_readings_inside_the_window_only(spark, store):
     job = TileStream(store)
-    process_each_twice(
+    follow_with_crashes(
         job,
+        store,
         telemetry(spark, (1, 1, 30, 100), (2, 1, 31, None), (3, 2, 0, 7), (4, 3, 0, -1)),
         telemetry(spark, (5, 1, 31, 900), (6, 1, 7, 200), (7, 1, 6, 900), (8, 3, 0, 900)),
     )
@@ -157,7 +213,7 @@ def test_a_late_failure_merges_two_incidents_across_midnight(spark, store):
 
 @pytest.mark.parametrize("started_before_repair", [False, True])
 def test_jobs_that_follow_a_store_use_repaired_values(spark, store, started_before_repair):
-    days = store.telemetry.append(telemetry(spark, (1, 1, 0, 100), (2, 1, 1, 5000))).days
+    store.telemetry.append(telemetry(spark, (1, 1, 0, 100), (2, 1, 1, 5000)))
     store.predictions.append(predictions(spark, (1, "a", 0, 1, 210.0)))
     tiles, forecasts, errors = TileStream(store), ForecastStream(store), ForecastErrorStream(store)
 
@@ -169,7 +225,7 @@ def test_jobs_that_follow_a_store_use_repaired_values(spark, store, started_befo
 
     if started_before_repair:
         catch_up()
-    store.telemetry.replace_days(telemetry(spark, (1, 1, 0, 100), (2, 1, 1, 200)), days)
+    repair_invalid_hours(staged(spark, (1, 5, 1, 200.0)), store.telemetry)
     store.telemetry.append(telemetry(spark, (3, 1, 2, None)))
     catch_up()
     assert rows_of(tiles.tiles(), "latest_intensity", "n_hours") == [(200, 2)]
@@ -180,9 +236,10 @@ def test_jobs_that_follow_a_store_use_repaired_values(spark, store, started_befo
 
 def test_a_batch_of_one_area_rewrites_only_its_shard_of_the_tiles(spark, store):
     job = TileStream(store)
-    job.process(telemetry(spark, *((area, area, 0, 100) for area in range(20))), 0)
+    follow(job, store, telemetry(spark, *((area, area, 0, 100) for area in range(20))))
     before = set(job.table.read().inputFiles())
-    job.process(telemetry(spark, (99, 7, 1, 300)), 1)
+    follow(job, store, telemetry(spark, (99, 7, 1, 300), (100, 8, 0.5, 900), (101, 9, -24, 900)))
+    assert len(list(Path(job.table.path).rglob("*.parquet"))) == len(before)
     assert len(before) > 5 and len(set(job.table.read().inputFiles()) - before) == 1
     assert rows_of(job.tiles(), "area_id", "mean_24h") == [(area, 200 if area == 7 else 100) for area in range(20)]
 

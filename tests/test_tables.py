@@ -11,10 +11,10 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from carbonmix import schemas
-from carbonmix.sources.database_table import DatabaseTable
-from carbonmix.sources.files import Folder, VersionedFile, new_work_folder, scratch_space
+from carbonmix.sources.database_table import Database, DatabaseTable
+from carbonmix.sources.files import Folder, new_work_folder, scratch_space
 from carbonmix.sources.replay import cut_batches
-from carbonmix.sources.store import TELEMETRY
+from carbonmix.sources.store import REMOVED_TELEMETRY, TELEMETRY, ParquetStore
 from carbonmix.sources.tables import NO_DAY, TableSpec, days_of, shift_days
 from tests.builders import at, frame, series, telemetry
 from tests.compare import rows_of
@@ -31,6 +31,14 @@ def table(spark, store, database, request):
     return table
 
 
+@pytest.fixture(params=["own", "callers"])
+def serving_table(spark, store, tmp_path, request):
+    """A table with a row on each of three days, in a store that this run made or in one at a caller's path."""
+    table = (store if request.param == "own" else ParquetStore(spark, str(tmp_path))).serving_table(REMOVED_TELEMETRY)
+    table.replace_days(series(spark, {0: 10, 24: 20, 48: 30}), [DAY_1, DAY_2, "2025-03-10"])
+    return table
+
+
 def failing_rows(spark):
     """Rows of which one cannot be computed."""
     rows = series(spark, dict.fromkeys(range(40), 1)).drop("id").repartition(4)
@@ -76,19 +84,21 @@ def test_a_failed_append_leaves_nothing_and_ids_stay_unique(spark, table):
     assert [value for _, value in rows_of(table.read(), "id", "overall_intensity")] == [10, 20, 30, 40]
 
 
-def test_replacing_days_leaves_other_days_and_earlier_readers_alone(spark, store):
-    table = store.telemetry
-    table.append(series(spark, {0: 10, 24: 20, 48: 30}))
+def test_replacing_days_leaves_other_days_and_a_callers_files_alone(spark, serving_table):
+    table = serving_table
     earlier_reader, files = table.read(), set(Path(table.path).rglob("*"))
 
     doubled = table.read([DAY_1]).withColumn("overall_intensity", F.col("overall_intensity") * 10)
-    table.replace_days(doubled, [DAY_1, DAY_2], label="first")
-    assert (values(table.read()), table.last_label()) == ([30, 100], "first")
-    assert values(earlier_reader) == [10, 20, 30] and files <= set(Path(table.path).rglob("*"))
-    assert table.superseded_folders() == [f"{table.path}/revision=0/utc_day={day}" for day in (DAY_1, DAY_2)]
+    table.replace_days(doubled, [DAY_1, DAY_2])
+    assert values(table.read()) == [30, 100]
+    if table.folder.is_from_this_run:
+        assert values(spark.table(table.name)) == values(spark.read.parquet(table.path)) == [30, 100]
+    else:
+        assert values(earlier_reader) == [10, 20, 30] and files <= set(Path(table.path).rglob("*"))
+        assert table.superseded_folders() == [f"{table.path}/utc_day={day}/revision=0" for day in (DAY_1, DAY_2)]
 
-    table.append(series(spark, {1: 1, 25: 2, 49: 3}).drop("id"))
-    assert values(table.read()) == [1, 2, 3, 30, 100]
+    table.replace_days(series(spark, {25: 2}), [DAY_2])
+    assert values(table.read()) == [2, 30, 100]
 
 
 def test_task_output_left_by_a_crashed_job_is_never_committed(spark, store):
@@ -103,11 +113,10 @@ def test_task_output_left_by_a_crashed_job_is_never_committed(spark, store):
     assert values(store.telemetry.read()) == [10, 20]
 
 
-def test_a_failed_replacement_changes_nothing(spark, store):
-    store.telemetry.append(series(spark, {0: 10}))
+def test_a_failed_replacement_changes_nothing(spark, serving_table):
     with pytest.raises(PySparkException, match="disk full"):
-        store.telemetry.replace_days(failing_rows(spark), [DAY_1])
-    assert values(store.telemetry.read()) == [10]
+        serving_table.replace_days(failing_rows(spark), [DAY_1, DAY_2])
+    assert values(serving_table.read()) == [10, 20, 30]
 
 
 def test_a_table_with_another_schema_is_not_written_to(store):
@@ -122,6 +131,15 @@ def test_the_database_keeps_instants_exactly_and_nulls_what_is_not_finite(spark,
     instants = [datetime(1500, 1, 1), at(29.75), datetime(2025, 11, 2, 4, 0, 0, 1)]
     table.append(frame(spark, schemas.TELEMETRY, [(n, 1, ts, 1, nan, inf, 1e-300) for n, ts in enumerate(instants)]))
     assert rows_of(table.read(), "ts", *schemas.SHARES) == [(ts, None, None, 1e-300, None) for ts in instants]
+    assert rows_of(table.select("id, DAY(ts) AS d, HOUR(ts) AS h")) == [(0, None, None), (1, 9, 5), (2, 2, 4)]
+
+
+def test_connections_are_encrypted_unless_the_caller_says_otherwise():
+    # The addresses are made up.
+    address = "jdbc:postgresql://db.example/grid"
+    assert Database(address, {"user": "loader"}).settings == {"sslmode": "require", "user": "loader"}
+    assert Database(address, {"sslmode": "verify-full"}).settings == {"sslmode": "verify-full"}
+    assert Database(f"{address}?sslmode=disable").settings == Database("jdbc:derby:memory:grid").settings == {}
 
 
 def test_rows_that_a_repeated_task_sends_to_the_database_again_are_stored_once(spark, database, monkeypatch):
@@ -150,15 +168,6 @@ def test_files_are_never_overwritten(spark):
     assert folder.read_bytes("a") == b"first"
 
 
-def test_the_newest_version_of_a_file_is_found_by_any_reader(spark):
-    folder = Folder(spark, new_work_folder(spark, "files"))
-    writer = VersionedFile(folder, "notes/{}.txt")
-    assert writer.read() is None
-    for version in range(1, 12):
-        writer.write(f"note {version}")
-        assert VersionedFile(folder, "notes/{}.txt").read() == f"note {version}"
-
-
 def test_day_names(spark):
     assert days_of(series(spark, {0: 1, 1: 1, 24: 1, None: 1}), "ts") == [DAY_1, DAY_2, NO_DAY]
     assert shift_days(["2024-03-01", NO_DAY], (-1, 0)) == ["2024-02-29", "2024-03-01"]

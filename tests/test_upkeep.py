@@ -49,7 +49,7 @@ def test_compaction_gives_plain_parquet_loses_no_row_and_writes_nothing_twice(sp
 
 
 def test_a_late_forecast_does_not_displace_a_fresher_one(spark, store):
-    latest = store.table(LATEST_PREDICTIONS)
+    latest = store.serving_table(LATEST_PREDICTIONS)
     first = predictions(spark, (1, "a", 11, 12, 1.0), (2, "b", 11, 12, 2.0), (3, "a", 11, 30, 3.0))
     second = predictions(spark, (4, "a", 10, 12, 4.0), (5, "b", 11, 12, 5.0), (6, "b", 11, 12, nan))
     for batch in (first, second, second):
@@ -58,7 +58,7 @@ def test_a_late_forecast_does_not_displace_a_fresher_one(spark, store):
 
 
 def test_a_late_row_refreshes_only_its_own_day(spark, store):
-    summary = store.table(DAILY_SUMMARY)
+    summary = store.serving_table(DAILY_SUMMARY)
     days = store.telemetry.append(series(spark, {0: 100, 24: 200})).days
     upkeep.refresh_daily_summary(store.telemetry, summary, days)
     second_day = summary.read(days[1:]).inputFiles()
