@@ -48,7 +48,7 @@ def test_a_backlog_commits_in_steps_and_keeps_the_winners_of_a_single_load(spark
 def test_a_running_service_forecasts_from_polled_hours_only(spark, store, tmp_path):
     store.telemetry.append(telemetry(spark, (1, 1, 0, 1)))
     total = ArrayForecaster("total", lambda histories: np.tile(np.nansum(histories, 1, keepdims=True), 24), 1)
-    landing.land_polls(polls(spark, poll(1, 3, 10), poll(2, 2, 100), poll(3, 1, 5000), poll(4, 4, 0)), str(tmp_path))
+    landing.land_polls(polls(spark, poll(1, 3, 10), poll(2, 2, 100), poll(3, 1, 5000), poll(4, 4, 500)), str(tmp_path))
     queries = ForecastService(store, total).start(landing.stream_lines(spark, str(tmp_path)), "1 second", "1 second")
     try:
         for query in queries:
@@ -56,7 +56,7 @@ def test_a_running_service_forecasts_from_polled_hours_only(spark, store, tmp_pa
     finally:
         for query in queries:
             query.stop()
-    assert set(rows_of(store.predictions.read(), "origin_ts", "predicted")) == {(at(3), 11), (at(2), 101), (at(4), 111)}
+    assert set(rows_of(store.predictions.read(), "origin_ts", "predicted")) == {(at(3), 11), (at(2), 101), (at(4), 611)}
     assert rows_of(store.predictions.read(), "prediction_id") == [(id_,) for id_ in range(1, 73)]
 
 
