@@ -28,6 +28,11 @@ _FURNITURE_WORDS = frozenset(
     "footer gdpr header masthead menu modal nav navbar navigation newsletter notice pagination popup promo related "
     "replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar".split()
 )
+# Words that say nothing of what an element holds. With any other word, a name such as `market-share` may be a topic.
+_LAYOUT_WORDS = frozenset(
+    "area article bar block body bottom box buttons container content entry form inner item links list main page post "
+    "posts reader section site slot text thread top unit user widget wrap wrapper".split()
+)
 # Headings that open reader comments. A bare "Comments" is not among them, as an article may have such a section.
 _COMMENTS_HEADING = re.compile(
     r"\d+ (?:comments?|replies)|comments \(\d+\)|reader comments|leave a (?:comment|reply)", re.IGNORECASE
@@ -54,12 +59,16 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 @dataclass(eq=False)
 class Element:
-    """A block, a link or a piece of furniture. Tags that only format text are not kept."""
+    """A block, a link or a piece of furniture. Tags that only format text are not kept.
+
+    An element `is_suspect` if a name of it has a word for furniture among others.
+    """
 
     tag: str
     parent: "Element | None"
     css_class: str = ""
     is_furniture: bool = False
+    is_suspect: bool = False
     is_unseen: bool = False
     in_link: bool = False
     own_chars: int = 0
@@ -129,10 +138,10 @@ class Page(HTMLParser):
     def _open(self, tag: str, attributes: dict[str, str]) -> None:
         parent = self._current
         is_unseen = tag in _UNSEEN or bool(attributes) and _is_hidden(attributes)
-        is_furniture = parent.comments_follow or self._is_furniture(tag, attributes)
-        if tag in _BLOCKS or tag in ("a", "code") or is_unseen or is_furniture or self._n_open[tag]:
+        marks = (True, False) if parent.comments_follow else self._marks(tag, attributes)
+        if tag in _BLOCKS or tag in ("a", "code") or is_unseen or any(marks) or self._n_open[tag]:
             is_unseen, in_link = is_unseen or parent.is_unseen, parent.in_link or tag == "a" and "href" in attributes
-            self._current = Element(tag, parent, attributes.get("class", ""), is_furniture, is_unseen, in_link)
+            self._current = Element(tag, parent, attributes.get("class", ""), *marks, is_unseen, in_link)
             parent.children.append(self._current)
             self.elements.append(self._current)
             self._n_open[tag] += 1
@@ -151,23 +160,28 @@ class Page(HTMLParser):
             if element.tag in ended:
                 self.handle_endtag(element.tag)
 
-    def _is_furniture(self, tag: str, attributes: dict[str, str]) -> bool:
-        marks, words = {tag} & _FURNITURE_TAGS, set()
+    def _marks(self, tag: str, attributes: dict[str, str]) -> tuple[bool, bool]:
+        """Whether the element is furniture, and whether it is suspect."""
+        # An article inside another is a comment on it.
+        if tag in CONTAINERS and attributes.get("aria-hidden") == "true" or tag == "article" and self._n_open[tag]:
+            return True, False
+        names = []
         if attributes and tag not in HEADINGS and not (self._n_open["pre"] or self._n_open["code"]):
-            words = _name_words(" ".join(attributes.get(name, "") for name in ("class", "id", "role")))
-            marks |= words & _FURNITURE_WORDS
-        if tag in CONTAINERS and attributes.get("aria-hidden") == "true":
-            return True
-        if self._n_open["article"]:
-            # An article's own header holds its title, and an article inside another is a comment on it.
-            return bool(marks - {"header"}) or tag == "article"
-        if marks == {"header"}:
-            return not self._n_open["main"] and _ARTICLE_WORDS.isdisjoint(words | _name_words(self._current.css_class))
-        return bool(marks)
-
-
-def _name_words(names: str) -> set[str]:
-    return set(map(str.lower, _NAME_WORD.findall(_STATE_NAME.sub("", names))))
+            names = _words_by_name(" ".join(attributes.get(name, "") for name in ("class", "id", "role")))
+        tags, marking = _FURNITURE_TAGS, _FURNITURE_WORDS
+        if (tag == "header" or any("header" in words for words in names)) and self._belongs_to_article(names):
+            tags, marking = tags - {"header"}, marking - {"header"}
+        marked = [words for words in names if words & marking]
+        return tag in tags or any(words - _FURNITURE_WORDS <= _LAYOUT_WORDS for words in marked), bool(marked)
+
+    def _belongs_to_article(self, names: list[set[str]]) -> bool:
+        """Whether a header of these names holds the article's title rather than the site's."""
+        named = any(words & _ARTICLE_WORDS for words in (*names, *_words_by_name(self._current.css_class)))
+        return named or bool(self._n_open["article"] or self._n_open["main"])
+
+
+def _words_by_name(names: str) -> list[set[str]]:
+    return [set(map(str.lower, _NAME_WORD.findall(name))) for name in _STATE_NAME.sub("", names).split()]
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:

@@ -1,31 +1,35 @@
 """Extracts a page's main text by composite text density (Sun, Song and Liao, 2011).
 
-Every element gets a density: its characters per tag, raised where it has few links and lowered where it has many.
-The content is the element whose children's densities have the largest sum. The lowest density on the path from
-there to the body is the threshold by which more of the article is added along that path, and by which boxes of
-links inside it are removed.
+Every visible element gets a density: its characters per tag, raised where it has few links and lowered where it has
+many. The core of the content is the element, anywhere in the page, whose children's densities have the largest sum.
+The lowest density on the path from there to the body is the threshold by which more of the article is added along
+that path, and by which boxes of links inside it are removed.
 
-Density cannot tell an article from a longer run of comments. So where the page's title stands in one element with
-a body of text, the largest sum is looked for inside that element.
+Density cannot tell an article from a longer run of comments, so the sums are weighted by what the page says of itself.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import groupby, takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carbonmix.llm.dom import CONTAINERS, TEXT_BLOCKS, Element, Page
+from carbonmix.llm.dom import CONTAINERS, HEADINGS, TEXT_BLOCKS, Element, Page
 
 # On a page almost without links the formula no longer rewards long text, so at least this share is assumed.
 _LEAST_LINK_SHARE = 0.1
 _LINK_BOXES = CONTAINERS | {"ul", "ol"}
-_NEVER_AROUND_ARTICLE = frozenset({"aside", "dialog", "footer", "menu", "nav"})
-# Fewer paragraphs than this beside a title may be only its lead, unless they are declared to be the article.
-_LEAST_BODY_PARAGRAPHS = 3
+_NEVER_AROUND_ARTICLE = frozenset({"aside", "dialog", "footer", "header", "menu", "nav"})
+_ARTICLE_TAGS = ("article", "main")
+
+# How much less a sum counts in what may be furniture, and how much more a run of blocks that is declared an article.
+_DOUBT = 0.1
+_DECLARED_BONUS = 8
+# A suspect part of the article is prose if it has this share of the article's density.
+_PROSE_SHARE = 0.25
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -46,10 +50,10 @@ def main_text(html: str) -> str:
 
     Character references are decoded and white space inside a block becomes one space. Scripts, styles, hidden
     elements and what calls itself a menu, header, footer, sidebar, notice, advert, form or comment are left out.
-    Of two equally dense elements the first is the content.
+    Of two elements with equal sums the first is the core. A page may be of any length or depth.
     """
     page = Page(html)
-    content = _content(page.elements, _measure(page.elements))
+    content = _content(measure(page.elements))
     blocks = groupby((piece for piece in page.pieces if piece[1] in content), key=lambda piece: piece[0])
     texts = (" ".join("".join(text for _, _, text in pieces).split()) for _, pieces in blocks)
     return "\n\n".join(filter(None, texts))
@@ -65,120 +69,100 @@ def composite_density(chars: int, tags: int, link_chars: int, link_tags: int, pa
 
 
 @dataclass
-class _Subtree:
+class Subtree:
+    """What is counted and measured for an element. `has_title` and `has_heading` do not look into furniture."""
+
     chars: int
     link_chars: int
+    has_title: bool
+    has_heading: bool
+    in_article: bool
     tags: int = 0
     link_tags: int = 0
-    n_paragraphs: int = 0
-    has_title: bool = False
-    has_main: bool = False
     density: float = 0.0
     density_sum: float = 0.0
 
 
-def _totals(elements: list[Element]) -> dict[Element, _Subtree]:
-    totals = {element: _Subtree(element.own_chars, element.own_chars * element.in_link) for element in elements}
-    for element in elements[:0:-1]:
-        own, above = totals[element], totals[element.parent]
-        above.chars += own.chars
-        above.link_chars += own.link_chars
-        above.tags += own.tags + 1
-        above.link_tags += own.link_tags + (element.tag == "a")
-        above.n_paragraphs += own.n_paragraphs + element.is_prose
-        above.has_title |= own.has_title or element.tag == "h1"
-        above.has_main |= own.has_main or element.tag == "main"
-    return totals
-
+def measure(elements: list[Element]) -> dict[Element, Subtree]:
+    """The counts and densities of all visible elements, in page order."""
+    totals: dict[Element, Subtree] = {}
+    for element in (element for element in elements if not element.is_unseen):
+        in_article = element.tag in _ARTICLE_TAGS or bool(element.parent) and totals[element.parent].in_article
+        chars, is_title, is_heading = element.own_chars, element.tag == "h1", element.tag in HEADINGS
+        totals[element] = Subtree(chars, chars * element.in_link, is_title, is_heading, in_article)
+    chars, link_chars = (sum(getattr(own, name) for own in totals.values()) for name in ("chars", "link_chars"))
+    link_share = max(link_chars / max(chars, 1), _LEAST_LINK_SHARE)
 
-def _measure(elements: list[Element]) -> dict[Element, _Subtree]:
-    """The densities of the elements that are neither unseen nor inside furniture, in page order."""
-    whole = _totals(elements)
-    page = whole[elements[0]]
-    link_share = max(page.link_chars / max(page.chars, 1), _LEAST_LINK_SHARE)
-    article = _titled_article(elements)
-    around_article = set(article.path_to_body() if article else elements)
-
-    def wraps_page(element: Element) -> bool:
-        own = whole[element]
-        holds_most = element in around_article and own.has_title and 2 * own.chars > page.chars
-        return own.has_main or element.tag != "header" and holds_most
-
-    wrappers = {element for element in elements if element.is_furniture and wraps_page(element)}
-    totals = _totals(_without_furniture(elements, wrappers))
-    # A class such as `comments-open` or `sidebar-right` describes an article's surroundings, not the article.
-    if article and article not in totals and whole[article].chars > totals[elements[0]].chars:
-        totals = _totals(_without_furniture(elements, wrappers | around_article))
-    for element, own in totals.items():
+    for element, own in reversed(totals.items()):
         own.density = composite_density(own.chars, own.tags, own.link_chars, own.link_tags, link_share)
         # Text that stands directly in an element counts as one more child.
         own.density_sum += composite_density(element.own_chars, 1, element.own_chars * element.in_link, 0, link_share)
-        if element.parent:
-            totals[element.parent].density_sum += own.density
+        if above := totals.get(element.parent):
+            above.chars += own.chars
+            above.link_chars += own.link_chars
+            above.tags += own.tags + 1
+            above.link_tags += own.link_tags + (element.tag == "a")
+            above.density_sum += _weight(element) * own.density
+            above.has_title |= own.has_title and not element.is_furniture
+            above.has_heading |= own.has_heading and not element.is_furniture
     return totals
 
 
-def _without_furniture(elements: list[Element], spared: set[Element]) -> list[Element]:
-    left = {elements[0]: None}
-    for element in elements[1:]:
-        if element.parent in left and not element.is_unseen and (not element.is_furniture or element in spared):
-            left[element] = None
-    return list(left)
-
-
-def _titled_article(elements: list[Element]) -> Element | None:
-    """The first `article` element with a title of its own."""
-    innermost: dict[Element, Element | None] = {elements[0]: None}
-    for element in elements[1:]:
-        if element.parent in innermost and not element.is_unseen and element.tag not in _NEVER_AROUND_ARTICLE:
-            innermost[element] = element if element.tag == "article" else innermost[element.parent]
-            if element.tag == "h1" and innermost[element]:
-                return innermost[element]
-    return None
+def densest(totals: dict[Element, Subtree]) -> Element | None:
+    """The element with the largest weighted density sum; None if no text counts."""
+    trust, scores = {None: 1.0}, {}
+    for element, own in totals.items():
+        trust[element] = trust[element.parent] * (_DOUBT if _may_wrap_article(element, own) else _weight(element))
+        blocks = [_weight(c) * totals[c].density for c in element.children if c in totals and c.tag not in HEADINGS]
+        is_declared = own.in_article or any(child.tag == "h1" for child in element.children)
+        # A single block gains nothing, as it may be only the lead.
+        bonus = is_declared * _DECLARED_BONUS * (sum(blocks) - max(blocks, default=0))
+        scores[element] = trust[element] * (own.density_sum + bonus)
+    best = max(scores, key=scores.get)
+    return best if scores[best] else None
 
 
-def _candidates(totals: dict[Element, _Subtree]) -> list[Element]:
-    """The smallest subtrees that hold a title together with a body of text, or else the whole page."""
+def _weight(element: Element) -> float:
+    return 0 if element.is_furniture else _DOUBT if element.is_suspect else 1
 
-    def holds_article(element: Element) -> bool:
-        least = 1 if element.tag in ("article", "main") else _LEAST_BODY_PARAGRAPHS
-        return totals[element].has_title and totals[element].n_paragraphs >= least
 
-    holders = set(filter(holds_article, totals))
-    smallest, inside = holders - {element.parent for element in holders}, {}
-    for element in totals:
-        if element in smallest or element.parent in inside:
-            inside[element] = None
-    return list(inside or totals)
+def _may_wrap_article(element: Element, own: Subtree) -> bool:
+    """Whole pages are put into a form, or into a box that is named after their sidebar."""
+    is_headed = own.has_title or element.tag == "form" and own.has_heading
+    holds_article = is_headed or any(child.tag == "main" for child in element.children)
+    return element.is_furniture and holds_article and element.tag not in _NEVER_AROUND_ARTICLE
 
 
-def _content(elements: list[Element], totals: dict[Element, _Subtree]) -> set[Element]:
-    path = max(_candidates(totals), key=lambda element: totals[element].density_sum).path_to_body()
-    if not totals[path[0]].density_sum:
+def _content(totals: dict[Element, Subtree]) -> set[Element]:
+    if not (best := densest(totals)):
         return set()
-    threshold = min(totals[element].density for element in path)
-
-    # The densest subtree may be just a list, a table or a section of the article.
-    articles = [element for element in path if element.tag == "article"]
-    root = articles[0] if articles else next(element for element in path if element.tag in CONTAINERS)
-    roots = {root}
-    for element in [] if articles else path[path.index(root) : -1]:
-        siblings = (other for other in element.parent.children if other in totals and other is not element)
-        roots.update(other for other in siblings if _continues(other, element) and totals[other].density >= threshold)
-    if not any(totals[element].has_title or element.tag == "h1" for element in roots):
-        roots.update([element for element in elements[: elements.index(root)] if element.tag == "h1"][-1:])
-
-    content = set()
+    path = best.path_to_body()
+    threshold, on_path = min(totals[element].density for element in path), set(path)
+    # The densest subtree may be just a list, a table or a section. The article reaches up to its title.
+    core = next(element for element in path if element.tag in CONTAINERS)
+    titled = (element for element in path if totals[element].has_title and element.tag in CONTAINERS)
+    top = next((element for element in path if element.tag == "article"), None) or next(titled, path[-1])
+    above_core = set(path[path.index(core) + 1 :])
+
+    def belongs(element: Element, own: Subtree) -> bool:
+        is_beside = element.parent in above_core and not own.in_article
+        if element.is_furniture or element.is_suspect:
+            return not element.is_furniture and not is_beside and own.density >= _PROSE_SHARE * totals[top].density
+        is_link_box = element.tag in _LINK_BOXES and 2 * own.link_chars > own.chars
+        is_loose_block = element.tag in TEXT_BLOCKS and element.parent.tag != "body"
+        must_be_dense = is_link_box or is_beside and not (own.has_title or is_loose_block)
+        return own.density >= threshold or not must_be_dense
+
+    content = {top} if totals[top].has_title else {top, *_titles_before(top, totals)[-1:]}
     for element, own in totals.items():
-        is_link_box = element.tag in _LINK_BOXES and own.density <= threshold and 2 * own.link_chars > own.chars
-        if element in roots or element.parent in content and not is_link_box:
+        if element.parent in content and (element in on_path or belongs(element, own)):
             content.add(element)
     return content
 
 
-def _continues(other: Element, element: Element) -> bool:
-    """Whether a sibling can be more of the same article: a loose paragraph, or another part of the same kind."""
-    if other.tag in TEXT_BLOCKS:
-        return element.parent.tag != "body"
-    same_kind = (other.tag, other.css_class) == (element.tag, element.css_class)
-    return same_kind and (element.tag == "section" or element.css_class != "")
+def _titles_before(end: Element, totals: dict[Element, Subtree]) -> list[Element]:
+    outside_furniture = {None: None}
+    for element in takewhile(lambda element: element is not end, totals):
+        if element.parent in outside_furniture and not element.is_furniture:
+            outside_furniture[element] = None
+    return [element for element in outside_furniture if element and element.tag == "h1"]

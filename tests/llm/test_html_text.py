@@ -6,8 +6,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from carbonmix.llm import inputs
-from carbonmix.llm.html_text import composite_density, extract_text, main_text
+from carbonmix.llm import html_text, inputs
+from carbonmix.llm.dom import Page
+from carbonmix.llm.html_text import composite_density, densest, extract_text, main_text, measure
 from tests.compare import rows_of
 from tests.llm.corpus import prose, with_clashing_columns
 
@@ -52,6 +53,15 @@ LAYOUTS = {
     "comments under a heading": f"<div><h1>Title</h1>{PARAGRAPHS}<h3>5 Comments</h3>{COMMENTS}<div>{A}</div></div>",
     "notices in the article": f"""<article><h1>Title</h1><div role="alert">We use cookies</div>{PARAGRAPHS}</p>
         <ins class="adsbygoogle">Buy now</ins><div aria-hidden="true">Sign in</div></article>""",
+    "sections named like furniture": f"""<article><h1>Title</h1><section id="social-impact"><p>{A}<p>Short.</section>
+        <section id="related-work"><p>{B}</section><div class="share-this">Share</div>
+        <section id="market-share"><p>{C}</section><div class="comment-list">{COMMENTS}</div></article>""",
+    "unlike parts": f"<main><h1>Title</h1><div><p>{A}</div><div><p>Short.<p>{B}<p>{C}</div></main>",
+    "a lead in the article": f"""<div>{MENU}</div><article><h1>Title</h1><p>{A}</article>
+        <div><p>Short.<p>{B}<p>{C}</div><div>Imprint</div>""",
+    "a lesser title in a form": f"<form><div>{MENU}</div><div><h2>Title</h2>{PARAGRAPHS}</div></form><p>Imprint",
+    "a lesser title beside a sidebar": f"""<div class="layout-sidebar"><div><h2>Title</h2>{PARAGRAPHS}</div>
+        <div class="sidebar">{COMMENTS}</div></div>""",
     "bare": f"<h1>Title</h2>{PARAGRAPHS}<p hidden>unseen</p><!-- unfinished <p>comment",
 }
 
@@ -93,6 +103,42 @@ def test_the_density_follows_its_formula_and_falls_with_links():
     assert composite_density(200, 4, 200, 4, 0.25) == 0 < composite_density(200, 4, 0, 0, 0.25)
 
 
+@pytest.mark.parametrize("layout", ["no hints at all", "a lead in the article", "a lesser title in a form"])
+def test_without_the_density_the_article_is_not_found(layout, monkeypatch):
+    monkeypatch.setattr(html_text, "composite_density", lambda *counts: 1.0)
+    assert main_text(LAYOUTS[layout]) != ARTICLE
+
+
+@settings(deadline=None)
+@given(
+    st.recursive(
+        st.builds(str.format, st.sampled_from(["<p>{}</p>", "<a href=x>{}</a>", "{}"]), st.sampled_from([A, "Two"])),
+        lambda parts: st.lists(parts, max_size=5).map(lambda own: f"<div>{''.join(own)}</div>"),
+    )
+)
+def test_the_densest_element_is_that_of_a_naive_recursion(html):
+    def below(element):
+        return [found for child in element.children for found in (child, *below(child))]
+
+    def counts(element):
+        chars = [(own.own_chars, own.own_chars * own.in_link) for own in (element, *below(element))]
+        n_links = sum(own.tag == "a" for own in below(element))
+        return sum(n for n, _ in chars), len(below(element)), sum(n for _, n in chars), n_links
+
+    def density_sum(element):
+        parts = [*map(counts, element.children), (element.own_chars, 1, element.own_chars * element.in_link, 0)]
+        return sum(composite_density(*part, link_share) for part in parts)
+
+    elements = Page(html).elements
+    link_share = max(counts(elements[0])[2] / max(counts(elements[0])[0], 1), 0.1)
+    best = densest(measure(elements))
+    assert (density_sum(best) if best else 0) == pytest.approx(max(map(density_sum, elements)))
+
+
+def test_of_two_equal_articles_the_first_is_taken():
+    assert main_text(f"<div><h1>One</h1>{PARAGRAPHS}</div><div><h1>Two</h1>{PARAGRAPHS}</div>") == "One" + ARTICLE[5:]
+
+
 def test_character_references_of_any_length_are_decoded():
     assert main_text(f"&#{'0' * 5000}65; &#{'9' * 5000};") == "A \N{REPLACEMENT CHARACTER}"
 
