@@ -1,28 +1,22 @@
-"""Interleaves sources at target weights by proportionate-fair scheduling (Baruah and others, 1996).
+"""Interleaves sources at target weights by proportionate-fair scheduling.
 
-The output is a row of slots, each filled by one block of documents from one source. Block j, from 0, of a source
-with weight w is released at slot floor(j / w) and is due before slot ceil((j + 1) / w). Each slot takes the
-released block that is due first. No deadline is missed, so after any number of slots every source is less than
-one block away from its share.
-
-The order repeats after a period whose length does not depend on the data. One period is laid out here; Spark
-shuffles and numbers the documents and places each by arithmetic.
+The output is a row of slots, each filled by one block of documents from one source, such that after any number of
+slots every source is less than one block away from its share. Spark shuffles and numbers each source's documents and
+joins their blocks to the timetable.
 """
 
-import heapq
-import math
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from typing import Literal
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from carbonmix.llm.pfair import FRAME_SLOTS, Schedule, timetable
 from carbonmix.sources.files import materialize
 
-# Weights are rounded to multiples of one over this, which holds all percentages and all small fractions exactly.
-RESOLUTION = 100_800
+# One count per source is collected, and every task that lays out slots knows all the weights.
+MAX_SOURCES = 1_000_000
 
 PLACE_COLUMNS = ("position", "slot", "release", "deadline", "epoch", "target_weight")
 
@@ -36,118 +30,70 @@ def mix_sources(
     block_size: int = 8,
     until: Literal["all_used", "first_used"] = "all_used",
     seed: int = 0,
-    resolution: int = RESOLUTION,
+    frame_slots: int = FRAME_SLOTS,
 ) -> DataFrame:
     """The training order: the rows of `docs` with their `position` in it, from 0 and without gaps.
 
-    `weights` gives each `source` its share of the documents; a source that it omits is left out. By default a
-    source's weight is its size to the power `size_exponent`, which favours small sources. With `all_used` the order
-    runs until every document has come once, and sources that run out start a new `epoch`. With `first_used` it
-    ends before any document would repeat.
+    `weights` gives each `source` its share of the documents, however small; a source that it omits is left out. By
+    default a source's weight is its size to the power `size_exponent`, which favours small sources. With `all_used`
+    the order runs until every document has come once, and sources that run out start a new `epoch`. With
+    `first_used` it ends before any document would repeat.
 
-    Also adds the block's `slot`, `release` and `deadline`, and the source's `target_weight`; these six replace any
-    input columns of their names. A null source is a source of its own, and every row is a document, whatever its
-    id or text. Within a source the order is a shuffle by `doc_id` and `seed`. Blocks that are due together go in
-    order of source name. More sources than `resolution` are refused, as they cannot all have a weight.
+    Also adds the block's `slot`, `release` and `deadline`, and the source's `target_weight`; an input column with one
+    of these six names gets the prefix `input_`. A null source is a source of its own, and every row is a document,
+    whatever its id and however long its text. Within a source the order is a shuffle by `doc_id` and `seed`, and rows
+    with the same id go by a hash of their values. Blocks that are due together go in order of source name.
+    `frame_slots` does not affect the result. More than `MAX_SOURCES` sources are refused.
     """
     if until not in ("all_used", "first_used"):
         raise ValueError("until must be all_used or first_used")
-    draw = F.xxhash64("doc_id", F.lit(seed))
-    # Unlike the bare source, a struct around it joins with itself even where the source is null.
-    shuffled = docs.drop(*PLACE_COLUMNS).select(
-        F.struct("*").alias("row"),
-        F.struct("source").alias("stream"),
-        draw.alias("draw"),
-        F.pmod(draw, F.lit(_N_PILES)).alias("pile"),
-    )
+    spark, shuffled = docs.sparkSession, _shuffled(docs, seed)
     piles = _number_piles(shuffled)
-    counted = piles.groupBy("stream.source").agg(F.sum("count")).orderBy("source").limit(resolution + 1).collect()
-    if len(counted) > resolution:
-        raise ValueError(f"There are over {resolution} sources; raise the resolution")
+    counted = piles.groupBy("stream.source").agg(F.sum("count")).limit(MAX_SOURCES + 1).collect()
+    if len(counted) > MAX_SOURCES:
+        raise ValueError(f"There are over {MAX_SOURCES} sources")
+    counted.sort(key=lambda row: (row.source is not None, row.source))
 
     wanted = {source: size**size_exponent if weights is None else weights.get(source, 0) for source, size in counted}
     sizes = {source: size for source, size in counted if wanted[source] > 0}
-    period = _Period(sizes, apportion([wanted[source] for source in sizes], resolution), block_size)
-    in_pile = F.row_number().over(Window.partitionBy("stream", "pile").orderBy("draw"))
-    ranked = shuffled.join(piles, ["stream", "pile"]).withColumn("rank", F.col("before") + in_pile - 1)
-    return period.place(ranked, period.length(until)).select("row.*", *PLACE_COLUMNS)
-
-
-def apportion(weights: Sequence[float], resolution: int) -> list[int]:
-    """Whole numbers without a common factor, none of them 0, in about the proportion of the positive weights."""
-    total = sum(weights)
-    quotas = [max(1, math.floor(weight / total * resolution + 0.5)) for weight in weights]
-    common = math.gcd(*quotas)
-    return [quota // common for quota in quotas]
-
-
-def earliest_deadline_first(quotas: Sequence[int]) -> list[list[int]]:
-    """The slots of each source in one period, of which source i gets `quotas[i]`."""
-    period, turns, ready = sum(quotas), [[] for _ in quotas], []
-    released_at = defaultdict(list, {0: list(range(len(quotas)))})
-    for slot in range(period):
-        for source in released_at.pop(slot, ()):
-            heapq.heappush(ready, (-(-(len(turns[source]) + 1) * period // quotas[source]), source))
-        _, source = heapq.heappop(ready)
-        turns[source].append(slot)
-        released_at[max(len(turns[source]) * period // quotas[source], slot + 1)].append(source)
-    return turns
-
-
-class _Period:
-    """One period of the order, for sources of the given `sizes` that get `quotas` of its slots."""
-
-    def __init__(self, sizes: dict[str | None, int], quotas: list[int], block_size: int):
-        self._sizes, self._quotas, self._block_size = sizes, quotas, block_size
-        self._n_slots, self._turns = max(sum(quotas), 1), earliest_deadline_first(quotas)
-
-    def length(self, until: str) -> int:
-        """How many documents the whole order holds."""
-        sizes = enumerate(self._sizes.values())
-        if until == "all_used":
-            return max((self._position(number, size - 1) + 1 for number, size in sizes), default=0)
-        return min((self._position(number, size) for number, size in sizes), default=0)
-
-    def place(self, ranked: DataFrame, length: int) -> DataFrame:
-        """Repeats each row, which has a `rank` within its source, once per epoch and works out where it goes."""
-        n_slots, block_size = self._n_slots, self._block_size
-        # Neither table has more than twice as many rows as the resolution.
-        sources, timetable = (F.broadcast(ranked.sparkSession.createDataFrame(table)) for table in self._tables())
-        # A source is never a whole block ahead of its share, which bounds its epochs.
-        last_epoch = F.expr(f"({length} * quota div {n_slots} + {2 * block_size}) div size")
-        return (
-            ranked.join(sources.withColumn("stream", F.struct("source")), "stream")
-            .withColumn("epoch", F.explode(F.sequence(F.lit(0), last_epoch)))
-            .withColumn("block", F.expr(f"(epoch * size + rank) div {block_size}"))
-            .withColumn("turn", F.col("block") % F.col("quota"))
-            .join(timetable, ["number", "turn"])
-            .withColumn("slot", F.expr(f"block div quota * {n_slots} + slot_in_period"))
-            .withColumn("position", F.expr(f"slot * {block_size} + (epoch * size + rank) % {block_size}"))
-            .withColumn("release", F.expr(f"block * {n_slots} div quota"))
-            .withColumn("deadline", F.expr(f"((block + 1) * {n_slots} + quota - 1) div quota"))
-            .withColumn("target_weight", F.col("quota") / n_slots)
-            .where(F.col("position") < length)
-        )
-
-    def _position(self, number: int, rank: int) -> int:
-        block, offset = divmod(rank, self._block_size)
-        cycle, turn = divmod(block, self._quotas[number])
-        return (cycle * self._n_slots + self._turns[number][turn]) * self._block_size + offset
-
-    def _tables(self) -> tuple[pa.Table, pa.Table]:
-        """Each source's number, size and quota, and the slot of each of its turns."""
-        sources = {
-            "source": pa.array(self._sizes.keys(), pa.string()),
-            "number": pa.array(range(len(self._sizes)), pa.int64()),
-            "size": pa.array(self._sizes.values(), pa.int64()),
-            "quota": pa.array(self._quotas, pa.int64()),
-        }
-        timetable = {
-            "number": pa.array([number for number, own in enumerate(self._turns) for _ in own], pa.int64()),
-            "turn": pa.array([turn for own in self._turns for turn in range(len(own))], pa.int64()),
-            "slot_in_period": pa.array([slot for own in self._turns for slot in own], pa.int64()),
-        }
-        return pa.table(sources), pa.table(timetable)
+    schedule = Schedule([wanted[source] for source in sizes])
+    # The order ends after the last of the sources' final documents, or else before the first of their repeats.
+    last, choose, aggregate = (1, max, F.max) if until == "all_used" else (0, min, F.min)
+    deadlines = (schedule.deadline(number, (size - last) // block_size) for number, size in enumerate(sizes.values()))
+    n_slots = choose(deadlines, default=0)
+    slots = materialize(timetable(spark, schedule, n_slots, frame_slots))
+    sources = F.broadcast(spark.createDataFrame(_describe(sizes, schedule, n_slots)))
+
+    def placed(rows: DataFrame, turn: str) -> DataFrame:
+        """Adds the place of the document that has this turn within its source."""
+        slotted = rows.withColumn("block", F.expr(f"({turn}) div {block_size}")).join(slots, ["number", "block"])
+        return slotted.withColumn("position", F.expr(f"slot * {block_size} + ({turn}) % {block_size}"))
+
+    length = placed(sources, f"size - {last}").agg(aggregate("position") + last).first()[0] or 0
+    in_pile = F.row_number().over(Window.partitionBy("stream", "pile").orderBy("draw", "content"))
+    repeated = (
+        shuffled.join(piles, ["stream", "pile"])
+        .withColumn("rank", F.col("before") + in_pile - 1)
+        .join(sources.withColumn("stream", F.struct("source")), "stream")
+        .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.expr(f"(n_blocks * {block_size} - 1) div size"))))
+        .where(f"epoch * size + rank < n_blocks * {block_size}")
+    )
+    return placed(repeated, "epoch * size + rank").where(F.col("position") < length).select("row.*", *PLACE_COLUMNS)
+
+
+def _shuffled(docs: DataFrame, seed: int) -> DataFrame:
+    """Each `row` with its source as `stream`, and the `pile`, `draw` and `content` that order it there."""
+    for name in set(PLACE_COLUMNS).intersection(docs.columns):
+        new_name = name
+        while new_name in docs.columns:
+            new_name = f"input_{new_name}"
+        docs = docs.withColumnRenamed(name, new_name)
+    hashable = [name for name, kind in docs.dtypes if "map<" not in kind and "variant" not in kind]
+    draw = F.xxhash64("doc_id", F.lit(seed))
+    # Unlike the bare source, a struct around it joins with itself even where the source is null.
+    wrapped = docs.select(F.struct("*").alias("row"), F.struct("source").alias("stream"), draw.alias("draw"))
+    content = F.xxhash64(*(F.col("row")[name] for name in hashable))
+    return wrapped.withColumns({"pile": F.pmod("draw", F.lit(_N_PILES)), "content": content})
 
 
 def _number_piles(shuffled: DataFrame) -> DataFrame:
@@ -155,3 +101,16 @@ def _number_piles(shuffled: DataFrame) -> DataFrame:
     piles = shuffled.groupBy("stream", "pile").count()
     so_far = F.sum("count").over(Window.partitionBy("stream").orderBy("pile"))
     return materialize(piles.withColumn("before", so_far - F.col("count")))
+
+
+def _describe(sizes: dict[str | None, int], schedule: Schedule, n_slots: int) -> pa.Table:
+    """Each source's number, size and weight, and the most blocks that it can get."""
+    return pa.table(
+        {
+            "source": pa.array(sizes.keys(), pa.string()),
+            "number": pa.array(range(len(sizes)), pa.int64()),
+            "size": pa.array(sizes.values(), pa.int64()),
+            "target_weight": pa.array(schedule.shares, pa.float64()),
+            "n_blocks": pa.array(schedule.released_before(n_slots), pa.int64()),
+        }
+    )

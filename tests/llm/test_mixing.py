@@ -1,12 +1,16 @@
 """The fairness of the schedule, and the places that it gives documents."""
 
+import math
 from collections import Counter
+from fractions import Fraction
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from carbonmix.llm.mixing import PLACE_COLUMNS, apportion, earliest_deadline_first, mix_sources
+from carbonmix.llm import mixing
+from carbonmix.llm.mixing import PLACE_COLUMNS, mix_sources
+from carbonmix.llm.pfair import Schedule
 from tests.llm.corpus import records, table, with_clashing_columns
 
 SIZES = {"hot": 400, "books": 90, None: 33, "tiny": 1}
@@ -23,19 +27,31 @@ def in_order(mixed):
     return rows
 
 
-@settings(deadline=None)
-@given(st.lists(st.integers(1, 40), min_size=1, max_size=8))
-def test_no_source_is_ever_a_whole_block_from_its_share(quotas):
-    turns, period = earliest_deadline_first(quotas), sum(quotas)
-    assert sorted(slot for own in turns for slot in own) == list(range(period))
-    for quota, own in zip(quotas, turns, strict=True):
-        for elapsed in range(period + 1):
-            assert abs(sum(slot < elapsed for slot in own) * period - elapsed * quota) < period
+def in_frames(weights, n_slots, frame_slots):
+    """The source of each slot."""
+    schedule = Schedule(weights)
+    frames = [range(n_slots)[start : start + frame_slots] for start in range(0, n_slots, frame_slots)]
+    starts = zip(frames, schedule.ahead_at_starts(frames, map(schedule.room_to_be_ahead, frames)), strict=True)
+    return [source for frame, ahead in starts for source, *_ in schedule.fill(frame, ahead)]
 
 
-def test_simple_weights_are_exact_and_tiny_ones_survive():
-    assert apportion([0.5, 0.3, 0.2], 100_800) == [5, 3, 2]
-    assert apportion([1, 1e-9], 100) == [100, 1]
+@settings(deadline=None, max_examples=150)
+@given(st.lists(st.integers(1, 40) | st.integers(1, 3000), min_size=1, max_size=9), st.integers(1, 30))
+def test_frames_equal_one_run_in_which_no_source_is_ever_a_whole_block_from_its_share(quotas, frame_slots):
+    shares, done = [Fraction(quota, sum(quotas)) for quota in quotas], [0] * len(quotas)
+    for slot, source in enumerate(in_frames(quotas, 150, frame_slots)):
+        released = [n for n, share in enumerate(shares) if math.floor(done[n] / share) <= slot]
+        assert source == min(released, key=lambda n: math.ceil((done[n] + 1) / shares[n]))
+        done[source] += 1
+        assert all(abs(own - share * (slot + 1)) < 1 for own, share in zip(done, shares, strict=True))
+
+
+def test_many_tiny_weights_take_no_more_than_they_asked_for():
+    done = Counter()
+    for elapsed, source in enumerate(in_frames([0.99, *[0.0000005] * 20_000], 60_000, 16_384), start=1):
+        done[source] += 1
+        assert abs(100 * done[0] - 99 * elapsed) < 100
+    assert sorted(done.values()) == [1] * 600 + [59_400]
 
 
 def test_every_document_is_placed_and_the_order_keeps_to_the_weights(spark):
@@ -45,12 +61,12 @@ def test_every_document_is_placed_and_the_order_keeps_to_the_weights(spark):
     assert all(row["release"] <= row["slot"] == row["position"] // 4 < row["deadline"] for row in rows)
 
     weights, total = {row["source"]: row["target_weight"] for row in rows}, sum(size**0.7 for size in SIZES.values())
-    assert weights == pytest.approx({source: size**0.7 / total for source, size in SIZES.items()}, abs=1e-4)
+    assert weights == pytest.approx({source: size**0.7 / total for source, size in SIZES.items()}, abs=1e-12)
     seen = Counter()
     for length, row in enumerate(rows, 1):
         seen[row["source"]] += 1
         assert all(abs(seen[source] - weight * length) < 4 for source, weight in weights.items())
-    assert in_order(mix_sources(corpus(spark, n_partitions=1), block_size=4)) == rows
+    assert in_order(mix_sources(corpus(spark, n_partitions=1), block_size=4, frame_slots=50)) == rows
 
 
 def test_given_weights_can_end_before_anything_repeats(spark):
@@ -63,10 +79,16 @@ def test_given_weights_can_end_before_anything_repeats(spark):
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     rows = [(None, None, None, "a", None)] * 3 + [(1, "x" * 200_000, "en", "a", 1)] * 2
     mixed = mix_sources(with_clashing_columns(table(spark, rows), "position", "rank", "row", "stream", "size"))
-    assert mixed.columns[5:] == ["rank", "row", "stream", "size", *PLACE_COLUMNS]
+    assert mixed.columns[5:] == ["input_position", "rank", "row", "stream", "size", *PLACE_COLUMNS]
     assert Counter((row["doc_id"], row["rank"]) for row in in_order(mixed)) == {(None, "extra"): 3, (1, "extra"): 2}
 
 
-def test_more_sources_than_the_resolution_are_refused(spark):
+def test_rows_with_the_same_id_keep_their_places_whatever_order_they_come_in(spark):
+    rows = [(None, text, None, "a", None) for text in "abcdef"]
+    assert in_order(mix_sources(table(spark, rows, 1))) == in_order(mix_sources(table(spark, rows[::-1], 1)))
+
+
+def test_too_many_sources_are_refused(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "MAX_SOURCES", 3)
     with pytest.raises(ValueError, match="over 3 sources"):
-        mix_sources(corpus(spark), resolution=3)
+        mix_sources(corpus(spark))
