@@ -6,31 +6,39 @@ size. An item of q shingles of which a document holds the share t, wherever they
 hash as one of its tiles with a chance of at least t * q / (q + tile), which is over t / 3. Each hash function is a
 band of its own, and there are enough of them to make a miss as unlikely as asked. Candidates are verified exactly.
 
+Items often share a prompt, which would make every document that quotes it a candidate for all of them. So only an
+item's rarest shingles are signed, enough of them that a document which contains the item holds a good part of these.
+A set of one shingle needs one band: the shingle. Items of fewer words than a shingle form a partition for each length.
+
 The index is a table, joined by Spark, so the benchmark may be of any size. A Bloom filter of bounded size keeps
 the bands that cannot match from being shuffled.
 """
 
 import math
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carbonmix.llm import arrays
 from carbonmix.llm.columns import text_hash, without_rows
-from carbonmix.llm.shingles import WHITE_SPACE_AND_PUNCTUATION, as_sets, shingle_hashes
-from carbonmix.sources.files import materialize, scratch_space
+from carbonmix.llm.shingles import WHITE_SPACE_AND_PUNCTUATION, as_sets, shingles_of, word_hashes
+from carbonmix.sources.files import Materialize, materialize, scratch_space
 
 _BYTES_AT_ONCE = 1 << 19
 _LARGEST_FIRST_TILE = 16
 _MAX_FILTER_BITS = 1 << 28
 _PROBE_SHIFTS = (0, 14, 28)
 
-_ITEMS = "item_id long, text_hash long, tile long, shingles array<long>, bands array<long>"
+# A document that contains an item holds at least this much of its signed shingles, as a share of the containment.
+_SIGNED_SHARE = 2 / 3
+
+_ITEMS = "item_id long, item_hash long, width long, shingles array<long>"
+_SIGNED = "item_hash long, width long, tile long, bands array<long>"
 _SUSPECTS = "doc_id long, text_hash long, shingles array<long>, bands array<long>"
 
 
@@ -42,27 +50,28 @@ def find_leaks(
     `benchmark` has `item_id` and `text`. Gives `doc_id`, the document's `text_hash`, `item_id` and `containment`.
     No pair is false, and each true one is missed with a chance below `miss_rate`.
 
-    Words lie between ASCII white space and punctuation, with A-Z read as a-z. Fewer than `width` words make one
-    shingle, so such an item matches only a document of just these words. Texts without words match nothing.
+    Words lie between ASCII white space and punctuation, with A-Z read as a-z. An item of fewer than `width` words is
+    found wherever they stand in a row. Texts without words match nothing, and texts of any length are read whole.
     Repeated rows give their pairs once, and a null id is carried along like any other.
     """
-    n_bands = math.ceil(math.log(miss_rate) / math.log(1 - min_containment / 3))
+    n_bands = math.ceil(math.log(miss_rate) / math.log(1 - _SIGNED_SHARE * min_containment / 3))
     hasher = _MinHasher(width, arrays.scramble(np.arange(1, n_bands + 1, dtype=np.uint64)) | 1)
     with scratch_space(docs.sparkSession) as keep:
-        own_items = benchmark.select(F.col("item_id").cast("long"), text_hash(), "text")
-        items = keep(own_items.mapInArrow(hasher.sign_items, _ITEMS)).withColumnRenamed("text_hash", "item_hash")
-        index = items.select("item_hash", F.explode("bands").alias("band"))
-        tiles, n_items = items.agg(F.collect_set("tile"), F.count("*")).first()
-        bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(index, n_items * n_bands))
+        own_items = benchmark.select(F.col("item_id").cast("long"), text_hash().alias("item_hash"), "text")
+        items = keep(own_items.mapInArrow(hasher.shingle_items, _ITEMS))
+        signed = keep(_sets_to_sign(items, min_containment, keep).mapInArrow(hasher.sign, _SIGNED))
+        index = signed.select("item_hash", F.explode("bands").alias("band"))
+        partitions, n_indexed = signed.agg(F.collect_set(F.array("width", "tile")), F.sum(F.size("bands"))).first()
+        bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(index, n_indexed or 0))
 
         own_docs = docs.select(F.col("doc_id").cast("long"), text_hash(), "text")
-        suspects = keep(own_docs.mapInArrow(lambda batches: hasher.probe(batches, tiles, bloom.value), _SUSPECTS))
+        suspects = keep(own_docs.mapInArrow(lambda batches: hasher.probe(batches, partitions, bloom.value), _SUSPECTS))
         bloom.unpersist()
-        suspects = suspects.select(F.struct("doc_id", "text_hash").alias("doc"), "shingles", "bands")
-        candidates = suspects.select("doc", F.explode("bands").alias("band")).join(index, "band")
+        # The bands of short items are their shingles.
+        held = F.concat("shingles", "bands").alias("shingles")
+        suspects = suspects.select(F.struct("doc_id", "text_hash").alias("doc"), held, "bands")
         pairs = (
-            candidates.select("doc", "item_hash")
-            .distinct()
+            _candidates(suspects, index)
             .join(items.select("item_hash", "item_id", F.col("shingles").alias("wanted")), "item_hash")
             .join(suspects, "doc")
             .withColumn("containment", F.size(F.array_intersect("shingles", "wanted")) / F.size("wanted"))
@@ -85,33 +94,63 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, min_containment: fl
     return without_rows(docs, find_leaks(docs, benchmark, min_containment))
 
 
+def _candidates(suspects: DataFrame, index: DataFrame) -> DataFrame:
+    meetings = suspects.select("doc", F.explode("bands").alias("band")).join(index, "band")
+    return meetings.select("doc", "item_hash").distinct()
+
+
+def _sets_to_sign(items: DataFrame, min_containment: float, keep: Materialize) -> DataFrame:
+    """Each distinct item's rarest `shingles`: more than a containing document may lack, and all that are as rare.
+
+    Where too few of these are sure to be held, as in an item that is mostly prompt, each is a set of its own.
+    """
+    held = items.select("item_hash", "width", F.explode("shingles").alias("shingle")).distinct()
+    counted = held.join(keep(held.groupBy("shingle").count()), "shingle").groupBy("item_hash", "width")
+    ranked = counted.agg(F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("ranked"))
+    rare, may_lack = F.col("rare"), F.floor(F.size("ranked") * (1 - min_containment) + 1e-6).cast("int")
+    as_rare = F.filter("ranked", lambda own: own["count"] <= F.col("ranked")[may_lack]["count"])
+    is_enough = F.size(rare) - may_lack >= F.size(rare) * _SIGNED_SHARE * min_containment
+    singly = F.transform(F.slice(rare, 1, may_lack + 1), lambda shingle: F.array(shingle))
+    sets = F.explode(F.when(is_enough, F.array(rare)).otherwise(singly)).alias("shingles")
+    return ranked.withColumn("rare", as_rare["shingle"]).select("item_hash", "width", sets)
+
+
 class _MinHasher(NamedTuple):
     """A band is the smallest product of a shingle's hash and one odd factor, plus the size of the partition."""
 
     width: int
     factors: np.ndarray
 
-    def sign_items(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches):
-            shingles, sizes = as_sets(*shingle_hashes(batch["text"], self.width, WHITE_SPACE_AND_PUNCTUATION))
-            items, sizes = batch.drop_columns("text").filter(sizes > 0), sizes[sizes > 0]
-            tiles = np.int64(1) << np.frexp(sizes - 1)[1]
-            minima = [np.minimum.reduceat(shingles * factor, arrays.starts_of(sizes)) for factor in self.factors]
+    def shingle_items(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.text_slices(batches, _BYTES_AT_ONCE):
+            words, n_words = word_hashes(batch["text"], WHITE_SPACE_AND_PUNCTUATION)
+            shingles, sizes = as_sets(*shingles_of(words, n_words, self.width))
+            items = batch.drop_columns("text").append_column("width", pa.array(n_words.clip(max=self.width)))
+            yield items.append_column("shingles", arrays.as_lists(shingles.view(np.int64), sizes)).filter(sizes > 0)
+
+    def sign(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shingles, sizes = batch["shingles"].flatten().to_numpy(), batch["shingles"].value_lengths().to_numpy()
+            starts, tiles = arrays.starts_of(sizes), np.int64(1) << np.frexp(sizes - 1)[1]
+            minima = [np.minimum.reduceat(shingles.view(np.uint64) * factor, starts) for factor in self.factors]
             bands = np.column_stack(minima).view(np.int64) + tiles[:, None]
-            yield (
-                items.append_column("tile", pa.array(tiles))
-                .append_column("shingles", arrays.as_lists(shingles.view(np.int64), sizes))
-                .append_column("bands", arrays.as_lists(bands.ravel(), np.full(len(sizes), len(minima))))
-            )
+            bands[sizes == 1, 0] = shingles[starts[sizes == 1]]
+            n_bands = np.where(sizes == 1, 1, len(minima))
+            own = arrays.as_lists(bands[np.arange(len(minima)) < n_bands[:, None]], n_bands)
+            yield batch.drop_columns("shingles").append_column("tile", pa.array(tiles)).append_column("bands", own)
 
-    def probe(self, batches: Iterator[pa.RecordBatch], tiles: list[int], bloom: np.ndarray) -> Iterator[pa.RecordBatch]:
+    def probe(self, batches: Iterator[pa.RecordBatch], partitions: list, bloom: np.ndarray) -> Iterator[pa.RecordBatch]:
         """The documents with a band that the index may have, with these bands and all their shingles."""
-        for batch in _slices(batches) if tiles else ():
-            shingles, sizes = shingle_hashes(batch["text"], self.width, WHITE_SPACE_AND_PUNCTUATION)
+        tiles = [tile for _, tile in partitions if tile > 1]
+        for batch in arrays.text_slices(batches, _BYTES_AT_ONCE) if partitions else ():
+            words, n_words = word_hashes(batch["text"], WHITE_SPACE_AND_PUNCTUATION)
+            shingles, sizes = shingles_of(words, n_words, self.width)
+            alone = (shingles_of(words, n_words, width, self.width - width) for width, tile in partitions if tile == 1)
+            single_bands = ((arrays.owners_of(counts), own.view(np.int64)[:, None]) for own, counts in alone)
             hits = []
-            for owners, bands in self._tile_bands(shingles, sizes, tiles):
+            for owners, bands in chain(single_bands, self._tile_bands(shingles, sizes, tiles) if tiles else ()):
                 passed = _passing(bands.ravel(), bloom)
-                hits.append(np.column_stack([owners[passed // len(self.factors)], bands.ravel()[passed]]))
+                hits.append(np.column_stack([owners[passed // bands.shape[1]], bands.ravel()[passed]]))
             rows, bands = np.unique(np.concatenate(hits), axis=0).T
             rows, n_bands = np.unique(rows, return_counts=True)
             own = shingles[arrays.ranges(arrays.starts_of(sizes)[rows], sizes[rows])].view(np.int64)
@@ -165,9 +204,3 @@ def _passing(bands: np.ndarray, bloom: np.ndarray) -> np.ndarray:
     for shift in _PROBE_SHIFTS[1:]:
         passed = passed[is_set(bands[passed] >> shift)]
     return passed
-
-
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
-        yield from (batch[rows] for rows in arrays.equal_stretches(arrays.starts_of(sizes) // _BYTES_AT_ONCE))

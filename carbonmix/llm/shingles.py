@@ -39,7 +39,11 @@ def shingle_hashes(
     texts: pa.Array | pa.ChunkedArray, width: int, separators: str = WHITE_SPACE
 ) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every `width` words in a row, and their number in each text. Fewer words make one shingle."""
-    words, n_words = word_hashes(texts, separators)
+    return shingles_of(*word_hashes(texts, separators), width)
+
+
+def shingles_of(words: np.ndarray, n_words: np.ndarray, width: int, padding: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """`shingle_hashes` from word hashes. With `padding`, as those of texts so many words short of a wider shingle."""
     padded_sizes = np.maximum(n_words, width)
     starts, total = starts_of(padded_sizes), padded_sizes.sum()
     padded = np.zeros(total + width, np.uint64)
@@ -48,6 +52,8 @@ def shingle_hashes(
     for offset in range(width):
         rolling *= ODD
         rolling += padded[offset : offset + total]
+    for _ in range(padding):
+        rolling *= ODD
     n_shingles = np.where(n_words > 0, padded_sizes - width + 1, 0)
     return scramble(rolling[ranges(starts, n_shingles)]), n_shingles
 

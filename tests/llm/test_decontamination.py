@@ -4,19 +4,20 @@ import random
 import re
 import string
 
-from carbonmix.llm import inputs
+from carbonmix.llm import decontamination, inputs
 from carbonmix.llm.decontamination import drop_contaminated, find_leaks, flag_contaminated
 from tests.compare import assert_same_rows, rows_of
-from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_clashing_columns
-from tests.llm.test_similarity import shingles
+from tests.llm.corpus import ODD_TEXTS, documents, edited, lowered_words, prose, with_clashing_columns
 
 
 def brute_force(texts, items):
-    def plain(text):
-        return shingles(re.sub(f"[{re.escape(string.punctuation)}]", " ", text or ""))
+    def runs_of_words(text, lengths):
+        words = lowered_words(re.sub(f"[{re.escape(string.punctuation)}]", " ", text or ""))
+        widths = {min(length, len(words)) for length in lengths} - {0}
+        return {tuple(words[start : start + width]) for width in widths for start in range(len(words) - width + 1)}
 
-    wanted = {item_id: own for item_id, item in items if (own := plain(item))}
-    held = ((doc_id, plain(text)) for doc_id, text in texts)
+    wanted = {item_id: own for item_id, item in items if (own := runs_of_words(item, [5]))}
+    held = ((doc_id, runs_of_words(text, range(1, 6))) for doc_id, text in texts)
     shares = ((doc, item, len(own & found) / len(own)) for doc, found in held for item, own in wanted.items())
     return [share for share in shares if share[2] >= 0.75]
 
@@ -37,6 +38,28 @@ def test_items_of_every_size_are_found_in_documents_of_every_size(spark):
     assert_same_rows(rows_of(find_leaks(documents(spark, texts), benchmark).drop("text_hash")), expected)
 
 
+def test_items_of_one_to_four_words_are_found_inside_long_documents(spark):
+    items = list(enumerate(["Ishmael", "white whale", "Call me Ishmael.", "Who wrote Moby Dick?"]))
+    texts = [f"{prose(n, 500)} {text} {prose(-n, 500)}" for n, text in (*items, (4, "who wrote Moby, white-ish whale"))]
+    leaks = find_leaks(documents(spark, texts), spark.createDataFrame(items, inputs.BENCHMARK))
+    assert rows_of(leaks, "doc_id", "item_id") == [(0, 0), (1, 1), (2, 0), (2, 2), (3, 3)]
+
+
+def test_a_shared_prompt_does_not_pair_every_document_with_every_item(spark, monkeypatch):
+    prompt, counts, find = prose(0, 13), [], decontamination._candidates
+    items = [(n, " ".join([prompt, *(f"q{n}w{k}" for k in range(4 + n % 20))])) for n in range(200)]
+    texts = [f"{prose(n + 1, 30)} {item if n % 4 == 0 else prompt} {prose(n + 300, 30)}" for n, item in items]
+
+    def counted(*sides):
+        counts.append(find(*sides).count())
+        return find(*sides)
+
+    monkeypatch.setattr(decontamination, "_candidates", counted)
+    leaks = find_leaks(documents(spark, texts), spark.createDataFrame(items, inputs.BENCHMARK))
+    assert_same_rows(rows_of(leaks.drop("text_hash")), brute_force(enumerate(texts), items))
+    assert counts == [50]
+
+
 def test_three_quarters_is_the_exact_bound_for_repeated_rows_and_null_ids_too(spark):
     item = "a b c d e f g h i j k l"
     benchmark = spark.createDataFrame([(1, item), (1, item), (None, item)], inputs.BENCHMARK)
