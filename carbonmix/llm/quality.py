@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from carbonmix.functions.expressions import evaluate_once
 from carbonmix.llm.columns import text_hash, text_or_empty, up_to, without_rows
-from carbonmix.llm.robust_covariance import chi_squared_quantile, fit_mcd, squared_distance
+from carbonmix.llm.robust_covariance import chi_squared_quantile, fit_mcd, shrink, squared_distance
 from carbonmix.sources.files import materialize, scratch_space
 
 MIN_WORDS = 20
@@ -62,7 +62,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     return split.withColumns({name: count.cast("long") for name, count in counts.items()}).drop("words", "lines")
 
 
-def judge_quality(docs: DataFrame, outlier_rate: float = 1e-6, min_group_size: int = 40) -> DataFrame:
+def judge_quality(docs: DataFrame, outlier_rate: float = 1e-6, prior_texts: float = 10) -> DataFrame:
     """Gives every row its `doc_id`, base statistics, `base_failed`, `kept`, `distance` and `text_hash`.
 
     `base_failed` means fewer than 20 words, as for a null or empty text, or over 30 percent repeated words; such
@@ -70,8 +70,9 @@ def judge_quality(docs: DataFrame, outlier_rate: float = 1e-6, min_group_size: i
     estimate for their `lang` and `source`, where null is a value like any other. A row is `kept` unless only
     `outlier_rate` of a normal cloud would lie as far out.
 
-    Copies count once in the estimate. A group of under `min_group_size` different texts is held against the whole
-    corpus instead. A group that is mostly junk takes its junk for normal.
+    Copies count once in the estimate, and a text of any length is counted whole. The estimate of n different texts has
+    the weight n / (n + `prior_texts`); the rest goes to that of their language, if they have one, which leans on the
+    corpus's in the same way. A large group that is mostly junk takes its junk for normal.
     """
     features = list(_FEATURES)
     scaled = {name: F.expr(f"if(base_failed, null, {sql} / {unit})") for name, (sql, unit) in _FEATURES.items()}
@@ -83,13 +84,13 @@ def judge_quality(docs: DataFrame, outlier_rate: float = 1e-6, min_group_size: i
             .withColumn("group", F.to_json(F.struct("lang", "source")))
             .withColumns(scaled)
         )
-        points = keep(rows.where(~F.col("base_failed")).select("group", "text_hash", *features).distinct())
-        with_corpus = points.withColumn("group", F.explode(F.array("group", F.lit(_WHOLE_CORPUS))))
-        models = fit_mcd(with_corpus, features, keep)
+        points = keep(rows.where(~F.col("base_failed")).select("group", "lang", "text_hash", *features).distinct())
+        lineage = F.array_compact(F.array(F.lit(_WHOLE_CORPUS), F.concat(F.lit("lang "), "lang"), "group"))
+        fitted = fit_mcd(points.withColumn("group", F.explode(lineage)), features, keep)
+        groups = points.select("group", "lang").distinct().withColumn("lineage", lineage)
+        models = keep(shrink(groups, fitted, prior_texts))
 
-        large = models.where(F.col("n_points") >= min_group_size).select("group", F.col("group").alias("own_model"))
-        assigned = rows.join(large, "group", "left").withColumn("group", F.coalesce("own_model", F.lit(_WHOLE_CORPUS)))
-        measured = assigned.join(models, "group", "left").withColumn("distance", F.sqrt(squared_distance(features)))
+        measured = rows.join(models, "group", "left").withColumn("distance", F.sqrt(squared_distance(features)))
         limit = chi_squared_quantile(1 - outlier_rate, len(features)) ** 0.5
         kept = (~F.col("base_failed") & (F.col("distance") <= limit)).alias("kept")
         return materialize(measured.select("doc_id", *BASE_STATISTICS, "base_failed", kept, "distance", "text_hash"))

@@ -36,6 +36,28 @@ def fit_mcd(points: DataFrame, features: Sequence[str], keep: Materialize) -> Da
     return keep(best.select("group", "model.*"))
 
 
+def shrink(groups: DataFrame, models: DataFrame, prior_points: float) -> DataFrame:
+    """The `center` and `precision` of each `group`, blended along its `lineage` of ever narrower groups.
+
+    A model of n points gets the weight n / (n + `prior_points`) against the blend of the wider ones.
+    """
+
+    def blend(wider: Column, own: Column) -> Column:
+        weight = own["n_points"] / (own["n_points"] + prior_points)
+
+        def between(ones: Column, others: Column) -> Column:
+            return F.zip_with(ones, others, lambda one, other: one + weight * (other - one))
+
+        centred = own.withField("center", between(wider["center"], own["center"]))
+        return centred.withField("precision", F.zip_with(wider["precision"], own["precision"], between))
+
+    levels = groups.select(F.col("group").alias("narrowest"), F.posexplode("lineage").alias("level", "group"))
+    in_order = F.sort_array(F.collect_list(F.struct("level", "n_points", "center", "precision"))).alias("models")
+    lines = levels.join(models, "group").groupBy(F.col("narrowest").alias("group")).agg(in_order)
+    blended = lines.withColumn("model", F.aggregate("models", F.col("models")[0], blend))
+    return blended.select("group", "model.center", "model.precision")
+
+
 def squared_distance(features: Sequence[str]) -> Column:
     """The squared Mahalanobis distance of a point from the model that it is joined with."""
     offsets = [f"({name} - center[{i}])" for i, name in enumerate(features)]

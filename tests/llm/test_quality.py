@@ -74,9 +74,11 @@ def verdicts(spark):
         "over 30 percent": (f"{fifteen} {numbered('w', 69)} {fifteen}", "en", "web"),
         "null": (None, "en", "web"),
     }
-    cases |= {f"clean {seed}": (prose(seed, 20 + seed), "en", "web") for seed in range(10, 160)}
+    cases |= {f"clean {seed}": (prose(seed, 20 + seed), "en", "web") for seed in range(10, 260)}
     cases |= {f"clean copy {n}": (prose(9, 25), "en", "web") for n in range(300)}
     cases |= {f"clean table {seed}": (piped(seed), None, "tables") for seed in range(200, 250)}
+    for size in (1, 4, 39, 40):
+        cases |= {f"one of {size}, {seed}": (piped(300 + seed), "en", f"tables {size}") for seed in range(size)}
     rows = by_id(judge_quality(table(spark, [(doc_id, *case, None) for doc_id, case in enumerate(cases.values())])))
     return {name: rows[doc_id] for doc_id, name in enumerate(cases)}
 
@@ -92,6 +94,12 @@ def test_outliers_are_judged_by_their_own_group_or_else_by_the_corpus(verdicts):
     assert not any(verdicts[name]["kept"] for name in ("piped in prose", "shouted", "stuttered", "shouted alone"))
 
 
+def test_a_groups_own_estimate_gains_weight_smoothly_with_its_size(verdicts):
+    alone, few, many, one_more = (verdicts[f"one of {size}, 0"]["distance"] for size in (1, 4, 39, 40))
+    assert verdicts["piped in prose"]["distance"] > alone > few > many == pytest.approx(one_more, rel=0.05)
+    assert all(row["kept"] for name, row in verdicts.items() if name.startswith(("one of 39", "one of 40")))
+
+
 def test_dropping_keeps_columns_null_ids_and_repeated_rows(spark):
     pairs = [(1, prose(1, 50)), (1, prose(1, 50)), (1, "short"), (None, prose(2, 50)), (None, None)]
     docs = with_clashing_columns(documents(spark, pairs), "kept", "group", "text_hash", "id", "hash", "n_words")
