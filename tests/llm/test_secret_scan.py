@@ -3,6 +3,7 @@
 import random
 import re
 import string
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -64,6 +65,19 @@ def test_the_models_part_held_out_keys_from_identifiers(spark, model):
     assert sum(map(bool, found)) >= 0.97 * len(keys)
 
 
+def test_random_spans_of_any_length_are_those_of_the_likelihood_ratio(spark, model):
+    def is_random(token):
+        steps = (len(ALPHABET) * ALPHABET.index(one) + ALPHABET.index(other) for one, other in pairwise(token))
+        is_plain = len(token) < 16 and re.fullmatch("[A-Z]?[a-z]*|[A-Z]+|[^A-Za-z]+", token)
+        return not is_plain and sum(model.log_ratios[step] for step in steps) >= 8 + 2 * max(16 - len(token), 0)
+
+    chance, everyday = random.Random(2), "B2B utf8 x86_64 sha256 iPhone15 H5N1 COVID-19 McDonald".split()
+    tokens = [RANDOM[:12], *everyday, *("".join(chance.choices(ALPHABET, k=n % 20 + 1)) for n in range(400))]
+    found = spans_in(spark, model, [f"é {token}." for token in tokens])
+    assert found == [[("random", 2, 2 + len(token))] * is_random(token) for token in tokens]
+    assert found[0] and not any(found[1 : len(everyday) + 1])
+
+
 def test_the_ratio_is_that_of_the_smoothed_counts(spark):
     rows = [("abab", True), ("aa b", False), (None, True), ("zz", None)]
     model = train_markov_pair(spark.createDataFrame(rows, "string string, is_random boolean"))
