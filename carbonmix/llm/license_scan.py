@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 
 from carbonmix.functions.expressions import constant, evaluate_once
 from carbonmix.llm.columns import text_or_empty, up_to
-from carbonmix.llm.license_texts import TEMPLATES, UNKNOWN
+from carbonmix.llm.license_texts import NO_GRANT, TEMPLATES, UNKNOWN
 from carbonmix.sources.files import scratch_space
 
 _STOP_WORDS = "a an and are as at be for from in is it of on or that the this to was with".split()
+# A line that ends in mid-sentence was only wrapped, unless a line without words follows it.
+PARAGRAPH_BREAK = r"\n(?:(?<=[.!?][\x20\t\r]{0,8}\n)|(?=[^\p{L}\p{N}\n]*+\n))"
+
 _TEMPERATURES = np.geomspace(0.5, 4, 13)
 _UNKNOWN_SHIFTS = np.linspace(-2, 2, 9)
 
@@ -84,41 +87,62 @@ def scan_licenses(
     templates: Mapping[str, Sequence[str]] = TEMPLATES,
     min_probability: float = 0.5,
     min_overlap: float = 0.75,
-    paragraph_break: str = "\n",
+    paragraph_break: str = PARAGRAPH_BREAK,
 ) -> DataFrame:
     """Classifies every paragraph of every row, and gives `doc_id`, `license`, `probability` and `findings`.
 
     A finding is a `paragraph`, numbered from 0, whose `family` has a `probability` of at least `min_probability`.
     Its `overlap` is the largest share of a template's n-grams that it holds, and from `min_overlap` on it is
-    `confirmed`. `license` is the family of the likeliest confirmed finding, the first if they tie. Without one, as
-    for a null or empty text, it is `unknown` with a null probability. Ids are only carried along.
+    `confirmed`. `license` is the family with the most evidence: the sum, over its confirmed findings, of probability
+    times `n_matched`, the n-grams in common with that template. If two tie, it is the one found first. Any grant
+    outranks `proprietary`, since "All rights reserved" heads many free licences. `probability` is that of the family's
+    likeliest finding. Without any, as for a null or empty text, the licence is `unknown` with a null probability.
+
+    Texts and paragraphs may be of any length, and ids are only carried along.
     """
     template_grams = _grams_by_family(docs, templates)
 
     def finding(paragraph: Column, number: Column) -> Column:
         def checked(predicted: Column) -> Column:
             def with_overlap(grams: Column) -> Column:
+                def compare(wanted: Column) -> Column:
+                    n_matched = F.size(F.array_intersect(grams, wanted))
+                    return F.struct((n_matched / F.size(wanted)).alias("overlap"), n_matched.alias("n_matched"))
+
+                def described(best: Column) -> Column:
+                    found = predicted.withField("paragraph", number).withField("overlap", F.zeroifnull(best["overlap"]))
+                    return found.withField("n_matched", F.zeroifnull(best["n_matched"]))
+
                 own = F.try_element_at(template_grams, predicted["family"])
-                shares = F.transform(own, lambda wanted: F.size(F.array_intersect(grams, wanted)) / F.size(wanted))
-                return predicted.withField("paragraph", number).withField("overlap", F.zeroifnull(F.array_max(shares)))
+                return evaluate_once(F.array_max(F.transform(own, compare)), described)
 
             is_licence = (predicted["family"] != UNKNOWN) & (predicted["probability"] >= min_probability)
             return F.when(is_licence, evaluate_once(_grams(paragraph), with_overlap))
 
         return evaluate_once(classifier.predict(paragraph), checked)
 
-    def ranked(found: Column) -> Column:
-        return F.struct((-found["probability"]).alias("doubt"), found["paragraph"], found["family"].alias("family"))
-
     findings = F.array_compact(F.transform(F.split(text_or_empty(), paragraph_break), finding))
     findings = F.transform(findings, lambda found: found.withField("confirmed", found["overlap"] >= min_overlap))
-    best = F.array_min(F.transform(F.filter("findings", lambda found: found["confirmed"]), ranked))
-    return docs.select("doc_id", findings.alias("findings")).select(
-        "doc_id",
-        F.coalesce(best["family"], F.lit(UNKNOWN)).alias("license"),
-        (-best["doubt"]).alias("probability"),
-        "findings",
-    )
+    best = evaluate_once(F.filter("findings", lambda found: found["confirmed"]), _best_supported)
+    judged = docs.select("doc_id", findings.alias("findings")).withColumn("best", best)
+    family = F.coalesce("best.family", F.lit(UNKNOWN)).alias("license")
+    return judged.select("doc_id", family, "best.probability", "findings")
+
+
+def _best_supported(confirmed: Column) -> Column:
+    def support(own: Column) -> Column:
+        evidence = F.aggregate(own, F.lit(0.0), lambda total, found: total + found["probability"] * found["n_matched"])
+        return F.struct(
+            (own[0]["family"] != NO_GRANT).alias("is_grant"),
+            evidence.alias("evidence"),
+            (-own[0]["paragraph"]).alias("earliness"),
+            own[0]["family"].alias("family"),
+            F.array_max(own["probability"]).alias("probability"),
+        )
+
+    families = F.array_distinct(confirmed["family"])
+    by_family = F.transform(families, lambda family: F.filter(confirmed, lambda found: found["family"] == family))
+    return F.array_max(F.transform(by_family, support))
 
 
 def _grams(paragraph: Column) -> Column:

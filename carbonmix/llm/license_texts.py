@@ -7,6 +7,7 @@ from carbonmix.functions.expressions import constant
 from carbonmix.llm.columns import sample_texts
 
 UNKNOWN = "unknown"
+NO_GRANT = "proprietary"
 
 # The names by which each family of licences is cited.
 NAMES = {

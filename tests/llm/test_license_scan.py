@@ -1,9 +1,14 @@
 """The licence classifier on wordings that it was not trained on. The statements are made up."""
 
+import re
+import textwrap
+from itertools import pairwise
+
+import numpy as np
 import pytest
 
-from carbonmix.llm.license_scan import scan_licenses, train_classifier
-from carbonmix.llm.license_texts import labelled_paragraphs
+from carbonmix.llm.license_scan import LicenseClassifier, scan_licenses, train_classifier
+from carbonmix.llm.license_texts import TEMPLATES, labelled_paragraphs
 from tests.compare import rows_of
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
 
@@ -26,6 +31,33 @@ HELD_OUT = {
     "Licensed under the Example Widgets License.": "unknown",
 }
 
+# The paragraphs of public standard notices, some shortened, under a made-up holder.
+WHOLE_NOTICES = {
+    "bsd": [
+        "Copyright (c) Example Widgets. All rights reserved.",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+        "the following conditions are met:",
+    ],
+    "mit": [
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+        'documentation files (the "Software"), to deal in the Software without restriction.'
+    ],
+    "apache": [
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
+        "compliance with the License."
+    ],
+    "gpl": [
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+        "Public License as published by the Free Software Foundation; either version 2 of the License.",
+        "If this is what you want to do, use the GNU Lesser General Public License instead of this License.",
+    ],
+    "lgpl": [
+        "Most GNU software, including some libraries, is covered by the ordinary GNU General Public License.",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+        "General Public License as published by the Free Software Foundation; either version 2.1 of the License.",
+    ],
+}
+
 
 @pytest.fixture(scope="module")
 def classifier(spark):
@@ -45,7 +77,39 @@ def test_every_paragraph_of_a_long_text_is_read(spark, classifier):
         (0, "proprietary", 1.0),
         (5001, "mit", 1.0),
     ]
-    assert row["probability"] == max(found["probability"] for found in row["findings"]) < 1
+    assert row["license"] == "mit" and row["probability"] == row["findings"][1]["probability"] < 1
+
+
+def test_whole_notices_get_their_family_however_they_are_wrapped(spark, classifier):
+    def written(paragraphs, width):
+        return "\n *\n".join(textwrap.indent(textwrap.fill(paragraph, width), " * ") for paragraph in paragraphs)
+
+    cases = [(family, written(own, width)) for family, own in WHOLE_NOTICES.items() for width in (30, 72, 9999)]
+    found = rows_of(scan_licenses(documents(spark, [text for _, text in cases]), classifier), "doc_id", "license")
+    assert found == list(enumerate(family for family, _ in cases))
+
+
+def test_scores_and_overlaps_equal_plain_python(spark, classifier):
+    def grams(text):
+        stop_words = "a an and are as at be for from in is it of on or that the this to was with".split()
+        words = re.findall(r"[^\W_]+", text.lower().replace("licence", "license"))
+        words = [word for word in words if word not in stop_words]
+        return {*words, *map(" ".join, pairwise(words))}
+
+    rows = by_id(scan_licenses(documents(spark, list(HELD_OUT)), classifier))
+    for n, own in enumerate(map(grams, HELD_OUT)):
+        odds = np.exp(sum((classifier.weights.get(gram, 0) for gram in own), np.array(classifier.intercepts)))
+        family, probability = classifier.families[odds.argmax()], odds.max() / odds.sum()
+        overlaps = [len(own & grams(text)) / len(grams(text)) for text in TEMPLATES.get(family, ())]
+        expected = [(family, pytest.approx(probability), max(overlaps))] if overlaps and probability >= 0.5 else []
+        assert [(found["family"], found["probability"], found["overlap"]) for found in rows[n]["findings"]] == expected
+
+
+def test_of_two_families_with_equal_evidence_the_first_wins(spark):
+    even = LicenseClassifier(["one", "two"], [0, 0], {"one": [2, 0], "two": [0, 2]})
+    docs = documents(spark, ["One.\nTwo.", "Two.\nOne.", "One.\nTwo.\nTwo."])
+    scanned = scan_licenses(docs, even, templates={"one": ["one"], "two": ["two"]})
+    assert rows_of(scanned, "doc_id", "license") == [(0, "one"), (1, "two"), (2, "two")]
 
 
 def test_a_prediction_that_no_template_confirms_is_not_the_licence(spark, classifier):
