@@ -1,7 +1,8 @@
 """From raw documents to a training order: filter, deduplicate, decontaminate, mask secrets and mix the sources.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of input tables. All
-columns of the documents pass through, whatever their names, and an empty table stays empty.
+columns of the documents pass through, and the last stage puts `input_` before those named like its own. Every stage
+takes texts of any length whole, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from carbonmix.llm.mixing import mix_sources
 from carbonmix.llm.quality import drop_low_quality
 from carbonmix.llm.secret_scan import mask_secrets
 from carbonmix.llm.similarity import drop_near_duplicates
-from carbonmix.sources.files import materialize
+from carbonmix.sources.files import materialize, scratch_space
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,8 +52,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Applies the stages to the folder's documents. Each result is written to the shared folder and read back."""
-    docs = inputs.documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Applies the stages to the folder's documents.
+
+    Each result is written to the shared folder and read back. Only the last stays, as the others still hold secrets.
+    """
+    docs, (*earlier, (_, last)) = inputs.documents(spark, sf_dir), STAGES
+    with scratch_space(spark) as keep:
+        for _, stage in earlier:
+            docs = keep(stage(spark, docs, sf_dir))
+        return materialize(last(spark, docs, sf_dir))
