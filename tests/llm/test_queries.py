@@ -4,6 +4,7 @@ import hashlib
 import html
 import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
@@ -17,7 +18,7 @@ from tests.llm import test_decontamination, test_quality
 from tests.llm.corpus import by_id, documents, edited, prose, records, with_clashing_columns
 from tests.llm.test_secret_scan import pattern_spans
 
-SCHEMAS = {"documents": inputs.DOCUMENTS, "pages": inputs.PAGES, "benchmark": inputs.BENCHMARK}
+SCHEMAS = {name: getattr(inputs, name.upper()) for name in ("documents", "pages", "benchmark", "embeddings")}
 QUERIES = [corpus_pipeline.run, *plans_in(queries)]
 
 
@@ -121,7 +122,7 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     pq.write_table(arrow_table(inputs.BENCHMARK, [(1, item)]), tmp_path / "benchmark.parquet")
     pairs = [(1, None), (2, "too short"), (3, text), (3, text), (4, edited(text, 1, 0))]
     pairs += [(5, f"{prose(3, 99)} {item}"), (6, with_secret), (None, prose(4, 20_000))]
-    docs = with_clashing_columns(documents(spark, pairs), "row", "kept", "block", "spans", "a.b")
+    docs = with_clashing_columns(documents(spark, pairs), "row", "kept", "block", "spans", "a.b", "slot")
     columns, kept = docs.columns, []
     for name, stage in corpus_pipeline.STAGES:
         assert docs.columns == columns
@@ -129,4 +130,13 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
         docs = spark.read.parquet(str(tmp_path / name))
         kept.append([doc_id for (doc_id,) in rows_of(docs, "doc_id")])
     assert kept == [[None, 3, 3, 4, 5, 6], [None, 3, 5, 6], *[[None, 3, 6]] * 3]
-    assert by_id(docs)[6]["text"].endswith(" password=[SECRET]")
+    assert by_id(docs)[6]["text"].endswith(" password=[SECRET]") and by_id(docs)[6]["input_slot"] == "extra"
+
+
+def test_a_pipeline_leaves_only_its_result(spark, small_data_dir, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("unchanged", lambda spark, docs, folder: docs)] * 3)
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*"))
+    result = corpus_pipeline.run(spark, small_data_dir)
+    (left,) = set(shared.glob("*")) - before
+    assert all(left.name in file for file in result.inputFiles())
