@@ -7,7 +7,6 @@ its leaves by the characters, encodes only these anew, and updates the sums abov
 """
 
 import base64
-import os
 import re
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
@@ -19,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carbonmix.llm.columns import text_or_empty
-from carbonmix.sources.files import broadcast_file
+from carbonmix.llm.inputs import tokenizer_file
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 LEAF_CHARS = 512
@@ -38,15 +37,14 @@ _EDITS = "array<struct<start: long, end: long, replacement: string>>"
 
 def load_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
     """Shares a file of byte-level BPE ranks with the executors; by default one in the folder `TOKENIZER_DIR`."""
-    if path is None:
-        path = "file://" + os.path.abspath(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
-    return broadcast_file(spark, path, max_bytes=64 << 20)
+    return tokenizer_file(spark, path, DEFAULT_VOCABULARY)
 
 
 def index_tokens(docs: DataFrame, vocabulary: Broadcast, leaf_chars: int = LEAF_CHARS) -> DataFrame:
     """Gives every row its `doc_id`, `text`, `n_tokens` and tree, as a table to store and hand to `apply_edits`.
 
-    A null text becomes an empty one, with no tokens. Special tokens count as the ordinary text that they are.
+    A null text becomes an empty one, with no tokens. Special tokens count as the ordinary text that they are. A text
+    of any length is counted whole, leaf by leaf.
     """
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
