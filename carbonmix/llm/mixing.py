@@ -1,8 +1,8 @@
 """Interleaves sources at target weights by proportionate-fair scheduling.
 
 The output is a row of slots, each filled by one block of documents from one source, such that after any number of
-slots every source is less than one block away from its share. Spark shuffles and numbers each source's documents and
-joins their blocks to the timetable.
+slots every source is less than one block away from its share. Places are worked out from counts alone, so the documents
+themselves are shuffled only once.
 """
 
 from collections.abc import Mapping
@@ -21,6 +21,7 @@ MAX_SOURCES = 1_000_000
 PLACE_COLUMNS = ("position", "slot", "release", "deadline", "epoch", "target_weight")
 
 _N_PILES = 4096
+_PILE_KEY = ("stream", "pile")
 
 
 def mix_sources(
@@ -70,15 +71,27 @@ def mix_sources(
         return slotted.withColumn("position", F.expr(f"slot * {block_size} + ({turn}) % {block_size}"))
 
     length = placed(sources, f"size - {last}").agg(aggregate("position") + last).first()[0] or 0
-    in_pile = F.row_number().over(Window.partitionBy("stream", "pile").orderBy("draw", "content"))
-    repeated = (
-        shuffled.join(piles, ["stream", "pile"])
-        .withColumn("rank", F.col("before") + in_pile - 1)
+    # An explicit count keeps adaptive execution from merging the piles, which are small until they explode.
+    turns = (
+        piles.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *_PILE_KEY)
         .join(sources.withColumn("stream", F.struct("source")), "stream")
+        .withColumn("in_pile", F.explode(F.sequence(F.lit(1), "count")))
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.expr(f"(n_blocks * {block_size} - 1) div size"))))
-        .where(f"epoch * size + rank < n_blocks * {block_size}")
     )
-    return placed(repeated, "epoch * size + rank").where(F.col("position") < length).select("row.*", *PLACE_COLUMNS)
+    in_order = placed(turns, "epoch * size + before + in_pile - 1").where(F.col("position") < length)
+    places = in_order.groupBy(*_PILE_KEY, "in_pile").agg(F.collect_list(F.struct(*PLACE_COLUMNS)).alias("places"))
+    return _with_places(shuffled, places).select("row.*", F.inline("places"))
+
+
+def _with_places(shuffled: DataFrame, places: DataFrame) -> DataFrame:
+    """Numbers the rows within their piles and gives each the `places` of that number.
+
+    A join would shuffle the texts a second time. Here the places travel to the piles instead.
+    """
+    number = F.row_number().over(Window.partitionBy(*_PILE_KEY).orderBy(F.asc_nulls_last("draw"), "content"))
+    both = shuffled.unionByName(places, allowMissingColumns=True).withColumn("in_pile", F.coalesce("in_pile", number))
+    own = F.first("places", ignorenulls=True).over(Window.partitionBy(*_PILE_KEY, "in_pile"))
+    return both.withColumn("places", own).where(F.isnotnull("row"))
 
 
 def _shuffled(docs: DataFrame, seed: int) -> DataFrame:
@@ -98,7 +111,7 @@ def _shuffled(docs: DataFrame, seed: int) -> DataFrame:
 
 def _number_piles(shuffled: DataFrame) -> DataFrame:
     """A source is numbered pile by pile, so that no task sorts a whole one. This counts the rows `before` each."""
-    piles = shuffled.groupBy("stream", "pile").count()
+    piles = shuffled.groupBy(*_PILE_KEY).count()
     so_far = F.sum("count").over(Window.partitionBy("stream").orderBy("pile"))
     return materialize(piles.withColumn("before", so_far - F.col("count")))
 
