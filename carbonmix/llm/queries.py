@@ -17,7 +17,7 @@ from carbonmix.llm.mixing import mix_sources
 from carbonmix.llm.quality import judge_quality
 from carbonmix.llm.repeats import remove_repeats
 from carbonmix.llm.secret_scan import MASK, PATTERN_KINDS, masked_stretches, scan_secrets, secret_spans
-from carbonmix.llm.similarity import link_similar
+from carbonmix.llm.similarity import similar_components
 from carbonmix.llm.token_counts import apply_edits, index_tokens, load_vocabulary
 from carbonmix.llm.tokenizer_pair import load_tokenizers
 from carbonmix.llm.whitening import fit_whitening, on_grid, usable_vectors, with_exact_deviation
@@ -86,8 +86,8 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of near duplicates and number of links, at a similarity of 0.75 on five-word shingles."""
-    return link_similar(inputs.documents(spark, data_dir), threshold=0.75, width=5)
+    """Each document's group of near duplicates, at a similarity of 0.75 on five-word shingles."""
+    return similar_components(inputs.documents(spark, data_dir), threshold=0.75, width=5)
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:

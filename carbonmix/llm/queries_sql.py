@@ -47,8 +47,7 @@ reachable AS (
     UNION SELECT reachable.doc_id, other FROM reachable JOIN links ON reached = links.doc_id
 )
 SELECT doc_id, len(own) AS n_shingles,
-    (SELECT min(reached) FROM reachable WHERE reachable.doc_id = sets.doc_id) AS component_id,
-    (SELECT count(*) FROM links WHERE links.doc_id = sets.doc_id) AS n_links
+    (SELECT min(reached) FROM reachable WHERE reachable.doc_id = sets.doc_id) AS component_id
 FROM sets
 """
 
