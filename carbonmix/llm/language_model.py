@@ -32,15 +32,18 @@ _TOLERANCE = 1e-6
 _EMPTY_GRAM, _END = np.uint64(0), np.uint64(2)
 
 _SCORES = (
-    "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
+    "base_score double, score double, unseen_score double"
 )
 
 
 def score_documents(docs: DataFrame, held_out: Column, order: int = 3, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Learns from the rows for which `held_out` is not true, and scores every row.
 
-    Gives `doc_id`, `held_out`, `n_tokens`, `n_known` (tokens seen in training), `train_tokens` and two log10
-    probabilities of the text: `base_score` under add-one unigrams, and `score` under the interpolated model.
+    Gives `doc_id`, `held_out`, `n_tokens`, `n_known` (tokens seen in training), `train_tokens` and three log10
+    probabilities of the text: `base_score` under add-one unigrams, `score` under the interpolated model, and
+    `unseen_score` under that model with the row's own n-grams deleted from its counts. The model knows its training
+    texts by heart, so rank a corpus by `unseen_score` per token. For a held-out row it equals `score`.
 
     A null or empty text is just its end. Repeated rows are counted and scored as often as they occur, and ids are
     only carried along. Without training rows every token is the one unknown token, and both scores are 0.
@@ -110,8 +113,11 @@ class _Tokens:
         grams, own, asked = self._lengthen()
         return np.append(_EMPTY_GRAM, grams.keys[asked]), np.append(self.in_training.sum(), own[asked])
 
-    def deleted_counts(self) -> Iterator[np.ndarray]:
-        """The counts without those of each training token's own document."""
+    def without_own_document(self) -> tuple[list[np.ndarray], np.ndarray]:
+        """The counts and the number of training tokens, without those of each training token's own document."""
+        return list(self._deleted_counts()), self.n_training - self.sizes[self.row] * self.in_training
+
+    def _deleted_counts(self) -> Iterator[np.ndarray]:
         for (_, kinds, order), counts in zip(self._groups, self.counts, strict=True):
             starts = np.flatnonzero(arrays.changes((kinds << 32 | self.row).take(order)))
             repeats = np.diff(starts, append=len(order))
@@ -166,7 +172,7 @@ def _tally(length: int, docs: pa.Table, notes: pa.Table | None) -> tuple[np.ndar
 def _pool_held_out(order: int, docs: pa.Table, notes: pa.Table) -> pa.Table:
     tokens = _Tokens(docs, notes, order)
     training = np.flatnonzero(tokens.in_training)
-    cell, estimates = tokens.estimates(list(tokens.deleted_counts()), tokens.n_training - tokens.sizes[tokens.row])
+    cell, estimates = tokens.estimates(*tokens.without_own_document())
     for estimate in estimates:
         cell = cell * _N_OCTAVES + np.where(estimate > 0, 2 - np.frexp(estimate)[1], 0)
     encoded = pa.array(cell[training]).dictionary_encode()
@@ -201,9 +207,13 @@ def _maximise(cells: pa.Table, order: int, uniform: float) -> pa.Table:
 
 def _score(weights: np.ndarray, n_types: int, docs: pa.Table, notes: pa.Table) -> pa.Table:
     tokens = _Tokens(docs, notes, weights.shape[1] - 1)
-    bucket, estimates = tokens.estimates(tokens.counts, tokens.n_training)
-    terms = zip(weights.T, [1 / (n_types + 1), *estimates], strict=True)
-    probability = sum(by_bucket[bucket] * estimate for by_bucket, estimate in terms)
+
+    def log_probability(counts: list[np.ndarray], n_training: np.ndarray | int) -> np.ndarray:
+        bucket, estimates = tokens.estimates(counts, n_training)
+        terms = zip(weights.T, [1 / (n_types + 1), *estimates], strict=True)
+        probability = sum(by_bucket[bucket] * estimate for by_bucket, estimate in terms)
+        return np.add.reduceat(np.log10(probability), tokens.firsts)
+
     add_one = (tokens.counts[0] + 1) / (tokens.n_training + n_types + 1)
     return pa.table(
         {
@@ -213,6 +223,7 @@ def _score(weights: np.ndarray, n_types: int, docs: pa.Table, notes: pa.Table) -
             "n_known": np.add.reduceat(tokens.counts[0] > 0, tokens.firsts, dtype=np.int64),
             "train_tokens": np.full(len(docs), tokens.n_training),
             "base_score": np.add.reduceat(np.log10(add_one), tokens.firsts),
-            "score": np.add.reduceat(np.log10(probability), tokens.firsts),
+            "score": log_probability(tokens.counts, tokens.n_training),
+            "unseen_score": log_probability(*tokens.without_own_document()),
         }
     )

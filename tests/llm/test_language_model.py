@@ -44,13 +44,16 @@ def training():
     return [text for doc_id, text in enumerate(TEXTS) if doc_id % 5 != 4]
 
 
-def test_counts_and_both_scores_match_brute_force(fitted, training):
+def test_counts_and_all_scores_match_brute_force(fitted, training):
     (model, scores), (grams, contexts) = fitted, counts_of(training)
     n_types, n_tokens = sum(len(gram) == 1 for gram in grams), contexts[()]
     assert model.n_types == n_types and len(scores) == len(TEXTS)
     for doc_id, text in enumerate(TEXTS):
         counts = [grams[token[0]] for token in grams_of(text)]
         events = [evidence(token, grams, contexts, n_types) for token in grams_of(text)]
+        own_grams, own_contexts = counts_of([] if doc_id % 5 == 4 else [text])
+        rest = grams - own_grams, contexts - own_contexts
+        unseen = [evidence(token, *rest, n_types) for token in grams_of(text)]
         assert scores[doc_id] == {
             "doc_id": doc_id,
             "held_out": doc_id % 5 == 4,
@@ -59,6 +62,7 @@ def test_counts_and_both_scores_match_brute_force(fitted, training):
             "train_tokens": n_tokens,
             "base_score": pytest.approx(sum(math.log10((c + 1) / (n_tokens + n_types + 1)) for c in counts), rel=1e-9),
             "score": pytest.approx(sum(math.log10(model.weights[b] @ p) for b, p in events), rel=1e-9),
+            "unseen_score": pytest.approx(sum(math.log10(model.weights[b] @ p) for b, p in unseen), rel=1e-9),
         }
 
 
