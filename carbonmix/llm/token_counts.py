@@ -12,6 +12,7 @@ from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -67,21 +68,10 @@ def apply_edits(index: DataFrame, edits: Column, vocabulary: Broadcast, leaf_cha
     def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _Encoder(vocabulary.value, leaf_chars)
         for batch in (whole.slice(start, 500) for whole in batches for start in range(0, len(whole), 500)):
-            rows = batch.to_pylist()
-            trees = [_Tree(row["tree_chars"], row["tree_tokens"]) for row in rows]
-            changes = [_applicable(row["edits"] or [], tree.chars[1]) for row, tree in zip(rows, trees, strict=True)]
-            edited = [_edit(row["text"], *own, encoder) for row, *own in zip(rows, trees, changes, strict=True)]
-            texts, trees, n_chars_encoded = zip(*edited, strict=True)
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"],
-                    "text": pa.array(texts, batch["text"].type),
-                    **_tree_columns(trees),
-                    "n_tokens_before": batch["n_tokens"],
-                    "n_edits": [len(own) for own in changes],
-                    "n_chars_encoded": n_chars_encoded,
-                }
-            )
+            has_edits = pc.greater(pc.list_value_length(batch["edits"]).fill_null(0), 0)
+            yield _unedited(batch.filter(pc.invert(has_edits)))
+            if has_edits.true_count:
+                yield _edited(batch.filter(has_edits), encoder)
 
     own = index.select("doc_id", "text", "n_tokens", "tree_chars", "tree_tokens", edits.cast(_EDITS).alias("edits"))
     return own.mapInArrow(update, f"{_INDEX}, n_tokens_before long, n_edits long, n_chars_encoded long")
@@ -161,6 +151,31 @@ class _Tree(NamedTuple):
             sums[node] = sums[2 * node] + sums[2 * node + 1]
 
 
+def _unedited(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Rows without edits stay in Arrow's columns."""
+    zeros = pa.repeat(0, len(batch))
+    same = {name: batch[name] for name in batch.schema.names if name != "edits"}
+    return pa.record_batch(same | {"n_tokens_before": batch["n_tokens"], "n_edits": zeros, "n_chars_encoded": zeros})
+
+
+def _edited(batch: pa.RecordBatch, encoder: _Encoder) -> pa.RecordBatch:
+    rows = batch.to_pylist()
+    trees = [_Tree(row["tree_chars"], row["tree_tokens"]) for row in rows]
+    changes = [_applicable(row["edits"], tree.chars[1]) for row, tree in zip(rows, trees, strict=True)]
+    edited = [_edit(row["text"], *own, encoder) for row, *own in zip(rows, trees, changes, strict=True)]
+    texts, trees, n_chars_encoded = zip(*edited, strict=True)
+    return pa.record_batch(
+        {
+            "doc_id": batch["doc_id"],
+            "text": pa.array(texts, batch["text"].type),
+            **_tree_columns(trees),
+            "n_tokens_before": batch["n_tokens"],
+            "n_edits": [len(own) for own in changes],
+            "n_chars_encoded": n_chars_encoded,
+        }
+    )
+
+
 def _tree_columns(trees: Sequence[_Tree]) -> dict[str, pa.Array]:
     return {
         "n_tokens": pa.array([tree.tokens[1] for tree in trees], pa.int64()),
