@@ -15,7 +15,7 @@ from carbonmix.llm.line_dedup import dedup_lines
 from carbonmix.llm.markov import labelled_strings, train_markov_pair
 from carbonmix.llm.mixing import mix_sources
 from carbonmix.llm.quality import judge_quality
-from carbonmix.llm.repeats import remove_repeats
+from carbonmix.llm.repeats import cut_repeats
 from carbonmix.llm.secret_scan import MASK, PATTERN_KINDS, masked_stretches, scan_secrets, secret_spans
 from carbonmix.llm.similarity import similar_components
 from carbonmix.llm.token_counts import apply_edits, index_tokens, load_vocabulary
@@ -76,13 +76,15 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in 50-byte strings of earlier ones, and a digest of the rest."""
     no_bytes = F.lit(0).cast("long")
-    return remove_repeats(inputs.documents(spark, data_dir), min_bytes=50).select(
-        "doc_id",
-        "n_bytes",
-        F.aggregate("spans", no_bytes, lambda total, span: total + span["end"] - span["start"]).alias("n_removed"),
-        F.size("spans").cast("long").alias("n_spans"),
-        F.sha2("kept", 256).alias("kept_sha256"),
-    )
+    with scratch_space(spark) as keep:
+        digests = cut_repeats(inputs.documents(spark, data_dir), keep, min_bytes=50).select(
+            "doc_id",
+            "n_bytes",
+            F.aggregate("spans", no_bytes, lambda total, span: total + span["end"] - span["start"]).alias("n_removed"),
+            F.size("spans").cast("long").alias("n_spans"),
+            F.sha2("kept", 256).alias("kept_sha256"),
+        )
+        return materialize(digests)
 
 
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,9 @@ from carbonmix.llm import arrays
 from carbonmix.llm.blocks import BLOCK_BYTES, Blocks, block_of
 from carbonmix.llm.counting import count_elsewhere, read_elsewhere, short_key_mask
 from carbonmix.llm.deep_shallow import suffix_ranks
-from carbonmix.sources.files import materialize, new_work_folder
+from carbonmix.sources.files import Scratch, materialize, scratch_space
+
+HOT_SUFFIXES = 1 << 18
 
 _MAX_RUN = 30
 _ANCHORS_AT_ONCE = 1 << 15
@@ -39,7 +41,7 @@ _RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>
 
 
 def remove_repeats(
-    docs: DataFrame, min_bytes: int = 50, hot_suffixes: int = 1 << 18, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, min_bytes: int = 50, hot_suffixes: int = HOT_SUFFIXES, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """Cuts out every UTF-8 byte inside a string of `min_bytes` that a document with a smaller `doc_id` also has.
 
@@ -50,17 +52,25 @@ def remove_repeats(
     and a null id counts as the largest. Null, empty and short texts lose nothing. `hot_suffixes` and
     `block_bytes` bound a task's memory and do not affect the result.
     """
+    with scratch_space(docs.sparkSession) as keep:
+        cut = materialize(cut_repeats(docs, keep, min_bytes, hot_suffixes, block_bytes))
+    return cut.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
+
+
+def cut_repeats(
+    docs: DataFrame, keep: Scratch, min_bytes: int, hot_suffixes: int = HOT_SUFFIXES, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """`remove_repeats` without `text`, usable while `keep` lasts, for callers that store only a part of it."""
     if min_bytes < 8:
         raise ValueError("min_bytes must be at least 8")
     own = docs.select(F.col("doc_id").cast("long"), "text")
-    blocks = Blocks(own, new_work_folder(docs.sparkSession, "blocks"), block_bytes)
+    blocks = Blocks(own, keep.new_path(), block_bytes)
     search = _Search(min_bytes, hot_suffixes, short_key_mask(4 * blocks.n_bytes // min_bytes), blocks.count)
 
-    counts = count_elsewhere(blocks, search.tally, None, materialize)
+    counts = count_elsewhere(blocks, search.tally, None, keep)
     runs = blocks.apply(search.send, _RUNS, counts)
-    verdicts = materialize(runs.groupBy("part").applyInArrow(lambda inbox: _judge(inbox, min_bytes), _VERDICTS))
-    cut = blocks.apply(search.cut, _RESULT, counts.unionByName(verdicts, allowMissingColumns=True))
-    return cut.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
+    verdicts = keep(runs.groupBy("part").applyInArrow(lambda inbox: _judge(inbox, min_bytes), _VERDICTS))
+    return blocks.apply(search.cut, _RESULT, counts.unionByName(verdicts, allowMissingColumns=True))
 
 
 class _Runs(NamedTuple):
