@@ -10,8 +10,9 @@ from carbonmix.sources import inputs
 from carbonmix.sources.replay import cut_batches, replay
 from carbonmix.sources.store import new_store
 from carbonmix.streaming.forecast import ForecastErrorStream, ForecastStream, arrivals
-from carbonmix.streaming.ingest import IngestStream, PairFeedsStream
+from carbonmix.streaming.ingest import IngestStream
 from carbonmix.streaming.monitors import IncidentStream, QualityMonitor, TileStream
+from carbonmix.streaming.pairing import PairFeedsStream
 from carbonmix.streaming.service import ForecastService, service_report
 
 

@@ -1,28 +1,11 @@
-"""Continuous loading: from HTTP attempts to polls, and from polls to the store."""
+"""Continuous loading of polls into the store."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from carbonmix.functions.expressions import any_of
 from carbonmix.jobs.ingest import LoadOptions, load_lines, load_polls
-from carbonmix.operators.responses import allowed_attempts, complete_polls, fetch_responses, is_success
-from carbonmix.schemas import FEED_RESPONSES, POLL_KEY
-from carbonmix.sources.files import scratch_space
-from carbonmix.sources.store import ParquetStore, Store
-from carbonmix.sources.tables import TableSpec
+from carbonmix.sources.store import Store
 from carbonmix.streaming.job import StreamJob
 
-# A run's attempts may lie days apart, so they are kept by ranges of poll ids, dealt in turn over 256 shards.
-_ID_RANGE = "pmod(shiftright(poll_id, 20), 256)"
-_ATTEMPTS = TableSpec("unpaired_attempts", FEED_RESPONSES, "requested_at", shard=_ID_RANGE)
-_COMPLETE_POLLS = TableSpec(
-    "complete_polls",
-    "area_id bigint, poll_id bigint, fetched_at timestamp, generation_fetched_at timestamp, "
-    "intensity_body string, generation_body string",
-    "fetched_at",
-    shard=_ID_RANGE,
-)
-
 
 class IngestStream(StreamJob):
     """Loads a stream of polls or of landed lines. The first poll to arrive holds an hour, however late it is."""
@@ -36,30 +19,3 @@ class IngestStream(StreamJob):
         load = load_lines if "unreadable_line" in batch.columns else load_polls
         # Failing keeps the batch open, so that a restart writes any missing log rows.
         load(batch, self._store, self._options).require_log()
-
-
-class PairFeedsStream(StreamJob):
-    """Turns a stream of HTTP attempts into the table `polls`: each run once, when both feeds have succeeded.
-
-    `waiting` takes only the attempts of runs that a batch leaves unfinished, and only the bodies that succeeded.
-    """
-
-    def __init__(self, store: ParquetStore):
-        super().__init__(store.checkpoint("pair_feeds"))
-        self.waiting, self.polls = store.table(_ATTEMPTS), store.table(_COMPLETE_POLLS)
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        # Each shard has its own range of ids, so a late id opens older files of its own shard only.
-        ranges = batch.groupBy(F.expr(_ID_RANGE)).agg(F.min("poll_id"), F.max("poll_id")).collect()
-        if not ranges:
-            return
-        shards = [str(shard) for shard, _, _ in ranges]
-        in_range = any_of((F.col("shard") == shard) & F.col("poll_id").between(*ids) for shard, *ids in ranges)
-        finished, waiting = (table.read(shards).where(in_range).drop("shard") for table in (self.polls, self.waiting))
-        with scratch_space(self.polls.spark) as materialize:
-            new = materialize(allowed_attempts(batch).drop("number").join(finished, POLL_KEY, "left_anti"))
-            attempts = new.unionByName(waiting.join(new, POLL_KEY, "left_semi"))
-            complete = materialize(complete_polls(fetch_responses(attempts)))
-            unfinished = new.join(complete, POLL_KEY, "left_anti")
-            self.waiting.append(unfinished.withColumn("body", F.when(is_success(), F.col("body"))))
-            self.polls.append(complete)
