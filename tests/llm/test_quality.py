@@ -3,12 +3,13 @@
 import random
 import re
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
 
 from carbonmix.llm.quality import BASE_STATISTICS, drop_low_quality, judge_quality, text_statistics
-from carbonmix.llm.robust_covariance import chi_squared_quantile, fit_mcd
+from carbonmix.llm.robust_covariance import chi_squared_quantile, fit_mcd, squared_distance
 from carbonmix.sources.files import scratch_space
 from tests.compare import rows_of
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, table, with_clashing_columns, words_of
@@ -51,6 +52,38 @@ def test_the_estimate_ignores_two_fifths_of_outliers_and_survives_equal_points(s
     assert (models["flat"]["center"], models["flat"]["precision"]) == ([2, 2], [[1, 0], [0, 1]])
 
 
+def test_the_estimate_of_tiny_groups_against_an_exhaustive_search(spark):
+    """Concentration promises a local optimum. In group 1 a stray point lies by the cluster, and it finds no more."""
+    chance = np.random.default_rng(1)
+    groups = {
+        f"group {n}": np.vstack([chance.normal(0, 10, (6, 2)), chance.uniform(-2000, 2000, (6, 2))]) for n in range(5)
+    }
+    points = [(name, *point) for name, own in groups.items() for point in own.tolist()]
+    with scratch_space(spark) as keep:
+        frame = keep(spark.createDataFrame(points, "group string, x double, y double"))
+        models = by_id(fit_mcd(frame, ["x", "y"], keep), "group")
+    only_local = set()
+    for name, own in groups.items():
+        offsets, precision = own - models[name]["center"], np.array(models[name]["precision"])
+        nearest = sorted(np.argsort((offsets @ precision * offsets).sum(axis=1))[:6])
+        scatter, fitted = np.cov(own[nearest].T), np.linalg.inv(precision) - np.eye(2)
+        assert models[name]["center"] == pytest.approx(own[nearest].mean(axis=0))
+        assert fitted / fitted.trace() == pytest.approx(scatter / scatter.trace())
+        if nearest != min(map(list, combinations(range(12), 6)), key=lambda half: np.linalg.det(np.cov(own[half].T))):
+            only_local.add(name)
+    assert only_local <= {"group 1"}
+
+
+def test_a_point_that_is_usual_in_each_feature_is_an_outlier_against_their_correlation(spark):
+    cloud = np.random.default_rng(2).multivariate_normal([0, 0], [[400, 392], [392, 400]], 1000)
+    points = [("cloud", *point) for point in [*cloud.tolist(), (25.0, 25.0), (25.0, -25.0)]]
+    with scratch_space(spark) as keep:
+        frame = keep(spark.createDataFrame(points, "group string, x double, y double"))
+        measured = frame.join(fit_mcd(frame, ["x", "y"], keep), "group")
+        rejected = measured.where(squared_distance(["x", "y"]) > chi_squared_quantile(1 - 1e-6, 2))
+        assert rows_of(rejected, "x", "y") == [(25, -25)]
+
+
 def test_the_quantile_approximation_is_close_to_the_tables():
     assert chi_squared_quantile(0.975, 5) == pytest.approx(12.83, rel=0.01)
 

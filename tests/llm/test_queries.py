@@ -70,7 +70,7 @@ def test_the_digest_of_secrets_is_that_of_the_patterns(result, sample):
         assert rows[doc_id]["spans"] == listed and rows[doc_id]["n_hex"] == listed.count("hex")
 
 
-def test_quality_verdicts_agree_with_labels_that_the_rules_never_saw(result, sample):
+def test_quality_verdicts_agree_with_the_labels(result, sample):
     rows = by_id(result[queries.quality_rules])
     for doc_id, text in sample("documents", "doc_id", "text"):
         assert tuple(rows[doc_id].values())[1:6] == test_quality.brute_force(text)
@@ -140,3 +140,11 @@ def test_a_pipeline_leaves_only_its_result(spark, small_data_dir, monkeypatch):
     result = corpus_pipeline.run(spark, small_data_dir)
     (left,) = set(shared.glob("*")) - before
     assert all(left.name in file for file in result.inputFiles())
+
+
+def test_removing_repeats_leaves_only_its_result(spark, small_data_dir):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*"))
+    result = queries.suffix_array_dedup(spark, small_data_dir)
+    (left,) = set(shared.glob("*")) - before
+    assert all(left.name in file for file in result.inputFiles())
