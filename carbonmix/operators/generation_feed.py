@@ -9,6 +9,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carbonmix.functions import json_layout as layout
 from carbonmix.functions import json_values as json
 from carbonmix.functions.expressions import any_of
 from carbonmix.schemas import SHARE_OF, SHARES
@@ -18,6 +19,13 @@ _ENTRIES = "array<struct<fuel: variant, perc: variant>>"
 # Stands for an entry without a readable name. Real names are lower-cased, so none can equal it.
 _UNREADABLE = "UNREADABLE"
 
+# What the feed sends when nothing is amiss: one record whose entries have a lower-case name and a number.
+_USUAL_RECORD = layout.object_of(
+    {"generationmix": layout.array_of(layout.object_of({"fuel": '"[a-z ]*+"', "perc": layout.PLAIN_NUMBER}))},
+    optional={"from": layout.PLAIN_STRING, "to": layout.PLAIN_STRING},
+)
+USUAL_BODY = layout.whole_text(layout.object_of({"data": f"(?:{_USUAL_RECORD}|{layout.in_array(_USUAL_RECORD)})"}))
+
 
 def scan_generation(polls: DataFrame) -> DataFrame:
     """Unwraps the first record into the array `entries`, which is null if the record has none.
@@ -25,17 +33,22 @@ def scan_generation(polls: DataFrame) -> DataFrame:
     `generation_fault` is `fetch` without a body, `empty` without data, `malformed` for any other shape, and
     null for a usable record, even one whose mix is absent or empty.
     """
-    body = F.when(F.isnull("generation_error"), F.col("generation_body"))
+    return _scan_unless(polls, F.lit(False))
+
+
+def _scan_unless(polls: DataFrame, is_known_usable: Column) -> DataFrame:
+    body = _fetched_body()
     fault = (
-        F.when(F.isnotnull("entries"), None)
+        F.when(is_known_usable | F.isnotnull("entries"), None)
         .when(F.isnull(body), "fetch")
         .when(~json.has_object_at("document", "$"), "malformed")
         .when(json.is_blank(json.value_at("document", "$.data")), "empty")
         .when(F.isnull(_in_record("", "struct<>")), "malformed")
         .when(~F.to_json(_in_record(".generationmix", "variant")).isin("{}", '""'), "malformed")
     )
+    document = F.when(F.isnotnull(body) & ~is_known_usable, json.parse_document("generation_body"))
     return (
-        polls.withColumn("document", F.when(F.isnotnull(body), json.parse_document("generation_body")))
+        polls.withColumn("document", document)
         .withColumn("entries", _in_record(".generationmix", _ENTRIES))
         .withColumn("generation_fault", fault)
         .drop("document")
@@ -52,18 +65,26 @@ def typed_entries() -> Column:
     )
 
 
-def pivot_fuel_mix(scanned: DataFrame) -> DataFrame:
-    """Adds the four stored shares. If one cannot be looked up, the poll is `malformed` and has none."""
+def pivot_fuel_mix(polls: DataFrame) -> DataFrame:
+    """Adds `generation_fault` and the four shares. If one cannot be looked up, the poll is `malformed` and has none.
+
+    The shares of a `USUAL_BODY` are read from its text, and only other bodies are parsed. The result is the same.
+    """
     unreadable = F.when(any_of(map(F.isnull, SHARES)), "malformed")
-    is_usable = F.isnull("generation_fault")
-    shares = {share: F.col(share) for share in SHARES}
+    is_usable, is_usual = F.isnull("generation_fault"), F.col("is_usual")
+    numbers = {
+        share: F.when(is_usual, _usual_share(fuel)).otherwise(json.coerce_number(F.col(share)))
+        for fuel, share in SHARE_OF.items()
+    }
+    matched = polls.withColumn("is_usual", F.coalesce(_fetched_body().rlike(USUAL_BODY), F.lit(False)))
+    scanned = _scan_unless(matched, is_usual)
     return (
         scanned.withColumn("names", F.coalesce(F.transform(F.transform("entries", _fuel_name), _folded), F.array()))
         .withColumns({share: lookup_fuel("entries", "names", fuel) for fuel, share in SHARE_OF.items()})
-        .withColumns({share: json.coerce_number(value) for share, value in shares.items()})
+        .withColumns(numbers)
         .withColumn("generation_fault", F.coalesce("generation_fault", unreadable))
-        .withColumns({share: F.when(is_usable, value) for share, value in shares.items()})
-        .drop("names")
+        .withColumns({share: F.when(is_usable, F.col(share)) for share in SHARES})
+        .drop("names", "entries", "is_usual")
     )
 
 
@@ -77,6 +98,15 @@ def lookup_fuel(entries: str, names: str, fuel: str) -> Column:
     return F.when((unreadable == 0) | position.between(1, unreadable), perc)
 
 
+def _fetched_body() -> Column:
+    return F.when(F.isnull("generation_error"), F.col("generation_body"))
+
+
+def _usual_share(fuel: str) -> Column:
+    perc = layout.member_after(fuel, "perc", f"({layout.PLAIN_NUMBER})")
+    return F.coalesce(F.regexp_extract("generation_body", perc, 1).try_cast("double"), F.lit(0.0))
+
+
 def _fuel_name(entry: Column) -> Column:
     """The name as sent, empty if the entry has none, and null if it is unreadable."""
     return F.coalesce(json.as_text(entry["fuel"]), F.when(F.isnotnull(entry) & F.isnull(entry["fuel"]), ""))

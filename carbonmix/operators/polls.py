@@ -74,7 +74,7 @@ def fuel_entries(polls: DataFrame) -> DataFrame:
 
 def fuel_mixes(polls: DataFrame) -> DataFrame:
     """Each poll's four stored shares, or why it has none."""
-    pivoted = pivot_fuel_mix(scan_generation(polls))
+    pivoted = pivot_fuel_mix(polls)
     return once_per_poll(pivoted, F.col("generation_fault").alias("error"), *SHARES)
 
 
@@ -82,7 +82,7 @@ def decode_feeds(polls: DataFrame, convert_offset: bool = False) -> DataFrame:
     """Adds all that a load needs from both feeds, and `extract_error` where they cannot be decoded."""
     intensity = align_hour(resolve_intensity(scan_intensity(polls)), convert_offset)
     error = F.coalesce(_describe_fault("intensity"), _describe_fault("generation"))
-    return pivot_fuel_mix(scan_generation(intensity)).withColumn("extract_error", error)
+    return pivot_fuel_mix(intensity).withColumn("extract_error", error)
 
 
 def verdicts(polls: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carbonmix.operators.generation_feed import pivot_fuel_mix, scan_generation
+from carbonmix.operators.generation_feed import pivot_fuel_mix
 from carbonmix.operators.intensity_feed import scan_intensity
 from carbonmix.operators.responses import RetryPolicy, polls_with_requests, resolve_requests
 from carbonmix.schemas import FEEDS, POLL_KEY
@@ -15,7 +15,7 @@ def trace_run_fetches(responses: DataFrame, policy: RetryPolicy = RetryPolicy())
     `fetch_ms` is the time of its `n_attempts` attempts and of the waits between them. If a feed could not be fetched
     or decoded, `failed_feed` and `cause` say so, with the `http_status` and `transport_error` of its last attempt.
     """
-    polls = pivot_fuel_mix(scan_generation(scan_intensity(polls_with_requests(resolve_requests(responses, policy)))))
+    polls = pivot_fuel_mix(scan_intensity(polls_with_requests(resolve_requests(responses, policy))))
 
     def failure_of(feed: str) -> Column:
         cause = F.coalesce(f"{feed}_error", f"{feed}_fault").alias("cause")
