@@ -1,23 +1,21 @@
 """Aligns the tokens of two tokenizers, to carry labels, logits or embeddings from one model over to another.
 
 The bytes at which tokens of both end cut a text into *groups*, in which both spell the same bytes. The last two
-tokens of a group are a *link*. Texts are encoded once, where they are read; only counts of links are shuffled.
+tokens of a group are a *link*. Texts are encoded once, where they are read; links are summed before any shuffle.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from carbonmix.llm import arrays
 from carbonmix.llm.merge_path import PIECE_STEPS, find_overlaps
 from carbonmix.llm.tokenizer_pair import TokenizerFiles, TokenizerPair, Tokens
 
-_BYTES_AT_ONCE = 2 << 20
+_BYTES_AT_ONCE = 1 << 20
 _ID_BITS = 32
 _SEPARATORS = (",", "|", ";", "")
 
@@ -49,6 +47,10 @@ def align_tokens(docs: DataFrame, tokenizers: TokenizerFiles, piece_steps: int =
             columns = _aligned(*pair.encode(batch["text"]), labels, piece_steps)
             columns["groups"] = columns["groups"].cast(batch["text"].type)
             yield pa.record_batch({"doc_id": batch["doc_id"]} | columns)
+        # The worker outlives the task, and would otherwise hold on to its peak memory through later stages.
+        del pair, labels
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
     own = docs.select(F.col("doc_id").cast("long"), F.try_validate_utf8("text").alias("text"))
     return own.mapInArrow(align, _ALIGNED)
@@ -70,25 +72,22 @@ def score_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
 
     A link that `counts` lacks counts 0. The counts are broadcast: of two tokens that end together one is a suffix of
     the other, so the bytes in the two vocabularies bound the number of different links, whatever the corpus.
+    `aligned` is read twice, so pass it written down.
     """
-    table = counts.select("link", "count", "is_best").toArrow()
-    shared = aligned.sparkSession.sparkContext.broadcast([column.to_numpy() for column in table.columns])
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, count, is_best = shared.value
-        # An unknown link gets the position -1, where a zero is added.
-        index, figures = pd.Index(known), {"n_best": np.append(is_best, 0), "count_sum": np.append(count, 0)}
-        for batch in batches:
-            sizes = batch["links"].value_lengths().fill_null(0).to_numpy()
-            for rows in arrays.equal_stretches(arrays.starts_of(8 * sizes.astype(np.int64)) // _BYTES_AT_ONCE):
-                scored = batch[rows].drop_columns("links")
-                positions = index.get_indexer(batch["links"][rows].flatten().to_numpy())
-                for name, by_link in figures.items():
-                    scored = scored.append_column(name, pa.array(arrays.sums_of(by_link[positions], sizes[rows])))
-                yield scored
-
-    schema = StructType(list(aligned.drop("links").schema)).add("n_best", "long").add("count_sum", "long")
-    return aligned.mapInArrow(score, schema)
+    carried = F.struct(*(aligned[f"`{name}`"] for name in aligned.drop("links").columns)).alias("carried")
+    # The id keeps the copies of a text apart, so that they do not all meet in one task.
+    doc_id = "doc_id" if "doc_id" in aligned.columns else F.lit(0)
+    key = {"hash": F.xxhash64("links"), "hash_with_id": F.xxhash64(doc_id, F.size("links"), "links")}
+    keyed = aligned.select("links", carried, *(value.alias(name) for name, value in key.items()))
+    links = keyed.select(*key, F.posexplode("links").alias("position", "link"))
+    counted = links.join(F.broadcast(counts.select("link", "count", "is_best")), "link", "left")
+    # Rows with one key have the same links, so their totals are an exact multiple of each row's own.
+    scores = counted.groupBy(*key).agg(
+        F.expr("count_if(is_best) div count_if(position = 0) AS n_best"),
+        F.expr("sum(count) div count_if(position = 0) AS count_sum"),
+    )
+    scored = keyed.drop("links").join(scores, list(key), "left")
+    return scored.select("carried.*", *(F.zeroifnull(name).alias(name) for name in ("n_best", "count_sum")))
 
 
 def _aligned(a: Tokens, b: Tokens, labels: pa.Array, piece_steps: int) -> dict[str, pa.Array]:

@@ -140,3 +140,11 @@ def test_unsuitable_or_unnamed_tokenizers_are_refused(spark, monkeypatch):
     monkeypatch.delenv("TOKENIZER_DIR")
     with pytest.raises(ValueError, match="TOKENIZER_DIR"):
         load_tokenizers(spark)
+
+
+def test_rows_with_the_same_or_no_id_get_their_own_scores(spark):
+    rows = [(1, [5, 5, 6], "a"), (1, [5, 5, 6], "b"), (1, [6], "c"), (None, [9, 5], "d"), (None, [9], "e")]
+    aligned = spark.createDataFrame([*rows, (2, [], "f"), (3, None, "g")], "doc_id long, links array<long>, key string")
+    counts = spark.createDataFrame([(5, 10, True), (6, 3, False)], "link long, count long, is_best boolean")
+    scored = sorted(map(tuple, score_links(aligned, counts).select("key", "n_best", "count_sum").collect()))
+    assert scored == [("a", 2, 23), ("b", 2, 23), ("c", 0, 3), ("d", 1, 10), ("e", 0, 0), ("f", 0, 0), ("g", 0, 0)]
