@@ -28,7 +28,7 @@ docs/getting-started/overview 2024-06-30-quarterly-summary responsibilities Ille
 
 def pattern_spans(text):
     found = [
-        (match.start(group), rank, kind, match.end())
+        (match.start(), rank, kind, match.end())
         for rank, (kind, pattern, group, least) in enumerate(PATTERNS)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -86,7 +86,7 @@ def test_the_ratio_is_that_of_the_smoothed_counts(spark):
 
 
 def test_the_models_add_spans_but_repeat_none(spark, model):
-    assert spans_in(spark, model, [f"é {RANDOM} token={RANDOM}"]) == [[("random", 2, 22), ("assign", 29, 49)]]
+    assert spans_in(spark, model, [f"é {RANDOM} token={RANDOM}"]) == [[("random", 2, 22), ("assign", 23, 49)]]
 
 
 def test_masking_merges_overlaps_and_keeps_all_rows_and_columns(spark, model):
@@ -102,3 +102,11 @@ def test_masking_merges_overlaps_and_keeps_all_rows_and_columns(spark, model):
     assert result.dtypes == docs.dtypes
     expected = [(text, len(text or ""), "extra") for text in masked.values()] * 2
     assert sorted(rows_of(result, "text", "n_chars", "new"), key=repr) == sorted(expected, key=repr)
+
+
+def test_an_assignment_is_reported_from_its_name_and_masked_from_its_value(spark, model):
+    docs = documents(spark, [f"𝒳 {'0' * 23}api_key = '{'0f' * 12}'"])
+    spans = [span for span in by_id(scan_secrets(docs, model))[0]["spans"] if span["kind"] != "random"]
+    found = [(span["kind"], span["start"], span["secret_start"], span["end"]) for span in spans]
+    assert found == [("hex", 2, 2, 26), ("assign", 25, 36, 60), ("hex", 36, 36, 60)]
+    assert rows_of(mask_secrets(docs, None), "text") == [("𝒳 [SECRET]pi_key = '[SECRET]'",)]
