@@ -5,16 +5,19 @@ of time, works inside the blocks and then mends the seams, so a task never needs
 area, however long that area's history is.
 """
 
-import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from carbonmix.functions.clock import DAY, HOUR, add_hours, hour_number, hour_of_day, hour_start, period_number
+from carbonmix.functions.clock import HOUR, add_hours, hour_number, hour_start, period_number
+from carbonmix.functions.expressions import evaluate_once
 
 BLOCK_HOURS = 4096
 
+# Histories are cut from arrays without gaps, and shorter blocks waste less on an area with few readings.
+_HISTORY_BLOCK_HOURS = 512
+
 
 def over_past_hours(
     series: DataFrame, hours: int, columns: Callable[[WindowSpec], dict[str, Column]]
@@ -87,33 +90,44 @@ def attach_history(origins: DataFrame, series: DataFrame, hours: int, **columns:
     """Adds to each distinct (`area_id`, `origin_ts`) the `hours` hours that end with it, as dense arrays.
 
     Each keyword names an array and the column of `series` that fills it, oldest first, with null for missing
-    hours. The series is packed into one row per day first, so an origin joins a few days, not every hour.
+    hours. The series is packed into one row per block, which also holds the hours that lead up to it, so each
+    history is one slice of one row.
     """
-    days_back = math.ceil((hours - 1) / 24)
+    n_slots = hours - 1 + _HISTORY_BLOCK_HOURS
+
+    def block_of(ts: Column | str) -> Column:
+        return period_number(ts, _HISTORY_BLOCK_HOURS * HOUR)
+
+    def nulls(count: Column | int) -> Column:
+        return F.array_repeat(F.lit(None), count)
 
-    def day_array(column: str) -> Column:
-        return F.expr(f"array({', '.join(f'max(if(hour = {hour}, {column}, null))' for hour in range(24))})")
+    def entries_of(column: str) -> Column:
+        return F.sort_array(F.collect_list(F.struct("slot", F.col(column).alias("value"))))
 
-    def history(name: str) -> Column:
-        days = (F.expr(f"any_value(if(age = {age}, {name}, null), true)") for age in range(days_back, -1, -1))
-        whole_days = F.concat(*(F.coalesce(day, F.array_repeat(F.lit(None), 24)) for day in days))
-        return F.slice(whole_days, hour_of_day("origin_ts") + (24 * days_back + 2 - hours), hours)
+    def dense(entries: Column) -> Column:
+        def up_to_next(entry: Column, i: Column) -> Column:
+            length = F.coalesce(F.get(entries, i + 1)["slot"], F.lit(n_slots)) - entry["slot"]
+            return F.slice(F.concat(F.array(entry["value"]), nulls(length - 1)), 1, length)
 
+        return F.concat(nulls(F.get(entries, 0)["slot"]), F.flatten(F.transform(entries, up_to_next)))
+
+    blocks = F.explode(F.sequence(block_of("hour_ts"), block_of(add_hours("hour_ts", hours - 1))))
+    slot = hour_number("hour_ts") - F.col("block") * _HISTORY_BLOCK_HOURS + (hours - 1)
     packed = (
-        series.withColumn("hour", hour_of_day("hour_ts"))
-        .groupBy("area_id", period_number("hour_ts", DAY).alias("day"))
-        .agg(*(day_array(column).alias(name) for name, column in columns.items()))
+        series.withColumn("block", blocks)
+        .withColumn("slot", slot.cast("int"))
+        .groupBy("area_id", "block")
+        .agg(*(entries_of(column).alias(name) for name, column in columns.items()))
+        .withColumns({name: evaluate_once(F.col(name), dense) for name in columns})
     )
-    wanted = origins.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days_back))))
-    wanted = wanted.withColumn("day", period_number("origin_ts", DAY) - F.col("age"))
+    wanted = origins.distinct().withColumn("block", block_of("origin_ts"))
     # A plain equality adds null filters to one side only, and Spark then computes a shared input twice.
-    same_day = [F.expr(f"wanted.{key} <=> packed.{key}") for key in ("area_id", "day")]
-    return (
-        wanted.alias("wanted")
-        .join(packed.alias("packed"), same_day, "left")
-        .groupBy(*(f"wanted.{column}" for column in origins.columns))
-        .agg(*(history(name).alias(name) for name in columns))
-    )
+    same_block = [F.expr(f"wanted.{key} <=> packed.{key}") for key in ("area_id", "block")]
+    start = (F.pmod(hour_number("wanted.origin_ts"), _HISTORY_BLOCK_HOURS) + 1).cast("int")
+    histories = (F.slice(F.coalesce(f"packed.{name}", nulls(n_slots)), start, hours).alias(name) for name in columns)
+    # Spark would judge a broadcast by the size before the gaps are filled, which for a sparse series is far too small.
+    joined = wanted.alias("wanted").join(packed.hint("merge").alias("packed"), same_block, "left")
+    return joined.select(*(f"wanted.{column}" for column in origins.columns), *histories)
 
 
 def _block(ts: Column | str) -> Column:

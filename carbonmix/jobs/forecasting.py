@@ -15,6 +15,7 @@ from carbonmix.operators.readings import usable_readings
 from carbonmix.schemas import INTENSITY, SHARES
 from carbonmix.sources.files import scratch_space
 from carbonmix.sources.parquet_table import ParquetTable
+from carbonmix.sources.store import PredictionsTable
 from carbonmix.sources.tables import Written, days_of, shift_days
 
 _FORECAST_KEY = ["area_id", "metric", "model", "origin_ts"]
@@ -33,11 +34,11 @@ def store_forecasts(forecasts: DataFrame, predictions: ParquetTable) -> Written:
 
 
 def forecast_next_day(
-    telemetry: DataFrame, forecaster: Forecaster, predictions: ParquetTable, metrics: Sequence[str] = (INTENSITY,)
+    telemetry: DataFrame, forecaster: Forecaster, predictions: PredictionsTable, metrics: Sequence[str] = (INTENSITY,)
 ) -> Written:
     """Forecasts the metrics for the 24 hours after each area's newest usable reading."""
     contexts = latest_contexts(telemetry, forecaster.context_hours, metrics)
-    return store_forecasts(forecaster.forecast(contexts), predictions)
+    return store_forecasts(forecaster.forecast(contexts, packed=True), predictions)
 
 
 def forecast_from_past_origin(
@@ -68,7 +69,7 @@ def forecast_mix_from_past_origin(
     return mix_against_actual(issued.where(F.col("metric").isin(*SHARES)), telemetry, origin)
 
 
-def backfill_missed_forecasts(telemetry: DataFrame, forecaster: Forecaster, predictions: ParquetTable) -> Written:
+def backfill_missed_forecasts(telemetry: DataFrame, forecaster: Forecaster, predictions: PredictionsTable) -> Written:
     """Forecasts the intensity from every usable reading that triggered no such forecast, by any model."""
     triggered = true_forecasts(predictions.read()).where(F.col("metric") == INTENSITY).select("area_id", "origin_ts")
     with scratch_space(telemetry.sparkSession) as materialize:
@@ -76,4 +77,4 @@ def backfill_missed_forecasts(telemetry: DataFrame, forecaster: Forecaster, pred
         hours = usable.select("area_id", F.col("hour_ts").alias("origin_ts"))
         missed = hours.join(triggered.distinct(), triggered.columns, "left_anti")
         contexts = with_n_present(attach_history(missed, usable, forecaster.context_hours, history=INTENSITY))
-        return predictions.append(materialize(forecaster.forecast(contexts)))
+        return predictions.append(materialize(forecaster.forecast(contexts, packed=True)))

@@ -7,23 +7,23 @@ from carbonmix.functions.clock import add_hours, floor_hour, hour_number
 from carbonmix.functions.series import over_past_hours
 from carbonmix.functions.statistics import bias, mae, rmse
 from carbonmix.models.contexts import HORIZON_HOURS, rows_before
-from carbonmix.models.forecaster import Forecaster, as_predictions, by_horizon
+from carbonmix.models.forecaster import WholeDayForecaster, as_predictions
 from carbonmix.operators.readings import metric_values, readings, usable_readings
-from carbonmix.schemas import HOUR_KEY, INTENSITY, METRICS
+from carbonmix.schemas import HOUR_KEY, INTENSITY, METRICS, PACKED_FORECASTS
 from carbonmix.sources.files import materialize
 
 DAY_AHEAD_MODEL = "day_ahead"
 
 
-class SeasonalNaive(Forecaster):
+class SeasonalNaive(WholeDayForecaster):
     """Repeats the last day. An hour that was missing then has no forecast."""
 
     name = "seasonal_naive"
     context_hours = 24
     keeps_to_range = False
 
-    def predict(self, contexts: DataFrame) -> DataFrame:
-        return by_horizon(contexts.withColumn("last_day", F.slice("history", -24, 24)), "last_day")
+    def predict_day(self, contexts: DataFrame) -> DataFrame:
+        return contexts.withColumn(PACKED_FORECASTS, F.slice("history", -24, 24))
 
 
 def repeat_last_day(telemetry: DataFrame) -> DataFrame:

@@ -5,13 +5,13 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carbonmix.functions.checks import INTENSITY_RANGE, SHARE_RANGE, clamp
 from carbonmix.functions.clock import add_hours
 from carbonmix.models.contexts import CONTEXT_HOURS, HORIZON_HOURS
-from carbonmix.schemas import INTENSITY
+from carbonmix.schemas import INTENSITY, PACKED_FORECASTS
 
 # Maps a matrix of histories, one per row with NaN for missing hours, to a matrix of 24 forecasts per row.
 ArrayModel = Callable[[np.ndarray], np.ndarray]
@@ -44,8 +44,11 @@ class Forecaster(ABC):
     keeps_to_range = True
     rounds_forecasts = True
 
-    def forecast(self, contexts: DataFrame) -> DataFrame:
-        """Predictions for the contexts that have at least `min_present` hours."""
+    def forecast(self, contexts: DataFrame, packed: bool = False) -> DataFrame:
+        """Predictions for the contexts that have at least `min_present` hours.
+
+        With `packed`, a `WholeDayForecaster` leaves them in one row per origin, which is far cheaper to store.
+        """
         return self._finish(self.predict(self._eligible(contexts)))
 
     def forecast_every_hour(self, contexts: DataFrame) -> DataFrame:
@@ -68,12 +71,14 @@ class Forecaster(ABC):
 
     def _finish(self, forecasts: DataFrame) -> DataFrame:
         if self.keeps_to_range:
-            value, ranges = F.col("predicted"), (INTENSITY_RANGE, SHARE_RANGE)
-            as_intensity, as_share = (clamp(value, bounds, self.rounds_forecasts) for bounds in ranges)
-            in_range = F.when(F.col("metric") == INTENSITY, as_intensity).otherwise(as_share)
-            forecasts = forecasts.withColumn("predicted", in_range)
+            forecasts = forecasts.withColumn("predicted", self._in_range(F.col("predicted")))
         return as_predictions(forecasts, self.name)
 
+    def _in_range(self, value: Column) -> Column:
+        ranges = (INTENSITY_RANGE, SHARE_RANGE)
+        as_intensity, as_share = (clamp(value, bounds, self.rounds_forecasts) for bounds in ranges)
+        return F.when(F.col("metric") == INTENSITY, as_intensity).otherwise(as_share)
+
 
 def by_horizon(contexts: DataFrame, values: str) -> DataFrame:
     """One row per non-null element of the array `values`, whose first element is horizon 1."""
@@ -81,7 +86,27 @@ def by_horizon(contexts: DataFrame, values: str) -> DataFrame:
     return steps.where(F.isnotnull("predicted")).withColumn("horizon", F.col("index") + 1)
 
 
-class ArrayForecaster(Forecaster):
+class WholeDayForecaster(Forecaster):
+    """A forecaster that works out the 24 hours of an origin together."""
+
+    def forecast(self, contexts: DataFrame, packed: bool = False) -> DataFrame:
+        if not packed:
+            return super().forecast(contexts)
+        values = F.col(PACKED_FORECASTS).cast("array<double>")
+        if self.keeps_to_range:
+            values = F.transform(values, lambda value: F.when(F.isnotnull(value), self._in_range(value)))
+        days, model = self.predict_day(self._eligible(contexts)), F.lit(self.name).cast("string")
+        return days.select(*_CONTEXT_KEY, model.alias("model"), values.alias(PACKED_FORECASTS))
+
+    def predict(self, contexts: DataFrame) -> DataFrame:
+        return by_horizon(self.predict_day(contexts), PACKED_FORECASTS)
+
+    @abstractmethod
+    def predict_day(self, contexts: DataFrame) -> DataFrame:
+        """`area_id`, `metric`, `origin_ts` and `PACKED_FORECASTS`."""
+
+
+class ArrayForecaster(WholeDayForecaster):
     """Runs an `ArrayModel` on batches of contexts. Where it gives NaN there is no forecast."""
 
     def __init__(
@@ -98,7 +123,7 @@ class ArrayForecaster(Forecaster):
         self.rounds_forecasts = rounds_forecasts
         self._model = model
 
-    def predict(self, contexts: DataFrame) -> DataFrame:
+    def predict_day(self, contexts: DataFrame) -> DataFrame:
         model, hours = self._model, self.context_hours
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,9 +132,8 @@ class ArrayForecaster(Forecaster):
                 forecasts = np.asarray(model(values.reshape(-1, hours).copy()), dtype=float)
                 flat = pa.array(forecasts.reshape(len(batch) * HORIZON_HOURS), from_pandas=True)
                 rows = pa.FixedSizeListArray.from_arrays(flat, HORIZON_HOURS).cast(pa.list_(pa.float64()))
-                yield batch.drop_columns("history").append_column("forecasts", rows)
+                yield batch.drop_columns("history").append_column(PACKED_FORECASTS, rows)
 
-        scored = contexts.select(*_CONTEXT_KEY, "history").mapInArrow(
-            score, "area_id bigint, metric string, origin_ts timestamp, forecasts array<double>"
+        return contexts.select(*_CONTEXT_KEY, "history").mapInArrow(
+            score, f"area_id bigint, metric string, origin_ts timestamp, {PACKED_FORECASTS} array<double>"
         )
-        return by_horizon(scored, "forecasts")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from carbonmix.functions.clock import add_hours, utc_day
 from carbonmix.functions.numbers import is_finite
+from carbonmix.functions.packing import pack_neighbours
 from carbonmix.functions.series import over_past_hours
 from carbonmix.functions.statistics import approximate_quantiles, bias, mae, mape, rmse
 from carbonmix.operators.readings import metric_values, readings, usable_readings
@@ -81,11 +82,18 @@ def forecast_error_bands(pairs: DataFrame, by: Sequence[str] = _ERROR_GROUPS) ->
 
 
 def errors_by_area_and_horizon(telemetry: DataFrame, forecasts: DataFrame) -> DataFrame:
-    """How many of the given intensity forecasts there are, from when, and their error against usable readings."""
-    actuals = usable_readings(telemetry).select("area_id", F.col("hour_ts").alias("target_ts"), INTENSITY)
-    error = F.col("predicted") - F.col(INTENSITY)
+    """How many of the given intensity forecasts there are, from when, and their error against usable readings.
+
+    Forecasts far outnumber readings, so the two meet packed by area and day.
+    """
+    day_key, values = ["area_id", "day"], ("origin_ts", "target_ts", "horizon", "predicted")
+    by_day = usable_readings(telemetry).groupBy("area_id", utc_day("hour_ts").alias("day"))
+    actuals = by_day.agg(F.map_from_entries(F.collect_list(F.struct("hour_ts", INTENSITY))).alias("actuals"))
+    error = F.col("predicted") - F.try_element_at("actuals", F.col("target_ts"))
     return (
-        forecasts.join(actuals, ["area_id", "target_ts"], "left")
+        pack_neighbours(forecasts.select("area_id", utc_day("target_ts").alias("day"), *values), day_key)
+        .join(actuals, day_key, "left")
+        .select("area_id", "actuals", F.inline(F.arrays_zip(*values)))
         .groupBy("area_id", "horizon")
         .agg(
             F.count("*").alias("n_forecasts"),

@@ -69,12 +69,11 @@ def forecast_pretrained_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_missed_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adds the forecasts that readings failed to trigger to a copy of the predictions, and returns their errors."""
     telemetry, predictions = inputs.telemetry(spark, data_dir), new_store(spark).predictions
-    earlier = inputs.predictions(spark, data_dir)
-    predictions.append(earlier)
+    predictions.append(inputs.predictions(spark, data_dir))
+    new_ids = range(0)
     if forecaster := newest_release(inputs.forecast_models(spark, data_dir)):
-        forecasting.backfill_missed_forecasts(telemetry, forecaster, predictions)
-    by_model = F.col("model") == (forecaster.name if forecaster else None)
-    added = predictions.read().where(by_model).join(earlier.where(by_model), "prediction_id", "left_anti")
+        new_ids = forecasting.backfill_missed_forecasts(telemetry, forecaster, predictions).new_ids
+    added = predictions.read().where(F.col("prediction_id").between(new_ids.start, new_ids.stop - 1))
     return errors_by_area_and_horizon(telemetry, added)
 
 

@@ -21,6 +21,10 @@ HOUR_KEY = ["area_id", "hour_ts"]
 # Rows read from a store name its latest day under this key, in the metadata of their column `utc_day`.
 NEWEST_DAY = "newest_day"
 
+# Packed predictions have one row per origin. In place of `target_ts`, `horizon` and `predicted` they have an array of
+# this name with the values of horizons 1 to 24, null where there is no forecast.
+PACKED_FORECASTS = "forecasts"
+
 AREAS = "area_id bigint, area_name string, zone_name string, feed_url string, is_watched boolean"
 
 POLLS = (

@@ -5,6 +5,7 @@ and a catalogue that does not know a table yet only has to declare it again.
 """
 
 import secrets
+from contextlib import nullcontext
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -13,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from carbonmix.functions.clock import utc_day
 from carbonmix.functions.expressions import sql_text
-from carbonmix.sources.files import Folder
+from carbonmix.sources.files import Folder, unsorted_writes
 from carbonmix.sources.tables import TableSpec, Written, collect_days, no_rows
 
 _ATTEMPT_SETTING = "mapreduce.job.application.attempt.id"
@@ -45,10 +46,11 @@ class CatalogTable:
         columns += [f"{name} bigint" for name in self._below_day]
         # Dropping a database removes its folder, so that must not be the one with the tables.
         database_folder = self.folder.uri.rpartition("/")[0] + "/_database"
+        codec = f", compression {sql_text(self.spec.compression)}" if self.spec.compression else ""
         return [
             f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {sql_text(database_folder)}",
             f"CREATE TABLE IF NOT EXISTS {self.name} ({', '.join(columns)})\n"
-            f"USING parquet OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({', '.join(partitions)})\n"
+            f"USING parquet OPTIONS (partitionOverwriteMode 'dynamic'{codec}) PARTITIONED BY ({', '.join(partitions)})\n"
             f"{self._bucketing()}LOCATION {sql_text(self.folder.uri)}",
             f"ALTER TABLE {self.name} RECOVER PARTITIONS",
         ]
@@ -99,14 +101,16 @@ class CatalogTable:
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(self._part, self._part_of_row()).to(self._schema)
 
-    def _insert(self, rows: DataFrame, overwrite: bool = False) -> Written:
+    def _insert(self, rows: DataFrame, overwrite: bool = False, is_in_order: bool = False) -> Written:
         partitions, seen = [self._part, *self._below_day], Observation()
-        in_order = rows.sortWithinPartitions(*partitions, *self.spec.sort_by).select(*self._in_files.names, *partitions)
+        rows = rows if is_in_order else rows.sortWithinPartitions(*partitions, *self.spec.sort_by)
+        in_order = rows.select(*self._in_files.names, *partitions)
         observed = in_order.observe(seen, F.count("*").alias("n_rows"), collect_days(F.col(self._part)).alias("days"))
         # Hadoop commits all task output under the same attempt number, even what a crashed job left there.
         rows.sparkSession.conf.set(_ATTEMPT_SETTING, secrets.randbelow(2**31))
         try:
-            observed.write.insertInto(self.name, overwrite)
+            with unsorted_writes(rows.sparkSession) if is_in_order else nullcontext():
+                observed.write.insertInto(self.name, overwrite)
         finally:
             rows.sparkSession.conf.unset(_ATTEMPT_SETTING)
         self.spark.catalog.refreshTable(self.name)

@@ -1,6 +1,7 @@
 """Catalogue tables that grow by appends, from this library or from plain SQL."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -64,9 +65,10 @@ class ParquetTable(CatalogTable, Table):
         spec, conformed = self.spec, self._conform(rows)
         if spec.id_column is None or spec.id_column in rows.columns:
             return self._insert(self._deal(conformed))
-        numbered = number_rows(conformed, spec, self._first_free_id)
+        numbered, new_ids = number_rows(conformed, spec, self._first_free_id)
         # Numbering has dealt the rows out by day already, unless their ids follow another time than their folders.
-        return self._insert(numbered if spec.id_order[0] == spec.time_column else self._deal(numbered))
+        written = self._insert(numbered if spec.id_order[0] == spec.time_column else self._deal(numbered))
+        return replace(written, new_ids=new_ids)
 
     def append_new(self, rows: DataFrame, key: Sequence[str], days: Days | None = None) -> Written:
         """Adds the rows whose key is not yet stored on their day. Naming their `days` saves working them out."""

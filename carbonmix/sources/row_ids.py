@@ -5,7 +5,7 @@ from collections.abc import Callable
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carbonmix.functions.clock import DAY, period_number
@@ -19,29 +19,38 @@ _PILES_PER_DAY = 1 << 31
 _DAY_OF_NO_TIME = 1 << 31
 
 
-def number_rows(rows: DataFrame, spec: TableSpec, first_id: Callable[[int], int]) -> DataFrame:
+def number_rows(
+    rows: DataFrame, spec: TableSpec, first_id: Callable[[int], int], n_ids: Column | None = None
+) -> tuple[DataFrame, range]:
     """Numbers the rows from the id that `first_id` gives for their count, without writing them down first.
 
     Each day is one pile, or as many as keep a pile to about `ROWS_PER_PILE`, and a task numbers a pile on from the
     sizes of those before it. What is collected and broadcast is one number per pile, that is, per file to be written.
+    A row that stands for `n_ids` rows gets the first of as many ids. Returns the rows and all the ids given out.
     """
+
+    def sizes_of(piled: DataFrame) -> dict[int, int]:
+        return dict(piled.groupBy("pile").agg(F.count("*") if n_ids is None else F.sum(n_ids)).collect())
+
     order = [F.expr(expression) for expression in spec.id_order]
     day = F.coalesce(period_number(order[0], DAY), F.lit(_DAY_OF_NO_TIME)) * _PILES_PER_DAY
     piled = rows.withColumn("pile", day)
-    sizes = dict(piled.groupBy("pile").count().collect())
+    sizes = sizes_of(piled)
     if splits := {pile: math.ceil(size / ROWS_PER_PILE) for pile, size in sizes.items() if size > ROWS_PER_PILE}:
         n_piles = F.coalesce(F.try_element_at(constant(splits, "map<string, int>"), day.cast("string")), F.lit(1))
         piled = rows.withColumn("pile", day + F.pmod(F.hash(*spec.id_spread), n_piles))
-        sizes = dict(piled.groupBy("pile").count().collect())
+        sizes = sizes_of(piled)
     if not sizes:
-        return rows.where(F.lit(False))
+        return rows.where(F.lit(False)), range(0)
 
-    piles = sorted(sizes)
-    firsts = list(accumulate((sizes[pile] for pile in piles[:-1]), initial=first_id(sum(sizes.values()))))
+    piles, total = sorted(sizes), sum(sizes.values())
+    firsts = list(accumulate((sizes[pile] for pile in piles[:-1]), initial=first_id(total)))
     offsets = F.broadcast(rows.sparkSession.createDataFrame(pa.table({"pile": piles, "first_id": firsts})))
-    placed = piled.withColumn("place", F.row_number().over(Window.partitionBy("pile").orderBy(*order)) - 1)
+    so_far = Window.partitionBy("pile").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    place = F.row_number().over(so_far) - 1 if n_ids is None else F.sum(n_ids).over(so_far) - n_ids
+    placed = piled.withColumn("place", place)
     numbered = placed.join(offsets, "pile").withColumn(spec.id_column, F.col("first_id") + F.col("place"))
-    return numbered.select(*rows.columns)
+    return numbered.select(*rows.columns), range(firsts[0], firsts[0] + total)
 
 
 def unused_stretch(ids: DataFrame, length: int) -> int:

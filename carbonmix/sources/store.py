@@ -1,14 +1,18 @@
 """The stores that loads write to, and the declarations of their tables."""
 
 import uuid
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carbonmix import schemas
+from carbonmix.functions.clock import add_hours, day_start, hour_of_day, utc_day
 from carbonmix.sources.database_table import Database, DatabaseTable
 from carbonmix.sources.files import Folder, new_work_folder
 from carbonmix.sources.parquet_table import ParquetTable
+from carbonmix.sources.row_ids import number_rows
 from carbonmix.sources.serving_table import ServingTable
 from carbonmix.sources.tables import Table, TableSpec, Written
 
@@ -53,6 +57,7 @@ PREDICTIONS = TableSpec(
     time_column="target_ts",
     id_column="prediction_id",
     id_order=("target_ts", "area_id", "origin_ts", "metric", "model"),
+    compression="zstd",
 )
 LATEST_PREDICTIONS = TableSpec("latest_predictions", schemas.PREDICTIONS, "target_ts")
 DAILY_SUMMARY = TableSpec(
@@ -112,6 +117,42 @@ class TelemetryTable(ParquetTable):
         return written
 
 
+class PredictionsTable(ParquetTable):
+    """The predictions, which may also be appended packed: as one row per origin with its `PACKED_FORECASTS`."""
+
+    def append(self, rows: DataFrame) -> Written:
+        """Packed rows are shuffled, sorted and numbered as they are, and unpacked only on their way into the files.
+
+        Within a day, their ids follow the area, the origin and the horizon.
+        """
+        if schemas.PACKED_FORECASTS not in rows.columns:
+            return super().append(rows)
+        self.create_if_absent()
+        key = ("area_id", "origin_ts", "metric", "model")
+        parts = self._cut_at_midnight(rows, key).withColumn("prediction_id", F.lit(None).cast("bigint"))
+        by_origin = replace(self.spec, id_order=("midnight", *key))
+        numbered, new_ids = number_rows(parts, by_origin, self._first_free_id, n_ids=F.bit_count("present"))
+
+        steps = numbered.select("*", F.posexplode("values").alias("index", "predicted")).where(F.isnotnull("predicted"))
+        horizon = F.col("first_horizon") + F.col("index")
+        own_id = F.expr("prediction_id + bit_count(present & (shiftleft(1, index) - 1))")
+        columns = {"prediction_id": own_id, "horizon": horizon, "target_ts": add_hours("origin_ts", horizon)}
+        return replace(self._insert(self._conform(steps.withColumns(columns)), is_in_order=True), new_ids=new_ids)
+
+    @staticmethod
+    def _cut_at_midnight(packed: DataFrame, key: tuple[str, ...]) -> DataFrame:
+        """One row per origin and target day, with that day's `values` and a bit for each of them that is `present`."""
+        n_today = 23 - hour_of_day("origin_ts")
+        halves = (
+            F.struct(first.alias("first_horizon"), F.slice(schemas.PACKED_FORECASTS, first, length).alias("values"))
+            for first, length in ((F.lit(1), n_today), (n_today + 1, F.lit(24)))
+        )
+        present = F.expr(" | ".join(f"if(get(`values`, {index}) IS NULL, 0, {1 << index})" for index in range(24)))
+        midnight = day_start(utc_day(add_hours("origin_ts", F.col("first_horizon"))))
+        parts = packed.select(*key, F.inline(F.array(*halves)))
+        return parts.withColumns({"present": present, "midnight": midnight}).where(F.isnotnull(F.array_max("values")))
+
+
 class ParquetStore(Store):
     """A folder of Parquet tables: telemetry, the run log and the tables derived from them.
 
@@ -128,7 +169,7 @@ class ParquetStore(Store):
         if not (self.database.isascii() and self.database.isidentifier()):
             raise ValueError(f"{self.database} is not a plain name for a database")
         super().__init__(TelemetryTable(spark, self.root, self.database, TELEMETRY), self.table(RUN_LOG))
-        self.predictions = self.table(PREDICTIONS)
+        self.predictions = PredictionsTable(spark, self.root, self.database, PREDICTIONS)
 
     def table(self, spec: TableSpec) -> ParquetTable:
         return ParquetTable(self.spark, self.root, self.database, spec)

@@ -26,7 +26,7 @@ class TableSpec:
 
     Rows differ in `id_column`. New ids follow the SQL expressions `id_order`, the first of which is a time, among
     the rows that agree in `id_spread`. `code_columns` hold short words from a fixed list; all other text may be of
-    any length.
+    any length. `compression` is the Parquet codec, if not the session's.
     """
 
     name: str
@@ -40,14 +40,16 @@ class TableSpec:
     shard: str | None = None
     bucket_by: tuple[str, ...] = ()
     n_buckets: int = 0
+    compression: str | None = None
 
 
 @dataclass(frozen=True)
 class Written:
-    """What a write added."""
+    """What a write added. `new_ids` are those that a Parquet table gave to rows without one."""
 
     n_rows: int
     days: list[str]
+    new_ids: range = range(0)
 
 
 class Table(ABC):
@@ -89,7 +91,9 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
 
 def collect_days(day: Column) -> Column:
     """Aggregates dates into the set of their names. The calendar bounds its size, not the data."""
-    return F.collect_set(F.coalesce(day.cast("string"), F.lit(NO_DAY)))
+    # Printing a date is slow, so only the distinct ones are printed.
+    names = F.collect_set(day).cast("array<string>")
+    return F.when(F.count("*") > F.count(day), F.concat(names, F.array(F.lit(NO_DAY)))).otherwise(names)
 
 
 def is_on_days(day: Column, days: Days) -> Column:
