@@ -6,19 +6,26 @@ from pyspark.sql import functions as F
 from carbonmix import schemas
 from carbonmix.functions.clock import utc_day
 from carbonmix.functions.expressions import any_of
+from carbonmix.sources.files import unsorted_writes
 
 MAX_BYTES_PER_BATCH = 64 << 30
 ANY_AGE = "36500d"
 
+# A gzip file cannot be split, so its size bounds the work of the task that reads it.
+POLLS_PER_FILE = 100_000
+
 _LINE_SCHEMA = f"{schemas.POLLS}, unreadable_line string"
 _WRITE_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+_GZIP_OPTIONS = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 _READ_OPTIONS = {"timeZone": "UTC", "columnNameOfCorruptRecord": "unreadable_line", "recursiveFileLookup": "true"}
 
 
-def land_polls(polls: DataFrame, folder: str) -> None:
-    """Adds the polls to the landing folder, unchanged."""
+def land_polls(polls: DataFrame, folder: str, compress: bool = False) -> None:
+    """Adds the polls to the landing folder, unchanged; with `compress` as gzip files. The readers take both kinds."""
     by_day = polls.withColumn("utc_day", utc_day("fetched_at"))
-    by_day.write.mode("append").partitionBy("utc_day").options(**_WRITE_OPTIONS).json(folder)
+    options = _WRITE_OPTIONS | {"maxRecordsPerFile": POLLS_PER_FILE} | (_GZIP_OPTIONS if compress else {})
+    with unsorted_writes(polls.sparkSession):
+        by_day.write.mode("append").partitionBy("utc_day").options(**options).json(folder)
 
 
 def read_lines(spark: SparkSession, folder: str, *more_columns: str) -> DataFrame:
