@@ -15,8 +15,8 @@ PLAIN_NUMBER = r"(?:0|[1-9][0-9]{0,5}+)(?:\.[0-9]{1,9}+)?+"
 
 def object_of(members: dict[str, str], optional: dict[str, str] | None = None) -> str:
     """An object with the patterns `members` under exactly these keys and in this order, after any of `optional`."""
-    leading = "".join(f"(?:{_member(*member)}{_COMMA})?+" for member in (optional or {}).items())
-    return rf"\{{{_SPACE}{leading}{_COMMA.join(_member(*member) for member in members.items())}{_SPACE}\}}"
+    leading = "".join(f"(?:{member(*pair)}{_COMMA})?+" for pair in (optional or {}).items())
+    return rf"\{{{_SPACE}{leading}{_COMMA.join(member(*pair) for pair in members.items())}{_SPACE}\}}"
 
 
 def array_of(element: str) -> str:
@@ -30,12 +30,13 @@ def in_array(content: str) -> str:
 
 def member_after(text: str, key: str, value: str) -> str:
     """The member that follows the string `text`. Starting with a literal lets the search skip ahead."""
-    return f'"{text}"{_COMMA}{_member(key, value)}'
+    return f'"{text}"{_COMMA}{member(key, value)}'
 
 
 def whole_text(value: str) -> str:
     return rf"\A{_SPACE}{value}{_SPACE}\z"
 
 
-def _member(key: str, value: str) -> str:
+def member(key: str, value: str) -> str:
+    """The pattern `value` under this key."""
     return f'"{key}"{_SPACE}:{_SPACE}{value}'

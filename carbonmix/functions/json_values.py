@@ -67,6 +67,11 @@ def has_object_at(document: Column | str, path: str) -> Column:
     return F.isnotnull(value_at(document, path, "struct<>"))
 
 
+def explicit_null() -> Column:
+    """The JSON value `null`."""
+    return F.parse_json(F.lit("null"))
+
+
 def is_blank(value: Column) -> Column:
     """Whether a value is absent, null, false, zero or empty."""
     return F.isnull(value) | F.to_json(value).isin(*_BLANKS)

@@ -7,39 +7,57 @@ the job.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carbonmix.functions import json_layout as layout
 from carbonmix.functions import json_values as json
 from carbonmix.functions.clock import floor_hour, parse_instant, written_hour
 
 _RECORD = "struct<from: variant, to: variant, intensity: variant>"
 _VALUES = "struct<actual: variant, forecast: variant>"
 
+# What the feed sends when nothing is amiss: one record with its two times, and values that are whole or null.
+_WHOLE_OR_NULL = "(?:0|[1-9][0-9]{0,8}+|null)"
+_USUAL_VALUES = layout.object_of({"forecast": _WHOLE_OR_NULL, "actual": _WHOLE_OR_NULL})
+_USUAL_RECORD = layout.object_of({"from": layout.PLAIN_STRING, "to": layout.PLAIN_STRING, "intensity": _USUAL_VALUES})
+USUAL_BODY = layout.whole_text(layout.object_of({"data": layout.in_array(_USUAL_RECORD)}))
+
 
 def scan_intensity(polls: DataFrame) -> DataFrame:
     """Unwraps the first record into `from_text`, `to_text` and the variants `actual` and `forecast`.
 
     `intensity_fault` is `fetch` without a body, `empty` without data, `malformed` for any other shape, and
     null for a usable record. Later records are ignored.
+
+    The values of a `USUAL_BODY` are read from its text, and only other bodies are parsed. The result is the same.
     """
     body = F.when(F.isnull("intensity_error"), F.col("intensity_body"))
-    record = F.col("record")
+    record, is_usual = F.col("record"), F.col("is_usual")
     fault = (
         F.when(F.isnull(body), "fetch")
-        .when(F.isnotnull("values"), None)
+        .when(is_usual | F.isnotnull("values"), None)
         .when(~json.has_object_at("document", "$"), "malformed")
         .when(json.is_blank(json.value_at("document", "$.data")), "empty")
         .when(F.isnull(record) | F.isnotnull(record["intensity"]), "malformed")
     )
+
+    def time(key: str) -> Column:
+        return F.when(is_usual, _usual_member(key, '"([^"]*+)"')).otherwise(json.as_text(record[key]))
+
+    def value(key: str) -> Column:
+        number = F.nullif(_usual_member(key, "([0-9]++)"), F.lit("")).try_cast("bigint").cast("variant")
+        return F.when(is_usual, F.coalesce(number, json.explicit_null())).otherwise(F.col("values")[key])
+
     return (
-        polls.withColumn("document", F.when(F.isnotnull(body), json.parse_document("intensity_body")))
+        polls.withColumn("is_usual", F.coalesce(body.rlike(USUAL_BODY), F.lit(False)))
+        .withColumn("document", F.when(F.isnotnull(body) & ~is_usual, json.parse_document("intensity_body")))
         .withColumn("record", json.value_at("document", "$.data[0]", _RECORD))
         .withColumn("values", record["intensity"].try_cast(_VALUES))
         .select(
             *polls.columns,
             fault.alias("intensity_fault"),
-            json.as_text(record["from"]).alias("from_text"),
-            json.as_text(record["to"]).alias("to_text"),
-            "values.actual",
-            "values.forecast",
+            time("from").alias("from_text"),
+            time("to").alias("to_text"),
+            value("actual").alias("actual"),
+            value("forecast").alias("forecast"),
         )
     )
 
@@ -83,3 +101,7 @@ def align_hour(scanned: DataFrame, convert_offset: bool = False, name: str = "ho
     """
     hour = floor_hour(parse_instant("from_text")) if convert_offset else written_hour("from_text")
     return scanned.withColumn(name, F.coalesce(hour, floor_hour("fetched_at")))
+
+
+def _usual_member(key: str, value: str) -> Column:
+    return F.regexp_extract("intensity_body", layout.member(key, value), 1)
