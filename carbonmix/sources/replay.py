@@ -10,6 +10,9 @@ from pyspark.sql.types import TimestampType
 
 from carbonmix.sources.files import new_work_folder
 
+# No task can split a row group, and a few compressed megabytes of bodies already hold seconds of decoding.
+ROW_GROUP_BYTES = 1 << 20
+
 
 def cut_batches(rows: DataFrame, order_by: str, n_batches: int = 3) -> list[DataFrame]:
     """Cuts the rows into consecutive ranges of similar size by a never-null id or time; ties stay together."""
@@ -41,6 +44,6 @@ def replay(start: Callable[..., StreamingQuery], *archives: list[DataFrame]) ->
     for batches in zip(*archives, strict=True):
         streams = []
         for batch, inbox in zip(batches, inboxes, strict=True):
-            batch.write.mode("append").parquet(inbox)
+            batch.write.mode("append").option("parquet.block.size", ROW_GROUP_BYTES).parquet(inbox)
             streams.append(spark.readStream.schema(batch.schema).parquet(inbox))
         start(*streams).awaitTermination()
