@@ -63,7 +63,7 @@ class AreaState(ABC):
         for frame in frames:
             rows = np.append(arrived, np.rec.fromarrays([frame[name] for name in _READING.names], _READING))
             arrived = rows[_first_per_hour(rows)]
-        rows = np.append(np.frombuffer(remembered, _READING), arrived)
+        rows = np.append(from_bytes(remembered), arrived)
         first = _first_per_hour(rows)
         known, new = rows[first], rows[first[first >= len(rows) - len(arrived)]]
         if len(new):
@@ -72,6 +72,11 @@ class AreaState(ABC):
             yield from (frame.assign(area_id=key[0]) for frame in self.emit(known, new, forgotten))
 
 
+def from_bytes(readings: bytes) -> np.ndarray:
+    """The readings that `tobytes` was called on."""
+    return np.frombuffer(readings, _READING)
+
+
 def is_usable(readings: np.ndarray) -> np.ndarray:
     return (readings["intensity"] >= INTENSITY_RANGE[0]) & (readings["intensity"] <= INTENSITY_RANGE[1])
 

@@ -5,6 +5,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +13,7 @@ from carbonmix.functions.checks import is_sound_intensity
 from carbonmix.functions.clock import hour_start, utc_day
 from carbonmix.jobs.forecasting import store_forecasts
 from carbonmix.models.baselines import SeasonalNaive
-from carbonmix.models.contexts import contexts_when_stored, with_n_present
+from carbonmix.models.contexts import contexts_when_stored
 from carbonmix.models.forecaster import Forecaster
 from carbonmix.operators.accuracy import forecast_pairs, true_forecasts
 from carbonmix.operators.readings import revised_intensities, with_revision
@@ -20,13 +21,13 @@ from carbonmix.schemas import HOUR_KEY, INTENSITY, PREDICTIONS
 from carbonmix.sources.files import scratch_space
 from carbonmix.sources.store import ParquetStore
 from carbonmix.sources.tables import Table, TableSpec, days_of, shift_days
-from carbonmix.streaming.area_state import NOTHING_FORGOTTEN, READING_COLUMNS, AreaState, is_usable
+from carbonmix.streaming.area_state import NOTHING_FORGOTTEN, READING_COLUMNS, AreaState, from_bytes, is_usable
 from carbonmix.streaming.job import StreamJob
 
 # A reading may be this late and still find all of its history in the area's state.
 GRACE_HOURS = 48
 
-_CONTEXTS_AT_ONCE = 4096
+_READINGS_PER_BUNDLE = 256
 _INTENSITIES = "id bigint, revision bigint, area_id bigint, ts timestamp, overall_intensity int"
 _FORECAST_HISTORY = TableSpec("forecast_history", _INTENSITIES, "ts")
 _SCORED_ARRIVALS = TableSpec(
@@ -40,26 +41,68 @@ _DAILY_ERRORS = TableSpec(
 
 
 class _RecentHours(AreaState):
-    """Gives every new reading its `history`, or says that it `is_late`: part of that has been forgotten."""
+    """Emits the new readings in bundles, each with the known readings that their histories draw on.
 
-    columns = f"{READING_COLUMNS}, history array<double>, is_late boolean"
+    Neighbouring histories overlap in all hours but one, so they are spelled out only on their way to the model.
+    """
+
+    columns = "known binary, new binary, forgotten bigint"
 
     def __init__(self, context_hours: int, only_usable: bool):
         self._hours, self._only_usable = context_hours, only_usable
 
     def emit(self, known: np.ndarray, new: np.ndarray, forgotten: int) -> Iterator[pd.DataFrame]:
-        values = np.where(is_usable(known), known["intensity"], np.nan) if self._only_usable else known["intensity"]
-        for origins in np.split(new, range(_CONTEXTS_AT_ONCE, len(new), _CONTEXTS_AT_ONCE)):
-            hours = origins["hour"][:, None] + np.arange(1 - self._hours, 1)
-            found = np.searchsorted(known["hour"], hours)
-            was_stored = (known["hour"][found] == hours) & (known["id"][found] <= origins["id"][:, None])
-            histories = np.where(was_stored, values[found], np.nan)
-            yield pd.DataFrame(origins).assign(history=list(histories), is_late=hours[:, 0] <= forgotten)
+        bundles = []
+        for origins in np.split(new, range(_READINGS_PER_BUNDLE, len(new), _READINGS_PER_BUNDLE)):
+            first, last = np.searchsorted(known["hour"], [origins["hour"][0] + 1 - self._hours, origins["hour"][-1]])
+            bundles.append((known[first : last + 1].tobytes(), origins.tobytes(), forgotten))
+        yield pd.DataFrame(bundles, columns=["known", "new", "forgotten"])
+
+    def readings(self, bundles: DataFrame) -> DataFrame:
+        """Every new reading, and whether it `is_late`: part of its history has been forgotten."""
+
+        def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for area_id, _, new, is_late in self._opened(batches):
+                fields = {name: pa.array(new[name].copy(), from_pandas=True) for name in new.dtype.names}
+                yield pa.record_batch({"area_id": np.full(len(new), area_id), **fields, "is_late": is_late})
+
+        rows = bundles.mapInArrow(unpack, f"area_id bigint, {READING_COLUMNS}, is_late boolean")
+        return rows.withColumn("hour_ts", hour_start(F.col("hour")))
+
+    def contexts(self, bundles: DataFrame) -> DataFrame:
+        """The contexts of the marked readings that are not late."""
+
+        def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for area_id, known, new, is_late in self._opened(batches):
+                if len(origins := new[new["is_marked"] & ~is_late]):
+                    key = {"area_id": np.full(len(origins), area_id), "hour": origins["hour"].copy()}
+                    yield pa.record_batch(key | self._histories(known, origins))
+
+        rows = bundles.mapInArrow(spell_out, "area_id bigint, hour bigint, history array<double>, n_present int")
+        return rows.withColumn("origin_ts", hour_start(F.col("hour"))).drop("hour")
 
     def forget_up_to(self, known: np.ndarray) -> int:
         """Readings are kept by number, not by age, so that one dated far ahead does not displace all others."""
         return known["hour"][: -self._hours - GRACE_HOURS].max(initial=NOTHING_FORGOTTEN)
 
+    def _opened(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """Each bundle's area, its known and its new readings, and which of the new ones are late."""
+        for batch in batches:
+            for bundle in batch.to_pylist():
+                new = from_bytes(bundle["new"])
+                is_late = new["hour"] + 1 - self._hours <= bundle["forgotten"]
+                yield bundle["area_id"], from_bytes(bundle["known"]), new, is_late
+
+    def _histories(self, known: np.ndarray, origins: np.ndarray) -> dict[str, pa.Array]:
+        has_value = is_usable(known) if self._only_usable else ~np.isnan(known["intensity"])
+        hours = origins["hour"][:, None] + np.arange(1 - self._hours, 1)
+        found = np.searchsorted(known["hour"], hours)
+        was_stored = (known["hour"][found] == hours) & (known["id"][found] <= origins["id"][:, None])
+        is_present = was_stored & has_value[found]
+        values = pa.array(known["intensity"][found].ravel(), mask=~is_present.ravel())
+        histories = pa.ListArray.from_arrays(np.arange(len(origins) + 1, dtype=np.int32) * self._hours, values)
+        return {"history": histories, "n_present": pa.array(is_present.sum(axis=1), pa.int32())}
+
 
 class ForecastStream(StreamJob):
     """Makes a 24-hour forecast from every new reading in a stream of telemetry that arrives in id order.
@@ -83,22 +126,22 @@ class ForecastStream(StreamJob):
         self._forecaster, self._is_trigger, self._keeps_copy = forecaster, is_trigger, history is None
         self.history = history or store.table(_FORECAST_HISTORY)
         self.predictions = store.predictions
+        self._state = _RecentHours(forecaster.context_hours, forecaster.keeps_to_range)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        state = _RecentHours(self._forecaster.context_hours, self._forecaster.keeps_to_range)
-        return state.follow(stream, self._is_trigger).withColumn("hour_ts", hour_start(F.col("hour")))
+        return self._state.follow(stream, self._is_trigger)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_space(self.predictions.spark) as materialize:
-            new = materialize(batch)
+            bundles = materialize(batch)
+            new = self._state.readings(bundles)
             if self._keeps_copy:
                 as_stored = {"ts": "hour_ts", "revision": "-age", INTENSITY: "int(intensity)"}
                 self.history.append(new.withColumns({name: F.expr(sql) for name, sql in as_stored.items()}))
-            in_time, late = new.where("is_marked AND NOT is_late"), new.where("is_marked AND is_late")
-            contexts = with_n_present(in_time.select("area_id", F.col("hour_ts").alias("origin_ts"), "history"))
+            contexts, late = self._state.contexts(bundles), materialize(new.where("is_marked AND is_late"))
             if late_days := days_of(late, "hour_ts"):
                 contexts = contexts.unionByName(self._looked_up(late, late_days))
-            store_forecasts(self._forecaster.forecast(contexts), self.predictions)
+            store_forecasts(self._forecaster.forecast(contexts, packed=True), self.predictions)
 
     def _looked_up(self, late: DataFrame, days: list[str]) -> DataFrame:
         """The contexts of those late rows that turn out to be the first of their hour."""

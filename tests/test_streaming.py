@@ -9,6 +9,7 @@ from carbonmix.jobs.ingest import WriteRefused
 from carbonmix.jobs.upkeep import repair_invalid_hours
 from carbonmix.models.forecaster import ArrayForecaster
 from carbonmix.operators.accuracy import forecast_pairs
+from carbonmix.sources.files import materialize
 from carbonmix.sources.replay import replay
 from carbonmix.sources.store import Store
 from carbonmix.sources.tables import ReadOnlyTable
@@ -245,3 +246,20 @@ def test_a_late_failure_rewrites_only_the_day_that_it_changes(spark, store):
     job.process(builders.runs(spark, (1, 1, 5.5, "failure")), 1)
     assert job.incidents.read(job.incidents.days()[1:]).inputFiles() == later_files
     assert [count for *_, count in rows_of(job.incidents.read().drop("utc_day"))] == [2, 1, 1, 1, 1, 1]
+
+
+def test_a_batch_keeps_its_histories_and_forecasts_packed(spark, store, monkeypatch):
+    job, counts = ForecastStream(store), []
+    process, append = job.process, job.predictions.append
+
+    def counted(rows):
+        rows = materialize(rows, spark=spark)
+        counts.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(job, "process", lambda batch, batch_id: process(counted(batch), batch_id))
+    monkeypatch.setattr(job.predictions, "append", lambda rows: append(counted(rows)))
+    follow(job, store, builders.series(spark, {hour: hour for hour in range(300)}))
+    assert counts == [2, 300]
+    expected = [(at(hour), step, hour + step - 24) for hour in range(300) for step in range(max(24 - hour, 1), 25)]
+    assert rows_of(job.predictions.read(), "origin_ts", "horizon", "predicted") == expected
