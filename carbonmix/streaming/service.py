@@ -1,5 +1,8 @@
 """The whole event-driven system on one store: polls become stored hours, and these trigger forecasts."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,7 +11,7 @@ from carbonmix.functions.checks import is_sound_intensity
 from carbonmix.jobs.ingest import LoadOptions
 from carbonmix.models.contexts import CONTEXT_HOURS, contexts_when_stored
 from carbonmix.models.forecaster import Forecaster
-from carbonmix.operators.accuracy import align_forecasts
+from carbonmix.operators.accuracy import align_forecasts, true_forecasts
 from carbonmix.operators.readings import usable_readings
 from carbonmix.schemas import HOUR_KEY, INTENSITY
 from carbonmix.sources.store import ParquetStore
@@ -58,8 +61,26 @@ def service_report(store: ParquetStore, context_hours: int = CONTEXT_HOURS) -> D
     triggered = histories.join(means, ["area_id", "origin_ts"], "left").withColumnRenamed("origin_ts", "hour_ts")
     actuals = polled.withColumns({"metric": F.lit(INTENSITY), "actual": F.col(INTENSITY).cast("double")})
     return (
-        align_forecasts(actuals, predictions)
+        align_forecasts(actuals, contenders(predictions))
         .join(triggered, HOUR_KEY, "left")
         .withColumn("n_history", F.zeroifnull("n_present"))
         .select(*HOUR_KEY, "n_history", "mean_forecast", "actual", "origin_ts", "predicted")
     )
+
+
+def contenders(predictions: DataFrame) -> DataFrame:
+    """The intensity forecasts, less those that a row nearby supersedes by a later origin. The latest ones all stay.
+
+    A target has up to 24 forecasts, which are stored close together. Dropping most here spares sorting them all.
+    """
+    target = ["area_id", "model", "target_ts"]
+
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes = {name: batch[name].dictionary_encode("encode").indices for name in target}
+            rows = pa.table(codes | {"origin": batch["origin_ts"].cast(pa.int64())}).to_pandas(use_threads=False)
+            yield batch.filter(pa.array(rows["origin"] == rows.groupby(target, sort=False)["origin"].transform("max")))
+
+    forecasts = true_forecasts(predictions).where(F.col("metric") == INTENSITY)
+    narrow = forecasts.select(*target, "origin_ts", "prediction_id", "horizon", "predicted")
+    return narrow.mapInArrow(sift, narrow.schema).withColumn("metric", F.lit(INTENSITY))

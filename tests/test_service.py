@@ -9,12 +9,13 @@ import onnxruntime
 import pytest
 
 from carbonmix.models.forecaster import ArrayForecaster
+from carbonmix.operators.accuracy import latest_forecasts
 from carbonmix.plans import loads_sql, streams
 from carbonmix.plans.shared_sql import READINGS
 from carbonmix.sources import landing
 from carbonmix.streaming import backlog
-from carbonmix.streaming.service import ForecastService
-from tests.builders import at, poll, polls, telemetry
+from carbonmix.streaming.service import ForecastService, contenders
+from tests.builders import at, poll, polls, predictions, telemetry
 from tests.compare import rows_of, run_sql
 
 
@@ -79,3 +80,11 @@ def test_the_service_equals_polls_taken_one_at_a_time(spark, data_dir):
     assert issued
     rows = [(*key, *expected[key], *max(issued[key], default=(None, None))) for key in sorted(expected)]
     assert rows_of(streams.live_forecast_service(spark, data_dir)) == rows
+
+
+def test_superseded_forecasts_are_dropped_before_the_latest_is_sought(spark):
+    issued = [(model, origin, 24, 1.0) for model in ("a", None) for origin in range(23)]
+    issued += [("a", 22, 24, 2.0), ("a", 23, 24, None), ("a", 24, 24, 3.0), ("a", 1, 25, 4.0), ("b", 0, 24, 5.0)]
+    stored = predictions(spark, *((n, *row) for n, row in enumerate(issued))).coalesce(1)
+    assert rows_of(contenders(stored), "prediction_id") == [(22,), (45,), (46,), (49,), (50,)]
+    assert rows_of(latest_forecasts(contenders(stored))) == rows_of(latest_forecasts(stored))
