@@ -5,6 +5,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carbonmix.functions.clock import floor_hour
+from carbonmix.functions.sizing import tasks_for
 from carbonmix.operators.accuracy import latest_forecasts, true_forecasts
 from carbonmix.operators.dashboard import daily_summary
 from carbonmix.operators.readings import readings
@@ -15,6 +17,8 @@ from carbonmix.sources.parquet_table import ParquetTable
 from carbonmix.sources.serving_table import ServingTable
 from carbonmix.sources.tables import NO_DAY, Days, Table, Written, collect_days, day_sql, days_of
 
+COMPACTED_ROWS_PER_TASK = 250_000
+
 # The columns that a repair sets, and the fields of the staged record that they are taken from.
 _REPAIRED = {metric: metric for metric in METRICS} | {"repaired_by": "record_id"}
 
@@ -82,9 +86,16 @@ def compact_telemetry(
     days = telemetry.days() if days is None else days
     stored = telemetry.read(days)
     values = [column for column in stored.columns if column not in ("id", "area_id", "ts")]
-    kept = readings(stored, values).withColumnRenamed("hour_ts", "ts")
+    # Nearly every row is an hour of its own, so reducing before the shuffle would hold a whole file split in memory.
+    n_tasks = tasks_for(telemetry.spark, stored.count(), COMPACTED_ROWS_PER_TASK)
+    by_hour = stored.where(F.isnotnull("ts")).repartition(n_tasks, "area_id", floor_hour("ts"))
+    kept = readings(by_hour, values).withColumnRenamed("hour_ts", "ts")
     written = compacted.append_new(kept, ["area_id", "ts"], days)
-    removed.append_new(stored.join(compacted.read(days).select("id"), "id", "left_anti"), ["id"], days)
+    # The ids look small enough to broadcast in their files, but they are as many as the table's rows.
+    kept_ids = compacted.read(days).select("id", F.lit(True).alias("is_kept")).repartition(n_tasks, "id").hint("merge")
+    # An anti join would be moved below the repartitioning, and so lose its number of tasks.
+    matched = stored.repartition(n_tasks, "id").join(kept_ids, "id", "left")
+    removed.append_new(matched.where(F.isnull("is_kept")).drop("is_kept"), ["id"], days)
     return written
 
 

@@ -68,3 +68,16 @@ def test_a_late_row_refreshes_only_its_own_day(spark, store):
         upkeep.refresh_daily_summary(store.telemetry, summary, late.days)
     assert rows_of(summary.read(), "n_hours", "mean_intensity", "max_intensity") == [(1, 200.0, 200), (3, 200.0, 300)]
     assert summary.read(days[1:]).inputFiles() == second_day
+
+
+def test_compaction_takes_more_tasks_for_more_rows_and_reduces_only_after_dealing(spark, store, monkeypatch, explain):
+    monkeypatch.setattr(upkeep, "COMPACTED_ROWS_PER_TASK", 10)
+    n_tasks, target, handed = spark.sparkContext.defaultParallelism + 3, new_store(spark), []
+    store.telemetry.append(series(spark, {n / 2: n for n in range(10 * n_tasks)}))
+    tables = target.telemetry, target.table(REMOVED_TELEMETRY)
+    for table in tables:
+        monkeypatch.setattr(table, "append", lambda rows, append=table.append: handed.append(rows) or append(rows))
+    upkeep.compact_telemetry(store.telemetry, *tables)
+    assert [table.read().count() for table in tables] == [5 * n_tasks] * 2
+    assert [rows.rdd.getNumPartitions() for rows in handed] == [n_tasks] * 2
+    assert "Aggregate" not in explain(handed[0], "simple").partition("Exchange")[2]
