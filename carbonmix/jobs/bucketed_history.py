@@ -10,14 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carbonmix.functions.clock import floor_hour
+from carbonmix.functions.sizing import tasks_for
 from carbonmix.operators import accuracy
 from carbonmix.operators.readings import metric_values, with_revision
-from carbonmix.schemas import HOUR_KEY, PREDICTIONS
+from carbonmix.schemas import HOUR_KEY, METRICS, PREDICTIONS
 from carbonmix.sources.parquet_table import BucketedTable
 from carbonmix.sources.store import ParquetStore
 from carbonmix.sources.tables import Days, TableSpec, Written
 from carbonmix.streaming.job import for_each_new_batch
 
+ROWS_PER_BUCKET = 1_500_000
+
 _ACTUAL_KEY = (*HOUR_KEY, "metric")
 _ACTUALS = TableSpec(
     "bucketed_actuals",
@@ -28,6 +31,12 @@ _ACTUALS = TableSpec(
 _FORECASTS = TableSpec("bucketed_forecasts", PREDICTIONS, "target_ts", bucket_by=("area_id", "target_ts", "metric"))
 
 
+def buckets_for(telemetry: DataFrame, predictions: DataFrame) -> int:
+    """A number of buckets for tables of this size. No task can split a bucket, so more rows need more of them."""
+    n_rows = len(METRICS) * telemetry.count() + predictions.count()
+    return tasks_for(telemetry.sparkSession, n_rows, ROWS_PER_BUCKET)
+
+
 class BucketedHistory:
     """Two tables of the store with `n_buckets` each, which is the number of tasks that a query gets.
 
@@ -43,10 +52,11 @@ class BucketedHistory:
     def add_readings(self, telemetry: DataFrame) -> Written:
         timed = with_revision(telemetry).where(F.isnotnull("ts"))
         keyed = timed.withColumns({"hour_ts": floor_hour("ts"), "age": -F.col("revision")})
-        return self.actuals.append(_first_values(metric_values(keyed, [*HOUR_KEY, "id", "age"], "actual")))
+        values = metric_values(keyed, [*HOUR_KEY, "id", "age"], "actual")
+        return self.actuals.append(_first_values(_in_buckets(values, self.actuals.spec)))
 
     def add_forecasts(self, predictions: DataFrame) -> Written:
-        return self.forecasts.append(accuracy.forecasts_by_origin(predictions))
+        return self.forecasts.append(accuracy.forecasts_by_origin(_in_buckets(predictions, self.forecasts.spec)))
 
     def catch_up(self) -> None:
         """Adds what has reached the store's telemetry and predictions since the last call."""
@@ -64,6 +74,11 @@ class BucketedHistory:
         return accuracy.forecast_errors(pairs.where(F.isnotnull("error")))
 
 
+def _in_buckets(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Rows that are dealt out before they are reduced need one shuffle, and a task holds only its bucket."""
+    return rows.repartition(spec.n_buckets, *spec.bucket_by)
+
+
 def _first_values(actuals: DataFrame) -> DataFrame:
     """The value of each hour's first row, in its youngest version."""
     first = F.min(F.struct("id", "age", "actual")).alias("first")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carbonmix.jobs.bucketed_history import BucketedHistory
+from carbonmix.jobs.bucketed_history import BucketedHistory, buckets_for
 from carbonmix.models import calibration
 from carbonmix.operators import accuracy
 from carbonmix.sources import inputs
@@ -20,10 +20,11 @@ def forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bucketed_actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`actual_vs_predicted` from bucketed copies of both tables, one bucket per core, which join without a shuffle."""
-    history = BucketedHistory(new_store(spark), spark.sparkContext.defaultParallelism)
-    history.add_readings(inputs.telemetry(spark, data_dir))
-    history.add_forecasts(inputs.predictions(spark, data_dir))
+    """`actual_vs_predicted` from copies of both tables in buckets of bounded size, which join without a shuffle."""
+    telemetry, predictions = _tables(spark, data_dir)
+    history = BucketedHistory(new_store(spark), buckets_for(telemetry, predictions))
+    history.add_readings(telemetry)
+    history.add_forecasts(predictions)
     return history.actual_vs_predicted()
 
 

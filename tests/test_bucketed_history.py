@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from carbonmix.jobs import upkeep
+from carbonmix.jobs import bucketed_history, upkeep
 from carbonmix.jobs.bucketed_history import BucketedHistory
 from carbonmix.operators import accuracy
 from tests.builders import at, predictions, telemetry
@@ -40,3 +40,16 @@ def test_catching_up_takes_only_new_rows_and_follows_repairs(spark, store):
     history.catch_up()
     assert rows_of(history.actual_vs_predicted().dropna(), "hour_ts", "forecast_error") == [(at(1), 10.0)]
     assert (history.actuals.read().count(), history.forecasts.read().count()) == (15, 1)
+
+
+def test_more_rows_get_more_buckets_and_are_reduced_only_inside_them(spark, store, monkeypatch, explain):
+    monkeypatch.setattr(bucketed_history, "ROWS_PER_BUCKET", 10)
+    n_buckets, handed = spark.sparkContext.defaultParallelism + 3, []
+    readings = telemetry(spark, *((n, 1, n, n) for n in range(2 * n_buckets)))
+    assert bucketed_history.buckets_for(readings, predictions(spark)) == n_buckets
+
+    history = BucketedHistory(store, n_buckets)
+    monkeypatch.setattr(history.actuals, "_insert", handed.append)
+    history.add_readings(readings)
+    _, below_shuffle = explain(handed[0], "simple").split("Exchange")
+    assert "Aggregate" not in below_shuffle
