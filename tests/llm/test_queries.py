@@ -148,3 +148,11 @@ def test_removing_repeats_leaves_only_its_result(spark, small_data_dir):
     result = queries.suffix_array_dedup(spark, small_data_dir)
     (left,) = set(shared.glob("*")) - before
     assert all(left.name in file for file in result.inputFiles())
+
+
+def test_the_join_counts_every_link_inside_a_family_of_near_copies(spark, tmp_path):
+    text = prose(1, 300)
+    family = [edited(edited(text, 1, n % 20), 1, 20 + n // 20) for n in range(400)]
+    pq.write_table(arrow_table(inputs.DOCUMENTS, enumerate([*family, prose(2, 300)])), tmp_path / "documents.parquet")
+    found = rows_of(queries.jaccard_join(spark, str(tmp_path)), "doc_id", "component_id", "n_links")
+    assert found == [*((doc_id, 0, 399) for doc_id in range(400)), (400, 400, 0)]
